@@ -17,6 +17,12 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of constants that, unlike ``createDataFrame``, needs no Python worker."""
+    markers = ", ".join(f":{name}" for name in values)
+    return spark.sql(f"VALUES ({markers})", args=values).toDF(*values)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

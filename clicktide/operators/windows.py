@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import (
@@ -12,11 +12,26 @@ from clicktide.functions.time import (
     instant,
     interval_text,
     micros_between,
+    shifted,
     window_start,
 )
 
 ALLOWED_LATENESS = 60 * SECOND
 
+# Spark's watermark begins at the epoch, so an event from before 1970 would be late even in the first
+# batch. Streams therefore run on one of the two clocks below, and still count it where it falls.
+CLOCK_LEAD = 730_485 * DAY
+
+
+def _clamped_clock() -> Column:
+    """The event time, but not before the epoch. Progress reports then show the true watermark."""
+    return F.greatest("event_time", instant(EPOCH))
+
+
+def leading_clock(step: timedelta = DAY) -> Column:
+    """The event time about 2,000 years on, in whole ``step``s, for windows that overlap or merge."""
+    return shifted("event_time", CLOCK_LEAD // step * step)
+
 
 def by_window(
     events: DataFrame,
@@ -36,10 +51,8 @@ def by_window(
     if slide is None and not events.isStreaming:
         return timed.groupBy(window_start("event_time", width).alias("window_start"), *keys)
 
-    # Spark's watermark begins at the epoch, so earlier events would be late even in the first
-    # batch. They are timed at the epoch for the watermark, and still counted where they fall.
     step = slide or width
-    clocked = timed.withColumn("_clock", F.greatest("event_time", instant(EPOCH)))
+    clocked = timed.withColumn("_clock", leading_clock(slide) if slide else _clamped_clock())
     moved_by = micros_between(window_start("event_time", step), window_start("_clock", step))
     return (
         clocked.withWatermark("_clock", interval_text(lateness))

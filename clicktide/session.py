@@ -13,11 +13,23 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps min/max statistics for this type, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows each micro-batch callback.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The service's queries need far more than the default 100 generated classes between them, and
+    # would compile them again in every batch. Without isolation, queries also share those classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On file: paths the default manager starts several shell processes for every file that it commits.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -28,6 +40,8 @@ def build_session(
     builder = SparkSession.builder.appName("clicktide")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_CHECKPOINT_SETTINGS)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -9,6 +9,7 @@ the changes after it, and of those the latest row per key. A result has one writ
 import math
 import re
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,11 @@ from clicktide.workspace import cached
 
 COMPACT_EVERY = 32
 
+# How the tags of micro-batches begin. Only the last batch is ever replayed, so they can be forgotten.
+STREAM_TAG = "stream."
+
+_UNTAGGED = "untagged"
+_SUPERSEDED_KEPT = 32
 _ROWS_PER_FILE = 250_000
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
 _VERSION = re.compile(r"v(\d+)-(whole|changes)-(.*)-[0-9a-f]+")
@@ -45,19 +51,22 @@ def _live(versions: list[_Version]) -> list[_Version]:
     return versions[wholes[-1] :] if wholes else versions
 
 
-def _read_versions(spark: SparkSession, result: Result, paths: list[str]) -> DataFrame:
-    return spark.read.schema(f"{result.columns}, _version bigint").parquet(*paths)
+def _folder_above(levels: int) -> str:
+    """SQL for the name of the folder that many levels above the file that a row is read from."""
+    return f"substring_index(substring_index(_metadata.file_path, '/', {-levels - 1}), '/', 1)"
 
 
 def _latest_per_key(rows: DataFrame, result: Result, *within: str) -> DataFrame:
+    versioned = rows.selectExpr("*", f"bigint(substring({_folder_above(1)}, 2, 10)) as _version")
     latest = [f"max_by({name}, _version) as {name}" for name in result.values]
-    return rows.groupBy(*within, *result.keys).agg(*map(F.expr, latest))
+    return versioned.groupBy(*within, *result.keys).agg(*map(F.expr, latest))
 
 
 class ResultTable:
     """One result in a folder of versions.
 
-    A keyed result is compacted after every ``compact_every`` writes, so reads stay short.
+    A keyed result is compacted after every ``compact_every`` writes, so reads stay short. Recent
+    superseded versions stay for readers that are under way; those of earlier runs are never deleted.
     """
 
     def __init__(
@@ -101,7 +110,7 @@ class ResultTable:
             if count == 0 or any(version.tag == tag for version in versions):
                 return
             files = math.ceil(count / _ROWS_PER_FILE)
-            self._save(rows.coalesce(files), _next_number(versions), False, tag or "write")
+            self._save(rows.coalesce(files), versions, is_whole=False, tag=tag)
         if self._compact_every and len(_live(versions)) + 1 >= self._compact_every:
             self.compact()
 
@@ -109,36 +118,38 @@ class ResultTable:
         """Make ``rows`` the whole result, unless a write with the same ``tag`` has completed."""
         versions = self._versions()
         if not any(version.tag == tag for version in versions):
-            self._save(self._result.storable(rows), _next_number(versions), True, tag or "replace")
+            self._save(self._result.storable(rows), versions, is_whole=True, tag=tag)
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the current rows, passed through ``fold``, as one whole version.
-
-        Superseded versions stay until the next compaction, for readers that are under way. Then
-        the ones that this object wrote are deleted; those of earlier runs are left alone.
-        """
+        """Rewrite the current rows, passed through ``fold``, as one whole version."""
         versions = self._versions()
-        if not versions:
-            return
-        rows = self._rows(versions)
-        folded = self._result.storable(fold(rows)) if fold else rows
-        self._save(folded, _next_number(versions), True, "compact")
-        for version in versions[: -len(_live(versions))]:
-            if self._folder.is_own(version.folder):
-                self._folder.remove_own(version.folder)
+        if versions:
+            rows = self._rows(versions)
+            self._save(self._result.storable(fold(rows)) if fold else rows, versions, is_whole=True)
 
     def next_whole_version(self) -> str:
         """A subfolder name under which ready-made files would replace the result."""
-        return self._new_version(_next_number(self._versions()), True, "replace")
+        return self._name_after(self._versions(), is_whole=True)
 
-    def _new_version(self, number: int, is_whole: bool, tag: str) -> str:
+    def _name_after(self, earlier: list[_Version], is_whole: bool, tag: str | None = None) -> str:
+        number = earlier[-1].number + 1 if earlier else 1
         kind = "whole" if is_whole else "changes"
-        return self._folder.new_name(f"v{number:010d}-{kind}-{_checked(tag)}")
-
-    def _save(self, rows: DataFrame, number: int, is_whole: bool, tag: str) -> None:
-        path = self._folder / self._new_version(number, is_whole, tag)
-        versioned = rows.selectExpr("*", f"{number}L as _version")
-        versioned.write.options(**_MARK_SUCCESS).parquet(path)
+        return self._folder.new_name(f"v{number:010d}-{kind}-{_checked(tag or _UNTAGGED)}")
+
+    def _save(
+        self, rows: DataFrame, earlier: list[_Version], is_whole: bool, tag: str | None = None
+    ) -> None:
+        path = self._folder / self._name_after(earlier, is_whole, tag)
+        rows.write.options(**_MARK_SUCCESS).parquet(path)
+        if is_whole:
+            self._tidy(earlier[:-_SUPERSEDED_KEPT])
+
+    def _tidy(self, superseded: list[_Version]) -> None:
+        """Delete those that this object wrote, unless their tag must still be recognised."""
+        for version in superseded:
+            is_forgettable = version.tag == _UNTAGGED or version.tag.startswith(STREAM_TAG)
+            if is_forgettable and self._folder.is_own(version.folder):
+                self._folder.remove_own(version.folder)
 
     def _versions(self) -> list[_Version]:
         # Keyed without the folder, so that a write which completed twice counts once.
@@ -152,14 +163,10 @@ class ResultTable:
         paths = [self._folder / version.folder for version in _live(versions)]
         if not paths:
             return no_rows(self._spark, self._result.columns)
-        rows = _read_versions(self._spark, self._result, paths)
+        rows = self._spark.read.schema(self._result.columns).parquet(*paths)
         if self._result.keys and len(paths) > 1:
-            rows = _latest_per_key(rows, self._result)
-        return rows.selectExpr(*self._result.schema.names)
-
-
-def _next_number(versions: list[_Version]) -> int:
-    return versions[-1].number + 1 if versions else 1
+            return _latest_per_key(rows, self._result).selectExpr(*self._result.schema.names)
+        return rows
 
 
 class ResultStore:
@@ -190,8 +197,8 @@ class ResultStore:
         live = [self.table(like, name).live_paths() for name in self.names(pattern)]
         if not live:
             return no_rows(self._spark, f"result string, {like.columns}")
-        rows = _read_versions(self._spark, like, [path for paths in live for path in paths])
-        rows = rows.withColumn("result", F.element_at(F.split("_metadata.file_path", "/"), -3))
+        rows = self._spark.read.schema(like.columns).parquet(*chain.from_iterable(live))
+        rows = rows.withColumn("result", F.expr(_folder_above(2)))
         if like.keys and any(len(paths) > 1 for paths in live):
             rows = _latest_per_key(rows, like, "result")
         return rows.select("result", *like.schema.names)
@@ -199,8 +206,7 @@ class ResultStore:
     def replace_each(self, rows: DataFrame, like: Result) -> None:
         """Replace every result that the column ``result`` names, all in one pass over ``rows``."""
         staging = self._root.new_name("_staging")
-        versioned = like.storable(rows, "result", "0L as _version")
-        versioned.write.partitionBy("result").parquet(self._root / staging)
+        like.storable(rows, "result").write.partitionBy("result").parquet(self._root / staging)
         for partition in self._root.glob(f"{staging}/result=*"):
             name = partition.partition("=")[2]
             version = f"{name}/{self.table(like, name).next_whole_version()}"

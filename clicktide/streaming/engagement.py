@@ -1,15 +1,19 @@
 """Events per user and their mean over a whole stream, at a cost that follows the batch's size."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.frames import one_row
 from clicktide.operators.kpis import GLOBAL_DOC_ID
+from clicktide.session import side_by_side
 from clicktide.sinks.results import Result, Sink
 from clicktide.streaming.novelty import is_new_group, with_batch_time
 from clicktide.streaming.runner import MicroBatch, StreamRunner
 from clicktide.workspace import cached
 
-TALLY = Result("user_tally", "events bigint, users bigint")
+USER_TALLY = Result("user_tally", "users bigint")
 
 
 def user_changes(events: DataFrame) -> DataFrame:
@@ -33,30 +37,38 @@ class Engagement:
     """
 
     def __init__(self, runner: StreamRunner, users: Sink | None, average: Sink | None):
-        self._tally = runner.side_table(TALLY)
+        self._spark = runner.spark
+        self._tally = runner.side_table(USER_TALLY)
         self._users = users
         self._average = average
+        self._user_count: int | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as changes:
+        def store_totals() -> None:
             if self._users:
-                self._users.write(changes.where("not is_overall"), batch.tag)
-            if self._average:
-                self._update_mean(changes, batch.tag)
-
-    def _update_mean(self, changes: DataFrame, tag: str) -> None:
-        increments = changes.selectExpr(
-            "if(is_overall, total_interactions, null) as events",
-            "if(is_new and not is_overall, 1L, 0L) as users",
-        )
-        tally = increments.union(self._tally.read()).agg(
-            F.max("events").alias("events"), F.sum("users").alias("users")
-        )
-        if not changes.count():
+                self._users.write(batch.rows.where("not is_overall"), batch.tag)
+
+        if not self._average:
+            store_totals()
             return
-        self._tally.replace(tally, tag)
-        mean = self._tally.read().select(
-            F.lit(GLOBAL_DOC_ID).alias("doc_id"),
-            (F.col("events") / F.col("users")).alias("avg_interactions_per_user"),
-        )
-        self._average.write(mean, tag)
+        with cached(batch.rows) as changes:
+            events, new_users = changes.selectExpr(
+                "max(total_interactions) filter (where is_overall)",
+                "count_if(is_new and not is_overall)",
+            ).first()
+            if events is None:
+                return
+            users = self._users_before(batch.tag) + new_users
+            tally = one_row(
+                self._spark, doc_id=GLOBAL_DOC_ID, users=users, avg_interactions_per_user=events / users
+            )
+            store_tally = partial(self._tally.replace, tally, batch.tag)
+            store_mean = partial(self._average.write, tally, batch.tag)
+            side_by_side(self._spark, [store_totals, store_tally, store_mean])
+            self._user_count = users
+
+    def _users_before(self, tag: str) -> int:
+        if self._user_count is not None:
+            return self._user_count
+        stored = self._tally.read(before=tag).first()
+        return stored.users if stored else 0

@@ -5,16 +5,18 @@ the window fills. In *batch* scope keyed results show only the last batch that t
 every revision of a window is appended; all rows then carry their ``batch_id``.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators import kpis
 from clicktide.operators.windows import ALLOWED_LATENESS
+from clicktide.session import side_by_side
 from clicktide.sinks.results import (
     ACTIVE_USERS,
     AVERAGE,
@@ -48,6 +50,16 @@ KPI_INPUTS = {
     EVENT_RATE: ("event_time",),
 }
 
+Kpi = Callable[[DataFrame], DataFrame]
+
+# The KPIs that need no state in batch scope.
+_STATELESS: dict[Result, Kpi] = {
+    USER: kpis.user_totals,
+    AVERAGE: lambda events: kpis.avg_interactions(events).dropna(),
+    FUNNEL: kpis.item_funnel,
+    CATEGORY: kpis.category_sales,
+}
+
 
 @dataclass(frozen=True)
 class KpiSettings:
@@ -68,7 +80,7 @@ class KpiSettings:
             raise ValueError("results must be one or more of the eight KPI results")
 
 
-def input_columns(results: tuple[Result, ...]) -> list[str]:
+def input_columns(results: Iterable[Result]) -> list[str]:
     """The event columns that these KPIs need between them."""
     return sorted({column for result in results for column in KPI_INPUTS[result]})
 
@@ -91,8 +103,8 @@ def start_kpis(
         _start_per_batch(runner, events, sinks, settings)
 
 
-def _windowed(settings: KpiSettings) -> dict[Result, Callable[[DataFrame], DataFrame]]:
-    def bound(kpi: Callable[..., DataFrame], width: timedelta) -> Callable[[DataFrame], DataFrame]:
+def _windowed(settings: KpiSettings) -> dict[Result, Kpi]:
+    def bound(kpi: Callable[..., DataFrame], width: timedelta) -> Kpi:
         return lambda events: kpi(events, width, settings.lateness)
 
     return {
@@ -129,38 +141,25 @@ def _start_cumulative(
 def _start_per_batch(
     runner: StreamRunner, events: DataFrame, sinks: dict[Result, Sink], settings: KpiSettings
 ) -> None:
-    def store(result: Result, rows: DataFrame, batch: MicroBatch) -> None:
-        if result in sinks:
-            sinks[result].write(rows.withColumn("batch_id", F.lit(batch.id)), batch.tag)
-
-    def store_item_throughput(batch: MicroBatch) -> None:
-        store(ITEM, kpis.throughput_of_counts(batch.rows), batch)
-
-    stateless = tuple(result for result in (USER, AVERAGE, FUNNEL, CATEGORY) if result in sinks)
-
-    def store_stateless(batch: MicroBatch) -> None:
-        with ExitStack() as stack:
-            if len({KPI_INPUTS[result] for result in stateless}) > 1:
-                stack.enter_context(cached(batch.rows))
-            if USER in sinks or AVERAGE in sinks:
-                totals = stack.enter_context(cached(kpis.user_totals(batch.rows)))
-                store(USER, totals, batch)
-                store(AVERAGE, kpis.mean_of_totals(totals).dropna(), batch)
-            if FUNNEL in sinks:
-                store(FUNNEL, kpis.item_funnel(batch.rows), batch)
-            if CATEGORY in sinks:
-                store(CATEGORY, kpis.category_sales(batch.rows), batch)
-
     if ITEM in sinks:
         counts = kpis.item_window_counts(events, settings.item_window, settings.lateness)
-        runner.start(f"batch_{ITEM.name}", counts, store_item_throughput)
+        handle = partial(_store_batch, sinks[ITEM], kpi=kpis.throughput_of_counts)
+        runner.start(f"batch_{ITEM.name}", counts, handle)
+    stateless = {result: sinks[result] for result in _STATELESS if result in sinks}
     if stateless:
-        # One query serves all four. Columns are not pruned across the callback, hence the select.
-        runner.start("batch_totals", events.select(*input_columns(stateless)), store_stateless)
+        # One query serves them all. Columns are not pruned across its callback, hence the select.
+        needed = events.select(*input_columns(stateless))
+        runner.start("batch_totals", needed, partial(_store_stateless, stateless))
     for result, kpi in _windowed(settings).items():
         if result in sinks:
-            runner.start(
-                f"batch_{result.name}",
-                kpi(events),
-                lambda batch, result=result: store(result, batch.rows, batch),
-            )
+            runner.start(f"batch_{result.name}", kpi(events), partial(_store_batch, sinks[result]))
+
+
+def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) -> None:
+    sink.write(kpi(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.tag)
+
+
+def _store_stateless(sinks: dict[Result, Sink], batch: MicroBatch) -> None:
+    writes = [partial(_store_batch, sink, batch, _STATELESS[result]) for result, sink in sinks.items()]
+    with cached(batch.rows) if len(writes) > 1 else nullcontext():
+        side_by_side(batch.rows.sparkSession, writes)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Mark rows with the start of their micro-batch, which the checkpoint keeps for a replay."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+    # A decimal constant is handed to generated code; any other would be compiled in for each batch.
+    return stream.withColumn("batch_time", F.unix_millis(F.now()).cast("decimal(18,0)"))
 
 
 def is_new_group() -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.files import Folder
 from clicktide.functions.time import interval_text
+from clicktide.session import LOCAL_CHECKPOINT_SETTINGS
 from clicktide.sinks.results import Result, Sink
-from clicktide.sinks.store import ResultTable
+from clicktide.sinks.store import STREAM_TAG, ResultTable
 
 # Used for every query unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -25,13 +26,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On file: paths the default manager starts several shell processes for every file that it commits.
-_LOCAL_CHECKPOINT_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 _POLL_SECONDS = 0.1
 _starting = threading.Lock()
 
@@ -82,7 +76,7 @@ class StreamRunner:
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(rows, batch_id, f"{query_id}.{batch_id}"))
+            handle(MicroBatch(rows, batch_id, f"{STREAM_TAG}{query_id}.{batch_id}"))
             if self._after_batch:
                 self._after_batch(batch_id)
 
@@ -119,7 +113,7 @@ class StreamRunner:
     def _defaults(self) -> dict[str, str]:
         defaults = dict(STREAM_DEFAULTS)
         if self.root.is_local:
-            defaults.update(_LOCAL_CHECKPOINT_DEFAULTS)
+            defaults.update(LOCAL_CHECKPOINT_SETTINGS)
         context = self.spark.sparkContext
         if context.master.startswith("local"):
             # Stateful queries cannot coalesce partitions, and one machine is slow with 200.

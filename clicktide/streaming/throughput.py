@@ -7,23 +7,22 @@ row per item, which keeps the ledger from growing with time.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import micros
+from clicktide.functions.time import shifted
 from clicktide.operators.kpis import combined_throughput
+from clicktide.session import side_by_side
 from clicktide.sinks.results import ITEM, Result, Sink
 from clicktide.streaming.runner import MicroBatch, StreamRunner
+from clicktide.workspace import cached
 
 FOLD_EVERY = 8
 
-LEDGER = Result(
-    "item_windows", f"{ITEM.columns}, start_micros bigint, batch_id bigint", ("item_id", "start_micros")
-)
-
-# The ``start_micros`` of the row that stands for all of an item's closed windows.
-_CLOSED = -(2**62)
+# One row per change of a window's count. A null ``window_start`` stands for all closed windows.
+LEDGER = Result("item_windows", f"{ITEM.columns}, window_start timestamp")
 
 
 class ThroughputLedger:
@@ -37,34 +36,42 @@ class ThroughputLedger:
         lateness: timedelta,
         fold_every: int = FOLD_EVERY,
     ):
+        self._spark = runner.spark
         self._ledger = runner.side_table(LEDGER)
         self._sink = sink
-        self._open_for = micros(width + lateness)
+        self._open_for = width + lateness
         self._fold_every = fold_every
 
     def __call__(self, batch: MicroBatch) -> None:
-        changed = batch.rows.selectExpr(
-            "item_id",
-            *(f"events as {metric}" for metric in ITEM.values),
-            "unix_micros(window_start) as start_micros",
-            f"{batch.id} as batch_id",
-        )
-        self._ledger.write(changed, batch.tag)
-        if not self._ledger.has(batch.tag):
-            return
-        items = _roll_up(self._ledger.read())
-        self._sink.write(items.where(F.col("batch_id") == batch.id), batch.tag)
+        earlier = self._ledger.read(before=batch.tag)
+        counts = [f"events as {metric}" for metric in ITEM.values]
+        changes = batch.rows.selectExpr("item_id", *counts, "window_start", "true as changed")
+        with cached(changes):
+            if not changes.count():
+                return
+            windows = _latest_counts(changes.union(earlier.selectExpr("*", "false as changed")))
+            items = windows.groupBy("item_id").agg(*combined_throughput(), _any_changed())
+            record = partial(self._ledger.write, changes, batch.tag)
+            publish = partial(self._sink.write, items.where("changed"), batch.tag)
+            side_by_side(self._spark, [record, publish])
         if len(self._ledger.live_paths()) >= self._fold_every:
-            self._ledger.compact(lambda windows: self._fold_closed(windows, batch.id))
+            self._ledger.compact(partial(self._fold_closed, earlier))
+
+    def _fold_closed(self, earlier: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The next batch drops events behind the watermark that the ``earlier`` batches set."""
+        reached = earlier.agg(F.max("window_start")).scalar()
+        is_closed = shifted("window_start", self._open_for) <= reached
+        start = F.when(is_closed, None).otherwise(F.col("window_start"))
+        windows = _latest_counts(ledger).withColumn("window_start", start)
+        return windows.groupBy("item_id", "window_start").agg(*combined_throughput())
+
 
-    def _fold_closed(self, windows: DataFrame, batch_id: int) -> DataFrame:
-        """The next batch drops events behind the watermark that the earlier batches set."""
-        start = F.col("start_micros")
-        reached = windows.where(F.col("batch_id") < batch_id).agg(F.max(start)).scalar()
-        closed = F.when(start + self._open_for <= reached, _CLOSED).otherwise(start)
-        return _roll_up(windows.withColumn("start_micros", closed), "start_micros")
+def _any_changed() -> Column:
+    return F.bool_or("changed").alias("changed")
 
 
-def _roll_up(windows: DataFrame, *keys: str) -> DataFrame:
-    last_change = F.max("batch_id").alias("batch_id")
-    return windows.groupBy("item_id", *keys).agg(*combined_throughput(), last_change)
+def _latest_counts(ledger: DataFrame) -> DataFrame:
+    """One row per item and window. Counts only grow, so the greatest is the latest."""
+    keys = ["item_id", "window_start"]
+    greatest = [F.max(name).alias(name) for name in ledger.columns if name not in keys]
+    return ledger.groupBy(*keys).agg(*greatest)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.measures import all_present, is_purchase, purchase_revenue
-from clicktide.functions.time import DAY, MINUTE, instant, interval_text, shifted
-from clicktide.operators.windows import ALLOWED_LATENESS
+from clicktide.functions.time import MINUTE, instant, interval_text, shifted
+from clicktide.operators.windows import ALLOWED_LATENESS, CLOCK_LEAD, leading_clock
 from clicktide.sinks.results import MONEY, Result, Sink
 from clicktide.streaming.runner import StreamRunner
 
@@ -18,13 +18,11 @@ VISITS = Result(
     f"events bigint, purchases bigint, revenue {MONEY}",
 )
 
-# Spark takes everything before 1970 as late, so visits are timed on a clock 2,000 years ahead.
-_CLOCK_LEAD = 730_485 * DAY
 _END_MARKERS = "visits_end"
 
 
 def _end_of_time() -> Column:
-    return shifted(instant(datetime.max.replace(tzinfo=timezone.utc)), 2 * _CLOCK_LEAD)
+    return shifted(instant(datetime.max.replace(tzinfo=timezone.utc)), 2 * CLOCK_LEAD)
 
 
 def start_visits(
@@ -40,9 +38,7 @@ def start_visits(
     """
     runner.root.make_folder(_END_MARKERS)
     markers = runner.spark.readStream.schema("clock timestamp").parquet(runner.root / _END_MARKERS)
-    clocked = events.where(all_present("user_id", "event_time")).withColumn(
-        "clock", shifted("event_time", _CLOCK_LEAD)
-    )
+    clocked = events.where(all_present("user_id", "event_time")).withColumn("clock", leading_clock())
     visits = (
         clocked.unionByName(markers, allowMissingColumns=True)
         .withWatermark("clock", interval_text(lateness))
