@@ -6,19 +6,21 @@ import logging
 import os
 import sys
 from collections.abc import Mapping, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.time import DAY
 from clicktide.maintenance.backfill import backfill
 from clicktide.maintenance.dashboard import PANELS, refresh_dashboard
 from clicktide.plans.index import all_plans
 from clicktide.session import build_session
-from clicktide.sinks.publish import PRODUCER_OPTIONS, publish_to_folder, publish_to_topic
+from clicktide.sinks.publish import publish_to_folder, publish_to_topic
 from clicktide.sinks.results import KPI_RESULTS
 from clicktide.sinks.search_index import DEFAULT_NODES
 from clicktide.sinks.store import ResultStore
+from clicktide.sinks.targets import open_store
 from clicktide.sources.tables import read_history
 from clicktide.sources.topics import (
     DEFAULT_BROKERS,
@@ -29,10 +31,11 @@ from clicktide.sources.topics import (
     open_topic,
 )
 from clicktide.streaming.kpis import BATCH, CUMULATIVE, KpiSettings
+from clicktide.streaming.progress import ProgressLog
 from clicktide.streaming.service import ServiceSettings, run_service
 
 _RESULTS = {result.name: result for result in KPI_RESULTS}
-_DURATIONS = ("lateness", "item_window", "active_users_window", "revenue_window", "event_rate_window")
+_DURATIONS = [setting.name for setting in fields(KpiSettings) if setting.type is timedelta]
 
 
 def _seconds(text: str) -> timedelta:
@@ -50,7 +53,7 @@ def _key_value(text: str) -> tuple[str, str]:
 
 
 def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
-    """``KAFKA_BROKER``, ``KAFKA_TOPIC``, ``ELASTICSEARCH_HOST`` and ``SPARK_PARTITIONS`` are defaults."""
+    """The parser, with defaults for the services and the partitions from ``environment``."""
     broker = KAFKA_SCHEME + environment.get("KAFKA_BROKER", DEFAULT_BROKERS)
     topic = environment.get("KAFKA_TOPIC") or DEFAULT_TOPIC
     search = environment.get("ELASTICSEARCH_HOST", DEFAULT_NODES)
@@ -59,9 +62,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     duration = {"type": _seconds, "metavar": "SECONDS"}
 
     parser = argparse.ArgumentParser(prog="clicktide", description=__doc__)
-    parser.add_argument(
-        "--partitions", type=int, default=environment.get("SPARK_PARTITIONS"), help="of each shuffle"
-    )
+    partitions = environment.get("SPARK_PARTITIONS")
+    parser.add_argument("--partitions", type=int, default=partitions, help="of each shuffle")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action) -> argparse.ArgumentParser:
@@ -80,7 +82,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     serve.add_argument("--kpis", nargs="+", choices=_RESULTS, default=list(_RESULTS))
     serve.add_argument("--scope", choices=(CUMULATIVE, BATCH), default=CUMULATIVE)
     for name in _DURATIONS:
-        serve.add_argument(f"--{name.replace('_', '-')}", default=getattr(KpiSettings, name), **duration)
+        flag = "--" + name.replace("_", "-")
+        serve.add_argument(flag, default=getattr(KpiSettings, name), **duration)
     serve.add_argument("--landing", help="folder for decoded events, so the topic is read once")
     serve.add_argument("--deduplicate-within", help="drop redelivered events", **duration)
     serve.add_argument("--stamp", action="store_true", help="add the write time to stored rows")
@@ -99,7 +102,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     rebuild.add_argument("--kpis", nargs="+", choices=_RESULTS, default=list(_RESULTS))
 
     dashboard = command("dashboard", _dashboard)
-    dashboard.add_argument("store", help="folder of the results")
+    dashboard.add_argument("store", help="http(s):// search cluster or folder of the results")
+    dashboard.add_argument("output", help="folder that gets the result 'panels'")
     dashboard.add_argument("--now", type=_moment, help="ISO-8601 end of the time range")
     dashboard.add_argument("--lookback", default=DAY, **duration)
 
@@ -107,6 +111,7 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'list'")
     run.add_argument("data_dir", help="folder of the tables")
     run.add_argument("--work-dir", help="where the plan keeps its results; reuse it to resume")
+    run.add_argument("--option", help="another argument of the plan", **repeatable)
     run.add_argument("--output", help="new folder for the whole report; else its start is shown")
 
     command("list", _list)
@@ -136,7 +141,7 @@ def service_settings(arguments: argparse.Namespace) -> ServiceSettings:
     )
 
 
-def _session(arguments: argparse.Namespace):
+def _session(arguments: argparse.Namespace) -> SparkSession:
     partitions = {"spark.sql.shuffle.partitions": str(arguments.partitions)}
     return build_session(settings=partitions if arguments.partitions else None)
 
@@ -148,15 +153,21 @@ def _show(report: DataFrame) -> None:
 def _serve(arguments: argparse.Namespace) -> None:
     """Keep the KPIs current from the event topic."""
     settings = service_settings(arguments)
-    run_service(_session(arguments), settings)
+    spark = _session(arguments)
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        run_service(spark, settings)
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish the event history as JSON messages."""
     history = read_history(_session(arguments), arguments.data_dir)
     if arguments.to.startswith(KAFKA_SCHEME):
-        options = {**PRODUCER_OPTIONS, **dict(arguments.producer_option)}
-        publish_to_topic(history, open_topic(arguments.to, arguments.topic), options)
+        topic = open_topic(arguments.to, arguments.topic, dict(arguments.producer_option))
+        publish_to_topic(history, topic)
     else:
         publish_to_folder(history, arguments.to)
 
@@ -170,18 +181,21 @@ def _backfill(arguments: argparse.Namespace) -> None:
 
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Compute, store and show the dashboard's panels from stored KPIs."""
-    store = ResultStore(_session(arguments), arguments.store)
+    spark = _session(arguments)
+    panels = ResultStore(spark, arguments.output).table(PANELS)
     now = arguments.now or datetime.now(timezone.utc)
-    refresh_dashboard(store, store.table(PANELS), now, arguments.lookback)
-    _show(store.read(PANELS).orderBy("panel", "position"))
+    refresh_dashboard(open_store(spark, arguments.store), panels, now, arguments.lookback)
+    _show(panels.read().orderBy("panel", "position"))
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one plan over a folder of tables."""
     plan = all_plans()[arguments.plan]
-    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
-    if not options.keys() <= inspect.signature(plan).parameters.keys():
-        raise ValueError(f"{arguments.plan} keeps nothing between runs and takes no --work-dir")
+    options = dict(arguments.option)
+    if arguments.work_dir:
+        options["work_dir"] = arguments.work_dir
+    if unknown := options.keys() - list(inspect.signature(plan).parameters)[2:]:
+        raise ValueError(f"{arguments.plan} takes no {', '.join(sorted(unknown))}")
     report = plan(_session(arguments), arguments.data_dir, **options)
     if arguments.output:
         report.write.parquet(arguments.output)

@@ -1,6 +1,8 @@
 """Reading and writing the values of the JSON wire format."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +20,11 @@ _STRICT_JSON = {
 }
 
 
-def json_fields(payload: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of texts; null unless ``payload`` is one JSON object.
+def parse_enveloped(payload: Column, names: Sequence[str]) -> Column:
+    """Parse the named top-level fields of ``payload`` as texts; ``sound_body`` unwraps the result.
 
     ``from_json`` alone stops reading at the first closing brace and keeps what it got from a
-    broken document. Parsing the payload inside an envelope, with a field after it, proves in the
+    broken document. Parsing the payload inside an envelope, with a field after it, shows in the
     same pass that the object is complete and that nothing trails it.
     """
     envelope = (
@@ -33,13 +35,22 @@ def json_fields(payload: Column, names: Sequence[str]) -> Column:
     )
     text = F.try_validate_utf8(payload.cast("string"))
     wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, envelope, _STRICT_JSON)
+    return F.from_json(wrapped, envelope, _STRICT_JSON)
 
-    def body_if_sound(result: Column) -> Column:
-        return F.when(result["complete"] & result["corrupt"].isNull(), result["body"])
 
-    # The lambda binds the parse result, which would otherwise be computed once per mention.
-    return F.transform(F.array(parsed), body_if_sound)[0]
+def sound_body(envelope: Column) -> Column:
+    """The struct of fields in a parsed envelope; null unless the payload was one JSON object."""
+    return F.when(envelope["complete"] & envelope["corrupt"].isNull(), envelope["body"])
+
+
+def may_spell(payload: Column, word: str) -> Column:
+    """False only if no JSON string in ``payload`` can be ``word``, which is plain ASCII.
+
+    Such a string is either written out or has one of its letters as a Unicode escape.
+    """
+    escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in word})
+    text = payload.cast("string")
+    return reduce(or_, (text.contains(spelling) for spelling in (word, *escapes)))
 
 
 def parse_instant(text: Column) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from clicktide.functions.time import DAY
 from clicktide.operators.dashboard import all_panels
 from clicktide.sinks.results import ACTIVE_USERS, AVERAGE, CATEGORY, ITEM, Result
+from clicktide.sinks.search_index import SearchIndices
 from clicktide.sinks.store import ResultStore, ResultTable
 
 DASHBOARD_INPUTS = (AVERAGE, ITEM, CATEGORY, ACTIVE_USERS)
@@ -17,7 +18,10 @@ PANELS = Result(
 
 
 def refresh_dashboard(
-    store: ResultStore, panels: ResultTable, now: datetime, lookback: timedelta = DAY
+    store: ResultStore | SearchIndices,
+    panels: ResultTable,
+    now: datetime,
+    lookback: timedelta = DAY,
 ) -> None:
     """Replace ``panels``. The item panels cover every result whose name begins with ``item``."""
     throughput = store.scan(f"{ITEM.name}*", like=ITEM)

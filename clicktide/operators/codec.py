@@ -1,15 +1,20 @@
 """Between JSON messages and typed events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.measures import is_purchase
 from clicktide.functions.wire import (
     TIMESTAMP_FORMAT,
-    json_fields,
+    may_spell,
+    parse_enveloped,
     parse_instant,
     parse_plain_integer,
+    sound_body,
 )
-from clicktide.schema import EVENT, PRICE
+from clicktide.schema import EVENT, PRICE, PURCHASE
 
 # The fields of a wire message, in the order in which senders write them.
 WIRE_FIELDS = (
@@ -22,35 +27,65 @@ WIRE_FIELDS = (
     "interaction_type",
     "timestamp",
 )
+EVENT_COLUMNS = tuple(EVENT.names)
+
+_FIELD_OF = dict(zip(EVENT_COLUMNS, WIRE_FIELDS))
+
+
+def with_json_fields(rows: DataFrame, payload: str, names: Sequence[str], output: str) -> DataFrame:
+    """Add the named fields of the JSON in ``payload`` as a struct of texts, null if it is broken."""
+    envelope = parse_enveloped(F.col(payload), names)
+    # Filters stop at a generator. Pushed further down, each would parse the payload again.
+    parsed = rows.withColumn(output, F.explode(F.array(envelope)))
+    return parsed.withColumn(output, sound_body(F.col(output)))
 
 
-def inspect_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the eight event columns and ``fault`` to each message, on a table or a stream.
+def _typed(wire: Column, column: str) -> Column:
+    text = wire[_FIELD_OF[column]]
+    if column == "price_usd":
+        return text.try_cast(PRICE)
+    return parse_instant(text) if column == "event_time" else text
+
+
+def decode_events(
+    messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, payload: str = "payload"
+) -> DataFrame:
+    """Replace the payload with the event ``columns``, on a table or a stream.
 
     An unreadable field is null and leaves the others alone; a payload that is no JSON object gives
-    eight nulls. ``fault`` is the first that applies of ``empty``, ``not_json``, ``bad_price`` and
+    only nulls. The parser skips fields that are not asked for, so name only those that are needed.
+    """
+    parsed = with_json_fields(messages, payload, [_FIELD_OF[name] for name in columns], "_wire")
+    event = {name: _typed(F.col("_wire"), name) for name in columns}
+    return parsed.withColumns(event).drop(payload, "_wire")
+
+
+def decode_purchases(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The purchases among ``decode_events``. Messages that cannot be one are never parsed."""
+    candidates = messages.where(may_spell(F.col("payload"), PURCHASE))
+    needed = list(dict.fromkeys([*columns, "interaction_type"]))
+    return decode_events(candidates, needed).where(is_purchase())
+
+
+def inspect_messages(messages: DataFrame) -> DataFrame:
+    """Add the eight event columns and ``fault`` to each message, keeping its payload.
+
+    ``fault`` is the first that applies of ``empty``, ``not_json``, ``bad_price`` and
     ``bad_timestamp``, or null. Missing, null and extra fields are no fault.
     """
-    raw = F.col(payload)
-    # Filters stop at a generator. Pushed further down, each would parse the payload again.
-    parsed = messages.select("*", F.explode(F.array(json_fields(raw, WIRE_FIELDS))).alias("_wire"))
-    wire = F.col("_wire")
-    price = wire["price_usd"].try_cast(PRICE)
-    event_time = parse_instant(wire["timestamp"])
-    typed = {"price_usd": price, "event_time": event_time}
+    raw, wire = F.col("payload"), F.col("_wire")
     fault = (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), "empty")
         .when(wire.isNull(), "not_json")
-        .when(wire["price_usd"].isNotNull() & price.isNull(), "bad_price")
-        .when(wire["timestamp"].isNotNull() & event_time.isNull(), "bad_timestamp")
+        .when(wire["price_usd"].isNotNull() & F.col("price_usd").isNull(), "bad_price")
+        .when(wire["timestamp"].isNotNull() & F.col("event_time").isNull(), "bad_timestamp")
+    )
+    return (
+        with_json_fields(messages, "payload", WIRE_FIELDS, "_wire")
+        .withColumns({name: _typed(wire, name) for name in EVENT_COLUMNS})
+        .withColumn("fault", fault)
+        .drop("_wire")
     )
-    event = [typed.get(name, wire[name]).alias(name) for name in EVENT.names]
-    return parsed.select(*messages.columns, *event, fault.alias("fault"))
-
-
-def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Replace the payload with the eight event columns. Bad messages stay, with nulls."""
-    return inspect_messages(messages, payload).drop(payload, "fault")
 
 
 def encode_events(events: DataFrame, *keep: str) -> DataFrame:

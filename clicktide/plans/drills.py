@@ -45,8 +45,8 @@ class CrashAfterWrite:
 class _CrashingSink:
     sink: Sink
 
-    def write(self, rows: DataFrame, tag: str) -> None:
-        self.sink.write(rows, tag)
+    def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
+        self.sink.write(rows, tag, count)
         raise RuntimeError(_CRASH)
 
     def is_written(self) -> bool:

@@ -58,7 +58,7 @@ def land_events(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Stream the topic into a typed table laid out by event date, and summarise each date."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        start_landing(runner, work.topic_events(data_dir), work / "events")
+        start_landing(runner, decode_events(work.subscribe(data_dir)), work / "events")
         runner.wait()
     dates = (
         read_landed(spark, work / "events")

@@ -122,7 +122,8 @@ def replay_json_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = WorkFolder(spark, work_dir)
     lines = encode_events(read_history(spark, data_dir), "batch_no")
     deliveries = Deliveries(lines, "batch_no", work / "deliveries/json", "text")
-    events, settings = stream_json_events(spark, deliveries.inbox), KpiSettings((results.EVENT_RATE,))
+    settings = KpiSettings((results.EVENT_RATE,))
+    events = stream_json_events(spark, deliveries.inbox, input_columns(settings.results))
     replay(deliveries, work.checkpoints, lambda run: start_kpis(run, events, work.store, settings))
     return work.report(results.EVENT_RATE)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.maintenance.backfill import list_metrics
+from clicktide.operators.codec import decode_events, decode_purchases
 from clicktide.plans import sql
 from clicktide.plans.work import WorkFolder
 from clicktide.sinks import results
@@ -136,8 +137,8 @@ def stream_deduplicated_sales(
     """Keep category sales current, counting a redelivered purchase only once."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        table = work.store.table(results.CATEGORY)
-        sales.start_deduplicated_sales(runner, work.topic_events(data_dir), table)
+        purchases = decode_purchases(work.subscribe(data_dir))
+        sales.start_deduplicated_sales(runner, purchases, work.store.table(results.CATEGORY))
         runner.wait()
     return work.report(results.CATEGORY)
 
@@ -158,7 +159,7 @@ def stream_enriched_sales(
     """Keep hourly sales per catalog category current, with the discount against list prices."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        events, catalog = work.topic_events(data_dir), read_catalog(spark, data_dir)
+        events, catalog = decode_purchases(work.subscribe(data_dir)), read_catalog(spark, data_dir)
         sales.start_catalog_sales(runner, events, catalog, work.store.table(sales.CATALOG_SALES))
         runner.wait()
     return work.report(sales.CATALOG_SALES)
@@ -180,8 +181,8 @@ def stream_trending_items(
     """Keep the three busiest items of each hour current, for hours that start every 15 minutes."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        board = work.store.table(leaderboards.TRENDING)
-        leaderboards.start_trending_items(runner, work.topic_events(data_dir), board)
+        events = decode_events(work.subscribe(data_dir), ["item_id", "event_time"])
+        leaderboards.start_trending_items(runner, events, work.store.table(leaderboards.TRENDING))
         runner.wait()
     return work.report(leaderboards.TRENDING)
 
@@ -203,7 +204,8 @@ def stream_heavy_hitters(
     """Keep the items with at least 0.5% of all events current, using 2,000 counters."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
+        events = decode_events(work.subscribe(data_dir), ["item_id"])
         hitters = work.store.table(leaderboards.HEAVY_HITTERS)
-        leaderboards.start_heavy_hitters(runner, work.topic_events(data_dir), hitters)
+        leaderboards.start_heavy_hitters(runner, events, hitters)
         runner.wait()
     return work.report(leaderboards.HEAVY_HITTERS)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.files import Folder
-from clicktide.operators.codec import decode_events
 from clicktide.operators.frames import money_as_double
 from clicktide.sinks.results import Result
 from clicktide.sinks.store import ResultStore
@@ -27,10 +26,9 @@ class WorkFolder(Folder):
         """A runner whose queries work off what is waiting and then finish."""
         return StreamRunner(self.spark, self.checkpoints)
 
-    def topic_events(self, data_dir: str) -> DataFrame:
-        """The decoded stream of the topic in ``data_dir``, from its first message on."""
-        topic = FolderTopic(data_dir, MESSAGE_TABLE)
-        return decode_events(topic.stream(self.spark, self.checkpoints, EARLIEST))
+    def subscribe(self, data_dir: str) -> DataFrame:
+        """The raw stream of the topic in ``data_dir``, from its first message on."""
+        return FolderTopic(data_dir, MESSAGE_TABLE).stream(self.spark, self.checkpoints, EARLIEST)
 
     def report(self, result: Result) -> DataFrame:
         """The stored rows of ``result``, read back."""

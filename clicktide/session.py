@@ -25,11 +25,14 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On file: paths the default manager starts several shell processes for every file that it commits.
 LOCAL_CHECKPOINT_SETTINGS = {
+    # On file: paths the default manager starts several shell processes for each file it commits.
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop's local file system already keeps a checksum beside every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

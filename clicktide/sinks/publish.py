@@ -1,11 +1,11 @@
 """Publishing events as wire messages, for other consumers."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.operators.codec import encode_events
-from clicktide.sources.topics import KafkaTopic
+from clicktide.schema import MESSAGE, conform
+from clicktide.sources.topics import FolderTopic, KafkaTopic
 
 # Producer defaults: gather messages for 300 ms or 16 KiB, and wait for all in-sync replicas.
 PRODUCER_OPTIONS = {"kafka.linger.ms": "300", "kafka.batch.size": "16384", "kafka.acks": "all"}
@@ -16,12 +16,23 @@ def publish_to_folder(events: DataFrame, folder: str) -> None:
     encode_events(events).write.text(folder)
 
 
-def publish_to_topic(
-    events: DataFrame, topic: KafkaTopic, producer_options: Mapping[str, str] = PRODUCER_OPTIONS
-) -> None:
+def publish_to_topic(events: DataFrame, topic: KafkaTopic) -> None:
     """Send one unkeyed message per event, from all executors at once.
 
-    Delivery is at least once: a retried task sends its events again.
+    The topic's options override ``PRODUCER_OPTIONS``. Delivery is at least once: a retried task
+    sends its events again.
     """
-    options = {**topic.connection(), **producer_options, "topic": topic.name}
-    encode_events(events).write.save(format="kafka", mode="append", **options)
+    _send(encode_events(events), topic)
+
+
+def forward_messages(messages: DataFrame, topic: KafkaTopic | FolderTopic) -> None:
+    """Add recorded messages to a topic byte for byte, broken ones too."""
+    if isinstance(topic, KafkaTopic):
+        _send(messages.select(F.col("payload").alias("value")), topic)
+    else:
+        conform(messages, MESSAGE).write.mode("append").parquet(topic.path)
+
+
+def _send(values: DataFrame, topic: KafkaTopic) -> None:
+    options = {**PRODUCER_OPTIONS, **topic.connection(), "topic": topic.name}
+    values.write.save(format=topic.connector, mode="append", **options)

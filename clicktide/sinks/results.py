@@ -43,8 +43,11 @@ class Result:
 class Sink(Protocol):
     """The place where one result is kept."""
 
-    def write(self, rows: DataFrame, tag: str) -> None:
-        """Upsert or append ``rows``. Nothing is written for no rows, nor twice for one ``tag``."""
+    def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
+        """Upsert or append ``rows``. Nothing is written for no rows, nor twice for one ``tag``.
+
+        A caller that has counted the rows already saves a job by passing their ``count``.
+        """
 
     def is_written(self) -> bool:
         """Whether the result is known to have been written before."""
@@ -73,8 +76,8 @@ class _StampingSink:
     sink: Sink
     clock: Callable[[], Column]
 
-    def write(self, rows: DataFrame, tag: str) -> None:
-        self.sink.write(rows.withColumn("written_at", self.clock()), tag)
+    def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
+        self.sink.write(rows.withColumn("written_at", self.clock()), tag, count)
 
     def is_written(self) -> bool:
         return self.sink.is_written()

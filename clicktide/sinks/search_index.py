@@ -1,15 +1,20 @@
-"""Results in Elasticsearch, one index each. Needs the Elasticsearch connector for Spark."""
+"""Results in Elasticsearch, one index each: sent by the connector, or kept as bulk request files.
+
+Document ids follow from the data, so retried tasks and replayed batches do no harm.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktide.functions.wire import TIMESTAMP_FORMAT
 from clicktide.operators.frames import money_as_double
 from clicktide.sinks.results import Result
-from clicktide.workspace import cached
+from clicktide.sinks.store import ResultTable
+from clicktide.workspace import counted
 
 CONNECTOR = "org.elasticsearch.spark.sql"
 
@@ -19,58 +24,127 @@ INDEX_PREFIX = "interaction-agg_"
 
 _ID_COLUMN = "document_id"
 _MAX_ID_BYTES = 512
+_JSON = {"timeZone": "UTC", "timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
+
+
+def documents(result: Result, rows: DataFrame, tag: str) -> DataFrame:
+    """``rows`` as they are sent: with an id, and with doubles since decimals are refused."""
+    identified = result.storable(rows).withColumn(_ID_COLUMN, _document_id(result, tag))
+    return money_as_double(identified).withColumnRenamed("written_at", "@timestamp")
+
+
+def _document_id(result: Result, tag: str) -> Column:
+    """The key itself if it is a legal id, else a digest of the key, or of the row and its write."""
+    schema, keys = result.schema, result.keys
+    identity = keys or [F.lit(tag), *(name for name in schema.names if name != "written_at")]
+    digest = F.sha2(F.to_json(F.struct(*identity), _JSON), 256)
+    if len(keys) == 1 and schema[keys[0]].dataType == T.StringType():
+        usable = F.octet_length(keys[0]).between(1, _MAX_ID_BYTES)
+        return F.when(usable, F.col(keys[0])).otherwise(digest)
+    return digest
 
 
 @dataclass(frozen=True)
 class SearchIndices:
-    """A search cluster as a target. ``options`` go to the connector, for example to log in."""
+    """A search cluster as a target. Needs its Spark connector, which also receives ``options``."""
 
+    spark: SparkSession
     nodes: str = DEFAULT_NODES
     prefix: str = INDEX_PREFIX
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def table(self, result: Result) -> "SearchIndex":
+    def table(self, result: Result) -> "_Index":
         options = {
-            "es.nodes": self.nodes,
-            "es.nodes.wan.only": "true",
-            "es.resource": self.prefix + result.name,
             "es.write.operation": "upsert" if result.keys else "index",
             "es.mapping.id": _ID_COLUMN,
             "es.mapping.exclude": _ID_COLUMN,
             # Otherwise an upsert keeps a field's old value when the new one is null.
             "es.spark.dataframe.write.null": "true",
         }
-        return SearchIndex(result, {**options, **self.options})
+        return _Index(result, options | self._connection(result.name))
 
+    def read(self, result: Result) -> DataFrame:
+        return self.scan(result.name, like=result)
 
-@dataclass(frozen=True)
-class SearchIndex:
-    """One index. Document ids follow from the data, so retried tasks and batches do no harm."""
+    def scan(self, pattern: str, like: Result) -> DataFrame:
+        """The documents of all indices whose result names match ``pattern``, typed as ``like``."""
+        sent = [
+            T.StructField(f.name, T.DoubleType()) if isinstance(f.dataType, T.DecimalType) else f
+            for f in like.schema
+        ]
+        options = {"es.index.read.missing.as.empty": "true"} | self._connection(pattern)
+        reader = self.spark.read.format(CONNECTOR).schema(T.StructType(sent)).options(**options)
+        return like.storable(reader.load())
+
+    def size(self, result: Result) -> DataFrame:
+        """One row with the number of ``documents`` in the result's index."""
+        return self.read(result).agg(F.count("*").alias("documents"))
 
+    def _connection(self, name: str) -> dict[str, str]:
+        cluster = {"es.nodes": self.nodes, "es.nodes.wan.only": "true"}
+        return {**cluster, **self.options, "es.resource": self.prefix + name}
+
+
+@dataclass(frozen=True)
+class _Index:
     result: Result
     options: Mapping[str, str]
 
-    def write(self, rows: DataFrame, tag: str) -> None:
-        with cached(self.documents(rows, tag)) as documents:
-            if documents.count():
-                documents.write.save(format=CONNECTOR, mode="append", **self.options)
+    def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
+        sent = documents(self.result, rows, tag)
+        with counted(sent, count) as count:
+            if count:
+                sent.write.save(format=CONNECTOR, mode="append", **self.options)
 
     def is_written(self) -> bool:
-        """Always false: the index is never read."""
+        """Always false, so that a writer needs no right to read."""
         return False
 
-    def documents(self, rows: DataFrame, tag: str) -> DataFrame:
-        """``rows`` as they are sent: with an id, and with doubles since decimals are refused."""
-        stored = self.result.storable(rows)
-        identified = stored.withColumn(_ID_COLUMN, self._document_id(tag))
-        return money_as_double(identified).withColumnRenamed("written_at", "@timestamp")
-
-    def _document_id(self, tag: str) -> Column:
-        schema, keys = self.result.schema, self.result.keys
-        identity = keys or [F.lit(tag), *(name for name in schema.names if name != "written_at")]
-        json_options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        digest = F.sha2(F.to_json(F.struct(*identity), json_options), 256)
-        if len(keys) == 1 and schema[keys[0]].dataType == T.StringType():
-            usable = F.octet_length(keys[0]).between(1, _MAX_ID_BYTES)
-            return F.when(usable, F.col(keys[0])).otherwise(digest)
-        return digest
+
+@dataclass(frozen=True)
+class BulkFiles:
+    """A target that keeps the requests for the cluster's bulk API in ``folder``, unsent.
+
+    It serves to rehearse a job, or to load a cluster that Spark cannot reach: post the files of
+    each index to ``/_bulk`` in the order of their paths.
+    """
+
+    spark: SparkSession
+    folder: str
+    prefix: str = INDEX_PREFIX
+
+    def table(self, result: Result) -> "_BulkLog":
+        index = self.prefix + result.name
+        lines = Result(index, "value string")
+        log = ResultTable(self.spark, f"{self.folder}/{index}", lines, file_format="text")
+        return _BulkLog(result, index, log)
+
+    def size(self, result: Result) -> DataFrame:
+        """One row with the number of ``documents`` that the requests leave in the index."""
+        lines = self.table(result).log.read()
+        document_id = F.get_json_object("value", f"$.{_bulk_action(result)}._id")
+        return lines.agg(F.count_distinct(document_id).alias("documents"))
+
+
+def _bulk_action(result: Result) -> str:
+    return "update" if result.keys else "index"
+
+
+@dataclass(frozen=True)
+class _BulkLog:
+    result: Result
+    index: str
+    log: ResultTable
+
+    def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
+        sent = documents(self.result, rows, tag)
+        address = F.struct(F.lit(self.index).alias("_index"), F.col(_ID_COLUMN).alias("_id"))
+        action = F.struct(address.alias(_bulk_action(self.result)))
+        body = F.struct(*sent.drop(_ID_COLUMN).columns)
+        if self.result.keys:
+            body = F.struct(body.alias("doc"), F.lit(True).alias("doc_as_upsert"))
+        request = F.concat_ws("\n", F.to_json(action), F.to_json(body, _JSON))
+        self.log.write(sent.select(request.alias("value")), tag, count)
+
+    def is_written(self) -> bool:
+        return self.log.is_written()

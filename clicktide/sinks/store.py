@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clicktide.files import SUCCESS_MARKER, Folder
 from clicktide.operators.frames import no_rows
 from clicktide.sinks.results import Result
-from clicktide.workspace import cached
+from clicktide.workspace import counted
 
 COMPACT_EVERY = 32
 
@@ -75,8 +75,10 @@ class ResultTable:
         path: str,
         result: Result,
         compact_every: int | None = COMPACT_EVERY,
+        file_format: str = "parquet",
     ):
         self._spark = spark
+        self._format = file_format
         self._folder = Folder(spark, path)
         self._result = result
         self._compact_every = compact_every if result.keys else None
@@ -98,14 +100,14 @@ class ResultTable:
         tags = [version.tag for version in versions]
         return self._rows(versions[: tags.index(before)] if before in tags else versions)
 
-    def write(self, rows: DataFrame, tag: str | None = None) -> None:
+    def write(self, rows: DataFrame, tag: str | None = None, count: int | None = None) -> None:
         """Upsert ``rows``, which are unique in the key, or append them if there is no key.
 
         Nothing is written for no rows, or if a write with the same ``tag`` has completed.
         """
-        with cached(self._result.storable(rows)) as rows:
-            # Counted even when the tag is known: a replayed micro-batch must run to save its state.
-            count = rows.count()
+        rows = self._result.storable(rows)
+        # Counted even when the tag is known: a replayed micro-batch must run to save its state.
+        with counted(rows, count) as count:
             versions = self._versions()
             if count == 0 or any(version.tag == tag for version in versions):
                 return
@@ -140,7 +142,7 @@ class ResultTable:
         self, rows: DataFrame, earlier: list[_Version], is_whole: bool, tag: str | None = None
     ) -> None:
         path = self._folder / self._name_after(earlier, is_whole, tag)
-        rows.write.options(**_MARK_SUCCESS).parquet(path)
+        rows.write.save(path, self._format, **_MARK_SUCCESS)
         if is_whole:
             self._tidy(earlier[:-_SUPERSEDED_KEPT])
 
@@ -163,7 +165,7 @@ class ResultTable:
         paths = [self._folder / version.folder for version in _live(versions)]
         if not paths:
             return no_rows(self._spark, self._result.columns)
-        rows = self._spark.read.schema(self._result.columns).parquet(*paths)
+        rows = self._spark.read.load(paths, self._format, self._result.columns)
         if self._result.keys and len(paths) > 1:
             return _latest_per_key(rows, self._result).selectExpr(*self._result.schema.names)
         return rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.functions.time import utc_date
-from clicktide.functions.wire import json_fields
+from clicktide.operators.codec import with_json_fields
 from clicktide.schema import ADD_TO_CART, PRICE
 
 _LAST_ITEM_NUMBER = 999
@@ -25,7 +25,8 @@ def adapt_activity_feed(feed: DataFrame) -> DataFrame:
     the JSON of ``props``, from 0 to 999; items take eight categories in turn; a session is a user's
     UTC day; a signup stands for a cart. Times without a zone are taken as UTC.
     """
-    numbered = feed.withColumn("k", json_fields(F.col("props"), ["k"])["k"].try_cast("int"))
+    parsed = with_json_fields(feed, "props", ["k"], "fields")
+    numbered = parsed.withColumn("k", F.col("fields.k").try_cast("int"))
     number = F.when(F.col("k").between(0, _LAST_ITEM_NUMBER), F.col("k"))
     user, kind, time = F.col("user_id").cast("string"), F.col("event_type"), _event_time(feed)
     return numbered.select(

@@ -1,10 +1,12 @@
 """Files as streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clicktide.files import Folder
-from clicktide.operators.codec import decode_events
+from clicktide.operators.codec import EVENT_COLUMNS, decode_events
 
 
 def stream_parquet(
@@ -18,7 +20,9 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def stream_json_events(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_json_events(
+    spark: SparkSession, folder: str, columns: Sequence[str] = EVENT_COLUMNS, **options: str
+) -> DataFrame:
     """Stream typed events from the JSON-lines files of wire messages anywhere under ``folder``."""
     lines = spark.readStream.options(recursiveFileLookup="true", **options).text(folder)
-    return decode_events(lines, payload="value")
+    return decode_events(lines, columns, payload="value")

@@ -6,6 +6,7 @@ Both stream the same columns: ``partition_no``, ``msg_offset``, ``arrived_at`` a
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ def _check_start(start: str) -> None:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector, which also receives ``options``."""
 
+    connector: ClassVar[str] = "kafka"
+
     brokers: str = DEFAULT_BROKERS
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
@@ -54,9 +57,13 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, checkpoint_root: str, start: str = LATEST) -> DataFrame:
         """The connector itself keeps the starting offsets in each query's checkpoint."""
         _check_start(start)
-        records = spark.readStream.load(
-            format="kafka", subscribe=self.name, startingOffsets=start, **self.connection()
-        )
+        subscription = {
+            "subscribe": self.name,
+            "startingOffsets": start,
+            # Cuts busy partitions into offset ranges, so that all cores share the parsing.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
+        records = spark.readStream.load(format=self.connector, **subscription | self.connection())
         return records.select(
             F.col("partition").cast("long").alias("partition_no"),
             F.col("offset").alias("msg_offset"),

@@ -1,5 +1,6 @@
 """Events per user and their mean over a whole stream, at a cost that follows the batch's size."""
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,27 +45,28 @@ class Engagement:
         self._user_count: int | None = None
 
     def __call__(self, batch: MicroBatch) -> None:
-        def store_totals() -> None:
-            if self._users:
-                self._users.write(batch.rows.where("not is_overall"), batch.tag)
-
+        # The overall row has no user, so the sink leaves it out like any other null key.
         if not self._average:
-            store_totals()
+            self._users.write(batch.rows, batch.tag)
             return
-        with cached(batch.rows) as changes:
-            events, new_users = changes.selectExpr(
+        with cached(batch.rows) if self._users else nullcontext():
+            events, new_users, changed_users = batch.rows.selectExpr(
                 "max(total_interactions) filter (where is_overall)",
                 "count_if(is_new and not is_overall)",
+                "count(user_id)",
             ).first()
             if events is None:
                 return
             users = self._users_before(batch.tag) + new_users
-            tally = one_row(
-                self._spark, doc_id=GLOBAL_DOC_ID, users=users, avg_interactions_per_user=events / users
-            )
-            store_tally = partial(self._tally.replace, tally, batch.tag)
-            store_mean = partial(self._average.write, tally, batch.tag)
-            side_by_side(self._spark, [store_totals, store_tally, store_mean])
+            mean = {"doc_id": GLOBAL_DOC_ID, "avg_interactions_per_user": events / users}
+            tally = one_row(self._spark, users=users, **mean)
+            writes = [
+                partial(self._tally.replace, tally, batch.tag),
+                partial(self._average.write, tally, batch.tag, 1),
+            ]
+            if self._users:
+                writes.append(partial(self._users.write, batch.rows, batch.tag, changed_users))
+            side_by_side(self._spark, writes)
             self._user_count = users
 
     def _users_before(self, tag: str) -> int:

@@ -5,7 +5,7 @@ the window fills. In *batch* scope keyed results show only the last batch that t
 every revision of a window is appended; all rows then carry their ``batch_id``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators import kpis
+from clicktide.operators.codec import decode_events, decode_purchases
 from clicktide.operators.windows import ALLOWED_LATENESS
 from clicktide.session import side_by_side
 from clicktide.sinks.results import (
@@ -52,6 +53,9 @@ KPI_INPUTS = {
 
 Kpi = Callable[[DataFrame], DataFrame]
 
+# Gives the stream of events for a query that serves the named KPIs.
+Feed = Callable[[Collection[Result]], DataFrame]
+
 # The KPIs that need no state in batch scope.
 _STATELESS: dict[Result, Kpi] = {
     USER: kpis.user_totals,
@@ -91,16 +95,30 @@ def per_batch(result: Result) -> Result:
     return replace(result.with_columns("batch_id bigint"), keys=() if is_windowed else result.keys)
 
 
+def decoding_feed(messages: DataFrame) -> Feed:
+    """Feeds each query from raw ``messages``, parsing no more than its KPIs read."""
+
+    def events_for(results: Collection[Result]) -> DataFrame:
+        decode = decode_purchases if set(results) <= {REVENUE, CATEGORY} else decode_events
+        return decode(messages, input_columns(results))
+
+    return events_for
+
+
 def start_kpis(
-    runner: StreamRunner, events: DataFrame, target: Target, settings: KpiSettings = KpiSettings()
+    runner: StreamRunner,
+    events: DataFrame | Feed,
+    target: Target,
+    settings: KpiSettings = KpiSettings(),
 ) -> None:
     """Start or resume the queries that keep each chosen KPI in its own sink of ``target``."""
+    feed = (lambda results: events) if isinstance(events, DataFrame) else events
     if settings.scope == CUMULATIVE:
         sinks = {result: target.table(result) for result in settings.results}
-        _start_cumulative(runner, events, sinks, settings)
+        _start_cumulative(runner, feed, sinks, settings)
     else:
         sinks = {result: target.table(per_batch(result)) for result in settings.results}
-        _start_per_batch(runner, events, sinks, settings)
+        _start_per_batch(runner, feed, sinks, settings)
 
 
 def _windowed(settings: KpiSettings) -> dict[Result, Kpi]:
@@ -114,9 +132,7 @@ def _windowed(settings: KpiSettings) -> dict[Result, Kpi]:
     }
 
 
-def _start_cumulative(
-    runner: StreamRunner, events: DataFrame, sinks: dict[Result, Sink], settings: KpiSettings
-) -> None:
+def _check_resumable(runner: StreamRunner, sinks: dict[Result, Sink]) -> None:
     for result, sink in sinks.items():
         query = USER.name if result == AVERAGE else result.name
         if runner.is_new(query) and sink.is_written():
@@ -125,34 +141,40 @@ def _start_cumulative(
                 "begin at zero would corrupt it; restore the checkpoint or choose a new target"
             )
 
-    single_step = {FUNNEL: kpis.item_funnel, CATEGORY: kpis.category_sales, **_windowed(settings)}
+
+def _start_cumulative(
+    runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
+) -> None:
+    _check_resumable(runner, sinks)
     if ITEM in sinks:
         width, lateness = settings.item_window, settings.lateness
-        counts = kpis.item_window_counts(events, width, lateness)
+        counts = kpis.item_window_counts(feed([ITEM]), width, lateness)
         runner.start(ITEM.name, counts, ThroughputLedger(runner, sinks[ITEM], width, lateness))
     if USER in sinks or AVERAGE in sinks:
         engagement = Engagement(runner, sinks.get(USER), sinks.get(AVERAGE))
-        runner.start(USER.name, user_changes(events), engagement)
+        runner.start(USER.name, user_changes(feed([USER])), engagement)
+    single_step = {FUNNEL: kpis.item_funnel, CATEGORY: kpis.category_sales, **_windowed(settings)}
     for result, kpi in single_step.items():
         if result in sinks:
-            runner.start_into(result.name, kpi(events), sinks[result])
+            runner.start_into(result.name, kpi(feed([result])), sinks[result])
 
 
 def _start_per_batch(
-    runner: StreamRunner, events: DataFrame, sinks: dict[Result, Sink], settings: KpiSettings
+    runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
 ) -> None:
     if ITEM in sinks:
-        counts = kpis.item_window_counts(events, settings.item_window, settings.lateness)
+        counts = kpis.item_window_counts(feed([ITEM]), settings.item_window, settings.lateness)
         handle = partial(_store_batch, sinks[ITEM], kpi=kpis.throughput_of_counts)
         runner.start(f"batch_{ITEM.name}", counts, handle)
     stateless = {result: sinks[result] for result in _STATELESS if result in sinks}
     if stateless:
         # One query serves them all. Columns are not pruned across its callback, hence the select.
-        needed = events.select(*input_columns(stateless))
+        needed = feed(stateless).select(*input_columns(stateless))
         runner.start("batch_totals", needed, partial(_store_stateless, stateless))
     for result, kpi in _windowed(settings).items():
         if result in sinks:
-            runner.start(f"batch_{result.name}", kpi(events), partial(_store_batch, sinks[result]))
+            handle = partial(_store_batch, sinks[result])
+            runner.start(f"batch_{result.name}", kpi(feed([result])), handle)
 
 
 def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) -> None:
@@ -160,6 +182,6 @@ def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) ->
 
 
 def _store_stateless(sinks: dict[Result, Sink], batch: MicroBatch) -> None:
-    writes = [partial(_store_batch, sink, batch, _STATELESS[result]) for result, sink in sinks.items()]
+    writes = [partial(_store_batch, sinks[result], batch, _STATELESS[result]) for result in sinks]
     with cached(batch.rows) if len(writes) > 1 else nullcontext():
         side_by_side(batch.rows.sparkSession, writes)

@@ -22,10 +22,15 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Session windows are merged before the shuffle, so a robot's events don't meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# In update mode a batch without input emits nothing, and the next real one evicts the same state.
+UPDATE_MODE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 _POLL_SECONDS = 0.1
 _starting = threading.Lock()
 
@@ -80,7 +85,7 @@ class StreamRunner:
             if self._after_batch:
                 self._after_batch(batch_id)
 
-        return self.start_writer(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        return self.start_writer(name, stream.writeStream.foreachBatch(on_batch), mode)
 
     def start_into(
         self, name: str, stream: DataFrame, sink: Sink, mode: str = "update"
@@ -88,8 +93,11 @@ class StreamRunner:
         """Start or resume a query that writes each batch to ``sink`` as it is."""
         return self.start(name, stream, lambda batch: sink.write(batch.rows, batch.tag), mode)
 
-    def start_writer(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def start_writer(
+        self, name: str, writer: DataStreamWriter, mode: str = "append"
+    ) -> StreamingQuery:
         """Start or resume a query whose sink is already chosen."""
+        writer = writer.outputMode(mode)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -100,7 +108,7 @@ class StreamRunner:
         # A query copies the session's settings as it starts, so they can be put back right away.
         with _starting:
             conf = self.spark.conf
-            unset = {k: v for k, v in self._defaults().items() if conf.get(k, None) is None}
+            unset = {k: v for k, v in self._defaults(mode).items() if conf.get(k, None) is None}
             try:
                 for key, value in unset.items():
                     conf.set(key, value)
@@ -110,8 +118,10 @@ class StreamRunner:
                     conf.unset(key)
         return self.queries[name]
 
-    def _defaults(self) -> dict[str, str]:
+    def _defaults(self, mode: str) -> dict[str, str]:
         defaults = dict(STREAM_DEFAULTS)
+        if mode == "update":
+            defaults.update(UPDATE_MODE_DEFAULTS)
         if self.root.is_local:
             defaults.update(LOCAL_CHECKPOINT_SETTINGS)
         context = self.spark.sparkContext

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators.codec import decode_events
-from clicktide.sinks.results import Stamped, Target
-from clicktide.sinks.search_index import DEFAULT_NODES, SearchIndices
-from clicktide.sinks.store import ResultStore
+from clicktide.sinks.results import Stamped
+from clicktide.sinks.search_index import DEFAULT_NODES
+from clicktide.sinks.targets import open_target
 from clicktide.sources.topics import (
     DEFAULT_BROKERS,
     DEFAULT_TOPIC,
@@ -19,7 +19,7 @@ from clicktide.sources.topics import (
     open_topic,
     topic_name,
 )
-from clicktide.streaming.kpis import KpiSettings, start_kpis
+from clicktide.streaming.kpis import KpiSettings, decoding_feed, start_kpis
 from clicktide.streaming.landing import start_landing, stream_landed
 from clicktide.streaming.redelivery import drop_redelivered
 from clicktide.streaming.runner import StreamRunner
@@ -35,7 +35,8 @@ class ServiceSettings:
         checkpoint_root: Durable folder from which the service resumes.
         source: ``kafka://host:port``, or a folder that holds the topic as a table.
         topic: Name of the topic.
-        target: ``http(s)://`` address of a search cluster, or a folder for Parquet results.
+        target: ``http(s)://`` address of a search cluster, ``bulk:`` and a folder for its unsent
+            requests, or a folder for Parquet results.
         start: ``latest`` or ``earliest``; where to begin when there is no checkpoint.
         interval: Time between batches. ``None`` works off the backlog and finishes.
         landing: Folder in which to land the decoded events, so that the topic is read and parsed
@@ -65,27 +66,25 @@ class ServiceSettings:
             raise ValueError("events are deduplicated as they are landed, so set landing too")
 
 
-def open_target(spark: SparkSession, settings: ServiceSettings) -> Target:
-    if settings.target.startswith(("http://", "https://")):
-        target = SearchIndices(settings.target, options=settings.target_options)
-    else:
-        target = ResultStore(spark, settings.target)
-    return Stamped(target) if settings.stamp else target
+def _landed(runner: StreamRunner, messages: DataFrame, settings: ServiceSettings) -> DataFrame:
+    events = decode_events(messages)
+    if settings.deduplicate_within:
+        events = drop_redelivered(events, settings.deduplicate_within)
+    landing = start_landing(runner, events, settings.landing)
+    if runner.interval is None:
+        # The KPI queries will only see what has landed by the time they start.
+        landing.awaitTermination()
+    return stream_landed(runner.spark, settings.landing)
 
 
 def start_service(runner: StreamRunner, settings: ServiceSettings) -> None:
     """Start or resume the service's queries on ``runner``."""
     spark = runner.spark
     topic = open_topic(settings.source, settings.topic, settings.source_options)
-    events = decode_events(topic.stream(spark, settings.checkpoint_root, settings.start))
-    if settings.deduplicate_within:
-        events = drop_redelivered(events, settings.deduplicate_within)
-    if settings.landing:
-        landing = start_landing(runner, events, settings.landing)
-        if settings.interval is None:
-            landing.awaitTermination()
-        events = stream_landed(spark, settings.landing)
-    start_kpis(runner, events, open_target(spark, settings), settings.kpis)
+    messages = topic.stream(spark, settings.checkpoint_root, settings.start)
+    events = _landed(runner, messages, settings) if settings.landing else decoding_feed(messages)
+    target = open_target(spark, settings.target, settings.target_options)
+    start_kpis(runner, events, Stamped(target) if settings.stamp else target, settings.kpis)
     log.info("reading %s with the queries %s", topic.name, ", ".join(runner.queries))
 
 

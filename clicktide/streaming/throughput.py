@@ -17,7 +17,7 @@ from clicktide.operators.kpis import combined_throughput
 from clicktide.session import side_by_side
 from clicktide.sinks.results import ITEM, Result, Sink
 from clicktide.streaming.runner import MicroBatch, StreamRunner
-from clicktide.workspace import cached
+from clicktide.workspace import counted
 
 FOLD_EVERY = 8
 
@@ -43,18 +43,20 @@ class ThroughputLedger:
         self._fold_every = fold_every
 
     def __call__(self, batch: MicroBatch) -> None:
-        earlier = self._ledger.read(before=batch.tag)
         counts = [f"events as {metric}" for metric in ITEM.values]
         changes = batch.rows.selectExpr("item_id", *counts, "window_start", "true as changed")
-        with cached(changes):
-            if not changes.count():
+        with counted(changes) as count:
+            if not count:
                 return
-            windows = _latest_counts(changes.union(earlier.selectExpr("*", "false as changed")))
+            versions = len(self._ledger.live_paths())
+            earlier, windows = self._ledger.read(before=batch.tag), changes
+            if versions:
+                windows = _latest_counts(changes.union(earlier.selectExpr("*", "false")))
             items = windows.groupBy("item_id").agg(*combined_throughput(), _any_changed())
-            record = partial(self._ledger.write, changes, batch.tag)
+            record = partial(self._ledger.write, changes, batch.tag, count)
             publish = partial(self._sink.write, items.where("changed"), batch.tag)
-            side_by_side(self._spark, [record, publish])
-        if len(self._ledger.live_paths()) >= self._fold_every:
+            side_by_side(self._spark, [publish, record])
+        if versions >= self._fold_every:
             self._ledger.compact(partial(self._fold_closed, earlier))
 
     def _fold_closed(self, earlier: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -71,7 +73,11 @@ def _any_changed() -> Column:
 
 
 def _latest_counts(ledger: DataFrame) -> DataFrame:
-    """One row per item and window. Counts only grow, so the greatest is the latest."""
+    """One row per item and window. Counts only grow, so the greatest is the latest.
+
+    The shuffle by item also serves the rollup that follows. It cannot be skewed: however busy an
+    item is, it has one row per window and batch.
+    """
     keys = ["item_id", "window_start"]
     greatest = [F.max(name).alias(name) for name in ledger.columns if name not in keys]
-    return ledger.groupBy(*keys).agg(*greatest)
+    return ledger.repartition("item_id").groupBy(*keys).agg(*greatest)

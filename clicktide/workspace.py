@@ -55,3 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def counted(rows: DataFrame, count: int | None = None) -> Iterator[int]:
+    """The number of ``rows``, which stay cached inside the block. A known ``count`` saves both."""
+    if count is not None:
+        yield count
+        return
+    with cached(rows):
+        yield rows.count()
