@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import DAY, EPOCH, instant
+from clicktide.functions.time import DAY, instant
 from clicktide.operators.frames import latest
 
 
-def last_week_start(history: DataFrame) -> datetime:
-    """Midnight UTC six days before the date of the last arrival; the epoch if there is none."""
+def last_week_start(history: DataFrame) -> datetime | None:
+    """Midnight UTC six days before the date of the last arrival; ``None`` if there is none."""
     now = latest(history, "arrived_at")
     if now is None:
-        return EPOCH
+        return None
     return now.replace(hour=0, minute=0, second=0, microsecond=0) - 6 * DAY
 
 

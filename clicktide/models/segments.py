@@ -16,7 +16,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     Most users share their four counts with many others, so the model is fitted to the distinct
     points, weighted by their number of users. That is the same problem on far fewer rows.
     """
-    users = materialize(events.where(all_present("user_id")).groupBy("user_id").agg(*stage_counts()))
+    known = events.where(all_present("user_id"))
+    users = materialize(known.groupBy("user_id").agg(*stage_counts()))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(F.log1p(stage) for stage in STAGES)))
@@ -25,6 +26,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
         featuresCol="point",
         weightCol="count",
         predictionCol="segment",
+        # The block solver fails when there are fewer distinct points than segments.
+        solver="row",
         maxIter=100,
         tol=1e-3,
         seed=seed,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import instant
+from clicktide.functions.time import EPOCH, instant
 from clicktide.models.forecast import forecast_week
 from clicktide.models.holdout import before, last_week_start
 from clicktide.models.propensity import score_sessions, train_propensity, viewed_sessions
@@ -17,9 +17,9 @@ from clicktide.workspace import materialize
 def purchase_propensity(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a purchase model, then score each session of the last week at its first view."""
+    """Train and save a purchase model, then score the last week's sessions at their first view."""
     history, work = read_history(spark, data_dir), WorkFolder(spark, work_dir)
-    cutoff, model = last_week_start(history), work / work.new_name("propensity")
+    cutoff, model = last_week_start(history) or EPOCH, work / work.new_name("propensity")
     train_propensity(before(history, cutoff), model)
     recent = materialize(viewed_sessions(history).where(F.col("event_time") >= instant(cutoff)))
     return score_sessions(recent, model).select("session_id", "purchased", "score")
@@ -28,7 +28,7 @@ def purchase_propensity(
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items for each user that they have not seen yet."""
     history = read_history(spark, data_dir)
-    return recommend_items(before(history, last_week_start(history)))
+    return recommend_items(before(history, last_week_start(history) or EPOCH))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,6 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's hourly event counts, beside their forecast from the three weeks before."""
     history = read_history(spark, data_dir)
-    return forecast_week(history, last_week_start(history))
+    cutoff = last_week_start(history)
+    week = forecast_week(history, cutoff or EPOCH)
+    return week if cutoff else week.limit(0)

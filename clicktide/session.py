@@ -50,6 +50,16 @@ def build_session(
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that one's last tasks don't leave the cluster idle."""
-    targets = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        return [future.result() for future in [pool.submit(target) for target in targets]]
+    jobs = list(jobs)
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+
+    @inheritable_thread_target(spark)
+    def in_session(job: Callable[[], Result]) -> Result:
+        # A new thread has no active session, and without one finds no Python data source.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return job()
+
+    with ThreadPoolExecutor(max_workers=len(jobs) - 1) as pool:
+        others = [pool.submit(in_session, job) for job in jobs[1:]]
+        return [jobs[0](), *(future.result() for future in others)]

@@ -33,7 +33,7 @@ def topic_name(name: str) -> str:
     return name.strip()
 
 
-def _check_start(start: str) -> None:
+def check_start(start: str) -> None:
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
 
@@ -56,7 +56,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, checkpoint_root: str, start: str = LATEST) -> DataFrame:
         """The connector itself keeps the starting offsets in each query's checkpoint."""
-        _check_start(start)
+        check_start(start)
         subscription = {
             "subscribe": self.name,
             "startingOffsets": start,
@@ -88,7 +88,7 @@ class FolderTopic:
         return table_path(self.folder, self.name)
 
     def stream(self, spark: SparkSession, checkpoint_root: str, start: str = LATEST) -> DataFrame:
-        _check_start(start)
+        check_start(start)
         messages = stream_parquet(spark, self.path, MESSAGE, **self.options)
         position = self._starting_position(spark, Folder(spark, checkpoint_root), start)
         if position is None:

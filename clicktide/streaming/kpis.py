@@ -82,6 +82,11 @@ class KpiSettings:
             raise ValueError(f"scope must be {CUMULATIVE!r} or {BATCH!r}, not {self.scope!r}")
         if not self.results or not set(self.results) <= set(KPI_RESULTS):
             raise ValueError("results must be one or more of the eight KPI results")
+        if self.lateness < timedelta(0):
+            raise ValueError("lateness cannot be negative")
+        for name, width in vars(self).items():
+            if name.endswith("_window") and width <= timedelta(0):
+                raise ValueError(f"{name} must be longer than zero")
 
 
 def input_columns(results: Iterable[Result]) -> list[str]:

@@ -16,6 +16,7 @@ from clicktide.sources.topics import (
     DEFAULT_TOPIC,
     KAFKA_SCHEME,
     LATEST,
+    check_start,
     open_topic,
     topic_name,
 )
@@ -60,6 +61,7 @@ class ServiceSettings:
 
     def __post_init__(self):
         topic_name(self.topic)
+        check_start(self.start)
         if not self.checkpoint_root.strip():
             raise ValueError("the checkpoint root is blank")
         if self.deduplicate_within and not self.landing:

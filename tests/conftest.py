@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # A zone with a half-hour offset and daylight saving shows up anything that is not in UTC.
+            # A half-hour offset and daylight saving show up anything that is not done in UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -32,13 +32,14 @@ def spark(tmp_path_factory):
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -47,6 +48,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """For streams of a few rows, where every state partition only adds time."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
