@@ -37,7 +37,9 @@ _FROM_HISTORY = {
 }
 
 
-def backfill(history: DataFrame, store: ResultStore, results: Sequence[Result] = KPI_RESULTS) -> None:
+def backfill(
+    history: DataFrame, store: ResultStore, results: Sequence[Result] = KPI_RESULTS
+) -> None:
     """Replace each of ``results`` in ``store``. A history with a wrong schema changes nothing.
 
     The KPIs run side by side, and each scans only the one to three columns that it needs.

@@ -30,7 +30,8 @@ def merge_messages(messages: DataFrame, store: ResultStore) -> None:
     identified = all_present(*identity)
     details = [name for name in EVENT.names if name not in identity]
 
-    decoded = inspect_messages(messages).withColumn("payload", F.when(~identified, F.col("payload")))
+    rejected_payload = F.when(~identified, F.col("payload"))
+    decoded = inspect_messages(messages).withColumn("payload", rejected_payload)
     with cached(decoded):
         firsts = (
             decoded.where(identified)

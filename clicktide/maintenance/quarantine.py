@@ -5,31 +5,32 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.codec import inspect_messages
 from clicktide.schema import LANDED_EVENT, MESSAGE, ddl
+from clicktide.session import side_by_side
 from clicktide.sinks.results import Result
 from clicktide.sinks.store import ResultStore
-from clicktide.workspace import cached
 
 ACCEPTED = Result("accepted", ddl(LANDED_EVENT))
 QUARANTINE = Result("quarantine", f"{ddl(MESSAGE)}, reason string")
 
+_EITHER = ACCEPTED.with_columns("payload binary, reason string")
+
 
 def screen_messages(messages: DataFrame, store: ResultStore) -> None:
     """Store sound messages as typed events and the others with their bytes and a reason.
 
-    Each payload is parsed once. Afterwards both outputs are counted against the input.
+    One pass parses each payload and writes both results. They are then counted against the input.
     """
-    is_bad = F.col("reason").isNotNull()
-    inspected = (
-        inspect_messages(messages)
-        .withColumnRenamed("fault", "reason")
-        .withColumn("payload", F.when(is_bad, F.col("payload")))
+    is_bad = F.col("fault").isNotNull()
+    inspected = inspect_messages(messages).withColumns(
+        {
+            "reason": F.col("fault"),
+            "payload": F.when(is_bad, F.col("payload")),
+            "result": F.when(is_bad, QUARANTINE.name).otherwise(ACCEPTED.name),
+        }
     )
-    with cached(inspected):
-        store.table(ACCEPTED).replace(inspected.where(~is_bad))
-        store.table(QUARANTINE).replace(inspected.where(is_bad))
+    store.replace_each(inspected, _EITHER, even_if_empty=[ACCEPTED.name, QUARANTINE.name])
 
-    read, accepted, bad = (
-        rows.count() for rows in (messages, store.read(ACCEPTED), store.read(QUARANTINE))
-    )
-    if accepted + bad != read:
-        raise RuntimeError(f"read {read} messages, but accepted {accepted} and quarantined {bad}")
+    sides = (messages, store.read(ACCEPTED), store.read(QUARANTINE))
+    read, good, bad = side_by_side(messages.sparkSession, [rows.count for rows in sides])
+    if good + bad != read:
+        raise RuntimeError(f"read {read} messages, but accepted {good} and quarantined {bad}")

@@ -46,7 +46,7 @@ def _total(value: Column | str, name: str) -> Column:
 
 
 def reconcile(history: DataFrame, store: ResultStore) -> DataFrame:
-    """Per additive KPI its ``source_total``, the part ``left_out`` for a null, and ``stored_total``.
+    """Per additive KPI its ``source_total``, the part ``left_out`` by nulls, and ``stored_total``.
 
     Raises ``ReconciliationError`` unless the last two add up to the first, to the cent.
     """

@@ -20,7 +20,7 @@ LATE_PURCHASES = Result("late_purchases", ddl(HISTORY))
 def separate_late_purchases(
     history: DataFrame, store: ResultStore, lateness: timedelta = ALLOWED_LATENESS
 ) -> None:
-    """Store, once, the revenue as a stream of these batches leaves it and the purchases it drops."""
+    """Store, once, the revenue as a stream of these batches leaves it, and what it drops."""
     marked = with_watermark(history, lateness, moved_by=is_purchase())
     purchases = marked.where(is_purchase() & all_present("event_time"))
     late = is_late(REVENUE_WINDOW)
@@ -35,7 +35,7 @@ def separate_late_purchases(
 
 
 def repair_revenue(revenue: ResultTable, late_purchases: DataFrame, repair_id: str) -> DataFrame:
-    """Add ``late_purchases`` to the minutes they fall in, and report those minutes before and after.
+    """Add ``late_purchases`` to their minutes, and report those minutes before and after.
 
     No other minute is written. ``repair_id`` names this set of purchases: repeating it changes
     nothing. Sums skip null prices and are null when there is no price at all.
@@ -48,7 +48,8 @@ def repair_revenue(revenue: ResultTable, late_purchases: DataFrame, repair_id: s
         .agg(F.count("*").alias("late_purchases"), F.sum("price_usd").alias("missed"))
         .join(stored, "window_start", "left")
     )
-    revenue.write(minutes.withColumn("sum_price_usd", F.coalesce(before + missed, before, missed)), tag)
+    corrected = F.coalesce(before + missed, before, missed)
+    revenue.write(minutes.withColumn("sum_price_usd", corrected), tag)
 
     repaired = revenue.read().withColumnRenamed("sum_price_usd", "revenue_after")
     return minutes.drop("missed").join(repaired, "window_start")

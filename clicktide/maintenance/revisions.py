@@ -28,7 +28,8 @@ def active_user_revisions(history: DataFrame, width: timedelta = ACTIVE_USERS_WI
     presence = history.where(all_present("event_time")).select(
         window_start("event_time", width).alias("window_start"), "batch_no", "user_id"
     )
-    first_seen = presence.groupBy("window_start", "user_id").agg(F.min("batch_no").alias("batch_no"))
+    first_batch = F.min("batch_no").alias("batch_no")
+    first_seen = presence.groupBy("window_start", "user_id").agg(first_batch)
     added = (
         first_seen.unionByName(presence.drop("user_id"), allowMissingColumns=True)
         .groupBy("window_start", "batch_no")
@@ -45,7 +46,7 @@ def active_user_revisions(history: DataFrame, width: timedelta = ACTIVE_USERS_WI
 
 
 def latest_revisions(log: DataFrame) -> DataFrame:
-    """One row per window. Applied to its own result, with or without newer revisions, it adds up."""
+    """One row per window. It also takes its own result, with or without newer revisions."""
     latest = F.max_by("active_users", "batch_no")
     return log.groupBy("window_start").agg(
         F.max("batch_no").alias("batch_no"),

@@ -12,7 +12,8 @@ from clicktide.sinks.store import ResultStore
 def store_weekly_throughput(events: DataFrame, store: ResultStore) -> None:
     """Replace the result ``item_<Monday>`` of every UTC week in which an item has events."""
     monday = monday_of(utc_date("window_start")).cast("string")
-    counts = item_window_counts(events).withColumn("result", F.concat(F.lit(f"{ITEM.name}_"), monday))
+    name = F.concat(F.lit(f"{ITEM.name}_"), monday)
+    counts = item_window_counts(events).withColumn("result", name)
     store.replace_each(throughput_of_counts(counts, "result"), like=ITEM)
 
 

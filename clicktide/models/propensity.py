@@ -1,10 +1,11 @@
 """How likely a session is to end in a purchase, judged at its first view.
 
-A logistic regression weighs the past cart and purchase rates of the view's user, item and category,
-its price, and how far that lies below the item's usual price.
+A logistic regression weighs the past cart and purchase rates of the view's user, item and
+category, its price, and how far that lies below the item's usual price.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,34 +13,45 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import all_present, is_purchase, is_stage, nulls_last, or_zero
+from clicktide.functions.measures import all_present, is_stage, nulls_last, or_zero
+from clicktide.functions.time import instant
+from clicktide.models.holdout import before
 from clicktide.operators.skew import Lookup
-from clicktide.schema import ADD_TO_CART, VIEW
+from clicktide.schema import ADD_TO_CART, PURCHASE, VIEW
 from clicktide.session import side_by_side
-from clicktide.workspace import materialize
 
 _SUBJECTS = ("user_id", "item_id", "category")
-_OUTCOMES = ("carted", "purchased")
+_OUTCOMES = {"carted": ADD_TO_CART, "purchased": PURCHASE}
 
 # A rate is pulled towards the overall rate as if by this many average sessions.
 _SMOOTHING = 10.0
 
 
 def viewed_sessions(events: DataFrame) -> DataFrame:
-    """Each session that has a view: the first view's details, and whether it carted and bought."""
+    """Each session that has a view: the first view, and when it first carted and bought."""
     details = ("event_time", *_SUBJECTS, "price_usd")
     sessions = (
         events.where(all_present("session_id", "event_time"))
-        .where(is_stage(VIEW) | is_stage(ADD_TO_CART) | is_purchase())
+        .where(F.col("interaction_type").isin(VIEW, *_OUTCOMES.values()))
         .groupBy("session_id")
         .agg(
             F.min(F.when(is_stage(VIEW), nulls_last(*details))).alias("view"),
-            F.bool_or(is_stage(ADD_TO_CART)).alias("carted"),
-            F.bool_or(is_purchase()).alias("purchased"),
+            *(
+                F.min(F.when(is_stage(stage), F.col("event_time"))).alias(f"{outcome}_at")
+                for outcome, stage in _OUTCOMES.items()
+            ),
         )
     )
-    viewed = sessions.where(all_present("view"))
-    return viewed.select("session_id", *(f"view.{name}" for name in details), *_OUTCOMES)
+    first_view = {name: F.col("view")[name] for name in details}
+    return sessions.where(all_present("view")).withColumns(first_view).drop("view")
+
+
+def _as_of(sessions: DataFrame, cutoff: datetime) -> DataFrame:
+    """What was known of ``viewed_sessions`` at ``cutoff``, with each outcome as true or false."""
+    for outcome in _OUTCOMES:
+        happened = F.coalesce(F.col(f"{outcome}_at") < instant(cutoff), F.lit(False))
+        sessions = sessions.withColumn(outcome, happened).drop(f"{outcome}_at")
+    return before(sessions, cutoff)
 
 
 def _tallies() -> dict[str, Column]:
@@ -83,7 +95,7 @@ class _Records:
         return cls(spark.read.parquet(f"{path}/overall").first(), tables)
 
     def with_features(self, sessions: DataFrame, are_in_records: bool) -> DataFrame:
-        """Add ``features``. A training session is taken out of its own records, or they would leak."""
+        """Add ``features``. Training sessions are taken out of the records, or they would leak."""
         joined = sessions
         for subject, table in self.tables.items():
             joined = Lookup.measure(sessions, table, [subject]).join(joined, table)
@@ -96,8 +108,8 @@ class _Records:
         for outcome in _OUTCOMES:
             prior = _SMOOTHING * (self.overall[outcome] + 1) / (self.overall.sessions + 2)
             for subject in _SUBJECTS:
-                rate = (others(subject, outcome) + prior) / (others(subject, "sessions") + _SMOOTHING)
-                features.append(_logit(rate))
+                sessions_seen = others(subject, "sessions") + _SMOOTHING
+                features.append(_logit((others(subject, outcome) + prior) / sessions_seen))
         typical = self.overall.log_prices / max(self.overall.priced, 1)
         usual = F.try_divide(others("item_id", "log_prices"), others("item_id", "priced"))
         features.append(or_zero(_log_price() - typical))
@@ -105,29 +117,31 @@ class _Records:
         return joined.select(*sessions.columns, F.array(*features).alias("features"))
 
 
-def train_propensity(events: DataFrame, path: str) -> None:
-    """Learn from the sessions in ``events`` and save the model in the new folder ``path``."""
-    spark = events.sparkSession
-    sessions = materialize(viewed_sessions(events))
-    _Records.save(sessions, path)
-    examples = _Records.load(spark, path).with_features(sessions, are_in_records=True)
-    examples = examples.select("features", F.col("purchased").cast("double").alias("label"))
+def train_propensity(sessions: DataFrame, cutoff: datetime, path: str) -> None:
+    """Learn what ``viewed_sessions`` did before ``cutoff``, and save that in the new ``path``.
+
+    The sessions are read several times, so materialize them.
+    """
+    spark, past = sessions.sparkSession, _as_of(sessions, cutoff)
+    _Records.save(past, path)
+    examples = _Records.load(spark, path).with_features(past, are_in_records=True)
+    examples = examples.selectExpr("features", "double(purchased) as label", "1D as weight")
 
     # One blank example of each class keeps the fit defined when the history has none of a class.
     blank = F.array_repeat(F.lit(0.0), len(_SUBJECTS) * len(_OUTCOMES) + 2)
     anchors = spark.range(2, numPartitions=1).select(blank, F.col("id").cast("double"), F.lit(1e-6))
-    weighted = examples.withColumn("weight", F.lit(1.0)).union(anchors)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    model = regression.fit(weighted.withColumn("features", array_to_vector("features")))
-    model.save(f"{path}/regression")
+    vectors = examples.union(anchors).withColumn("features", array_to_vector("features"))
+    regression.fit(vectors).save(f"{path}/regression")
 
 
 def score_sessions(sessions: DataFrame, path: str) -> DataFrame:
     """Add each session's chance of a purchase as ``score``, by the model saved in ``path``.
 
-    Only the first view's user, item, category and price are read. Unknown ones get the overall rates.
+    Only the first view's user, item, category and price are read. Unknown ones get overall rates.
     """
-    described = _Records.load(sessions.sparkSession, path).with_features(sessions, are_in_records=False)
+    records = _Records.load(sessions.sparkSession, path)
+    described = records.with_features(sessions, are_in_records=False)
     model = LogisticRegressionModel.load(f"{path}/regression")
     scored = model.transform(described.withColumn("features", array_to_vector("features")))
     return scored.select(*sessions.columns, vector_to_array("probability")[1].alias("score"))

@@ -1,14 +1,14 @@
 """Recommending items that a user has not seen yet.
 
-An item's score for a user has two parts:
+An item's score for a user is the greater of two figures:
 
-* *taste*: the share of the user's items that are in its category, smoothed towards everyone's share,
+* *taste*: how many of the user's items are in its category, smoothed towards everyone's taste,
   times the item's share of that category's audience;
 * *kinship*: how often people move between it and the items that the user has seen.
 
-The best items are found exactly without scoring all of them. Apart from kinship, the score within a
-category follows popularity, and in the categories that a user never touched it follows overall
-popularity. So only the first unseen items of those lists, and the user's kindred items, can win.
+The best items are found exactly without scoring all of them. Within a category taste follows
+popularity, and in the categories that a user never touched it follows overall popularity. So only
+the first unseen items of those lists, and the user's kindred items, can win.
 """
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present, or_zero
 from clicktide.operators.browsing import item_moves, item_neighbours
+from clicktide.operators.frames import union_all
 from clicktide.operators.ranking import top_n_per_group
-from clicktide.operators.skew import Lookup, lookup, with_each_number, with_running_sums
+from clicktide.operators.skew import lookup, with_each_number, with_group_value, with_running_sums
 from clicktide.session import side_by_side
 from clicktide.workspace import materialize
 
 # A user's taste is pulled towards everyone's as if by this many items.
 _TASTE_SMOOTHING = 10.0
-_KINSHIP_WEIGHT = 0.5
 # Two items are kindred from this share of one's moves on; its moves are padded against chance.
 _KINDRED_SHARE = 0.02
 _MOVE_SMOOTHING = 5.0
@@ -35,80 +35,64 @@ _OVERALL = "overall"
 def recommend_items(events: DataFrame, n: int = 10) -> DataFrame:
     """For each user in ``events``, the ``n`` best items in them that the user has no event for."""
     known = events.where(all_present("user_id", "item_id"))
-    seen, kinship = side_by_side(
-        events.sparkSession,
-        [
-            lambda: materialize(known.select("user_id", "item_id").distinct()),
-            lambda: materialize(_kindred_items(known)),
-        ],
+    seen = materialize(known.select("user_id", "item_id").distinct())
+    by_taste, by_kinship = side_by_side(
+        events.sparkSession, [lambda: _by_taste(known, seen, n), lambda: _by_kinship(known, seen)]
     )
-    places = materialize(_popularity_lists(known, seen))
-    seen_places = materialize(_places_seen(seen, places))
-    counts = seen_places.groupBy("user_id", "list").agg(F.count("*").alias("items_seen"))
-
-    kindred = lookup(seen, kinship, ["item_id"], "inner").selectExpr("user_id", "inline(kindred)")
-    candidates = materialize(
-        _first_unseen(counts, seen_places, places, n)
-        .unionByName(kindred, allowMissingColumns=True)
+    scored = (
+        union_all([by_taste, by_kinship, seen.withColumn("seen", F.lit(True))])
         .groupBy("user_id", "item_id")
-        .agg(or_zero(F.sum("share")).alias("kinship"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
+        .agg(
+            F.greatest(F.max("taste"), F.sum("kinship")).alias("score"),
+            F.count("seen").alias("seen"),
+        )
     )
-    best = top_n_per_group(_scored(candidates, counts, places), ["user_id"], "item_id", "score", n)
+    best = top_n_per_group(scored.where("seen = 0"), ["user_id"], "item_id", "score", n)
     return best.select("user_id", "rank", "item_id", "score")
 
 
-def _kindred_items(events: DataFrame) -> DataFrame:
-    """Each item's ``kindred`` items. Their shares add up to less than 1, so they are under 50."""
+def _by_kinship(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """The kindred items of each seen item: under 50, since their shares add up to less than 1."""
     share = F.col("moves") / (F.col("all_moves") + _MOVE_SMOOTHING)
-    relative = F.struct(F.col("neighbour").alias("item_id"), share.alias("share"))
+    relative = F.struct(F.col("neighbour").alias("item_id"), share.alias("kinship"))
     close = item_neighbours(materialize(item_moves(events))).where(share >= _KINDRED_SHARE)
-    return close.groupBy("item_id").agg(F.collect_list(relative).alias("kindred"))
+    kindred = materialize(close.groupBy("item_id").agg(F.collect_list(relative).alias("kindred")))
+    return lookup(seen, kindred, ["item_id"], "inner").selectExpr("user_id", "inline(kindred)")
+
+
+def _by_taste(events: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """The head of each of a user's lists, long enough to hold ``n`` items that are not seen."""
+    items = materialize(_listed_items(events, seen))
+    places = materialize(_places(items))
+    heads = materialize(
+        lookup(seen, items, ["item_id"], "inner")
+        .select("user_id", F.explode("lists").alias("list"))
+        .groupBy("user_id", "list")
+        .agg(F.count("*").alias("items_seen"))
+    )
+    spots = with_each_number(heads, "place", F.col("items_seen") + n)
+    own = F.when(F.col("list") != _OVERALL, F.col("items_seen") / F.col("list_audience"))
+    common = _TASTE_SMOOTHING / items.agg(F.sum("audience")).scalar()
+    taste = (F.col("audience") * (or_zero(own) + common)).alias("taste")
+    return lookup(spots, places, ["list", "place"], "inner").select("user_id", "item_id", taste)
 
 
-def _popularity_lists(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each item's ``place`` by ``audience``, in the overall list and in its category's list."""
-    usual_category = F.min(F.struct(F.col("category").isNull(), -F.col("count"), "category"))["category"]
-    category_list = F.concat_ws(":", F.lit("category"), usual_category)
-    listings = (
+def _listed_items(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each item's ``audience``, and its ``lists``: the overall one and its usual category's."""
+    usual = F.min(F.struct(F.col("category").isNull(), -F.col("count"), "category"))["category"]
+    return (
         events.groupBy("item_id", "category")
         .count()
         .groupBy("item_id")
-        .agg(F.array(F.lit(_OVERALL), category_list).alias("lists"))
+        .agg(F.array(F.lit(_OVERALL), F.concat_ws(":", F.lit("category"), usual)).alias("lists"))
         .join(seen.groupBy("item_id").agg(F.count("*").alias("audience")), "item_id")
-        .select("item_id", "audience", F.explode("lists").alias("list"))
     )
-    order = [F.col("audience").desc(), F.col("item_id")]
-    return with_running_sums(listings, ["list"], order, {"place": F.lit(1)})
-
-
-def _places_seen(seen: DataFrame, places: DataFrame) -> DataFrame:
-    both_places = F.collect_list(F.struct("list", "place")).alias("places")
-    listed = lookup(seen, places.groupBy("item_id").agg(both_places), ["item_id"], "inner")
-    return listed.selectExpr("user_id", "inline(places)")
-
 
-def _first_unseen(counts: DataFrame, seen_places: DataFrame, places: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` unseen items of each list, which lie within ``n`` places past those seen."""
-    spot = ["list", "place"]
-    leading = with_each_number(counts, "place", F.col("items_seen") + n)
-    unseen = leading.join(seen_places, ["user_id", *spot], "left_anti")
-    items = places.select(*spot, "item_id")
-    return Lookup.measure(leading, items, spot).join(unseen, items, "inner").select("user_id", "item_id")
 
-
-def _scored(candidates: DataFrame, counts: DataFrame, places: DataFrame) -> DataFrame:
-    is_overall = F.col("list") == _OVERALL
-    items = places.where(~is_overall).drop("place")
-    audiences = items.groupBy("list").agg(F.sum("audience").alias("category_audience"))
-    users = counts.where(is_overall).selectExpr("user_id", "items_seen as all_seen")
-
-    described = lookup(candidates, lookup(items, audiences, ["list"]), ["item_id"])
-    described = Lookup.measure(candidates, users, ["user_id"]).join(described, users)
-    described = lookup(described, counts.where(~is_overall), ["user_id", "list"])
-
-    own = or_zero("items_seen") / F.col("category_audience")
-    common = _TASTE_SMOOTHING / items.agg(F.sum("audience")).scalar()
-    taste = F.col("audience") * (own + common) / (F.col("all_seen") + _TASTE_SMOOTHING)
-    kinship = F.col("kinship") / F.col("all_seen")
-    return described.withColumn("score", taste + _KINSHIP_WEIGHT * kinship)
+def _places(items: DataFrame) -> DataFrame:
+    """Each item's ``place`` by audience in each of its lists, and that list's whole audience."""
+    audience = F.col("audience")
+    listings = items.select("item_id", audience, F.explode("lists").alias("list"))
+    order = [audience.desc(), F.col("item_id")]
+    placed = with_running_sums(listings, ["list"], order, {"place": F.lit(1)})
+    return with_group_value(placed, "list", "list_audience", F.sum, audience, "item_id")

@@ -23,20 +23,26 @@ def item_moves(events: DataFrame, reach: timedelta = MOVE_REACH) -> DataFrame:
 
     def previous_view(user: WindowSpec) -> dict[str, Column]:
         timeline = user.orderBy("event_time", "item_id")
-        return {"source": F.lag("item_id").over(timeline), "left": F.lag("event_time").over(timeline)}
+        return {
+            "source": F.lag("item_id").over(timeline),
+            "left": F.lag("event_time").over(timeline),
+        }
 
     view = ("user_id", "event_time", "item_id")
     views = events.where(is_stage(VIEW) & all_present(*view)).select(*view).distinct()
     return (
         with_nearby(views, "user_id", "event_time", previous_view, 2 * reach, before=reach)
-        .where((F.col("source") != F.col("item_id")) & (shifted("left", reach) >= F.col("event_time")))
+        .where(F.col("source") != F.col("item_id"))
+        .where(shifted("left", reach) >= F.col("event_time"))
         .groupBy("source", F.col("item_id").alias("target"))
         .agg(F.count("*").alias("moves"))
     )
 
 
 def _move_totals(moves: DataFrame) -> DataFrame:
-    ends = moves.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) as (item_id, came, went)")
+    ends = moves.selectExpr(
+        "stack(2, target, moves, 0L, source, 0L, moves) as (item_id, came, went)"
+    )
     return ends.groupBy("item_id").agg(
         F.sum("came").alias("moves_in"), F.sum("went").alias("moves_out")
     )
@@ -50,7 +56,7 @@ def browse_rank(events: DataFrame) -> DataFrame:
 
 
 def item_neighbours(moves: DataFrame) -> DataFrame:
-    """Per item and ``neighbour`` the moves between them either way, and ``all_moves`` of the item."""
+    """Per item and ``neighbour`` the moves between them either way, and its ``all_moves``."""
     both_ways = moves.selectExpr(
         "moves", "stack(2, source, target, target, source) as (item_id, neighbour)"
     )

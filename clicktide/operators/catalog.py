@@ -1,4 +1,4 @@
-"""Events against the item catalog. The catalog grows with the shop, so joins go through ``lookup``."""
+"""Events against the item catalog. It grows with the shop, so joins go through ``lookup``."""
 
 from datetime import timedelta
 

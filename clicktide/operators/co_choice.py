@@ -29,7 +29,8 @@ def items_chosen_together(
     events: DataFrame, partners: int = 5, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
     """Each item's ``partners`` with most users in common, two at least, and each pair's lift."""
-    chosen = F.col("interaction_type").isin(ADD_TO_CART, PURCHASE) & all_present("user_id", "item_id")
+    is_choice = F.col("interaction_type").isin(ADD_TO_CART, PURCHASE)
+    chosen = is_choice & all_present("user_id", "item_id")
     choices = events.where(chosen).select("user_id", "item_id").distinct()
     choices = materialize(with_group_value(choices, "user_id", "size", F.sum, F.lit(1), "item_id"))
 
@@ -72,8 +73,10 @@ def _add_large_baskets(pairs: DataFrame, large: DataFrame, partners: int) -> Dat
     overlaps = materialize(_overlaps_below_largest(baskets))
 
     other_members = members.toDF(*(f"other_{name}" for name in members.columns))
-    known = lookup(lookup(materialize(pairs), members, ["item_id"]), other_members, ["other_item_id"])
-    known = lookup(known, overlaps.select("group", "other_group", "common"), ["group", "other_group"])
+    groups = ["group", "other_group"]
+    known = lookup(materialize(pairs), members, ["item_id"])
+    known = lookup(known, other_members, ["other_item_id"])
+    known = lookup(known, overlaps.select(*groups, "common"), groups)
     known = _with_largest_basket(known, baskets).withColumn(
         "shared_users", F.col("shared_users") + F.col("common")
     )
@@ -151,6 +154,8 @@ def _with_largest_basket(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
             ),
         }
     )
-    contents = baskets.selectExpr("user_id as probe_user", "group as probe_group", "1 as holds_both")
+    contents = baskets.selectExpr(
+        "user_id as probe_user", "group as probe_group", "1 as holds_both"
+    )
     probed = lookup(probes, contents, ["probe_user", "probe_group"])
     return probed.withColumn("common", or_zero("common") + or_zero("holds_both"))

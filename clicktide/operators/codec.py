@@ -33,14 +33,15 @@ _FIELD_OF = dict(zip(EVENT_COLUMNS, WIRE_FIELDS))
 
 
 def with_json_fields(rows: DataFrame, payload: str, names: Sequence[str], output: str) -> DataFrame:
-    """Add the named fields of the JSON in ``payload`` as a struct of texts, null if it is broken."""
+    """Add the named fields of the JSON ``payload`` as a struct of texts, null if it is broken."""
     envelope = parse_enveloped(F.col(payload), names)
     # Filters stop at a generator. Pushed further down, each would parse the payload again.
     parsed = rows.withColumn(output, F.explode(F.array(envelope)))
     return parsed.withColumn(output, sound_body(F.col(output)))
 
 
-def _typed(wire: Column, column: str) -> Column:
+def event_column(wire: Column, column: str) -> Column:
+    """One column of the event, typed, from the struct of a message's texts."""
     text = wire[_FIELD_OF[column]]
     if column == "price_usd":
         return text.try_cast(PRICE)
@@ -56,7 +57,7 @@ def decode_events(
     only nulls. The parser skips fields that are not asked for, so name only those that are needed.
     """
     parsed = with_json_fields(messages, payload, [_FIELD_OF[name] for name in columns], "_wire")
-    event = {name: _typed(F.col("_wire"), name) for name in columns}
+    event = {name: event_column(F.col("_wire"), name) for name in columns}
     return parsed.withColumns(event).drop(payload, "_wire")
 
 
@@ -82,7 +83,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         with_json_fields(messages, "payload", WIRE_FIELDS, "_wire")
-        .withColumns({name: _typed(wire, name) for name in EVENT_COLUMNS})
+        .withColumns({name: event_column(wire, name) for name in EVENT_COLUMNS})
         .withColumn("fault", fault)
         .drop("_wire")
     )

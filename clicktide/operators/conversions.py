@@ -32,7 +32,8 @@ def abandoned_carts(events: DataFrame, patience: timedelta = CART_PATIENCE) -> D
     """
     purchases = (
         events.where(all_present("session_id", "event_time") & is_purchase())
-        .groupBy(F.col("session_id").alias("buyer"), window_number("event_time", patience).alias("n"))
+        .withColumn("n", window_number("event_time", patience))
+        .groupBy(F.col("session_id").alias("buyer"), "n")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .selectExpr("buyer", "stack(2, n, last, n - 1, first) as (cart_window, purchase_time)")
     )

@@ -7,8 +7,8 @@ shared folder, so a lost executor costs at most that pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.skew import Lookup, with_group_value
-from clicktide.workspace import materialize
+from clicktide.operators.skew import Lookup, lookup, with_group_value
+from clicktide.workspace import counted, materialize
 
 _STEPS_PER_PASS = 6
 
@@ -17,43 +17,60 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """Each ``node``'s long-run share of a random walk, within ``tolerance`` of its own value.
 
     With probability ``damping`` the walk follows an edge, chosen by ``weight``. Otherwise, and
-    always at a dead end, it jumps to any node.
-
-    The scores are proportional to the solution of ``x = jump + damping * P x`` for any constant
-    ``jump``, so several steps can run as one job without a global sum between them. If a step moves
-    no node by more than ``e * jump``, every node is within a factor ``1 ± e`` of that solution.
+    always at a dead end, it jumps to any node. The edges are read several times.
     """
-    weight = F.col("weight")
-    shares = with_group_value(edges, "source", "leaving", F.sum, weight, "target").select(
-        "source", "target", (damping * weight / F.col("leaving")).alias("share")
+    # Numbers join and aggregate much faster than names. Writing them down keeps them stable.
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, target, null) as (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("leaving"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    sources = nodes.toDF("source", "leaving", "source_number")
+    targets = nodes.drop("leaving").toDF("target", "target_number")
+    by_target = Lookup.measure(edges, targets, ["target"])
+    shares = by_target.join(lookup(edges, sources, ["source"]), targets).select(
+        "source_number", "target_number", damping * F.col("weight") / F.col("leaving")
     )
-    # An edge without a share from each node to itself keeps the node, and its last value, in a step.
-    loops = edges.selectExpr("stack(2, source, source, target, target) as (source, target)").distinct()
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
-    is_loop = F.col("share").isNull()
+    # An edge without a share from each node to itself carries the node and its last rank along.
+    loops = nodes.selectExpr("number as source", "number as target", "double(null) as share")
+    scores = _converge(materialize(loops.union(shares)), 1 - damping, tolerance)
+    return nodes.join(scores, "number").select("node", "score")
+
 
-    ranks = links.where(is_loop).select("source", F.lit(1.0).alias("rank"))
+def _converge(links: DataFrame, jump: float, tolerance: float) -> DataFrame:
+    """Solve ``rank = jump + sum(share * rank)`` by iteration, and scale the ranks to a sum of 1.
+
+    The scores are the same for any constant ``jump``, so several steps can run as one job without
+    a global sum between them. If a step moves no node by more than ``e * jump``, every node is
+    within a factor ``1 ± e`` of the solution.
+    """
+    ranks = links.where(F.col("share").isNull()).select("source", F.lit(1.0).alias("rank"))
     by_source = Lookup.measure(links, ranks, ["source"])
-    jump = 1 - damping
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            ranks = (
-                by_source.join(links, ranks.select("source", "rank"), "inner")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    F.sum(F.coalesce(F.col("share") * F.col("rank"), F.lit(jump))).alias("rank"),
-                    F.max(F.when(is_loop, F.col("rank"))).alias("previous"),
-                )
-            )
-        ranks = materialize(ranks)
-        nodes, total, previous, change = ranks.selectExpr(
-            "count(*)", "sum(rank)", "sum(previous)", "max(abs(rank - previous))"
-        ).first()
-        # Scaling to a sum of 1 can double the error.
-        if not nodes or change <= jump * tolerance / (2 + tolerance):
-            return ranks.select(F.col("source").alias("node"), (F.col("rank") / total).alias("score"))
-        # Give back just what the last step lost, as power iteration does; it converges far sooner.
-        jump += (previous - total) / nodes
+    # If the ranks fit a broadcast, so do any node's in-edges. Kept together, they need no shuffle.
+    links = links.repartition("target") if by_source.broadcast else by_source.arrange(links)
+    with counted(links):
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                ranks = _step(by_source.join(links, ranks.select("source", "rank"), "inner"), jump)
+            ranks = materialize(ranks)
+            nodes, total, previous, change = ranks.selectExpr(
+                "count(*)", "sum(rank)", "sum(previous)", "max(abs(rank - previous))"
+            ).first()
+            # Scaling can double the error.
+            if not nodes or change <= jump * tolerance / (2 + tolerance):
+                return ranks.select("source", F.col("rank") / total).toDF("number", "score")
+            # Scaled so that the jumps give back just what a step loses, they converge far sooner.
+            scale = jump / (jump + (previous - total) / nodes)
+            ranks = ranks.withColumn("rank", F.col("rank") * scale)
+
+
+def _step(ranked_links: DataFrame, jump: float) -> DataFrame:
+    share, rank = F.col("share"), F.col("rank")
+    return ranked_links.groupBy(F.col("target").alias("source")).agg(
+        F.sum(F.coalesce(share * rank, F.lit(jump))).alias("rank"),
+        F.max(F.when(share.isNull(), rank)).alias("previous"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

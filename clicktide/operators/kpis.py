@@ -109,7 +109,7 @@ def revenue_by_window(
 
 
 def category_sales(events: DataFrame) -> DataFrame:
-    """Units and revenue per category with a purchase. A purchase without a price is still a unit."""
+    """Units and revenue per category with a purchase. One without a price is still a unit."""
     return (
         events.where(is_purchase())
         .groupBy("category")

@@ -34,7 +34,7 @@ def revenue_concentration(events: DataFrame) -> DataFrame:
 
 
 def popularity_curves(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per catalog category, the least-squares line ``ln(events) = intercept - exponent * ln(rank)``.
+    """Per catalog category, least squares for ``ln(events) = intercept - exponent * ln(rank)``.
 
     Categories need two items with events. If all have equally many, ``r_squared`` is null.
     """

@@ -106,7 +106,10 @@ def topic_health(messages: DataFrame) -> DataFrame:
     stretches = _merge_offset_ranges(offsets, "partition_no", "stretch")
     load = (
         messages.groupBy("partition_no", window_number("arrived_at", SECOND))
-        .agg(F.count("*").alias("messages"), or_zero(F.sum(F.octet_length("payload"))).alias("bytes"))
+        .agg(
+            F.count("*").alias("messages"),
+            or_zero(F.sum(F.octet_length("payload"))).alias("bytes"),
+        )
         .groupBy("partition_no")
         .agg(
             F.sum("messages").alias("messages"),

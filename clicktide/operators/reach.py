@@ -54,6 +54,6 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = with_each_number(later, "number_a", F.col("number_b") - 1).join(side("a"), "number_a")
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    return pairs.withColumn("either_users", either).select(
-        "category_a", "category_b", "either_users", F.least(both, "either_users").alias("shared_users")
-    )
+    shared = F.least(both, "either_users").alias("shared_users")
+    estimated = pairs.withColumn("either_users", either)
+    return estimated.select("category_a", "category_b", "either_users", shared)

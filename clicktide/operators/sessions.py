@@ -1,11 +1,12 @@
 """What sessions do. Events without a session or a time are left out; copies change nothing."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import all_present, is_stage
+from clicktide.functions.measures import all_present, is_stage, or_zero
 from clicktide.functions.time import (
     HOUR,
     MICROSECOND,
@@ -17,7 +18,6 @@ from clicktide.functions.time import (
     window_number,
     window_start,
 )
-from clicktide.operators.skew import with_running_sums
 from clicktide.schema import STAGES
 from clicktide.workspace import materialize
 
@@ -111,7 +111,8 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
     """For each hour in which sessions start, the most that are open as one starts, and when.
 
     A session is open from its first to its last event, both included. The number open is a running
-    sum over all starts and ends, so no session is compared with another.
+    sum over all starts and ends, so no session is compared with another. The sum is taken within
+    each minute, then over the minutes of each hour, and last over the hours.
     """
     spans = (
         _timed(events)
@@ -125,14 +126,36 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
         spans.selectExpr("stack(2, opens, 1, 1, closed, 0, -1) as (time, started, change)")
         .groupBy("time")
         .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+        .selectExpr("*", "if(started > 0, change, null) as peak", "time as peak_time")
     )
+    hours = _join_periods(_join_periods(moments, MINUTE), HOUR)
     return (
-        with_running_sums(moments, [], [F.col("time")], {"open": F.col("change")})
+        hours.withColumn("peak", _peak_so_far(Window.partitionBy()))
         .where(F.col("started") > 0)
-        .groupBy(window_start("time", HOUR).alias("hour_start"))
+        .select("time", "started", "peak", "peak_time")
+        .toDF("hour_start", "sessions_started", "peak_open", "peak_time")
+    )
+
+
+def _peak_so_far(periods: WindowSpec) -> Column:
+    """A period's ``peak``, raised by the net ``change`` of the periods before it."""
+    before = periods.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    return F.col("peak") + or_zero(F.sum("change").over(before))
+
+
+def _join_periods(periods: DataFrame, width: timedelta) -> DataFrame:
+    """Join periods into wider ones. Each ``peak`` is counted from its period's own start."""
+    wider = Window.partitionBy("start")
+    raised = periods.withColumn("start", window_start("time", width))
+    raised = raised.withColumn("peak", _peak_so_far(wider))
+    at_peak = F.when(F.col("peak") == F.max("peak").over(wider), F.col("peak_time"))
+    return (
+        raised.withColumn("peak_time", at_peak)
+        .groupBy(F.col("start").alias("time"))
         .agg(
-            F.sum("started").alias("sessions_started"),
-            F.max("open").alias("peak_open"),
-            F.min(F.struct(-F.col("open"), "time"))["time"].alias("peak_time"),
+            F.sum("started").alias("started"),
+            F.sum("change").alias("change"),
+            F.max("peak").alias("peak"),
+            F.min("peak_time").alias("peak_time"),
         )
     )

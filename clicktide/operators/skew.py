@@ -20,12 +20,17 @@ from clicktide.workspace import materialize
 # A key counts as hot from this share of the rows on.
 HOT_KEY_SHARE = 0.002
 
-# The most tasks over which the rows of one key are spread.
+# The number of parts into which a group is cut without being measured; a power of two.
 SALTS = 256
 
 # A stream cannot be searched for hot keys in advance, so all its keys are spread, but less widely.
 STREAM_SALTS = 16
 
+# Keys are counted in this many hash buckets, so measuring shuffles next to nothing.
+_BUCKETS = 2**14
+# A hot key is cut into pieces of a quarter of an average shuffle partition, which pack evenly.
+_PIECES_PER_PARTITION = 4
+
 _FIELD_OVERHEAD_BYTES = 16
 _NUMBERS_PER_TASK = 100_000
 
@@ -46,10 +51,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, ...]:
-    """Hashes of all hot keys and perhaps some others: at most ``1 / HOT_KEY_SHARE`` numbers."""
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    return tuple(hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0])
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).bitwiseAND(_BUCKETS - 1)
+
+
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of salts for each bucket that needs several: ``1 / HOT_KEY_SHARE`` at most."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    salts = F.ceil(F.col("share") * partitions * _PIECES_PER_PARTITION)
+    buckets = rows.groupBy(_bucket(keys).alias("bucket")).count().withColumn("share", share)
+    hot = buckets.where((F.col("share") >= HOT_KEY_SHARE) & (salts > 1))
+    return dict(hot.select("bucket", salts).collect())
 
 
 @dataclass(frozen=True)
@@ -57,30 +70,46 @@ class Lookup:
     """A way to join many facts to at most one dimension row each, chosen by measuring both.
 
     A dimension that fits is broadcast. Otherwise both sides are shuffled: facts of a hot key are
-    salted with the partition they come from, and only the hot keys' dimension rows are repeated.
-    Iterative jobs measure once and join many times.
+    salted with the partition they come from, as widely as the key's share calls for, and only the
+    dimension rows in its hash bucket are repeated. Iterative jobs measure once and join many times.
     """
 
     keys: tuple[str, ...]
     broadcast: bool
-    hot_hashes: tuple[int, ...] = ()
+    hot_buckets: Mapping[int, int]
 
     @classmethod
     def measure(cls, facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> "Lookup":
-        if fits_broadcast(dimension):
-            return cls(tuple(keys), broadcast=True)
-        return cls(tuple(keys), False, () if facts.isStreaming else _hot_hashes(facts, keys))
+        broadcast = fits_broadcast(dimension)
+        hot_buckets = {} if broadcast or facts.isStreaming else _hot_buckets(facts, keys)
+        return cls(tuple(keys), broadcast, hot_buckets)
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         if self.broadcast:
             return facts.join(F.broadcast(dimension), list(self.keys), how)
+        salts = F.explode(F.sequence(F.lit(0), self._salts(facts) - 1))
+        repeated = dimension.withColumn("_salt", salts)
+        return self._salted(facts).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+    def arrange(self, facts: DataFrame) -> DataFrame:
+        """``facts`` laid out so that, once cached, ``join`` neither shuffles nor sorts them."""
+        if self.broadcast:
+            return facts
+        keys = [*self.keys, "_salt"]
+        return self._salted(facts).repartition(*keys).sortWithinPartitions(*keys)
+
+    def _salts(self, facts: DataFrame) -> Column:
         if facts.isStreaming:
-            salts = F.lit(STREAM_SALTS)
-        else:
-            salts = F.when(F.xxhash64(*self.keys).isin(list(self.hot_hashes)), SALTS).otherwise(1)
-        spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+            return F.lit(STREAM_SALTS)
+        if not self.hot_buckets:
+            return F.lit(1)
+        entries = ", ".join(f"{bucket}L, {salts}" for bucket, salts in self.hot_buckets.items())
+        return F.coalesce(F.expr(f"map({entries})")[_bucket(self.keys)], F.lit(1))
+
+    def _salted(self, facts: DataFrame) -> DataFrame:
+        if "_salt" in facts.columns:
+            return facts
+        return facts.withColumn("_salt", F.pmod(F.spark_partition_id(), self._salts(facts)))
 
 
 def lookup(
@@ -106,7 +135,8 @@ def with_group_value(
     ``combine`` is ``sum``, ``min`` or ``max``. Each group is cut into at most ``SALTS`` parts by
     the column ``spread_by``; only the parts' results meet in one task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    # Unlike ``pmod`` a mask is never null, so the join adds no filter and both sides share a scan.
+    salted = rows.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(SALTS - 1))
     parts = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
     whole = parts.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
     return salted.join(whole, [key, "_salt"]).drop("_salt")

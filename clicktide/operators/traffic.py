@@ -93,7 +93,7 @@ def daily_peaks(events: DataFrame) -> DataFrame:
 
 
 def minute_timeline(events: DataFrame, now: datetime, lookback: timedelta = DAY) -> DataFrame:
-    """Events, peak rate and revenue for each minute up to the one that holds ``now``, without gaps."""
+    """Events, peak rate and revenue for every minute up to the one that holds ``now``."""
     end = now - (now - EPOCH) % MINUTE + MINUTE
     start = end - lookback
     time = F.col("event_time")
@@ -113,7 +113,8 @@ def minute_timeline(events: DataFrame, now: datetime, lookback: timedelta = DAY)
         )
     )
     # One row per minute of the lookback, however many events there are.
-    return minutes.withColumn("running_revenue", F.sum("revenue").over(Window.orderBy("window_start")))
+    so_far = Window.orderBy("window_start")
+    return minutes.withColumn("running_revenue", F.sum("revenue").over(so_far))
 
 
 def traffic_spikes(events: DataFrame, min_events: int = 5, factor: int = 10) -> DataFrame:
@@ -121,7 +122,8 @@ def traffic_spikes(events: DataFrame, min_events: int = 5, factor: int = 10) ->
     minutes_per_hour = HOUR // MINUTE
 
     def previous_hour(item: WindowSpec) -> dict[str, Column]:
-        hour = item.orderBy(window_number("window_start", MINUTE)).rangeBetween(-minutes_per_hour, -1)
+        timeline = item.orderBy(window_number("window_start", MINUTE))
+        hour = timeline.rangeBetween(-minutes_per_hour, -1)
         return {"previous_hour": or_zero(F.sum("events").over(hour))}
 
     minutes = by_window(events.where(all_present("item_id")), MINUTE, "item_id").agg(
@@ -130,7 +132,8 @@ def traffic_spikes(events: DataFrame, min_events: int = 5, factor: int = 10) ->
     count = F.col("events")
     return (
         with_nearby(minutes, "item_id", "window_start", previous_hour, DAY, before=HOUR)
-        .where((count >= min_events) & (minutes_per_hour * count >= factor * F.col("previous_hour")))
+        .where(count >= min_events)
+        .where(minutes_per_hour * count >= factor * F.col("previous_hour"))
         .select("item_id", "window_start", "events", "previous_hour", "users")
     )
 

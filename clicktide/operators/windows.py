@@ -18,8 +18,8 @@ from clicktide.functions.time import (
 
 ALLOWED_LATENESS = 60 * SECOND
 
-# Spark's watermark begins at the epoch, so an event from before 1970 would be late even in the first
-# batch. Streams therefore run on one of the two clocks below, and still count it where it falls.
+# Spark's watermark begins at the epoch, so an event from before 1970 would be late even in the
+# first batch. Streams therefore run on one of the two clocks below, and count it where it falls.
 CLOCK_LEAD = 730_485 * DAY
 
 
@@ -29,7 +29,7 @@ def _clamped_clock() -> Column:
 
 
 def leading_clock(step: timedelta = DAY) -> Column:
-    """The event time about 2,000 years on, in whole ``step``s, for windows that overlap or merge."""
+    """The event time about 2,000 years on, in whole steps, for windows that overlap or merge."""
     return shifted("event_time", CLOCK_LEAD // step * step)
 
 

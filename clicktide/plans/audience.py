@@ -10,7 +10,9 @@ from clicktide.sinks.results import Result
 from clicktide.sources.tables import read_catalog, read_history, read_shoppers
 
 DAILY_AUDIENCES = Result(
-    "daily_audiences", "event_date date, category string, audience binary", ("event_date", "category")
+    "daily_audiences",
+    "event_date date, category string, audience binary",
+    ("event_date", "category"),
 )
 
 
@@ -73,7 +75,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_ACTIVE_USERS_SQL = f"""
 WITH {sql.HISTORY}, active AS (
-    SELECT DISTINCT user_id, {sql.date_of()} AS day FROM e WHERE user_id IS NOT NULL AND t IS NOT NULL
+    SELECT DISTINCT user_id, {sql.date_of()} AS day
+    FROM e WHERE user_id IS NOT NULL AND t IS NOT NULL
 )
 SELECT event_date, count(DISTINCT user_id) FILTER (day = event_date) AS users_1d,
        count(DISTINCT user_id) FILTER (day > event_date - 7) AS users_7d,
@@ -83,7 +86,7 @@ JOIN active ON day BETWEEN event_date - 27 AND event_date GROUP BY event_date"""
 
 
 def reach_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each category's daily users, and estimate days, weeks and totals from them."""
+    """Store a sketch of each category's daily users; estimate days, weeks and totals from them."""
     sketches = WorkFolder(spark, work_dir).store.table(DAILY_AUDIENCES)
     sketches.replace(reach.daily_audiences(read_history(spark, data_dir)))
     return reach.reach_by_period(sketches.read())

@@ -35,8 +35,8 @@ categories AS (
 ),
 items AS {sql.leaderboard("item_kpi", "item_id", "max_per_sec", 10, "max")},
 aged_windows AS (
-    SELECT epoch_us(window_start) AS t, (SELECT max(arrived) FROM e) - epoch_us(window_start) AS age,
-           active_users
+    SELECT epoch_us(window_start) AS t, active_users,
+           (SELECT max(arrived) FROM e) - epoch_us(window_start) AS age
     FROM active_users_kpi
 )"""
 
@@ -104,7 +104,8 @@ UNION ALL SELECT 'peak', 1, NULL, max(max_per_sec), NULL FROM items
 UNION ALL SELECT 'items', rank, item_id, max_per_sec, NULL FROM items
 UNION ALL SELECT 'categories', rank, category, total_revenue, share FROM categories
 UNION ALL
-SELECT 'active_users', {sql.floor_to(30 * sql.MINUTE)} // {sql.SECOND}, NULL, sum(active_users), NULL
+SELECT 'active_users', {sql.floor_to(30 * sql.MINUTE)} // {sql.SECOND}, NULL,
+       sum(active_users), NULL
 FROM aged_windows WHERE age BETWEEN 0 AND {sql.DAY} GROUP BY 2"""
 
 

@@ -22,7 +22,7 @@ from clicktide.sinks.store import ResultStore
 from clicktide.sources.deliveries import INBOX, READ_OPTIONS, Deliveries
 from clicktide.sources.tables import read_messages
 from clicktide.sources.topics import EARLIEST, LATEST, FolderTopic
-from clicktide.streaming.kpis import KpiSettings, start_kpis
+from clicktide.streaming.kpis import KpiSettings, decoding_feed, start_kpis
 from clicktide.streaming.landing import read_landed, start_landing
 
 _CRASH = "drill: stopping between a batch's write and its commit"
@@ -79,7 +79,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     work = WorkFolder(spark, None)
     messages = read_messages(spark, data_dir)
     phases, topic = _in_phases(messages, work / "topic", 96 * HOUR, 72 * HOUR + MICROSECOND)
-    events = decode_events(topic.stream(spark, work.checkpoints, EARLIEST))
+    events = decoding_feed(topic.stream(spark, work.checkpoints, EARLIEST))
 
     def consume(phase: int, target: Target) -> None:
         phases.deliver(phase)

@@ -11,7 +11,7 @@ from clicktide import plans
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
+    """Every public function of this package that begins with ``(spark, data_dir)``."""
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(module_info.name)

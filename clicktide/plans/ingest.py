@@ -8,7 +8,7 @@ from clicktide.functions.time import utc_date
 from clicktide.maintenance.merge import MERGED_EVENTS, merge_messages, seed_events
 from clicktide.maintenance.quarantine import QUARANTINE, screen_messages
 from clicktide.operators.catalog import enrich
-from clicktide.operators.codec import decode_events
+from clicktide.operators.codec import WIRE_FIELDS, decode_events, event_column, with_json_fields
 from clicktide.operators.frames import money_as_double
 from clicktide.operators.quality import deduplicate
 from clicktide.plans import sql
@@ -84,7 +84,7 @@ FROM e GROUP BY 1"""
 
 
 def merge_new_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the topic into a copy of the history, and count per date what was there and what came."""
+    """Merge the topic into a copy of the history, and count each date's old and new rows."""
     store = WorkFolder(spark, work_dir).store
     seed_events(read_history(spark, data_dir), store)
     merge_messages(read_messages(spark, data_dir), store)
@@ -147,10 +147,14 @@ FROM e LEFT JOIN item_catalog c ON e.item_id = c.item_id"""
 
 
 def publish_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the history as JSON lines, and return each line with what a consumer reads from it."""
+    """Publish the history as JSON lines, and return each with what a consumer reads from it."""
     work = WorkFolder(spark, work_dir)
     folder = work / work.new_name("published")
     publish_to_folder(read_history(spark, data_dir), folder)
-    lines = spark.read.text(folder).selectExpr("value as message", "value as payload")
-    timestamp_text = F.get_json_object("message", "$.timestamp").alias("timestamp_text")
-    return money_as_double(decode_events(lines).select(*EVENT.names[:-1], timestamp_text, "message"))
+    lines = with_json_fields(spark.read.text(folder), "value", WIRE_FIELDS, "wire")
+    read_back = lines.select(
+        *(event_column(lines.wire, name).alias(name) for name in EVENT.names[:-1]),
+        lines.wire["timestamp"].alias("timestamp_text"),
+        lines.value.alias("message"),
+    )
+    return money_as_double(read_back)

@@ -50,7 +50,8 @@ FROM items WINDOW best AS (ORDER BY revenue DESC, item_id)"""
 
 def popularity_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power law fitted to item popularity in each category, as a measure of its skew."""
-    return popularity.popularity_curves(read_history(spark, data_dir), read_catalog(spark, data_dir))
+    history, items = read_history(spark, data_dir), read_catalog(spark, data_dir)
+    return popularity.popularity_curves(history, items)
 
 
 POPULARITY_CURVE_FIT_SQL = """
@@ -118,7 +119,7 @@ WITH choices AS (
     GROUP BY user_id, item_id
 )
 SELECT a.item_id,
-       row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id)::INT AS rank,
        b.item_id AS other_item_id, count(*) AS shared_users,
        count(*) * (SELECT count(DISTINCT user_id) FROM choices) / (a.users * b.users) AS lift
 FROM choices a JOIN choices b ON a.user_id = b.user_id AND a.item_id <> b.item_id
@@ -138,7 +139,8 @@ def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_FAMILIES_SQL = f"""
 WITH RECURSIVE {sql.HISTORY}, views AS (
     SELECT DISTINCT user_id, t, item_id FROM e
-    WHERE interaction_type = 'view' AND user_id IS NOT NULL AND t IS NOT NULL AND item_id IS NOT NULL
+    WHERE interaction_type = 'view'
+      AND user_id IS NOT NULL AND t IS NOT NULL AND item_id IS NOT NULL
 ), moves AS (
     SELECT lag(item_id) OVER timeline AS a, item_id AS b FROM views
     WINDOW timeline AS (PARTITION BY user_id ORDER BY t, item_id)
@@ -153,4 +155,5 @@ WITH RECURSIVE {sql.HISTORY}, views AS (
     SELECT item_id, b FROM relatives JOIN pairs ON a = relative
     WHERE n >= 2 AND 20 * n >= greatest(of_a, of_b)
 )
-SELECT item_id, min(relative) AS family_id, count(*) AS family_size FROM relatives GROUP BY item_id"""
+SELECT item_id, min(relative) AS family_id, count(*) AS family_size
+FROM relatives GROUP BY item_id"""

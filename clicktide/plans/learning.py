@@ -20,9 +20,10 @@ def purchase_propensity(
     """Train and save a purchase model, then score the last week's sessions at their first view."""
     history, work = read_history(spark, data_dir), WorkFolder(spark, work_dir)
     cutoff, model = last_week_start(history) or EPOCH, work / work.new_name("propensity")
-    train_propensity(before(history, cutoff), model)
-    recent = materialize(viewed_sessions(history).where(F.col("event_time") >= instant(cutoff)))
-    return score_sessions(recent, model).select("session_id", "purchased", "score")
+    sessions = materialize(viewed_sessions(history))
+    train_propensity(sessions, cutoff, model)
+    scored = score_sessions(sessions.where(F.col("event_time") >= instant(cutoff)), model)
+    return scored.selectExpr("session_id", "purchased_at is not null as purchased", "score")
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

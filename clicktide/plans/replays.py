@@ -64,8 +64,8 @@ def latest_batch_user_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """User totals in batch scope, and their mean over the last batch."""
-    kpis = (results.USER, results.AVERAGE)
-    stored = _replay_in_batch_scope(read_history(spark, data_dir), WorkFolder(spark, work_dir), *kpis)
+    work, kpis = WorkFolder(spark, work_dir), (results.USER, results.AVERAGE)
+    stored = _replay_in_batch_scope(read_history(spark, data_dir), work, *kpis)
     return union_all(_as_amounts(kpi, rows, "doc_key") for kpi, rows in zip(kpis, stored))
 
 
@@ -112,7 +112,8 @@ def window_revision_log(
     """Every revision of the three windowed KPIs, each appended to a log of its own."""
     history, work = read_history(spark, data_dir), WorkFolder(spark, work_dir)
     kpis = (results.EVENT_RATE, results.REVENUE, results.ACTIVE_USERS)
-    logs = side_by_side(spark, [partial(_replay_in_batch_scope, history, work, kpi) for kpi in kpis])
+    replays = [partial(_replay_in_batch_scope, history, work, kpi) for kpi in kpis]
+    logs = side_by_side(spark, replays)
     revisions = [_as_amounts(kpi, rows, "window_start") for kpi, (rows,) in zip(kpis, logs)]
     return set_estimates_apart(union_all(revisions))
 
@@ -130,7 +131,8 @@ def replay_json_files(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 REPLAY_JSON_FILES_SQL = f"""
 WITH {sql.HISTORY}
-SELECT make_timestamp(w) AS window_start, count(*) AS rps FROM {sql.on_time(sql.SECOND)} GROUP BY w"""
+SELECT make_timestamp(w) AS window_start, count(*) AS rps
+FROM {sql.on_time(sql.SECOND)} GROUP BY w"""
 
 
 def stream_closed_windows(
@@ -147,6 +149,7 @@ def stream_closed_windows(
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
 WITH {sql.HISTORY}
-SELECT make_timestamp(w) AS window_start, count(*) AS events, count(DISTINCT user_id) AS active_users
+SELECT make_timestamp(w) AS window_start, count(*) AS events,
+       count(DISTINCT user_id) AS active_users
 FROM {sql.on_time(5 * sql.MINUTE)}
 WHERE w + {5 * sql.MINUTE} <= (SELECT max(t) FROM e) - {60 * sql.SECOND} GROUP BY w"""

@@ -65,7 +65,8 @@ starts AS (
 ),
 ends AS (SELECT closes, sum(count(*)) OVER (ORDER BY closes) AS closed FROM spans GROUP BY closes),
 counts AS (
-    SELECT t, started, opened - coalesce(closed, 0) AS n FROM starts ASOF LEFT JOIN ends ON t > closes
+    SELECT t, started, opened - coalesce(closed, 0) AS n
+    FROM starts ASOF LEFT JOIN ends ON t > closes
 )
 SELECT make_timestamp({sql.floor_to(sql.HOUR)}) AS hour_start,
        sum(started)::BIGINT AS sessions_started, max(n)::BIGINT AS peak_open,

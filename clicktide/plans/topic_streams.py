@@ -44,9 +44,8 @@ def _serve_one(
 def set_estimates_apart(metrics: DataFrame) -> DataFrame:
     """Move active users from ``amount`` to ``estimate``, so that no one takes them for exact."""
     is_estimate, amount = F.col("kpi") == results.ACTIVE_USERS.name, F.col("amount")
-    return metrics.withColumns(
-        {"amount": F.when(~is_estimate, amount), "estimate": F.when(is_estimate, amount).cast("long")}
-    )
+    estimate = F.when(is_estimate, amount).cast("long")
+    return metrics.withColumns({"amount": F.when(~is_estimate, amount), "estimate": estimate})
 
 
 def kpi_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Results on plain Parquet, with upserts and safe retries.
 
 Every write is an ordinary ``DataFrame.write`` into a new subfolder, a *version*, which readers see
-once Spark has marked it complete. Nothing is overwritten, so a write that stops midway harms no one.
+once Spark has marked it complete. Nothing is overwritten, so a write that stops midway is harmless.
 A version holds either the whole result or changes to it; reading takes the last whole version and
 the changes after it, and of those the latest row per key. A result has one writer at a time.
 """
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from clicktide.workspace import counted
 
 COMPACT_EVERY = 32
 
-# How the tags of micro-batches begin. Only the last batch is ever replayed, so they can be forgotten.
+# How the tags of micro-batches begin. Only the last is ever replayed, so they can be forgotten.
 STREAM_TAG = "stream."
 
 _UNTAGGED = "untagged"
@@ -40,6 +40,11 @@ class _Version(NamedTuple):
     folder: str
 
 
+def _parsed(folder: str) -> _Version:
+    number, kind, tag = _VERSION.fullmatch(folder).groups()
+    return _Version(int(number), kind == "whole", tag, folder)
+
+
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} cannot be part of a folder name")
@@ -66,7 +71,7 @@ class ResultTable:
     """One result in a folder of versions.
 
     A keyed result is compacted after every ``compact_every`` writes, so reads stay short. Recent
-    superseded versions stay for readers that are under way; those of earlier runs are never deleted.
+    superseded versions stay for readers that are under way; earlier runs' are never deleted.
     """
 
     def __init__(
@@ -82,6 +87,7 @@ class ResultTable:
         self._folder = Folder(spark, path)
         self._result = result
         self._compact_every = compact_every if result.keys else None
+        self._known: list[_Version] = []
 
     def is_written(self) -> bool:
         return bool(self._versions())
@@ -141,8 +147,9 @@ class ResultTable:
     def _save(
         self, rows: DataFrame, earlier: list[_Version], is_whole: bool, tag: str | None = None
     ) -> None:
-        path = self._folder / self._name_after(earlier, is_whole, tag)
-        rows.write.save(path, self._format, **_MARK_SUCCESS)
+        name = self._name_after(earlier, is_whole, tag)
+        rows.write.save(self._folder / name, self._format, **_MARK_SUCCESS)
+        self._known = [*earlier, _parsed(name)]
         if is_whole:
             self._tidy(earlier[:-_SUPERSEDED_KEPT])
 
@@ -152,14 +159,17 @@ class ResultTable:
             is_forgettable = version.tag == _UNTAGGED or version.tag.startswith(STREAM_TAG)
             if is_forgettable and self._folder.is_own(version.folder):
                 self._folder.remove_own(version.folder)
+                self._known.remove(version)
 
     def _versions(self) -> list[_Version]:
-        # Keyed without the folder, so that a write which completed twice counts once.
-        found = {}
-        for marker in self._folder.glob(f"v*/{SUCCESS_MARKER}"):
-            if match := _VERSION.fullmatch(marker.split("/")[0]):
-                found.setdefault((int(match[1]), match[2] == "whole", match[3]), match[0])
-        return sorted(_Version(*identity, folder) for identity, folder in found.items())
+        """The complete versions in order. They are listed again only after someone else's write."""
+        following = self._known and f"v{self._known[-1].number + 1:010d}-*/{SUCCESS_MARKER}"
+        if not following or self._folder.glob(following):
+            names = [marker.split("/")[0] for marker in self._folder.glob(f"v*/{SUCCESS_MARKER}")]
+            versions = [_parsed(name) for name in names if _VERSION.fullmatch(name)]
+            # Keyed without the folder, so that a write which completed twice counts once.
+            self._known = sorted({version[:-1]: version for version in reversed(versions)}.values())
+        return self._known
 
     def _rows(self, versions: list[_Version]) -> DataFrame:
         paths = [self._folder / version.folder for version in _live(versions)]
@@ -205,10 +215,14 @@ class ResultStore:
             rows = _latest_per_key(rows, like, "result")
         return rows.select("result", *like.schema.names)
 
-    def replace_each(self, rows: DataFrame, like: Result) -> None:
+    def replace_each(
+        self, rows: DataFrame, like: Result, even_if_empty: Iterable[str] = ()
+    ) -> None:
         """Replace every result that the column ``result`` names, all in one pass over ``rows``."""
         staging = self._root.new_name("_staging")
         like.storable(rows, "result").write.partitionBy("result").parquet(self._root / staging)
+        for name in even_if_empty:
+            self._root.make_folder(f"{staging}/result={_checked(name)}")
         for partition in self._root.glob(f"{staging}/result=*"):
             name = partition.partition("=")[2]
             version = f"{name}/{self.table(like, name).next_whole_version()}"

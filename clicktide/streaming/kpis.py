@@ -56,8 +56,16 @@ Kpi = Callable[[DataFrame], DataFrame]
 # Gives the stream of events for a query that serves the named KPIs.
 Feed = Callable[[Collection[Result]], DataFrame]
 
-# The KPIs that need no state in batch scope.
-_STATELESS: dict[Result, Kpi] = {
+# Each windowed aggregate with the setting that gives its width.
+_WINDOWED = {
+    ITEM: (kpis.item_window_counts, "item_window"),
+    ACTIVE_USERS: (kpis.active_users, "active_users_window"),
+    REVENUE: (kpis.revenue_by_window, "revenue_window"),
+    EVENT_RATE: (kpis.event_rate, "event_rate_window"),
+}
+
+# The KPIs without a window. In batch scope they need no state.
+_TOTALS: dict[Result, Kpi] = {
     USER: kpis.user_totals,
     AVERAGE: lambda events: kpis.avg_interactions(events).dropna(),
     FUNNEL: kpis.item_funnel,
@@ -84,9 +92,9 @@ class KpiSettings:
             raise ValueError("results must be one or more of the eight KPI results")
         if self.lateness < timedelta(0):
             raise ValueError("lateness cannot be negative")
-        for name, width in vars(self).items():
-            if name.endswith("_window") and width <= timedelta(0):
-                raise ValueError(f"{name} must be longer than zero")
+        for _, setting in _WINDOWED.values():
+            if getattr(self, setting) <= timedelta(0):
+                raise ValueError(f"{setting} must be longer than zero")
 
 
 def input_columns(results: Iterable[Result]) -> list[str]:
@@ -126,15 +134,11 @@ def start_kpis(
         _start_per_batch(runner, feed, sinks, settings)
 
 
-def _windowed(settings: KpiSettings) -> dict[Result, Kpi]:
-    def bound(kpi: Callable[..., DataFrame], width: timedelta) -> Kpi:
-        return lambda events: kpi(events, width, settings.lateness)
-
-    return {
-        ACTIVE_USERS: bound(kpis.active_users, settings.active_users_window),
-        REVENUE: bound(kpis.revenue_by_window, settings.revenue_window),
-        EVENT_RATE: bound(kpis.event_rate, settings.event_rate_window),
-    }
+def _windowed(runner: StreamRunner, feed: Feed, result: Result, settings: KpiSettings) -> DataFrame:
+    kpi, setting = _WINDOWED[result]
+    width = getattr(settings, setting)
+    runner.pin(setting, width.total_seconds())
+    return kpi(feed([result]), width, settings.lateness)
 
 
 def _check_resumable(runner: StreamRunner, sinks: dict[Result, Sink]) -> None:
@@ -151,42 +155,43 @@ def _start_cumulative(
     runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
 ) -> None:
     _check_resumable(runner, sinks)
-    if ITEM in sinks:
-        width, lateness = settings.item_window, settings.lateness
-        counts = kpis.item_window_counts(feed([ITEM]), width, lateness)
-        runner.start(ITEM.name, counts, ThroughputLedger(runner, sinks[ITEM], width, lateness))
     if USER in sinks or AVERAGE in sinks:
+        # Users are counted as they first appear, so the mean cannot be taken up later.
+        runner.pin("keeps_average", AVERAGE in sinks)
         engagement = Engagement(runner, sinks.get(USER), sinks.get(AVERAGE))
         runner.start(USER.name, user_changes(feed([USER])), engagement)
-    single_step = {FUNNEL: kpis.item_funnel, CATEGORY: kpis.category_sales, **_windowed(settings)}
-    for result, kpi in single_step.items():
-        if result in sinks:
-            runner.start_into(result.name, kpi(feed([result])), sinks[result])
+    for result, sink in sinks.items():
+        if result == ITEM:
+            ledger = ThroughputLedger(runner, sink, settings.item_window, settings.lateness)
+            runner.start(result.name, _windowed(runner, feed, result, settings), ledger)
+        elif result in _WINDOWED:
+            runner.start_into(result.name, _windowed(runner, feed, result, settings), sink)
+        elif result not in (USER, AVERAGE):
+            runner.start_into(result.name, _TOTALS[result](feed([result])), sink)
 
 
 def _start_per_batch(
     runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
 ) -> None:
-    if ITEM in sinks:
-        counts = kpis.item_window_counts(feed([ITEM]), settings.item_window, settings.lateness)
-        handle = partial(_store_batch, sinks[ITEM], kpi=kpis.throughput_of_counts)
-        runner.start(f"batch_{ITEM.name}", counts, handle)
-    stateless = {result: sinks[result] for result in _STATELESS if result in sinks}
-    if stateless:
+    totals = {result: sinks[result] for result in _TOTALS if result in sinks}
+    if totals:
         # One query serves them all. Columns are not pruned across its callback, hence the select.
-        needed = feed(stateless).select(*input_columns(stateless))
-        runner.start("batch_totals", needed, partial(_store_stateless, stateless))
-    for result, kpi in _windowed(settings).items():
-        if result in sinks:
-            handle = partial(_store_batch, sinks[result])
-            runner.start(f"batch_{result.name}", kpi(feed([result])), handle)
+        needed = feed(totals).select(*input_columns(totals))
+        runner.start("batch_totals", needed, partial(_store_totals, totals))
+    for result, sink in sinks.items():
+        if result in _WINDOWED:
+            handle = partial(_store_batch, sink)
+            if result == ITEM:
+                handle = partial(handle, kpi=kpis.throughput_of_counts)
+            runner.start(f"batch_{result.name}", _windowed(runner, feed, result, settings), handle)
 
 
 def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) -> None:
     sink.write(kpi(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.tag)
 
 
-def _store_stateless(sinks: dict[Result, Sink], batch: MicroBatch) -> None:
-    writes = [partial(_store_batch, sinks[result], batch, _STATELESS[result]) for result in sinks]
-    with cached(batch.rows) if len(writes) > 1 else nullcontext():
+def _store_totals(sinks: dict[Result, Sink], batch: MicroBatch) -> None:
+    writes = [partial(_store_batch, sinks[result], batch, _TOTALS[result]) for result in sinks]
+    shared = kpis.user_totals(batch.rows) if sinks.keys() == {USER, AVERAGE} else batch.rows
+    with cached(shared) if len(writes) > 1 else nullcontext():
         side_by_side(batch.rows.sparkSession, writes)

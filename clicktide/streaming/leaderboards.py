@@ -63,7 +63,7 @@ def merge_counters(counters: DataFrame, counts: DataFrame, size: int) -> DataFra
     """Add exact ``counts`` per item to a Misra-Gries summary of at most ``size`` counters.
 
     When the summary is full, its least count is taken off every counter. Each such step removes
-    ``size`` times that much in all, so no counter is ever short by more than ``total_events / size``
+    ``size`` times that much in all, so no counter is short by more than ``total_events / size``
     (Agarwal et al., "Mergeable Summaries", 2012).
     """
     seen_before = counters.agg(or_zero(F.max("total_events"))).scalar()

@@ -15,16 +15,16 @@ from clicktide.streaming.novelty import is_new_group, with_batch_time
 def _identity() -> Column:
     """Equal for copies of one event. A message that lacks either id is a copy of nothing."""
     anonymous = ~all_present(*EVENT_IDENTITY)
-    position = [F.when(anonymous, F.col(name)).alias(name) for name in ("partition_no", "msg_offset")]
-    return F.struct(*EVENT_IDENTITY, *position)
+    position = F.when(anonymous, F.struct("partition_no", "msg_offset"))
+    return F.struct(*EVENT_IDENTITY, position.alias("position"))
 
 
 def drop_redelivered(events: DataFrame, within: timedelta) -> DataFrame:
     """Keep one of the copies of an event that arrive ``within`` this time of each other.
 
     State is bounded by that time. It is measured by arrival, so wrong or missing event times lose
-    nothing; ``within`` must exceed the lag between the broker's partitions. Copies are first thinned
-    out under a salt, so that an event which is resent endlessly does not land on one task.
+    nothing; ``within`` must exceed the lag between the broker's partitions. Copies are first
+    thinned out under a salt, so that an event which is resent endlessly does not land on one task.
     """
     salt = F.pmod(F.xxhash64("partition_no", "msg_offset"), SALTS)
     return (

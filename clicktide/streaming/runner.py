@@ -134,6 +134,16 @@ class StreamRunner:
         """Whether the query ``name`` has no checkpoint to resume from."""
         return not self.root.holds(name)
 
+    def pin(self, setting: str, value: object) -> None:
+        """Record a setting that the state depends on, and refuse to resume with another value."""
+        marker = f"settings/{setting}={value}"
+        recorded = self.root.glob(f"settings/{setting}=*")
+        if not recorded:
+            self.root.touch(marker)
+        elif recorded != [marker]:
+            earlier = recorded[0].partition("=")[2]
+            raise ValueError(f"this checkpoint was made with {setting}={earlier}, not {value}")
+
     def side_table(self, result: Result) -> ResultTable:
         """A table for what a query carries from batch to batch, kept beside the checkpoints."""
         return ResultTable(self.spark, self.root / f"tables/{result.name}", result, None)

@@ -32,13 +32,14 @@ def start_visits(
     gap: timedelta = 30 * MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Append each visit to ``sink`` once no event can extend it. A pause of exactly ``gap`` is none.
+    """Append each visit to ``sink`` once no event can extend it.
 
-    An event that falls between two open visits joins them.
+    A pause of exactly ``gap`` does not end a visit. An event between two open visits joins them.
     """
     runner.root.make_folder(_END_MARKERS)
     markers = runner.spark.readStream.schema("clock timestamp").parquet(runner.root / _END_MARKERS)
-    clocked = events.where(all_present("user_id", "event_time")).withColumn("clock", leading_clock())
+    known = events.where(all_present("user_id", "event_time"))
+    clocked = known.withColumn("clock", leading_clock())
     visits = (
         clocked.unionByName(markers, allowMissingColumns=True)
         .withWatermark("clock", interval_text(lateness))

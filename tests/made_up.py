@@ -1,4 +1,4 @@
-"""Builders for small tables. Every user, item and corrupted payload here is made up for the tests."""
+"""Builders for small tables. Every user, item and corrupted payload is made up for the tests."""
 
 import json
 import random
@@ -114,7 +114,12 @@ GOLDEN = [
 
 # Spellings that differ in case, space or Unicode form; the last two swap places in UTF-16 order.
 _ODD_TEXTS = ["", " ", "Other", "a", "A", "a ", "é", "é", 'q"\t\\\n', "～", "\U0001f600"]
-_EDGES = [0, 0, 0.000001, 0.999999, 1, 59.999999, 60, 60.000001, 180, 180.000001, 300, 1800, 1800.000001]
+_EDGES = [
+    *(0, 0, 0.000001, 0.999999, 1, 59.999999, 60, 60.000001),
+    *(180, 180.000001, 300, 1800, 1800.000001),
+]
+_KINDS = ["view"] * 4 + ["click", "add_to_cart", "purchase"] * 2 + ["View", "a>b", None]
+_LIST_PRICES = [None, *map(Decimal, ["0.10", "5.00", "5.00", "19.99", "70.00"])]
 _BROKEN_PAYLOADS = [
     None,
     b"",
@@ -128,19 +133,21 @@ _BROKEN_PAYLOADS = [
     b'{"price_usd": "free", "timestamp": "soon", "interaction_type": "purchase", "category": "a"}',
     b'{"price_usd": true, "item_id": 12, "context": {"user_id": "nested"}}',
     b'{"price_usd": 1.005, "timestamp": "2024-02-30T00:00:00Z", "interaction_type": "purchase"}',
-    b'{"event_id": 7, "session_id": "s1", "timestamp": "1970-01-01T00:00:05+01:00", "item_id": "a"}',
+    b'{"event_id":7,"session_id":"s1","timestamp":"1970-01-01T00:00:05+01:00","item_id":"a"}',
 ]
 
 
 def odd_tables(seed, size=1200):
-    """Tables full of ties, window edges, nulls, copies, wrong clocks and keys with a third of the rows."""
+    """Tables full of ties, window edges, nulls, copies, wrong clocks and hot keys."""
     rng = random.Random(seed)
 
     def key(prefix, count):
         draw = rng.random()
         if draw < 0.33:
             return f"{prefix}0"
-        return rng.choice([None, None, *_ODD_TEXTS]) if draw < 0.5 else f"{prefix}{rng.randrange(count)}"
+        if draw < 0.5:
+            return rng.choice([None, None, *_ODD_TEXTS])
+        return f"{prefix}{rng.randrange(count)}"
 
     history = []
     for _ in range(size):
@@ -150,7 +157,7 @@ def odd_tables(seed, size=1200):
         wrong_clock = rng.choice([None, -START.timestamp() - 90.5, -START.timestamp() + 7])
         row = event(
             wrong_clock if rng.random() < 0.06 else time,
-            rng.choice(["view"] * 4 + ["click", "add_to_cart", "purchase"] * 2 + ["View", "a>b", None]),
+            rng.choice(_KINDS),
             key("u", 25),
             key("i", 20),
             key("s", 120),
@@ -174,12 +181,12 @@ def odd_tables(seed, size=1200):
         {
             "item_id": item,
             "category": rng.choice([None, "", "unknown", "c0", "c0", "c0", "c1", "c1"]),
-            "price_usd": rng.choice([None, *map(Decimal, ["0.10", "5.00", "5.00", "19.99", "70.00"])]),
+            "price_usd": rng.choice(_LIST_PRICES),
         }
         for item in [*_ODD_TEXTS[::2], *(f"i{number}" for number in range(30) if number != 3)]
     ]
     shoppers = [{"user_id": user} for user in ["", "u0", "u0", "u1", "never.seen"]]
-    props = [None, "", "{", '{"k": -1}', '{"k": 1000}', '{"k": 2.5}', '{"x": {"k": 1}}', '{"k": "7"}']
+    props = [None, "", "{", '{"k": -1}', '{"k": 1000}', '{"k": 2.5}', '{"x":{"k":1}}', '{"k": "7"}']
     feed = [
         {
             "event_id": number,

@@ -46,7 +46,8 @@ class _Subscription(SimpleDataSourceStreamReader):
         return [(value, 0, n, datetime.now(timezone.utc)) for n, value in enumerate(values)]
 
     def initialOffset(self):
-        return {"next": 0 if self.options["startingOffsets"] == "earliest" else len(self._records())}
+        from_start = self.options["startingOffsets"] == "earliest"
+        return {"next": 0 if from_start else len(self._records())}
 
     def read(self, start):
         records = self._records()

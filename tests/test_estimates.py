@@ -28,7 +28,10 @@ def assert_close(estimates, exact, slack, share):
 
 @pytest.mark.parametrize(
     "plan, events",
-    [(history_kpis.active_users_approx, sql.HISTORY), (topic_streams.stream_active_users, sql.TOPIC)],
+    [
+        (history_kpis.active_users_approx, sql.HISTORY),
+        (topic_streams.stream_active_users, sql.TOPIC),
+    ],
     ids=["table", "stream"],
 )
 def test_active_users(spark, data_dir, plan, events):
@@ -85,7 +88,8 @@ def test_reach(spark, data_dir):
         UNION ALL
         SELECT 'week', {sql.monday_of()}, category, count(DISTINCT user_id) FROM known GROUP BY ALL
         UNION ALL
-        SELECT 'all', min({sql.date_of()}), category, count(DISTINCT user_id) FROM known GROUP BY ALL
+        SELECT 'all', min({sql.date_of()}), category, count(DISTINCT user_id)
+        FROM known GROUP BY ALL
         """,
     )
     assert_close(rows_of(audience.reach_rollup(spark, data_dir)), exact, 2, 0.08)
@@ -99,7 +103,8 @@ def test_audience_overlap(spark, data_dir):
         if category is not None and user is not None:
             audiences.setdefault(category, set()).add(user)
     pairs = rows_of(audience.audience_overlap(spark, data_dir))
-    assert [row[:2] for row in pairs] == sorted((a, b) for a in audiences for b in audiences if a < b)
+    expected = sorted((a, b) for a in audiences for b in audiences if a < b)
+    assert [row[:2] for row in pairs] == expected
     for a, b, either, shared in pairs:
         allowed = 2 + 0.05 * len(audiences[a] | audiences[b])
         assert abs(either - len(audiences[a] | audiences[b])) <= allowed
@@ -143,8 +148,8 @@ def test_delay_quantiles(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    statement = f"WITH {sql.TOPIC} SELECT item_id, count(*) FROM e WHERE item_id NOT NULL GROUP BY 1"
-    counts = dict(truth(data_dir, statement))
+    statement = "SELECT item_id, count(*) FROM e WHERE item_id NOT NULL GROUP BY 1"
+    counts = dict(truth(data_dir, f"WITH {sql.TOPIC} {statement}"))
     total = sum(counts.values())
     hitters = rows_of(topic_streams.stream_heavy_hitters(spark, data_dir))
     assert {row[0] for row in hitters} >= {k for k, n in counts.items() if n >= 0.005 * total}

@@ -41,7 +41,8 @@ def test_purchase_propensity(spark, data_dir, shop_dir):
     if data_dir == shop_dir:
         scored = pd.DataFrame(rows, columns=["session_id", "purchased", "score"])
         buyers, others = scored.purchased.sum(), (~scored.purchased).sum()
-        area_under_curve = (scored.score.rank()[scored.purchased].mean() - (buyers + 1) / 2) / others
+        mean_rank = scored.score.rank()[scored.purchased].mean()
+        area_under_curve = (mean_rank - (buyers + 1) / 2) / others
         assert area_under_curve >= 0.62
         assert 1 / 1.5 <= scored.score.mean() / scored.purchased.mean() <= 1.5
 
@@ -122,7 +123,8 @@ def test_traffic_forecast(spark, data_dir, shop_dir):
     assert (week.forecast >= 0).all() and np.isfinite(list(week.forecast)).all()
     if data_dir == shop_dir:
         flat = np.mean([counts.get(number, 0) for number in range(-504, 0)])
-        assert (week.forecast - week.events).abs().mean() <= 0.85 * (week.events - flat).abs().mean()
+        flat_error = (week.events - flat).abs().mean()
+        assert (week.forecast - week.events).abs().mean() <= 0.85 * flat_error
 
 
 def test_the_forecast_does_not_see_the_week_it_predicts(spark, shop_dir):

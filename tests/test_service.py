@@ -17,7 +17,7 @@ from clicktide.sinks.store import ResultStore
 from clicktide.sources.topics import EARLIEST, LATEST
 from clicktide.streaming.kpis import KpiSettings, start_kpis
 from clicktide.streaming.progress import ProgressLog, late_groups
-from clicktide.streaming.runner import STREAM_DEFAULTS, StreamRunner
+from clicktide.streaming.runner import STREAM_DEFAULTS
 from clicktide.streaming.service import ServiceSettings, run_service
 from clicktide.streaming.throughput import LEDGER, ThroughputLedger
 from tests.comparing import assert_rows, rows_of
@@ -152,6 +152,15 @@ def test_totals_are_not_overwritten_from_a_lost_checkpoint(shop, tmp_path):
         shop.serve(checkpoint_root=str(tmp_path / "another"))
 
 
+def test_settings_that_the_state_depends_on_cannot_change(shop):
+    shop.send(event())
+    shop.serve(kpis=KpiSettings((USER, EVENT_RATE)))
+    with pytest.raises(ValueError, match="made with event_rate_window=1.0, not 3600.0"):
+        shop.serve(kpis=KpiSettings((EVENT_RATE,), event_rate_window=HOUR))
+    with pytest.raises(ValueError, match="made with keeps_average=False"):
+        shop.serve(kpis=KpiSettings((USER, AVERAGE)))
+
+
 def test_one_failing_kpi_ends_the_service(spark, shop, tmp_path):
     shop.send(event())
     (tmp_path / "results").mkdir()

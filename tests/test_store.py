@@ -42,6 +42,15 @@ def test_a_repeated_tag_writes_nothing_even_after_compaction(store, rows):
     assert_rows(log.read(before="second"), [("a", 1)])
 
 
+def test_a_table_notices_what_others_wrote_since(store, rows):
+    first, second = store.table(KEYED), store.table(KEYED)
+    first.write(rows("('a', 1)"))
+    second.write(rows("('a', 2), ('b', 2)"))
+    first.write(rows("('b', 3)"))
+    assert_rows(first.read(), [("a", 2), ("b", 3)])
+    assert_rows(second.read(), [("a", 2), ("b", 3)])
+
+
 def test_nothing_is_written_for_no_rows(store, rows, tmp_path):
     store.table(KEYED).write(rows("(null, 1)"))
     assert not list(tmp_path.iterdir())
