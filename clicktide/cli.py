@@ -35,7 +35,7 @@ from clicktide.streaming.progress import ProgressLog
 from clicktide.streaming.service import ServiceSettings, run_service
 
 _RESULTS = {result.name: result for result in KPI_RESULTS}
-_DURATIONS = [setting.name for setting in fields(KpiSettings) if setting.type is timedelta]
+_DURATIONS = [f.name for f in fields(KpiSettings) if f.type in (timedelta, timedelta | None)]
 
 
 def _seconds(text: str) -> timedelta:

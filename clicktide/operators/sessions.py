@@ -112,7 +112,8 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
 
     A session is open from its first to its last event, both included. The number open is a running
     sum over all starts and ends, so no session is compared with another. The sum is taken within
-    each minute, then over the minutes of each hour, and last over the hours.
+    each second, then over the seconds of each hour, and last over the hours. No step's groups grow
+    with the traffic: a second has a million instants at most.
     """
     spans = (
         _timed(events)
@@ -128,7 +129,7 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
         .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
         .selectExpr("*", "if(started > 0, change, null) as peak", "time as peak_time")
     )
-    hours = _join_periods(_join_periods(moments, MINUTE), HOUR)
+    hours = _join_periods(_join_periods(moments, SECOND), HOUR)
     return (
         hours.withColumn("peak", _peak_so_far(Window.partitionBy()))
         .where(F.col("started") > 0)

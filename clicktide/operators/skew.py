@@ -122,6 +122,17 @@ def lookup(
     return Lookup.measure(facts, dimension, keys).join(facts, dimension, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose ``keys`` are in ``wanted``, without a shuffle.
+
+    If the hashes of the wanted keys fit a broadcast, nearly all other rows are left out.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def with_group_value(
     rows: DataFrame,
     key: str,

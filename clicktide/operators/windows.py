@@ -62,6 +62,16 @@ def by_window(
     )
 
 
+def distrust_fast_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Take the time off events that are dated more than ``max_lead`` after their arrival.
+
+    One such event would move the watermark ahead, and all sound events would be late until the true
+    time caught up. Without its time it still counts wherever there is no window.
+    """
+    is_credible = F.col("event_time") <= shifted("arrived_at", max_lead)
+    return events.withColumn("event_time", F.when(is_credible, F.col("event_time")))
+
+
 def in_time_range(
     rows: DataFrame, time: str, now: datetime, lookback: timedelta = DAY
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import kpis
 from clicktide.operators.codec import decode_events, decode_purchases
-from clicktide.operators.windows import ALLOWED_LATENESS
+from clicktide.operators.windows import ALLOWED_LATENESS, distrust_fast_clocks
 from clicktide.session import side_by_side
 from clicktide.sinks.results import (
     ACTIVE_USERS,
@@ -75,11 +75,15 @@ _TOTALS: dict[Result, Kpi] = {
 
 @dataclass(frozen=True)
 class KpiSettings:
-    """Which KPIs to keep, in which scope and over which windows."""
+    """Which KPIs to keep, in which scope and over which windows.
+
+    With ``max_clock_lead``, windows leave out events dated more than that after their arrival.
+    """
 
     results: tuple[Result, ...] = KPI_RESULTS
     scope: str = CUMULATIVE
     lateness: timedelta = ALLOWED_LATENESS
+    max_clock_lead: timedelta | None = None
     item_window: timedelta = kpis.ITEM_WINDOW
     active_users_window: timedelta = kpis.ACTIVE_USERS_WINDOW
     revenue_window: timedelta = kpis.REVENUE_WINDOW
@@ -138,7 +142,10 @@ def _windowed(runner: StreamRunner, feed: Feed, result: Result, settings: KpiSet
     kpi, setting = _WINDOWED[result]
     width = getattr(settings, setting)
     runner.pin(setting, width.total_seconds())
-    return kpi(feed([result]), width, settings.lateness)
+    events = feed([result])
+    if settings.max_clock_lead is not None:
+        events = distrust_fast_clocks(events, settings.max_clock_lead)
+    return kpi(events, width, settings.lateness)
 
 
 def _check_resumable(runner: StreamRunner, sinks: dict[Result, Sink]) -> None:

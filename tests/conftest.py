@@ -1,16 +1,10 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from clicktide.session import build_session
 from tests.made_up import odd_tables, write_tables
-
-# What a large cluster does: no dimension fits a broadcast, and shuffles keep many partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.sessions import AS_IF_LARGE, DATA_SETS, FEW_PARTITIONS, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,18 +24,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
@@ -50,8 +32,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def few_partitions(spark):
-    """For streams of a few rows, where every state partition only adds time."""
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, FEW_PARTITIONS):
         yield
 
 
@@ -70,9 +51,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["shop", "odd", "empty"])
-def data_dir(request):
-    """Each of three data folders in turn; the odd one is run the way a large cluster would."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=DATA_SETS)
+def data_dir(request, spark):
+    """Each data set's folder in turn, with its settings in force."""
+    with settings(spark, DATA_SETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")

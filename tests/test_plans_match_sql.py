@@ -1,11 +1,13 @@
 """Every plan that has a SQL statement returns just what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clicktide.plans.index import all_plans
 from tests.comparing import assert_matches_sql
+from tests.sessions import DATA_SETS, settings
 
 PLANS = all_plans()
 STATEMENTS = {
@@ -15,10 +17,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=DATA_SETS)
+def comparisons(request, spark):
+    """Each selected plan's comparison on one data set. Small jobs mostly wait, so they overlap."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with settings(spark, DATA_SETS[request.param]), ThreadPoolExecutor(max_workers=5) as pool:
+        futures = {name: pool.submit(compare, name) for name in names}
     assert not spark.streams.active
+    return futures
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_models_and_free_text_lack_sql():

@@ -60,6 +60,14 @@ def test_a_longer_lateness_keeps_the_event(spark, tmp_path):
     assert_rows(bench.store.read(EVENT_RATE), [(at(2), 1), (at(210), 1), (at(211), 1)])
 
 
+@pytest.mark.parametrize("max_clock_lead, seconds", [(None, [0, 1, 1e7]), (HOUR, [0, 1, 2])])
+def test_a_fast_clock_closes_windows_unless_distrusted(spark, tmp_path, max_clock_lead, seconds):
+    bench = Bench(spark, tmp_path)
+    batches = [[event(0), event(1e7, arrived_at=at(0))], [event(1)], [event(2)]]
+    bench.run_through(batches, starter(bench, EVENT_RATE, max_clock_lead=max_clock_lead))
+    assert_rows(bench.store.read(EVENT_RATE), [(at(second), 1) for second in seconds])
+
+
 def test_empty_results_and_null_keys_are_not_written(spark, tmp_path):
     bench = Bench(spark, tmp_path)
     nameless = event(None, "purchase", None, None, category=None)

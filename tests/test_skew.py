@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import SECOND
 from clicktide.operators import skew
 from tests.comparing import assert_rows, rows_of
-from tests.conftest import settings
+from tests.sessions import settings
 
 ROWS = 6000
 
