@@ -6,9 +6,9 @@ import logging
 import os
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import fields
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.time import DAY
@@ -31,11 +31,18 @@ from clicktide.sources.topics import (
     open_topic,
 )
 from clicktide.streaming.kpis import BATCH, CUMULATIVE, KpiSettings
-from clicktide.streaming.progress import ProgressLog
+from clicktide.streaming.progress import progress_log
 from clicktide.streaming.service import ServiceSettings, run_service
 
 _RESULTS = {result.name: result for result in KPI_RESULTS}
-_DURATIONS = [f.name for f in fields(KpiSettings) if f.type in (timedelta, timedelta | None)]
+_DURATIONS = {
+    "lateness": "how far behind the latest event windows close",
+    "max_clock_lead": "keep events out of windows if dated further than this after their arrival",
+    "item_window": "width of the windows of item throughput",
+    "active_users_window": "width of the windows of active users",
+    "revenue_window": "width of the windows of revenue",
+    "event_rate_window": "width of the windows of the event rate",
+}
 
 
 def _seconds(text: str) -> timedelta:
@@ -76,14 +83,14 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     serve.add_argument("--source", default=broker, help="kafka://host:port or a folder of tables")
     serve.add_argument("--topic", default=topic)
     serve.add_argument("--target", default=search, help="http(s):// search cluster or a folder")
-    serve.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST)
+    serve.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="of a first run")
     serve.add_argument("--interval", default=timedelta(0), help="between batches", **duration)
     serve.add_argument("--once", action="store_true", help="work off the backlog and finish")
     serve.add_argument("--kpis", nargs="+", choices=_RESULTS, default=list(_RESULTS))
     serve.add_argument("--scope", choices=(CUMULATIVE, BATCH), default=CUMULATIVE)
-    for name in _DURATIONS:
+    for name, purpose in _DURATIONS.items():
         flag = "--" + name.replace("_", "-")
-        serve.add_argument(flag, default=getattr(KpiSettings, name), **duration)
+        serve.add_argument(flag, default=getattr(KpiSettings, name), help=purpose, **duration)
     serve.add_argument("--landing", help="folder for decoded events, so the topic is read once")
     serve.add_argument("--deduplicate-within", help="drop redelivered events", **duration)
     serve.add_argument("--stamp", action="store_true", help="add the write time to stored rows")
@@ -154,12 +161,8 @@ def _serve(arguments: argparse.Namespace) -> None:
     """Keep the KPIs current from the event topic."""
     settings = service_settings(arguments)
     spark = _session(arguments)
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
-    try:
+    with progress_log(spark):
         run_service(spark, settings)
-    finally:
-        spark.streams.removeListener(progress)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -210,13 +213,13 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if the settings or the input's schema are refused."""
+    """The exit status is 1 if a setting is refused, or an input or connector is missing."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clicktide").setLevel(logging.INFO)
     arguments = build_parser(os.environ).parse_args(argv)
     try:
         arguments.action(arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"clicktide: {error}", file=sys.stderr)
         return 1
     return 0

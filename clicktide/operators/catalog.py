@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import (
@@ -16,6 +16,7 @@ from clicktide.functions.time import HOUR, floor_div
 from clicktide.operators.skew import lookup, with_group_value, with_running_sums
 from clicktide.operators.windows import ALLOWED_LATENESS, by_window
 from clicktide.schema import CLICK, PURCHASE, VIEW
+from clicktide.workspace import materialize
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -60,14 +61,19 @@ def sales_by_catalog_category(
 
 def audit_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each item's status, the first that applies of unlisted, unseen, mismatch and ok."""
-    sent = events.where(all_present("item_id")).select("item_id", "category", "price_usd")
+    # An item is sent with few different details, so these rows are far fewer than the events.
+    sent = events.where(all_present("item_id")).groupBy("item_id", "category", "price_usd").count()
+
+    def differing(own: str, listed: str) -> Column:
+        return or_zero(F.sum(F.when(F.col(own) != F.col(listed), F.col("count"))))
+
     seen = (
-        _with_listing(sent, catalog)
+        _with_listing(materialize(sent), catalog)
         .groupBy("item_id")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("category") != F.col("list_category")).alias("category_mismatches"),
-            F.count_if(F.col("price_usd") != F.col("list_price")).alias("price_mismatches"),
+            F.sum("count").alias("events"),
+            differing("category", "list_category").alias("category_mismatches"),
+            differing("price_usd", "list_price").alias("price_mismatches"),
         )
     )
     items = seen.join(catalog.select("item_id", F.lit(True).alias("listed")), "item_id", "full")

@@ -39,11 +39,12 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     row of the report; users and events never are.
     """
     categories = catalog.where(all_present("category")).select("item_id", "category")
-    visits = events.where(all_present("user_id", "item_id")).select("user_id", "item_id")
+    known = events.where(all_present("user_id", "item_id"))
+    visits = known.select("item_id", sketch_key("user_id").alias("user"))
     audiences = (
         lookup(visits, categories, ["item_id"], "inner")
         .groupBy("category")
-        .agg(F.theta_sketch_agg(sketch_key("user_id"), SKETCH_BITS).alias("audience"))
+        .agg(F.theta_sketch_agg("user", SKETCH_BITS).alias("audience"))
     )
     numbered = with_running_sums(audiences, [], [F.col("category")], {"number": F.lit(1)})
 

@@ -130,6 +130,7 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
         .selectExpr("*", "if(started > 0, change, null) as peak", "time as peak_time")
     )
     hours = _join_periods(_join_periods(moments, SECOND), HOUR)
+    # One row per occupied hour, however many sessions there are.
     return (
         hours.withColumn("peak", _peak_so_far(Window.partitionBy()))
         .where(F.col("started") > 0)

@@ -31,18 +31,26 @@ _BUCKETS = 2**14
 # A hot key is cut into pieces of a quarter of an average shuffle partition, which pack evenly.
 _PIECES_PER_PARTITION = 4
 
+# Spark holds its broadcast threshold against compressed files; rows in memory are about this much
+# larger. By default a broadcast may therefore take 80 MB.
+_COMPRESSION_RATIO = 8
 _FIELD_OVERHEAD_BYTES = 16
+
 _NUMBERS_PER_TASK = 100_000
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _COMPRESSION_RATIO * int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured uncompressed, fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the measured size of ``rows`` suits ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(rows)
     if limit < 0:
         return False
@@ -57,9 +65,8 @@ def _bucket(keys: Sequence[str]) -> Column:
 
 def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts for each bucket that needs several: ``1 / HOT_KEY_SHARE`` at most."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    salts = F.ceil(F.col("share") * partitions * _PIECES_PER_PARTITION)
+    salts = F.ceil(F.col("share") * _shuffle_partitions(rows) * _PIECES_PER_PARTITION)
     buckets = rows.groupBy(_bucket(keys).alias("bucket")).count().withColumn("share", share)
     hot = buckets.where((F.col("share") >= HOT_KEY_SHARE) & (salts > 1))
     return dict(hot.select("bucket", salts).collect())
@@ -88,7 +95,8 @@ class Lookup:
         if self.broadcast:
             return facts.join(F.broadcast(dimension), list(self.keys), how)
         salts = F.explode(F.sequence(F.lit(0), self._salts(facts) - 1))
-        repeated = dimension.withColumn("_salt", salts)
+        # Without the hint Spark may still broadcast it, misled by files that compress well.
+        repeated = dimension.withColumn("_salt", salts).hint("merge")
         return self._salted(facts).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def arrange(self, facts: DataFrame) -> DataFrame:
@@ -218,4 +226,6 @@ def with_each_number(rows: DataFrame, name: str, last: Column) -> DataFrame:
     step = F.lit(_NUMBERS_PER_TASK)
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, step)))
     numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, last))
-    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_first")
+    # The number is given so that Spark does not merge partitions which are small only for now.
+    spread = runs.repartition(_shuffle_partitions(rows), *runs.columns)
+    return spread.withColumn(name, F.explode(numbers)).drop("_first")

@@ -68,13 +68,17 @@ class SearchIndices:
 
     def scan(self, pattern: str, like: Result) -> DataFrame:
         """The documents of all indices whose result names match ``pattern``, typed as ``like``."""
-        sent = [
-            T.StructField(f.name, T.DoubleType()) if isinstance(f.dataType, T.DecimalType) else f
-            for f in like.schema
-        ]
         options = {"es.index.read.missing.as.empty": "true"} | self._connection(pattern)
-        reader = self.spark.read.format(CONNECTOR).schema(T.StructType(sent)).options(**options)
-        return like.storable(reader.load())
+        found = self.spark.read.load(format=CONNECTOR, **options)
+        # The connector sends times as epoch milliseconds, which an index may keep as numbers.
+        times = {
+            name: F.timestamp_millis(name)
+            for name in like.schema.names
+            if like.schema[name].dataType == T.TimestampType() and (name, "bigint") in found.dtypes
+        }
+        # A field that has only ever been null is unknown to the index.
+        missing = {name: F.lit(None) for name in like.schema.names if name not in found.columns}
+        return like.storable(found.withColumns(times | missing))
 
     def size(self, result: Result) -> DataFrame:
         """One row with the number of ``documents`` in the result's index."""

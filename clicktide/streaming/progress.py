@@ -1,7 +1,11 @@
 """A log line for every micro-batch, so that slow batches and dropped events get noticed."""
 
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -12,6 +16,8 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_DRAIN_SECONDS = 30
+
 
 def late_groups(progress: StreamingQueryProgress) -> int:
     """How many groups of events a batch dropped because their window had closed.
@@ -21,10 +27,29 @@ def late_groups(progress: StreamingQueryProgress) -> int:
     return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Add it with ``spark.streams.addListener``. A batch that drops events logs a warning."""
+@contextmanager
+def progress_log(spark: SparkSession) -> Iterator[None]:
+    """Log the batches of the queries that run inside the block. Dropped events give a warning."""
+    listener = _ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        listener.drain()
+        spark.streams.removeListener(listener)
+
+
+class _ProgressLog(StreamingQueryListener):
+    def __init__(self):
+        self._ended = {}
+
+    def drain(self) -> None:
+        """Wait for the last reports, which Spark delivers some time after a query has ended."""
+        for ended in list(self._ended.values()):
+            ended.wait(_DRAIN_SECONDS)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self._ended[event.runId] = threading.Event()
         log.info("%s started as query %s", event.name, event.id)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -46,3 +71,5 @@ class ProgressLog(StreamingQueryListener):
             log.error("query %s failed: %s", event.id, event.exception)
         else:
             log.info("query %s ended", event.id)
+        if event.runId in self._ended:
+            self._ended[event.runId].set()

@@ -70,24 +70,37 @@ class Broker(DataSource):
 
 
 class _Search(DataSourceReader):
-    def __init__(self, folder, pattern, columns):
-        self.folder, self.pattern, self.columns = folder, pattern, columns
+    def __init__(self, rows):
+        self.rows = rows
 
     def read(self, partition):
-        documents = {
-            (options["es.resource"], row[options["es.mapping.id"]]): row
-            for options, rows in writes(self.folder, self.pattern)
-            for row in rows
-        }
-        return iter([tuple(row[name] for name in self.columns) for row in documents.values()])
+        return iter(self.rows)
+
+
+def _as_indexed(value):
+    return round(value.timestamp() * 1000) if isinstance(value, datetime) else value
 
 
 class SearchCluster(DataSource):
     def _folder(self):
         return Path(self.options["es.nodes"].removeprefix("http://"))
 
+    def _documents(self):
+        latest = {
+            (options["es.resource"], row.pop(options["es.mapping.id"])): row
+            for options, rows in writes(self._folder(), self.options["es.resource"])
+            for row in rows
+        }
+        return [{name: _as_indexed(row[name]) for name in row} for row in latest.values()]
+
+    def schema(self):
+        types = {str: "string", int: "bigint", float: "double"}
+        fields = [field for document in self._documents() for field in document.items()]
+        mapping = {name: types[type(value)] for name, value in fields if value is not None}
+        return ", ".join(f"{name} {kind}" for name, kind in mapping.items())
+
     def reader(self, schema):
-        return _Search(self._folder(), self.options["es.resource"], schema.names)
+        return _Search([tuple(row[name] for name in schema.names) for row in self._documents()])
 
     def writer(self, schema, overwrite):
         return _Recorder(self._folder() / self.options["es.resource"], self.options)

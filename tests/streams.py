@@ -15,7 +15,7 @@ def _crash(batch_id):
     raise RuntimeError("crash before the commit")
 
 
-class Bench:
+class Rig:
     """An input folder, a checkpoint root and a result store under one temporary folder.
 
     Its methods take ``start(runner, stream)``, and return what that returned the last time.
@@ -61,5 +61,5 @@ class Bench:
 
 
 RUNS = pytest.mark.parametrize(
-    "run", [Bench.run_through, Bench.run_with_crashes], ids=["unbroken", "crashing"]
+    "run", [Rig.run_through, Rig.run_with_crashes], ids=["unbroken", "crashing"]
 )

@@ -23,7 +23,7 @@ from clicktide.sinks.store import ResultStore
 from clicktide.streaming.kpis import BATCH, KpiSettings, per_batch, start_kpis
 from tests.comparing import assert_rows
 from tests.made_up import GOLDEN, at, event, frame
-from tests.streams import RUNS, Bench
+from tests.streams import RUNS, Rig
 
 GOLDEN_BATCHES = [GOLDEN[:6], GOLDEN[6:]]
 
@@ -74,18 +74,18 @@ def test_backfill(spark, tmp_path):
 
 @RUNS
 def test_stream_in_cumulative_scope(spark, few_partitions, tmp_path, run):
-    bench = Bench(spark, tmp_path)
-    run(bench, GOLDEN_BATCHES, lambda runner, events: start_kpis(runner, events, bench.store))
+    rig = Rig(spark, tmp_path)
+    run(rig, GOLDEN_BATCHES, lambda runner, events: start_kpis(runner, events, rig.store))
     for result, expected in CUMULATIVE.items():
-        assert_rows(bench.store.read(result), expected)
+        assert_rows(rig.store.read(result), expected)
 
 
 @RUNS
 def test_stream_in_batch_scope(spark, few_partitions, tmp_path, run):
-    bench, settings = Bench(spark, tmp_path), KpiSettings(scope=BATCH)
-    run(bench, GOLDEN_BATCHES, lambda runner, rows: start_kpis(runner, rows, bench.store, settings))
+    rig, settings = Rig(spark, tmp_path), KpiSettings(scope=BATCH)
+    run(rig, GOLDEN_BATCHES, lambda runner, rows: start_kpis(runner, rows, rig.store, settings))
     for result, expected in PER_BATCH.items():
-        assert_rows(bench.store.read(per_batch(result)), expected)
+        assert_rows(rig.store.read(per_batch(result)), expected)
 
 
 def test_other_stages_and_widths(spark):

@@ -2,7 +2,6 @@
 
 import logging
 import random
-import time
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,37 +15,31 @@ from clicktide.sinks.results import AVERAGE, CATEGORY, EVENT_RATE, ITEM, REVENUE
 from clicktide.sinks.store import ResultStore
 from clicktide.sources.topics import EARLIEST, LATEST
 from clicktide.streaming.kpis import KpiSettings, start_kpis
-from clicktide.streaming.progress import ProgressLog, late_groups
+from clicktide.streaming.progress import late_groups, progress_log
 from clicktide.streaming.runner import STREAM_DEFAULTS
 from clicktide.streaming.service import ServiceSettings, run_service
 from clicktide.streaming.throughput import LEDGER, ThroughputLedger
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import add_file, at, event, frame, message
-from tests.streams import RUNS, Bench
+from tests.streams import RUNS, Rig
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
-def starter(bench, *results, **settings):
+def starter(rig, *results, **settings):
     chosen = KpiSettings(results, **settings)
-    return lambda runner, events: start_kpis(runner, events, bench.store, chosen)
+    return lambda runner, events: start_kpis(runner, events, rig.store, chosen)
 
 
 def test_late_events_are_dropped_from_windows_only(spark, tmp_path, caplog):
-    bench, progress = Bench(spark, tmp_path), ProgressLog()
+    rig = Rig(spark, tmp_path)
     batches = [[event(0)], [event(210)], [event(1)], [event(2), event(180)]]
-    spark.streams.addListener(progress)
-    try:
-        bench.run_through(batches, starter(bench, EVENT_RATE, USER))
-        deadline = time.monotonic() + 30
-        while not caplog.records and time.monotonic() < deadline:
-            time.sleep(0.1)
-    finally:
-        spark.streams.removeListener(progress)
-
-    assert_rows(bench.store.read(EVENT_RATE), [(at(second), 1) for second in (0, 1, 180, 210)])
-    assert_rows(bench.store.read(USER), [("u", 5)])
-    reports = [report for report in bench.queries["rps"].recentProgress if report.numInputRows]
+    with progress_log(spark):
+        rig.run_through(batches, starter(rig, EVENT_RATE, USER))
+
+    assert_rows(rig.store.read(EVENT_RATE), [(at(second), 1) for second in (0, 1, 180, 210)])
+    assert_rows(rig.store.read(USER), [("u", 5)])
+    reports = [report for report in rig.queries["rps"].recentProgress if report.numInputRows]
     assert [late_groups(report) for report in reports] == [0, 0, 0, 1]
     assert sum(report.stateOperators[0].numRowsRemoved for report in reports) == 2
     (warning,) = [record for record in caplog.records if record.levelno == logging.WARNING]
@@ -54,28 +47,28 @@ def test_late_events_are_dropped_from_windows_only(spark, tmp_path, caplog):
 
 
 def test_a_longer_lateness_keeps_the_event(spark, tmp_path):
-    bench = Bench(spark, tmp_path)
+    rig = Rig(spark, tmp_path)
     batches = [[event(210)], [event(211)], [event(2)]]
-    bench.run_through(batches, starter(bench, EVENT_RATE, lateness=HOUR))
-    assert_rows(bench.store.read(EVENT_RATE), [(at(2), 1), (at(210), 1), (at(211), 1)])
+    rig.run_through(batches, starter(rig, EVENT_RATE, lateness=HOUR))
+    assert_rows(rig.store.read(EVENT_RATE), [(at(2), 1), (at(210), 1), (at(211), 1)])
 
 
 @pytest.mark.parametrize("max_clock_lead, seconds", [(None, [0, 1, 1e7]), (HOUR, [0, 1, 2])])
 def test_a_fast_clock_closes_windows_unless_distrusted(spark, tmp_path, max_clock_lead, seconds):
-    bench = Bench(spark, tmp_path)
+    rig = Rig(spark, tmp_path)
     batches = [[event(0), event(1e7, arrived_at=at(0))], [event(1)], [event(2)]]
-    bench.run_through(batches, starter(bench, EVENT_RATE, max_clock_lead=max_clock_lead))
-    assert_rows(bench.store.read(EVENT_RATE), [(at(second), 1) for second in seconds])
+    rig.run_through(batches, starter(rig, EVENT_RATE, max_clock_lead=max_clock_lead))
+    assert_rows(rig.store.read(EVENT_RATE), [(at(second), 1) for second in seconds])
 
 
 def test_empty_results_and_null_keys_are_not_written(spark, tmp_path):
-    bench = Bench(spark, tmp_path)
+    rig = Rig(spark, tmp_path)
     nameless = event(None, "purchase", None, None, category=None)
     results = (ITEM, USER, AVERAGE, CATEGORY, REVENUE)
-    bench.run_through([[nameless, nameless], []], starter(bench, *results))
+    rig.run_through([[nameless, nameless], []], starter(rig, *results))
     assert [path.name for path in (tmp_path / "results").iterdir()] == [AVERAGE.name]
-    assert len(bench.store.table(AVERAGE).live_paths()) == 1
-    assert_rows(bench.store.read(AVERAGE), [("global", 2.0)])
+    assert len(rig.store.table(AVERAGE).live_paths()) == 1
+    assert_rows(rig.store.read(AVERAGE), [("global", 2.0)])
 
 
 @RUNS
@@ -85,16 +78,16 @@ def test_folding_closed_windows_keeps_throughput_exact(spark, tmp_path, run):
         [event(rng.uniform(-3, 10) + 10 * number, item=rng.choice("AAABC")) for _ in range(150)]
         for number in range(5)
     ]
-    bench = Bench(spark, tmp_path)
+    rig = Rig(spark, tmp_path)
 
     def start(runner, events):
-        ledger = ThroughputLedger(runner, bench.store.table(ITEM), SECOND, lateness, fold_every=1)
+        ledger = ThroughputLedger(runner, rig.store.table(ITEM), SECOND, lateness, fold_every=1)
         runner.start(ITEM.name, kpis.item_window_counts(events, SECOND, lateness), ledger)
         return runner.side_table(LEDGER)
 
-    ledger = run(bench, batches, start)
+    ledger = run(rig, batches, start)
     everything = frame(spark, sum(batches, []))
-    assert_rows(bench.store.read(ITEM), rows_of(kpis.item_throughput(everything)))
+    assert_rows(rig.store.read(ITEM), rows_of(kpis.item_throughput(everything)))
     assert ledger.read().count() < kpis.item_window_counts(everything).count() / 2
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import SECOND
 from clicktide.operators import skew
+from clicktide.workspace import materialize
 from tests.comparing import assert_rows, rows_of
-from tests.sessions import settings
+from tests.sessions import AS_IF_LARGE, settings
 
 ROWS = 6000
 
@@ -28,11 +29,14 @@ def dimension(spark):
     return spark.range(500).selectExpr("if(id = 0, 'hot', string(id)) as key", "-id as detail")
 
 
-def test_a_dimension_is_broadcast_only_if_it_was_measured_to_fit(spark, facts, dimension):
+def test_a_dimension_is_broadcast_only_if_it_was_measured_to_fit(spark, facts, dimension, capsys):
     assert skew.Lookup.measure(facts, dimension, ["key"]).broadcast
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
         assert skew.fits_broadcast(dimension)
-        assert not skew.fits_broadcast(dimension.withColumn("text", F.repeat(F.lit("x"), 500)))
+        # A few kilobytes on disk, but a megabyte in memory.
+        wordy = materialize(dimension.withColumn("text", F.repeat(F.lit("x"), 2000)).coalesce(1))
+        skew.lookup(facts, wordy, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -44,6 +48,13 @@ def test_a_salted_lookup_spreads_the_hot_key(as_if_large, facts, dimension, how)
     assert max(row[1] for row in tasks.collect()) < ROWS / 4
 
 
+def test_narrowing_keeps_every_wanted_row(spark, facts, dimension):
+    wanted = rows_of(facts.join(dimension, "key", "left_semi").select("id"))
+    assert_rows(skew.narrowed(facts, dimension, ["key"]).select("id"), wanted)
+    with settings(spark, AS_IF_LARGE):
+        assert skew.narrowed(facts, dimension, ["key"]).count() == ROWS
+
+
 @pytest.mark.parametrize("combine", [F.sum, F.min, F.max])
 def test_group_values(as_if_large, facts, combine):
     spread = skew.with_group_value(facts, "key", "all", combine, F.col("value"), "id")

@@ -15,7 +15,7 @@ from clicktide.streaming.closed_windows import CLOSED_WINDOWS, start_closed_wind
 from clicktide.streaming.landing import read_landed, start_landing
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import at, event, frame, message
-from tests.streams import RUNS, Bench
+from tests.streams import RUNS, Rig
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -26,16 +26,16 @@ def as_messages(batches):
 
 
 def test_each_message_lands_once_under_its_date(spark, tmp_path):
-    bench, landed = Bench(spark, tmp_path, MESSAGE), tmp_path / "landed"
+    rig, landed = Rig(spark, tmp_path, MESSAGE), tmp_path / "landed"
 
     def start(runner, raw):
         start_landing(runner, decode_events(raw), str(landed))
 
-    bench.run_through(as_messages([[event(0), event(86400)], [event(None), event(-1)]]), start)
+    rig.run_through(as_messages([[event(0), event(86400)], [event(None), event(-1)]]), start)
     # The file sink has no callback to crash in; this is what a crash before the commit leaves.
     (tmp_path / "checkpoints/landing/commits/1").unlink()
-    bench.catch_up(start)
-    assert bench.queries["landing"].lastProgress.batchId == 1
+    rig.catch_up(start)
+    assert rig.queries["landing"].lastProgress.batchId == 1
     assert_rows(
         read_landed(spark, str(landed)).selectExpr("msg_offset", "string(event_date)"),
         [(0, "2024-01-01"), (1, "2024-01-02"), (2, None), (3, "2023-12-31")],
@@ -52,13 +52,13 @@ def test_a_purchase_counts_once_however_late_its_copy_comes(spark, tmp_path, run
         [purchase(5, "1", "9.00"), purchase(0, "1", "1.00"), purchase(6, None, "0.10")],
         [purchase(9e6, "1", "7.00", "toys"), purchase(9e6, None, "0.10"), purchase(9e6, "2", None)],
     ]
-    bench = Bench(spark, tmp_path, MESSAGE)
-    table = bench.store.table(CATEGORY)
+    rig = Rig(spark, tmp_path, MESSAGE)
+    table = rig.store.table(CATEGORY)
 
     def start(runner, raw):
         sales.start_deduplicated_sales(runner, decode_purchases(raw), table)
 
-    run(bench, as_messages(batches), start)
+    run(rig, as_messages(batches), start)
     assert_rows(table.read(), [("books", 4, 1.20)])
 
 
@@ -66,18 +66,18 @@ def test_a_purchase_counts_once_however_late_its_copy_comes(spark, tmp_path, run
 def test_catalog_sales_add_up_across_batches(spark, tmp_path, run):
     catalog = frame(spark, [event(item="A", price="3.00", category="toys")], CATALOG)
     batches = [[event(0, "purchase")], [event(9, "purchase"), event(9, "purchase", item="gone")]]
-    bench = Bench(spark, tmp_path)
-    table = bench.store.table(sales.CATALOG_SALES)
-    run(bench, batches, lambda runner, new: sales.start_catalog_sales(runner, new, catalog, table))
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(sales.CATALOG_SALES)
+    run(rig, batches, lambda runner, new: sales.start_catalog_sales(runner, new, catalog, table))
     assert_rows(table.read(), [(at(0), "toys", 2, 2.0, 4.0), (at(0), "unknown", 1, 1.0, 0.0)])
 
 
 @RUNS
 def test_an_item_from_below_the_board_can_take_the_lead(spark, tmp_path, run):
     batches = [[event(1, item=item) for item in items] for items in ("AAABBCCD", "DDDE")]
-    bench = Bench(spark, tmp_path)
-    board = bench.store.table(leaderboards.TRENDING)
-    run(bench, batches, lambda runner, rows: leaderboards.start_trending_items(runner, rows, board))
+    rig = Rig(spark, tmp_path)
+    board = rig.store.table(leaderboards.TRENDING)
+    run(rig, batches, lambda runner, rows: leaderboards.start_trending_items(runner, rows, board))
     leaders = [(1, "D", 4), (2, "A", 3), (3, "B", 2)]
     assert_rows(board.read(), [(at(-900 * n), *leader) for n in range(4) for leader in leaders])
 
@@ -89,14 +89,14 @@ def test_heavy_hitters_are_found_with_few_counters(spark, tmp_path, run):
         [event(item=item) for item in [*leaders, *(str(rng.randrange(300)) for _ in range(120))]]
         for leaders in (["fading"] * 50 + ["steady"] * 50, ["rising"] * 130 + ["steady"] * 50)
     ]
-    bench = Bench(spark, tmp_path)
-    table = bench.store.table(leaderboards.HEAVY_HITTERS)
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(leaderboards.HEAVY_HITTERS)
 
     def start(runner, events):
         leaderboards.start_heavy_hitters(runner, events, table, share, size)
         return runner.side_table(leaderboards.ITEM_COUNTERS)
 
-    assert run(bench, batches, start).read().count() <= size
+    assert run(rig, batches, start).read().count() <= size
     exact = Counter(row["item_id"] for rows in batches for row in rows)
     hitters = rows_of(table.read())
     assert [row[0] for row in hitters] == ["rising", "steady"]
@@ -118,9 +118,9 @@ def test_carts_are_decided_across_batches(spark, tmp_path, run):
         [purchase(1800, "saved"), cart(5, "reordered"), cart(10, "early")],
         [purchase(1800.000001, "too slow"), cart(5000, "open"), cart(5000, "too slow")],
     ]
-    bench = Bench(spark, tmp_path)
-    alerts = bench.store.table(outcomes.ABANDONED_CARTS)
-    carts = run(bench, batches, lambda runner, new: outcomes.start_cart_alerts(runner, new, alerts))
+    rig = Rig(spark, tmp_path)
+    alerts = rig.store.table(outcomes.ABANDONED_CARTS)
+    carts = run(rig, batches, lambda runner, new: outcomes.start_cart_alerts(runner, new, alerts))
 
     decided = [("too slow", at(0)), ("reordered", at(5)), ("early", at(10))]
     assert_rows(alerts.read().select("session_id", "cart_time"), decided)
@@ -137,9 +137,9 @@ def test_clicks_match_whichever_side_arrives_first(spark, tmp_path, run):
         [event(180, "purchase"), event(165, "click", session="click comes later")],
         [event(180.000001, "purchase"), event(180, "purchase"), event(9000, "purchase")],
     ]
-    bench = Bench(spark, tmp_path)
-    table = bench.store.table(outcomes.ATTRIBUTED_PURCHASES)
-    job = run(bench, batches, lambda runner, rows: outcomes.start_attribution(runner, rows, table))
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(outcomes.ATTRIBUTED_PURCHASES)
+    job = run(rig, batches, lambda runner, rows: outcomes.start_attribution(runner, rows, table))
 
     assert_rows(job.recent.read().select("event_time"), [(at(9000),)])
     job.finish()
@@ -157,27 +157,27 @@ def test_clicks_match_whichever_side_arrives_first(spark, tmp_path, run):
 @RUNS
 def test_an_event_between_two_open_visits_joins_them(spark, tmp_path, run):
     batches = [[event(0), event(1830)], [event(1800, "purchase"), event(9000)]]
-    bench = Bench(spark, tmp_path)
-    table = bench.store.table(visits.VISITS)
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(visits.VISITS)
 
     def start(runner, events):
         visits.start_visits(runner, events, table)
         return runner
 
-    runner = run(bench, batches, start)
+    runner = run(rig, batches, start)
     closed = ("u", at(0), at(1830), 3, 1, 1.0)
     assert_rows(table.read(), [closed])
     visits.announce_end(runner)
-    bench.catch_up(start)
+    rig.catch_up(start)
     assert_rows(table.read(), [closed, ("u", at(9000), at(9000), 1, 0, 0.0)])
 
 
 @RUNS
 def test_a_window_is_written_once_as_it_closes(spark, tmp_path, run):
     batches = [[event(0), event(359, user=None)], [event(1), event(2, user="v"), event(360)]]
-    bench = Bench(spark, tmp_path)
-    table = bench.store.table(CLOSED_WINDOWS)
-    run(bench, batches, lambda runner, events: start_closed_windows(runner, events, table))
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(CLOSED_WINDOWS)
+    run(rig, batches, lambda runner, events: start_closed_windows(runner, events, table))
     assert_rows(table.read(), [(at(0), 3, 2)])
 
 
