@@ -22,6 +22,7 @@ class Folder:
 
     @property
     def is_local(self) -> bool:
+        """Whether the folder is on this machine's file system."""
         return self._fs.getUri().getScheme() == "file"
 
     def new_name(self, prefix: str) -> str:
@@ -31,6 +32,7 @@ class Folder:
         return name
 
     def is_own(self, name: str) -> bool:
+        """Whether this object gave out ``name`` through ``new_name``."""
         return name in self._own
 
     def holds(self, name: str) -> bool:
@@ -39,6 +41,10 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._fs.isFile(self._hadoop_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under ``name``."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to this folder."""
         depth = pattern.count("/") + 1
@@ -49,6 +55,7 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path(self / name))
 
     def touch(self, name: str) -> None:
+        """Create an empty file, and the folders above it, unless it exists."""
         self._fs.createNewFile(self._hadoop_path(self / name))
 
     def move(self, name: str, new_name: str) -> None:

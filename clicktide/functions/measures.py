@@ -14,6 +14,7 @@ def is_stage(stage: str) -> Column:
 
 
 def is_purchase() -> Column:
+    """Whether the event is a purchase."""
     return is_stage(PURCHASE)
 
 
@@ -26,6 +27,7 @@ def all_present(*names: str) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """``value``, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

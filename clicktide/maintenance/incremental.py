@@ -25,7 +25,7 @@ def add_delivery(
     if users.has(tag):
         return
     added = user_totals(events).withColumnRenamed("total_interactions", "added")
-    totals = added.join(users.read(), "user_id", "left").select(
+    totals = added.join(users.read_for(added, ["user_id"]), "user_id", "left").select(
         "user_id",
         (or_zero("total_interactions") + F.col("added")).alias("total_interactions"),
         (or_zero("writes") + 1).alias("writes"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present
 from clicktide.operators.codec import inspect_messages
-from clicktide.operators.skew import narrowed
 from clicktide.schema import ARRIVAL_ORDER, EVENT, EVENT_IDENTITY, HISTORY, MESSAGE, ddl
 from clicktide.sinks.results import Result
 from clicktide.sinks.store import ResultStore
@@ -40,8 +39,7 @@ def merge_messages(messages: DataFrame, store: ResultStore) -> None:
             .agg(F.min(F.struct(*ARRIVAL_ORDER, *details)).alias("first"))
             .select(*identity, "first.*", F.lit(None).alias("batch_no"))
         )
-        relevant = narrowed(events.read(), decoded, identity)
         # Counting combines an event's copies before the shuffle, so that none is hot in the join.
-        held = relevant.groupBy(*identity).count().where("count > 0")
+        held = events.read_for(decoded, identity).groupBy(*identity).count().where("count > 0")
         events.write(firsts.join(held, identity, "left_anti"))
         rejected.write(decoded.where(~identified).join(rejected.read(), position, "left_anti"))

@@ -18,4 +18,5 @@ def last_week_start(history: DataFrame) -> datetime | None:
 
 
 def before(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows whose event time is before ``cutoff``."""
     return events.where(F.col("event_time") < instant(cutoff))

@@ -53,7 +53,7 @@ def items_chosen_together(
 
 
 def _pairs_in_small_baskets(choices: DataFrame) -> DataFrame:
-    """Users in common per pair of items: counted one way round, then listed both ways."""
+    """Users in common per pair of items: counted in one direction, then listed in both."""
     baskets = choices.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
     return (
         baskets.selectExpr("items", "posexplode(items) as (position, a)")

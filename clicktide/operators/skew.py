@@ -87,11 +87,13 @@ class Lookup:
 
     @classmethod
     def measure(cls, facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Size the dimension, and if it is too large to broadcast, find the facts' hot keys."""
         broadcast = fits_broadcast(dimension)
         hot_buckets = {} if broadcast or facts.isStreaming else _hot_buckets(facts, keys)
         return cls(tuple(keys), broadcast, hot_buckets)
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """The left or inner join, for inputs like those that were measured."""
         if self.broadcast:
             return facts.join(F.broadcast(dimension), list(self.keys), how)
         salts = F.explode(F.sequence(F.lit(0), self._salts(facts) - 1))

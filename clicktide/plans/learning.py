@@ -1,4 +1,4 @@
-"""Models that learn from the history before its last week, so that this week can judge them."""
+"""Models that learn from the history before its last week, which is held out to test them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

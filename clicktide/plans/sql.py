@@ -15,10 +15,12 @@ def floor_to(width: int | str, time: str = "t") -> str:
 
 
 def date_of(time: str = "t") -> str:
+    """The UTC date of ``time``."""
     return f"make_timestamp({time})::DATE"
 
 
 def monday_of(time: str = "t") -> str:
+    """The Monday that starts the UTC week of ``time``."""
     return f"date_trunc('week', make_timestamp({time}))::DATE"
 
 
@@ -102,6 +104,7 @@ def marked(rows: str = "e") -> str:
 
 
 def is_late(width: int) -> str:
+    """Whether a row of ``marked`` falls in a window that its watermark has closed."""
     return f"coalesce({floor_to(width)} + {width} <= watermark, false)"
 
 

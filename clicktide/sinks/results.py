@@ -29,9 +29,11 @@ class Result:
 
     @property
     def values(self) -> list[str]:
+        """The columns outside the key."""
         return [name for name in self.schema.names if name not in self.keys]
 
     def with_columns(self, columns: str) -> "Result":
+        """The same result with more DDL columns at the end."""
         return replace(self, columns=f"{self.columns}, {columns}")
 
     def storable(self, rows: DataFrame, *keep: str) -> DataFrame:

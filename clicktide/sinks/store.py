@@ -8,8 +8,9 @@ the changes after it, and of those the latest row per key. A result has one writ
 
 import math
 import re
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktide.files import SUCCESS_MARKER, Folder
 from clicktide.operators.frames import no_rows
+from clicktide.operators.skew import narrowed
 from clicktide.sinks.results import Result
 from clicktide.workspace import counted
 
@@ -27,7 +29,10 @@ STREAM_TAG = "stream."
 
 _UNTAGGED = "untagged"
 _SUPERSEDED_KEPT = 32
+_CHANGES_WORTH_COMPACTING = 0.1
 _ROWS_PER_FILE = 250_000
+# Below this size, shuffling a whole result is cheaper than finding out which rows are needed.
+_NARROW_FROM_BYTES = 32 * 1024**2
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
 _VERSION = re.compile(r"v(\d+)-(whole|changes)-(.*)-[0-9a-f]+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -70,8 +75,8 @@ def _latest_per_key(rows: DataFrame, result: Result, *within: str) -> DataFrame:
 class ResultTable:
     """One result in a folder of versions.
 
-    A keyed result is compacted after every ``compact_every`` writes, so reads stay short. Recent
-    superseded versions stay for readers that are under way; earlier runs' are never deleted.
+    Every ``compact_every`` writes, a keyed result is compacted if that is due. Recent superseded
+    versions stay for readers that are under way; those of earlier runs are never deleted.
     """
 
     def __init__(
@@ -88,6 +93,7 @@ class ResultTable:
         self._result = result
         self._compact_every = compact_every if result.keys else None
         self._known: list[_Version] = []
+        self._size_of = lru_cache(self._folder.size)
 
     def is_written(self) -> bool:
         return bool(self._versions())
@@ -102,9 +108,19 @@ class ResultTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``."""
-        versions = self._versions()
-        tags = [version.tag for version in versions]
-        return self._rows(versions[: tags.index(before)] if before in tags else versions)
+        return self._rows(self._versions_before(before))
+
+    def read_for(
+        self, wanted: DataFrame, keys: Sequence[str], before: str | None = None
+    ) -> DataFrame:
+        """Like ``read``, but rows whose ``keys`` are not in ``wanted`` may be left out.
+
+        A small update to a large result then shuffles only the rows that it concerns.
+        """
+        versions = self._versions_before(before)
+        rows = self._rows(versions)
+        size = sum(self._size_of(version.folder) for version in _live(versions))
+        return narrowed(rows, wanted, keys) if size >= _NARROW_FROM_BYTES else rows
 
     def write(self, rows: DataFrame, tag: str | None = None, count: int | None = None) -> None:
         """Upsert ``rows``, which are unique in the key, or append them if there is no key.
@@ -119,7 +135,7 @@ class ResultTable:
                 return
             files = math.ceil(count / _ROWS_PER_FILE)
             self._save(rows.coalesce(files), versions, is_whole=False, tag=tag)
-        if self._compact_every and len(_live(versions)) + 1 >= self._compact_every:
+        if self._compact_every and self.is_compaction_due(self._compact_every):
             self.compact()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -128,6 +144,17 @@ class ResultTable:
         if not any(version.tag == tag for version in versions):
             self._save(self._result.storable(rows), versions, is_whole=True, tag=tag)
 
+    def is_compaction_due(self, every: int) -> bool:
+        """Whether the versions number a multiple of ``every`` and the changes have grown large.
+
+        Compaction rewrites everything, so a huge result must not be compacted for a few changes.
+        """
+        live = _live(self._versions())
+        if not live or len(live) % every:
+            return False
+        base, *changes = [self._size_of(version.folder) for version in live]
+        return sum(changes) >= _CHANGES_WORTH_COMPACTING * base
+
     def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the current rows, passed through ``fold``, as one whole version."""
         versions = self._versions()
@@ -171,6 +198,9 @@ class ResultTable:
             self._known = sorted({version[:-1]: version for version in reversed(versions)}.values())
         return self._known
 
+    def _versions_before(self, tag: str | None) -> list[_Version]:
+        return list(takewhile(lambda version: version.tag != tag, self._versions()))
+
     def _rows(self, versions: list[_Version]) -> DataFrame:
         paths = [self._folder / version.folder for version in _live(versions)]
         if not paths:

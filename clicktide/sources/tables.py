@@ -17,6 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of the folder, unchecked."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -34,6 +34,7 @@ def topic_name(name: str) -> str:
 
 
 def check_start(start: str) -> None:
+    """Refuse anything but the two starting positions."""
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
 
@@ -52,6 +53,7 @@ class KafkaTopic:
         self.name = topic_name(self.name)
 
     def connection(self) -> dict[str, str]:
+        """The connector options that readers and writers share."""
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def stream(self, spark: SparkSession, checkpoint_root: str, start: str = LATEST) -> DataFrame:

@@ -27,8 +27,10 @@ def start_landing(runner: StreamRunner, events: DataFrame, path: str) -> Streami
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The events of all completed batches."""
     return spark.read.schema(LANDED_TABLE).parquet(path)
 
 
 def stream_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The landed events as a stream, batch by batch as they complete."""
     return spark.readStream.schema(LANDED_TABLE).parquet(path)

@@ -48,16 +48,16 @@ class ThroughputLedger:
         with counted(changes) as count:
             if not count:
                 return
-            versions = len(self._ledger.live_paths())
-            earlier, windows = self._ledger.read(before=batch.tag), changes
-            if versions:
+            windows = changes
+            if self._ledger.is_written():
+                earlier = self._ledger.read_for(changes, ["item_id"], before=batch.tag)
                 windows = _latest_counts(changes.union(earlier.selectExpr("*", "false")))
             items = windows.groupBy("item_id").agg(*combined_throughput(), _any_changed())
             record = partial(self._ledger.write, changes, batch.tag, count)
             publish = partial(self._sink.write, items.where("changed"), batch.tag)
             side_by_side(self._spark, [publish, record])
-        if versions >= self._fold_every:
-            self._ledger.compact(partial(self._fold_closed, earlier))
+        if self._ledger.is_compaction_due(self._fold_every):
+            self._ledger.compact(partial(self._fold_closed, self._ledger.read(before=batch.tag)))
 
     def _fold_closed(self, earlier: DataFrame, ledger: DataFrame) -> DataFrame:
         """The next batch drops events behind the watermark that the ``earlier`` batches set."""

@@ -72,12 +72,15 @@ def test_empty_results_and_null_keys_are_not_written(spark, tmp_path):
 
 
 @RUNS
-def test_folding_closed_windows_keeps_throughput_exact(spark, tmp_path, run):
+def test_folding_closed_windows_keeps_throughput_exact(spark, tmp_path, monkeypatch, run):
+    monkeypatch.setattr("clicktide.sinks.store._NARROW_FROM_BYTES", 1)
     rng, lateness = random.Random(5), 4 * SECOND
     batches = [
         [event(rng.uniform(-3, 10) + 10 * number, item=rng.choice("AAABC")) for _ in range(150)]
         for number in range(5)
     ]
+    batches[0] += [event(0, item="returns")] * 2
+    batches[4] += [event(40, item="returns")]
     rig = Rig(spark, tmp_path)
 
     def start(runner, events):

@@ -81,6 +81,28 @@ def test_compaction_deletes_only_what_this_run_wrote(spark, rows, tmp_path, monk
     assert earlier.exists()
 
 
+def test_a_large_result_is_not_rewritten_for_a_few_changes(spark, rows, tmp_path):
+    table = ResultStore(spark, str(tmp_path), compact_every=2).table(KEYED)
+    many = spark.range(20_000).selectExpr("md5(string(id)) as key", "id as value")
+    table.replace(many)
+    for _ in range(2):
+        table.write(rows("('a', 1)"))
+    assert len(table.live_paths()) == 3
+    table.write(many.where("value < 5000"))
+    assert len(table.live_paths()) == 1
+
+
+def test_a_large_result_is_narrowed_before_its_versions_meet(store, rows, monkeypatch, capsys):
+    monkeypatch.setattr(store_module, "_NARROW_FROM_BYTES", 1)
+    table = store.table(KEYED)
+    table.write(rows("('a', 1), ('b', 1)"))
+    table.write(rows("('a', 2), ('c', 2)"))
+    wanted = table.read_for(rows("('a', 0), ('new', 0)"), ["key"])
+    wanted.explain()
+    assert "LeftSemi" in capsys.readouterr().out.partition("Exchange hashpartitioning")[2]
+    assert_rows(wanted, [("a", 2)])
+
+
 def test_a_pattern_finds_each_matching_result_with_its_latest_rows(store, rows):
     store.table(KEYED, "item_a").write(rows("('k', 1)"))
     store.table(KEYED, "item_a").write(rows("('k', 2)"))
