@@ -113,6 +113,7 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     dashboard.add_argument("output", help="folder that gets the result 'panels'")
     dashboard.add_argument("--now", type=_moment, help="ISO-8601 end of the time range")
     dashboard.add_argument("--lookback", default=DAY, **duration)
+    dashboard.add_argument("--store-option", help="such as es.net.ssl=true", **repeatable)
 
     run = command("run", _run)
     run.add_argument("plan", choices=all_plans(), metavar="plan", help="a name from 'list'")
@@ -187,7 +188,8 @@ def _dashboard(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     panels = ResultStore(spark, arguments.output).table(PANELS)
     now = arguments.now or datetime.now(timezone.utc)
-    refresh_dashboard(open_store(spark, arguments.store), panels, now, arguments.lookback)
+    store = open_store(spark, arguments.store, dict(arguments.store_option))
+    refresh_dashboard(store, panels, now, arguments.lookback)
     _show(panels.read().orderBy("panel", "position"))
 
 

@@ -189,15 +189,19 @@ class ResultTable:
                 self._known.remove(version)
 
     def _versions(self) -> list[_Version]:
-        """The complete versions in order. They are listed again only after someone else's write."""
-        following = self._known and f"v{self._known[-1].number + 1:010d}-*/{SUCCESS_MARKER}"
-        if not following or self._folder.glob(following):
+        """The complete versions in order. The writer knows them without listing a long log."""
+        if not self._wrote_last():
             names = [marker.split("/")[0] for marker in self._folder.glob(f"v*/{SUCCESS_MARKER}")]
             versions = [_parsed(name) for name in names if _VERSION.fullmatch(name)]
             # Keyed without the folder, so that a write which completed twice counts once.
             self._known = sorted({version[:-1]: version for version in reversed(versions)}.values())
         return self._known
 
+    def _wrote_last(self) -> bool:
+        if not self._known or not self._folder.is_own(self._known[-1].folder):
+            return False
+        return not self._folder.glob(f"v{self._known[-1].number + 1:010d}-*/{SUCCESS_MARKER}")
+
     def _versions_before(self, tag: str | None) -> list[_Version]:
         return list(takewhile(lambda version: version.tag != tag, self._versions()))
 

@@ -148,20 +148,11 @@ def _windowed(runner: StreamRunner, feed: Feed, result: Result, settings: KpiSet
     return kpi(events, width, settings.lateness)
 
 
-def _check_resumable(runner: StreamRunner, sinks: dict[Result, Sink]) -> None:
-    for result, sink in sinks.items():
-        query = USER.name if result == AVERAGE else result.name
-        if runner.is_new(query) and sink.is_written():
-            raise RuntimeError(
-                f"the result {result.name!r} was not written from this checkpoint, and totals that "
-                "begin at zero would corrupt it; restore the checkpoint or choose a new target"
-            )
-
-
 def _start_cumulative(
     runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
 ) -> None:
-    _check_resumable(runner, sinks)
+    for result, sink in sinks.items():
+        runner.claim(USER.name if result == AVERAGE else result.name, sink)
     if USER in sinks or AVERAGE in sinks:
         # Users are counted as they first appear, so the mean cannot be taken up later.
         runner.pin("keeps_average", AVERAGE in sinks)

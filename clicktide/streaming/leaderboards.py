@@ -56,6 +56,7 @@ def start_trending_items(
     items = events.where(all_present("item_id"))
     counts = by_window(items, width, "item_id", slide=slide, lateness=lateness).count()
     counts = counts.select("window_start", "item_id", F.col("count").alias("events"))
+    runner.claim(TRENDING.name, board)
     return runner.start(TRENDING.name, counts, rerank)
 
 
@@ -105,4 +106,5 @@ def start_heavy_hitters(
         hitters.replace(counters.read().where(may_reach_share), batch.tag)
 
     items = events.where(all_present("item_id")).select("item_id")
+    runner.claim(HEAVY_HITTERS.name, hitters)
     return runner.start(HEAVY_HITTERS.name, items, count, mode="append")

@@ -111,6 +111,7 @@ def start_attribution(
         all_present("session_id", "event_time") & F.col("interaction_type").isin(CLICK, PURCHASE)
     )
     stream = relevant.select(*RECENT_CLICKS.schema.names)
+    runner.claim(ATTRIBUTED_PURCHASES.name, sink)
     runner.start(ATTRIBUTED_PURCHASES.name, stream, outcomes, mode="append")
     return outcomes
 
@@ -138,5 +139,6 @@ def start_cart_alerts(
     stream = conversions.first_carts(events).unionByName(
         purchases.select(*RECENT_CLICKS.schema.names), allowMissingColumns=True
     )
+    runner.claim(ABANDONED_CARTS.name, sink)
     runner.start(ABANDONED_CARTS.name, stream, outcomes)
     return outcomes

@@ -91,6 +91,7 @@ class StreamRunner:
         self, name: str, stream: DataFrame, sink: Sink, mode: str = "update"
     ) -> StreamingQuery:
         """Start or resume a query that writes each batch to ``sink`` as it is."""
+        self.claim(name, sink)
         return self.start(name, stream, lambda batch: sink.write(batch.rows, batch.tag), mode)
 
     def start_writer(
@@ -130,9 +131,16 @@ class StreamRunner:
             defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         return defaults
 
-    def is_new(self, name: str) -> bool:
-        """Whether the query ``name`` has no checkpoint to resume from."""
-        return not self.root.holds(name)
+    def claim(self, name: str, sink: Sink) -> None:
+        """Refuse a ``sink`` that holds rows if the query ``name`` has no checkpoint to resume from.
+
+        Beginning again would overwrite its totals with smaller ones, or append its rows twice.
+        """
+        if not self.root.holds(name) and sink.is_written():
+            raise ValueError(
+                f"the result of {name!r} was not written from this checkpoint; "
+                "restore the checkpoint or choose a new target"
+            )
 
     def pin(self, setting: str, value: object) -> None:
         """Record a setting that the state depends on, and refuse to resume with another value."""

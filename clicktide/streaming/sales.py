@@ -22,6 +22,8 @@ CATALOG_SALES = Result(
     ("window_start", "category"),
 )
 
+_DEDUPLICATED = "deduplicated_sales"
+
 
 def start_deduplicated_sales(
     runner: StreamRunner, events: DataFrame, sales: ResultTable
@@ -47,7 +49,8 @@ def start_deduplicated_sales(
         sales.write(totals.where("changed"), batch.tag)
 
     purchases = first_copies(events.where(is_purchase()), "category", "price_usd")
-    return runner.start("deduplicated_sales", purchases, add_purchases)
+    runner.claim(_DEDUPLICATED, sales)
+    return runner.start(_DEDUPLICATED, purchases, add_purchases)
 
 
 def start_catalog_sales(

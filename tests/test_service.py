@@ -152,7 +152,7 @@ def test_rows_can_carry_their_write_time(shop):
 def test_totals_are_not_overwritten_from_a_lost_checkpoint(shop, tmp_path):
     shop.send(event())
     shop.serve()
-    with pytest.raises(RuntimeError, match="not written from this checkpoint"):
+    with pytest.raises(ValueError, match="not written from this checkpoint"):
         shop.serve(checkpoint_root=str(tmp_path / "another"))
 
 

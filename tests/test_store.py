@@ -72,6 +72,8 @@ def test_compaction_deletes_only_what_this_run_wrote(spark, rows, tmp_path, monk
     monkeypatch.setattr(store_module, "_SUPERSEDED_KEPT", 1)
     ResultStore(spark, str(tmp_path)).table(KEYED).write(rows("('earlier run', 0)"))
     (earlier,) = (tmp_path / KEYED.name).iterdir()
+    reader = ResultStore(spark, str(tmp_path)).table(KEYED)
+    assert reader.read().count() == 1
     table = ResultStore(spark, str(tmp_path), compact_every=3).table(KEYED)
     for number in range(6):
         table.write(rows(f"('{number % 2}', {number})"))
@@ -79,6 +81,7 @@ def test_compaction_deletes_only_what_this_run_wrote(spark, rows, tmp_path, monk
     assert len(table.live_paths()) == 1
     assert len(list((tmp_path / KEYED.name).iterdir())) == 3
     assert earlier.exists()
+    assert reader.read().count() == 3
 
 
 def test_a_large_result_is_not_rewritten_for_a_few_changes(spark, rows, tmp_path):

@@ -60,6 +60,9 @@ def test_a_purchase_counts_once_however_late_its_copy_comes(spark, tmp_path, run
 
     run(rig, as_messages(batches), start)
     assert_rows(table.read(), [("books", 4, 1.20)])
+    rig.checkpoints = str(tmp_path / "another")
+    with pytest.raises(ValueError, match="not written from this checkpoint"):
+        rig.catch_up(start)
 
 
 @RUNS
