@@ -39,7 +39,7 @@ _FIELD_OVERHEAD_BYTES = 16
 _NUMBERS_PER_TASK = 100_000
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -66,7 +66,7 @@ def _bucket(keys: Sequence[str]) -> Column:
 def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts for each bucket that needs several: ``1 / HOT_KEY_SHARE`` at most."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    salts = F.ceil(F.col("share") * _shuffle_partitions(rows) * _PIECES_PER_PARTITION)
+    salts = F.ceil(F.col("share") * shuffle_partitions(rows) * _PIECES_PER_PARTITION)
     buckets = rows.groupBy(_bucket(keys).alias("bucket")).count().withColumn("share", share)
     hot = buckets.where((F.col("share") >= HOT_KEY_SHARE) & (salts > 1))
     return dict(hot.select("bucket", salts).collect())
@@ -84,6 +84,12 @@ class Lookup:
     keys: tuple[str, ...]
     broadcast: bool
     hot_buckets: Mapping[int, int]
+    strategy: str = "merge"
+
+    @classmethod
+    def shuffled(cls, facts: DataFrame, keys: Sequence[str], strategy: str = "merge") -> "Lookup":
+        """For a dimension that grows with the facts. ``strategy`` is one of Spark's join hints."""
+        return cls(tuple(keys), False, _hot_buckets(facts, keys), strategy)
 
     @classmethod
     def measure(cls, facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -98,7 +104,7 @@ class Lookup:
             return facts.join(F.broadcast(dimension), list(self.keys), how)
         salts = F.explode(F.sequence(F.lit(0), self._salts(facts) - 1))
         # Without the hint Spark may still broadcast it, misled by files that compress well.
-        repeated = dimension.withColumn("_salt", salts).hint("merge")
+        repeated = dimension.withColumn("_salt", salts).hint(self.strategy)
         return self._salted(facts).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def arrange(self, facts: DataFrame) -> DataFrame:
@@ -229,5 +235,5 @@ def with_each_number(rows: DataFrame, name: str, last: Column) -> DataFrame:
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, step)))
     numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, last))
     # The number is given so that Spark does not merge partitions which are small only for now.
-    spread = runs.repartition(_shuffle_partitions(rows), *runs.columns)
+    spread = runs.repartition(shuffle_partitions(rows), *runs.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("_first")
