@@ -1,10 +1,19 @@
 """Each operator applied, with its default parameters, to a whole table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktide.llm import bpe
+from clicktide.llm.decontamination import mark_contamination
+from clicktide.llm.documents import whole_text
+from clicktide.llm.expressions import computed_once, words
 from clicktide.llm.line_dedup import remove_widespread_lines
+from clicktide.llm.near_dedup import mark_near_duplicates
 from clicktide.llm.quality import apply_quality_rules
 from clicktide.llm.sharding import write_shards
+from clicktide.llm.substring_dedup import remove_repeated_passages
+from clicktide.llm.token_shards import write_token_shards
+from clicktide.llm.vocabulary import Vocabulary
 from clicktide.sources.tables import read_table
 from clicktide.workspace import scratch_folder
 
@@ -41,3 +50,54 @@ def document_shards(spark: SparkSession, data_dir: str, target: str | None = Non
     return write_shards(read_documents(spark, data_dir), target).select(
         "doc_id", "n_bytes", "shard", "shard_depth", "shard_bytes", "oversized"
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return mark_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and a digest of the words left."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.withColumn("kept", computed_once(words(whole_text()))).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode and decode each document: its number of tokens, and digests of ids and bytes."""
+    vocabulary = Vocabulary.load(ranks)
+    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from the benchmark, and from which items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    item_names = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return mark_contamination(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", item_names), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, target: str | None = None, ranks: str | None = None
+) -> DataFrame:
+    """Write the documents as shuffled token shards, and list every sequence with its slot."""
+    target = target or scratch_folder(spark, "token-shards")
+    return write_token_shards(read_documents(spark, data_dir), Vocabulary.load(ranks), target)
