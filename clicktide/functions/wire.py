@@ -1,5 +1,6 @@
 """Reading and writing the values of the JSON wire format."""
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -13,6 +14,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _PLAIN_INTEGER = r"\A(?:0|[1-9]\d{0,17})\z"
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|true\z|false\z|-?\d+[.eE][-+\deE]+\z)"
+_LIST, _SEAL = secrets.token_hex(6), secrets.token_hex(6)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,23 +27,30 @@ def parse_enveloped(payload: Column, names: Sequence[str]) -> Column:
     """Parse the named top-level fields of ``payload`` as texts; ``sound_body`` unwraps the result.
 
     ``from_json`` alone stops reading at the first closing brace and keeps what it got from a
-    broken document. Parsing the payload inside an envelope, with a field after it, shows in the
-    same pass that the object is complete and that nothing trails it.
+    broken document. So the payload is parsed as the head of a list whose name and final seal no
+    sender can know. Only one complete value with nothing after it leaves the seal in second place.
     """
-    envelope = (
-        T.StructType()
-        .add("body", T.StructType([T.StructField(name, T.StringType()) for name in names]))
-        .add("complete", T.BooleanType())
-        .add("corrupt", T.StringType())
-    )
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "seal")])
+    envelope = T.StructType().add(_LIST, T.ArrayType(fields)).add("corrupt", T.StringType())
     text = F.try_validate_utf8(payload.cast("string"))
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_LIST}":['), text, F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
 def sound_body(envelope: Column) -> Column:
     """The struct of fields in a parsed envelope; null unless the payload was one JSON object."""
-    return F.when(envelope["complete"] & envelope["corrupt"].isNull(), envelope["body"])
+    is_sealed = F.get(envelope[_LIST], 1)["seal"] == _SEAL
+    return F.when(is_sealed & envelope["corrupt"].isNull(), F.get(envelope[_LIST], 0))
+
+
+def string_or_digits(text: Column, payload: Column, name: str) -> Column:
+    """The parsed ``text`` of the field ``name``, if it is a string or an integer in ``payload``.
+
+    The parser renders values of every type as text. Only for a text that another type could have
+    given is the payload consulted again.
+    """
+    value = F.try_variant_get(F.try_parse_json(payload.cast("string")), f"$.{name}", "variant")
+    return F.when(~text.rlike(_OTHER_JSON_VALUE) | (F.schema_of_variant(value) == "STRING"), text)
 
 
 def may_spell(payload: Column, word: str) -> Column:

@@ -14,7 +14,7 @@ from clicktide.workspace import materialize
 # The KPIs whose stored values can be summed back to their input.
 ADDITIVE_RESULTS = (ITEM, USER, EVENT_RATE, FUNNEL, REVENUE, CATEGORY)
 
-_EXACT = "decimal(32,2)"
+_EXACT = "decimal(38,2)"
 
 
 class ReconciliationError(RuntimeError):

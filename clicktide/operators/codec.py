@@ -13,6 +13,7 @@ from clicktide.functions.wire import (
     parse_instant,
     parse_plain_integer,
     sound_body,
+    string_or_digits,
 )
 from clicktide.schema import EVENT, PRICE, PURCHASE
 
@@ -40,12 +41,14 @@ def with_json_fields(rows: DataFrame, payload: str, names: Sequence[str], output
     return parsed.withColumn(output, sound_body(F.col(output)))
 
 
-def event_column(wire: Column, column: str) -> Column:
-    """One column of the event, typed, from the struct of a message's texts."""
+def event_column(wire: Column, column: str, payload: str = "payload") -> Column:
+    """One column of the event, typed, from the struct of the texts in ``payload``."""
     text = wire[_FIELD_OF[column]]
     if column == "price_usd":
         return text.try_cast(PRICE)
-    return parse_instant(text) if column == "event_time" else text
+    if column == "event_time":
+        return parse_instant(text)
+    return string_or_digits(text, F.col(payload), column)
 
 
 def decode_events(
@@ -57,7 +60,7 @@ def decode_events(
     only nulls. The parser skips fields that are not asked for, so name only those that are needed.
     """
     parsed = with_json_fields(messages, payload, [_FIELD_OF[name] for name in columns], "_wire")
-    event = {name: event_column(F.col("_wire"), name) for name in columns}
+    event = {name: event_column(F.col("_wire"), name, payload) for name in columns}
     return parsed.withColumns(event).drop(payload, "_wire")
 
 

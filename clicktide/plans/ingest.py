@@ -153,7 +153,7 @@ def publish_events(spark: SparkSession, data_dir: str, work_dir: str | None = No
     publish_to_folder(read_history(spark, data_dir), folder)
     lines = with_json_fields(spark.read.text(folder), "value", WIRE_FIELDS, "wire")
     read_back = lines.select(
-        *(event_column(lines.wire, name).alias(name) for name in EVENT.names[:-1]),
+        *(event_column(lines.wire, name, "value").alias(name) for name in EVENT.names[:-1]),
         lines.wire["timestamp"].alias("timestamp_text"),
         lines.value.alias("message"),
     )

@@ -28,20 +28,22 @@ def monday_of(time: str = "t") -> str:
 HISTORY = """
 e AS (SELECT *, epoch_us(event_time) AS t, epoch_us(arrived_at) AS arrived FROM interactions)"""
 
-TOPIC = r"""
+_TEXT_FIELDS = ", ".join(
+    f"if(json_type(j, '{name}') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), j ->> '{name}', NULL) AS {name}"
+    for name in ("event_id", "session_id", "user_id", "item_id", "category", "interaction_type")
+)
+_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)"
+
+TOPIC = f"""
 texts AS (SELECT *, try(decode(payload)) AS text FROM topic_messages),
 objects AS (
     SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS j
     FROM texts
 ),
 e AS (
-    SELECT partition_no, msg_offset, epoch_us(arrived_at) AS arrived, payload, j,
-           j ->> 'event_id' AS event_id, j ->> 'session_id' AS session_id,
-           j ->> 'user_id' AS user_id, j ->> 'item_id' AS item_id, j ->> 'category' AS category,
-           TRY_CAST(j ->> 'price_usd' AS DECIMAL(12, 2)) AS price_usd,
-           j ->> 'interaction_type' AS interaction_type,
-           CASE WHEN regexp_full_match(
-                    j ->> 'timestamp', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)')
+    SELECT partition_no, msg_offset, epoch_us(arrived_at) AS arrived, payload, j, {_TEXT_FIELDS},
+           TRY_CAST(j ->> 'price_usd' AS DECIMAL(28, 2)) AS price_usd,
+           CASE WHEN regexp_full_match(j ->> 'timestamp', '{_INSTANT}')
                 THEN epoch_us(TRY_CAST(j ->> 'timestamp' AS TIMESTAMPTZ)) END AS t
     FROM objects
 )"""

@@ -14,7 +14,8 @@ EVENT_IDENTITY = ("session_id", "event_id")
 # The total order in which messages count as having arrived.
 ARRIVAL_ORDER = ("arrived_at", "partition_no", "msg_offset")
 
-PRICE = T.DecimalType(12, 2)
+# The widest type whose sums still have Spark's ten spare digits.
+PRICE = T.DecimalType(28, 2)
 
 
 def _columns(**types: T.DataType) -> list[T.StructField]:
@@ -61,10 +62,16 @@ def _can_stand_for(found: T.DataType, expected: T.DataType) -> bool:
     return found == expected
 
 
+def _needs_no_cast(found: T.DataType, expected: T.DataType) -> bool:
+    if isinstance(found, T.DecimalType) and isinstance(expected, T.DecimalType):
+        return found.scale == expected.scale and found.precision <= expected.precision
+    return found == expected
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Return the columns of ``schema`` in its order and types, or raise ``SchemaMismatch``.
 
-    Narrower integers and other numeric price types are cast. Extra columns are left out.
+    Narrower integers, and prices that are not decimal cents, are cast. Extra columns are left out.
     """
     found = {field.name: field.dataType for field in rows.schema}
     problems = []
@@ -76,6 +83,6 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
             problems.append(f"{field.name} is {actual}, not {expected}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.select(
-        *(f.name if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType) for f in schema)
-    )
+    casts = [f for f in schema if not _needs_no_cast(found[f.name], f.dataType)]
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in casts}
+    return rows.select(*(typed.get(name, name) for name in schema.names))

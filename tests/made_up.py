@@ -128,6 +128,8 @@ _BROKEN_PAYLOADS = [
     b'[{"user_id": "a"}]',
     b'{"user_id": "a", "interaction_type": "purchase"',
     b'{"user_id": "a"} and more',
+    b'{"user_id": "a"},"x":1',
+    b'{"user_id": [1], "price_usd": 1e12, "interaction_type": "purchase", "category": "true"}',
     b'{"user_id": "\xff"}',
     b"{}",
     b'{"price_usd": "free", "timestamp": "soon", "interaction_type": "purchase", "category": "a"}',

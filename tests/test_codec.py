@@ -36,6 +36,11 @@ CASES = [
     (b'{"price_usd": -2.675}', None, {"price_usd": Decimal("-2.68")}),
     (b'{"price_usd": 1.25e3}', None, {"price_usd": Decimal("1250.00")}),
     (b'{"price_usd": 9999999999.99}', None, {"price_usd": Decimal("9999999999.99")}),
+    (b'{"price_usd": 10000000000}', None, {"price_usd": Decimal(10**10)}),
+    (b'{"price_usd": -1e25}', None, {"price_usd": Decimal(-(10**25))}),
+    (b'{"user_id": {"a": 1}, "item_id": true, "category": [], "event_id": 1.5}', None, {}),
+    (b'{"user_id": "{}", "item_id": "true"}', None, {"user_id": "{}", "item_id": "true"}),
+    (b'{"session_id": "12e5", "event_id": 12e5, "seal": {}}', None, {"session_id": "12e5"}),
     (b'{"timestamp": "2024-01-01T00:00:01Z"}', None, {"event_time": at(1)}),
     (b'{"timestamp": "2024-01-01T05:30:00.000001+05:30"}', None, {"event_time": at(0.000001)}),
     (b'{"timestamp": "2023-12-31T16:00:00.5-08:00"}', None, {"event_time": at(0.5)}),
@@ -59,6 +64,11 @@ CASES = [
     (b'{"user_id": "a", "extra": {"b": 1}', "not_json", {}),
     (b'{"user_id": "a"}{"user_id": "b"}', "not_json", {}),
     (b'{"user_id": "a"}}', "not_json", {}),
+    (b'{"user_id": "a"},"x":1', "not_json", {}),
+    (b'{"user_id": "a"},"complete":true} junk', "not_json", {}),
+    (b'{"user_id": "a"},{"user_id": "b"}', "not_json", {}),
+    (b'{"user_id": "a"},{"seal": "guess"}]} junk', "not_json", {}),
+    (b'],"list":[{"user_id": "a"}', "not_json", {}),
     (b"{'user_id': 'a'}", "not_json", {}),
     (b'{"user_id": "\xff"}', "not_json", {}),
 ]
