@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present, is_stage
 from clicktide.functions.time import MINUTE, shifted
 from clicktide.operators.graph import connected_components, page_rank
-from clicktide.operators.skew import lookup, with_group_value, with_nearby
+from clicktide.operators.skew import lookup, with_greatest_before, with_group_value
 from clicktide.schema import VIEW
 from clicktide.workspace import materialize
 
@@ -20,18 +20,11 @@ def item_moves(events: DataFrame, reach: timedelta = MOVE_REACH) -> DataFrame:
 
     A move is two consecutive views of different items by one user, at most ``reach`` apart.
     """
-
-    def previous_view(user: WindowSpec) -> dict[str, Column]:
-        timeline = user.orderBy("event_time", "item_id")
-        return {
-            "source": F.lag("item_id").over(timeline),
-            "left": F.lag("event_time").over(timeline),
-        }
-
-    view = ("user_id", "event_time", "item_id")
-    views = events.where(is_stage(VIEW) & all_present(*view)).select(*view).distinct()
+    order = ["event_time", "item_id"]
+    views = events.where(is_stage(VIEW) & all_present("user_id", *order)).select("user_id", *order)
     return (
-        with_nearby(views, "user_id", "event_time", previous_view, 2 * reach, before=reach)
+        with_greatest_before(views.distinct(), "user_id", order, "previous", F.struct(*order), reach)
+        .selectExpr(*order, "previous.item_id as source", "previous.event_time as left")
         .where(F.col("source") != F.col("item_id"))
         .where(shifted("left", reach) >= F.col("event_time"))
         .groupBy("source", F.col("item_id").alias("target"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present, or_zero
 from clicktide.operators.ranking import top_n_per_group
-from clicktide.operators.skew import lookup, with_group_value
+from clicktide.operators.skew import Lookup, lookup, with_group_value
 from clicktide.schema import ADD_TO_CART, PURCHASE
 from clicktide.workspace import materialize
 
@@ -85,11 +85,8 @@ def _add_large_baskets(pairs: DataFrame, large: DataFrame, partners: int) -> Dat
     firsts = top_n_per_group(
         other_members, ["other_group"], "other_item_id", "other_largest", partners + 1
     ).select("other_group", "other_item_id")
-    candidates = (
-        _with_largest_basket(overlaps, baskets)
-        .where(F.col("common") >= MIN_SHARED_USERS)
-        .join(firsts, "other_group")
-    )
+    sharing = _with_largest_basket(overlaps, baskets).where(F.col("common") >= MIN_SHARED_USERS)
+    candidates = Lookup.shuffled(overlaps, ["other_group"]).join(sharing, firsts, "inner")
     shortlists = (
         top_n_per_group(candidates, ["group"], "other_item_id", "common", partners + 1)
         .groupBy("group")

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present, is_purchase, is_stage, nulls_last, or_zero
 from clicktide.functions.time import MINUTE, SECOND, seconds_between, shifted, window_number
-from clicktide.operators.skew import lookup, with_nearby
+from clicktide.operators.skew import lookup, with_greatest_before
 from clicktide.schema import ADD_TO_CART, CLICK, PURCHASE, VIEW
 from clicktide.workspace import materialize
 
@@ -48,18 +48,15 @@ def abandoned_carts(events: DataFrame, patience: timedelta = CART_PATIENCE) -> D
 
 def attribute_purchases(events: DataFrame, reach: timedelta = CLICK_REACH) -> DataFrame:
     """Each distinct purchase time of a session with its last click at most ``reach`` before it."""
-
-    def last_click(session: WindowSpec) -> dict[str, Column]:
-        so_far = session.orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
-        return {"last_click": F.max(F.when(is_stage(CLICK), F.col("event_time"))).over(so_far)}
-
     moments = (
         events.where(all_present("session_id", "event_time"))
         .where(F.col("interaction_type").isin(CLICK, PURCHASE))
         .select("session_id", "event_time", "interaction_type")
         .distinct()
     )
-    matched = with_nearby(moments, "session_id", "event_time", last_click, 5 * reach, before=reach)
+    # By name, a click comes before a purchase at the same instant.
+    order, clicked = ["event_time", "interaction_type"], F.when(is_stage(CLICK), F.col("event_time"))
+    matched = with_greatest_before(moments, "session_id", order, "last_click", clicked, reach)
     click_time = F.when(F.col("last_click") >= shifted("event_time", -reach), F.col("last_click"))
     return matched.where(is_purchase()).select(
         "session_id",

@@ -98,9 +98,12 @@ def session_paths(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFram
         joined(F.collect_list(F.struct("minute", "text"))).alias("path"),
         micros_between(F.min("first"), F.max("last")).alias("duration"),
     )
+    # Grouped by a digest, so that a robot's long path is never hashed or sorted as a key.
     paths = materialize(
-        sessions.groupBy("path").agg(
-            F.count("*").alias("sessions"), _mean_seconds(F.col("duration")).alias("avg_seconds")
+        sessions.groupBy(F.sha2("path", 256).alias("digest")).agg(
+            F.first("path").alias("path"),
+            F.count("*").alias("sessions"),
+            _mean_seconds(F.col("duration")).alias("avg_seconds"),
         )
     )
     share = F.col("sessions") / paths.agg(F.sum("sessions")).scalar()

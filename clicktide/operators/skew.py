@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import or_zero
-from clicktide.functions.time import shifted, window_number
+from clicktide.functions.time import SECOND, shifted, window_number, window_start
 from clicktide.workspace import materialize
 
 # A key counts as hot from this share of the rows on.
@@ -217,7 +217,8 @@ def with_nearby(
 
     A key's timeline is cut into stretches of ``block``. Each gets copies of the rows just outside
     it, so that its own rows see all they need, and is then handled alone. ``columns`` receives the
-    partitioned window and adds the order and frame.
+    partitioned window and adds the order and frame. A stretch is one task, so ``rows`` must be
+    aggregated to at most a few per key and second.
     """
     first = window_number(shifted(time, -after), block)
     last = window_number(shifted(time, before), block)
@@ -229,6 +230,29 @@ def with_nearby(
     )
 
 
+def with_greatest_before(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column, reach: timedelta
+) -> DataFrame:
+    """Add the greatest ``value`` in the key's earlier rows, looking at least ``reach`` back.
+
+    ``order`` begins with the time and has no ties. Each second of a key is handled alone, so a burst
+    is spread over many tasks, and only the seconds' own maxima are compared with each other.
+    """
+    earlier = Window.unboundedPreceding, -1
+    timed = rows.withColumn("_second", window_start(order[0], SECOND))
+    seconds = with_nearby(
+        timed.groupBy(key, "_second").agg(F.max(value).alias("_own")),
+        key,
+        "_second",
+        lambda near: {"_carried": F.max("_own").over(near.orderBy("_second").rowsBetween(*earlier))},
+        4 * (reach + SECOND),
+        before=reach + SECOND,
+    )
+    same_second = Window.partitionBy(key, "_second").orderBy(*order).rowsBetween(*earlier)
+    greatest = F.greatest(F.max(value).over(same_second), "_carried")
+    return timed.join(seconds, [key, "_second"]).select(*rows.columns, greatest.alias(name))
+
+
 def with_each_number(rows: DataFrame, name: str, last: Column) -> DataFrame:
     """Repeat each row for the numbers 1 to ``last`` (at least 1); long runs go to many tasks."""
     step = F.lit(_NUMBERS_PER_TASK)

@@ -15,6 +15,8 @@ from clicktide.functions.time import (
     SECOND,
     instant,
     micros,
+    micros_between,
+    shifted,
     utc_date,
     window_number,
     window_start,
@@ -22,6 +24,7 @@ from clicktide.functions.time import (
 from clicktide.operators.kpis import item_window_counts
 from clicktide.operators.skew import with_nearby
 from clicktide.operators.windows import by_window
+from clicktide.workspace import materialize
 
 
 def throughput_by_width(
@@ -69,26 +72,41 @@ def throughput_by_width(
 def daily_peaks(events: DataFrame) -> DataFrame:
     """Each UTC day's busiest second for a single item, and for the whole site.
 
-    Ties go to the earliest second and then to the least item.
+    Ties go to the earliest second and then to the least item. A count and its second are packed into
+    one number, so the large aggregates hash instead of sorting; only the events of the winning
+    seconds are then looked at again for the item's name.
     """
-    second = F.col("window_start").alias("second")
-    item = F.when(all_present("item_id"), F.struct(-F.col("events"), second, "item_id", "events"))
-    seconds = (
+    day, seconds_per_day = utc_date("window_start").alias("event_date"), DAY // SECOND
+    earliness = seconds_per_day - 1 - F.pmod(F.unix_seconds("window_start"), seconds_per_day)
+
+    def peak(name: str) -> list[Column]:
+        best = F.max(F.col(name) * seconds_per_day + earliness)
+        second = (F.unix_date(day).cast("long") + 1) * seconds_per_day - 1 - best % seconds_per_day
+        count = F.call_function("div", best, F.lit(seconds_per_day))
+        return [count.alias(f"{name}_peak"), F.timestamp_seconds(second).alias(f"{name}_second")]
+
+    of_an_item = F.when(all_present("item_id"), F.col("events"))
+    days = materialize(
         item_window_counts(events, SECOND)
         .groupBy("window_start")
-        .agg(F.min(item).alias("item"), F.sum("events").alias("events"))
+        .agg(F.max(of_an_item).alias("item"), F.sum("events").alias("site"))
+        .groupBy(day)
+        .agg(*peak("item"), *peak("site"))
     )
-    days = seconds.groupBy(utc_date("window_start").alias("event_date")).agg(
-        F.min("item").alias("item"),
-        F.min(F.struct(-F.col("events"), second, "events")).alias("site"),
+    # One row per date, of which the calendar has under four million.
+    winning = F.broadcast(days.select("item_second"))
+    items = (
+        events.where(all_present("item_id"))
+        .join(winning, window_start("event_time", SECOND) == F.col("item_second"))
+        .groupBy("item_second", "item_id")
+        .agg(F.count("*").alias("item_peak"))
     )
-    return days.selectExpr(
-        "event_date",
-        "item.events as item_peak",
-        "item.item_id",
-        "item.second as item_second",
-        "site.events as site_peak",
-        "site.second as site_second",
+    first = Window.partitionBy("event_date").orderBy("item_id")
+    return (
+        days.join(items, ["item_second", "item_peak"], "left")
+        .withColumn("place", F.row_number().over(first))
+        .where("place = 1")
+        .select("event_date", "item_peak", "item_id", "item_second", "site_peak", "site_second")
     )
 
 
@@ -139,24 +157,38 @@ def traffic_spikes(events: DataFrame, min_events: int = 5, factor: int = 10) ->
 
 
 def user_burst_rates(events: DataFrame, robot_rate: int = 20) -> DataFrame:
-    """Each user's most events in any 60 seconds, and whether that reaches ``robot_rate``."""
+    """Each user's most events in any 60 seconds, and whether that reaches ``robot_rate``.
 
-    def events_in_next_minute(user: WindowSpec) -> dict[str, Column]:
-        # A sliding frame is summed anew for every row; two growing frames take linear time.
-        timeline = user.orderBy("elapsed")
-        until_end = timeline.rangeBetween(Window.unboundedPreceding, micros(MINUTE) - 1)
-        before_start = timeline.rangeBetween(Window.unboundedPreceding, -1)
-        count = F.sum("events")
-        return {"burst": count.over(until_end) - or_zero(count.over(before_start))}
+    The minute from an event on is the 60 whole seconds from its own, less the part of that second
+    before it, plus the same part of the second a minute later. No task sees more than one second of
+    a user's events.
+    """
+
+    def whole_seconds(user: WindowSpec) -> dict[str, Column]:
+        minute = user.orderBy(F.unix_seconds("second")).rangeBetween(0, MINUTE // SECOND - 1)
+        return {"whole_seconds": F.sum("count").over(minute)}
 
+    second, count = F.col("second"), F.col("count")
     moments = (
         events.where(all_present("user_id", "event_time"))
         .groupBy("user_id", "event_time")
-        .agg(F.count("*").alias("events"))
-        .withColumn("elapsed", F.unix_micros("event_time"))
+        .count()
+        .withColumn("second", window_start("event_time", SECOND))
+    )
+    seconds = moments.groupBy("user_id", "second").agg(F.sum(count).alias("count"))
+    minutes = with_nearby(seconds, "user_id", "second", whole_seconds, HOUR, after=MINUTE)
+    edges = moments.select(
+        "user_id",
+        "event_time",
+        micros_between(second, "event_time").alias("offset"),
+        F.stack(F.lit(2), second, count, shifted(second, -MINUTE), -count).alias("second", "events"),
     )
-    bursts = with_nearby(
-        moments, "user_id", "event_time", events_in_next_minute, 5 * MINUTE, after=MINUTE
+    same_second = Window.partitionBy("user_id", "second").orderBy("offset")
+    part = F.sum("events").over(same_second.rangeBetween(Window.unboundedPreceding, -1))
+    bursts = (
+        edges.join(minutes, ["user_id", "second"])
+        .withColumn("burst", F.col("whole_seconds") - or_zero(part))
+        .where("events > 0")
     )
     users = bursts.groupBy("user_id").agg(
         F.sum("events").alias("events"),

@@ -64,6 +64,11 @@ def test_copies_of_an_event_are_combined_before_the_shuffle(spark, shop_dir, exp
     assert "partial_min" in text and "Window" not in text
 
 
+def test_daily_peaks_are_found_without_sorting_the_counts(spark, shop_dir, explain, monkeypatch):
+    monkeypatch.setattr("clicktide.operators.traffic.materialize", lambda rows: rows)
+    assert "SortAggregate" not in explain(traffic.peak_throughput(spark, shop_dir))
+
+
 def test_a_ranking_is_cut_before_the_shuffle(spark, shop_dir, explain):
     best = top_n_per_group(read_history(spark, shop_dir), ["category"], "item_id", "price_usd", 3)
     assert re.search(r"row_number\(\), 3, Partial", explain(best))

@@ -80,6 +80,15 @@ def test_nearby_rows_are_seen_across_blocks(facts, block):
     assert_rows(spread, rows_of(facts.withColumns(nearby(Window.partitionBy("key")))))
 
 
+def test_a_burst_within_one_reach_is_spread_over_tasks(as_if_large, facts):
+    order = ["time", "id"]
+    spread = skew.with_greatest_before(facts, "key", order, "last", F.struct(*order), 300 * SECOND)
+    previous = F.lag("id").over(Window.partitionBy("key").orderBy(*order))
+    assert_rows(spread.selectExpr("id", "last.id as last"), rows_of(facts.select("id", previous)))
+    tasks = spread.where("key = 'hot'").groupBy(F.spark_partition_id()).agg(F.count("last"))
+    assert max(row[1] for row in tasks.collect()) < ROWS / 12
+
+
 def test_long_runs_of_numbers_are_complete(spark):
     lasts = spark.sql("VALUES (1L), (100000L), (250001L)").toDF("last")
     numbers = skew.with_each_number(lasts, "n", F.col("last")).groupBy("last")
