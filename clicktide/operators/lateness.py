@@ -6,15 +6,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.measures import all_present
+from clicktide.functions.measures import all_present, is_purchase
 from clicktide.functions.time import (
+    DAY,
     MINUTE,
     SECOND,
     seconds_between,
     shifted,
     utc_date,
+    window_number,
     window_start,
 )
+from clicktide.operators import kpis
 from clicktide.operators.skew import lookup
 from clicktide.operators.windows import ALLOWED_LATENESS
 from clicktide.workspace import materialize
@@ -67,6 +70,71 @@ def dropped_per_batch(
     return report.select("batch_no", "events", "untimed", "watermark", *dropped)
 
 
+def watermark_poisoners(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The messages dated far ahead that set a watermark, and the on-time events each one costs.
+
+    ``events`` are decoded messages, and every second in which some arrive is a batch. A batch's
+    watermark is set by the latest-dated message of the batches two or more places before it. Far
+    ahead and on time are judged by ``lateness`` between event time and arrival.
+
+    The messages are read once, and reduced to at most a few rows per second of arrival.
+    """
+    lead, limit = seconds_between("arrived_at", "event_time"), lateness.total_seconds()
+    position = F.unix_micros("arrived_at"), F.col("partition_no"), F.col("msg_offset")
+    described = ["partition_no", "msg_offset", "session_id", "event_id"]
+    earliest_first = (F.bitwise_not(part).alias(f"tie{n}") for n, part in enumerate(position))
+    message = F.struct("event_time", *earliest_first, *described, lead.alias("lead_seconds"))
+    candidate = F.when(all_present("event_time"), message)
+    on_time_second = F.when(F.abs(lead) <= limit, window_start("event_time", SECOND))
+    seconds = materialize(
+        events.groupBy(window_start("arrived_at", SECOND).alias("batch"), on_time_second.alias("at"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count("item_id").alias("items"),
+            F.count_if(is_purchase()).alias("purchases"),
+            F.max(candidate).alias("any_setter"),
+            F.max(F.when(is_purchase(), candidate)).alias("purchase_setter"),
+        )
+        .withColumnRenamed("at", "event_time")
+    )
+    kinds = ["any_setter", "purchase_setter"]
+    batches = seconds.groupBy("batch").agg(*(F.max(kind).alias(kind) for kind in kinds))
+    setters = _greatest_before(_greatest_before(batches, kinds), kinds)
+
+    def loss(kpi: str, width: timedelta, kind: str, counted: str) -> Column:
+        window_end = shifted(window_start("event_time", width), width)
+        is_lost = window_end <= shifted(F.col(kind)["event_time"], -lateness)
+        lost = F.when(is_lost, F.col(counted)).otherwise(0)
+        return F.struct(F.lit(kpi).alias("kpi"), F.col(kind).alias("setter"), lost.alias("lost"))
+
+    losses = F.array(
+        loss("rps", kpis.EVENT_RATE_WINDOW, "any_setter", "events"),
+        loss("item", kpis.ITEM_WINDOW, "any_setter", "items"),
+        loss("active_users", kpis.ACTIVE_USERS_WINDOW, "any_setter", "events"),
+        loss("revenue", kpis.REVENUE_WINDOW, "purchase_setter", "purchases"),
+    )
+    setter = [F.col("setter")[n].alias(n) for n in (*described, "event_time", "lead_seconds")]
+    return (
+        seconds.drop(*kinds)
+        .join(setters, "batch")
+        .select("batch", F.inline(losses))
+        .where(F.col("setter.lead_seconds") > limit)
+        .groupBy("kpi", *setter)
+        .agg(F.count_distinct("batch").alias("batches"), F.sum("lost").alias("events_lost"))
+    )
+
+
+def _greatest_before(batches: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each named column by its greatest value in earlier batches, taken day by day."""
+    daily = batches.withColumn("day", window_number("batch", DAY))
+    days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.groupBy("day").agg(*(F.max(name).alias(name) for name in names))
+    carried = carried.select("day", *(F.max(n).over(days).alias(f"{n}_by_then") for n in names))
+    greatest = (F.greatest(F.max(n).over(same_day), f"{n}_by_then").alias(n) for n in names)
+    return daily.join(carried, "day").select("batch", *greatest)
+
+
 def arrival_delays(history: DataFrame) -> DataFrame:
     """Per UTC day of arrival, the share of events within a minute and estimated delay quantiles."""
     delay = seconds_between("event_time", "arrived_at")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators import lateness, quality
+from clicktide.operators.codec import decode_events
 from clicktide.plans import sql
 from clicktide.sources.tables import read_history, read_messages
 
@@ -22,6 +23,39 @@ SELECT batch_no, count(*) AS events, count(*) - count(t) AS untimed,
 FROM {sql.marked()} m GROUP BY batch_no"""
 
 
+def watermark_poisoning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events dated far ahead that move a watermark, and the on-time events each one costs."""
+    needed = ["event_id", "session_id", "item_id", "interaction_type", "event_time"]
+    return lateness.watermark_poisoners(decode_events(read_messages(spark, data_dir), needed))
+
+
+WATERMARK_POISONING_REPORT_SQL = f"""
+WITH {sql.TOPIC}, batched AS (
+    SELECT *, dense_rank() OVER (ORDER BY {sql.floor_to(sql.SECOND, "arrived")}) AS batch FROM e
+), widths(kpi, width) AS (
+    VALUES ('rps', {sql.SECOND}), ('item', {sql.SECOND}), ('revenue', {sql.MINUTE}),
+           ('active_users', {5 * sql.MINUTE})
+), seen AS (
+    SELECT *, CASE WHEN t IS NOT NULL AND (kpi != 'revenue' OR interaction_type = 'purchase')
+              THEN row_number() OVER (
+                  PARTITION BY kpi ORDER BY t DESC, arrived, partition_no, msg_offset) END AS place
+    FROM batched, widths
+), marked AS (
+    SELECT *, min(place) OVER (
+        PARTITION BY kpi ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS setter
+    FROM seen
+)
+SELECT s.kpi, s.partition_no, s.msg_offset, s.session_id, s.event_id,
+       make_timestamp(s.t) AS event_time, (s.t - s.arrived) / {sql.SECOND} AS lead_seconds,
+       count(DISTINCT m.batch) AS batches,
+       count(*) FILTER (
+           m.place IS NOT NULL AND abs(m.t - m.arrived) <= {sql.MINUTE}
+           AND (m.kpi != 'item' OR m.item_id IS NOT NULL)
+           AND {sql.floor_to("m.width", "m.t")} + m.width <= s.t - {sql.MINUTE}) AS events_lost
+FROM marked m JOIN seen s ON s.kpi = m.kpi AND s.place = m.setter
+WHERE s.t - s.arrived > {sql.MINUTE} GROUP BY ALL"""
+
+
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's percentiles of arrival delay, to choose how much lateness to allow."""
     return lateness.arrival_delays(read_history(spark, data_dir))
