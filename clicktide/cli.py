@@ -19,7 +19,7 @@ from clicktide.session import build_session
 from clicktide.sinks.publish import publish_to_folder, publish_to_topic
 from clicktide.sinks.results import KPI_RESULTS
 from clicktide.sinks.search_index import DEFAULT_NODES
-from clicktide.sinks.store import ResultStore
+from clicktide.sinks.store import KEEP_SUPERSEDED, ResultStore
 from clicktide.sinks.targets import open_store
 from clicktide.sources.tables import read_history
 from clicktide.sources.topics import (
@@ -32,7 +32,7 @@ from clicktide.sources.topics import (
 )
 from clicktide.streaming.kpis import BATCH, CUMULATIVE, KpiSettings
 from clicktide.streaming.progress import progress_log
-from clicktide.streaming.service import ServiceSettings, run_service
+from clicktide.streaming.service import ServiceSettings, run_service, seed_service
 
 _RESULTS = {result.name: result for result in KPI_RESULTS}
 _DURATIONS = {
@@ -71,6 +71,8 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicktide", description=__doc__)
     partitions = environment.get("SPARK_PARTITIONS")
     parser.add_argument("--partitions", type=int, default=partitions, help="of each shuffle")
+    parser.add_argument("--packages", help="comma-separated Maven coordinates of the connectors")
+    parser.add_argument("--conf", help="any Spark setting, such as spark.master=yarn", **repeatable)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action) -> argparse.ArgumentParser:
@@ -86,14 +88,17 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     serve.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="of a first run")
     serve.add_argument("--interval", default=timedelta(0), help="between batches", **duration)
     serve.add_argument("--once", action="store_true", help="work off the backlog and finish")
+    serve.add_argument("--no-catch-up", action="store_true", help="close windows in a backlog too")
+    serve.add_argument("--seed-from", metavar="DATA_DIR", help="carry on from the event history")
     serve.add_argument("--kpis", nargs="+", choices=_RESULTS, default=list(_RESULTS))
     serve.add_argument("--scope", choices=(CUMULATIVE, BATCH), default=CUMULATIVE)
     for name, purpose in _DURATIONS.items():
         flag = "--" + name.replace("_", "-")
         serve.add_argument(flag, default=getattr(KpiSettings, name), help=purpose, **duration)
-    serve.add_argument("--landing", help="folder for decoded events, so the topic is read once")
+    serve.add_argument("--landing", help="folder that also gets every decoded event")
     serve.add_argument("--deduplicate-within", help="drop redelivered events", **duration)
     serve.add_argument("--stamp", action="store_true", help="add the write time to stored rows")
+    serve.add_argument("--keep-superseded", default=KEEP_SUPERSEDED, help="for readers", **duration)
     serve.add_argument("--source-option", help="such as maxOffsetsPerTrigger=500000", **repeatable)
     serve.add_argument("--target-option", help="such as es.net.ssl=true", **repeatable)
 
@@ -140,18 +145,24 @@ def service_settings(arguments: argparse.Namespace) -> ServiceSettings:
         target=arguments.target,
         start=arguments.start,
         interval=None if arguments.once else arguments.interval,
+        catch_up=not arguments.no_catch_up,
         kpis=kpis,
         landing=arguments.landing,
         deduplicate_within=arguments.deduplicate_within,
         stamp=arguments.stamp,
+        keep_superseded=arguments.keep_superseded,
         source_options=dict(arguments.source_option),
         target_options=dict(arguments.target_option),
     )
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    partitions = {"spark.sql.shuffle.partitions": str(arguments.partitions)}
-    return build_session(settings=partitions if arguments.partitions else None)
+    flags = {
+        "spark.sql.shuffle.partitions": arguments.partitions,
+        "spark.jars.packages": arguments.packages,
+    }
+    given = {key: str(value) for key, value in flags.items() if value}
+    return build_session(settings=given | dict(arguments.conf))
 
 
 def _show(report: DataFrame) -> None:
@@ -162,6 +173,8 @@ def _serve(arguments: argparse.Namespace) -> None:
     """Keep the KPIs current from the event topic."""
     settings = service_settings(arguments)
     spark = _session(arguments)
+    if arguments.seed_from:
+        seed_service(read_history(spark, arguments.seed_from), settings)
     with progress_log(spark):
         run_service(spark, settings)
 

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, when every task of a write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# The paths for which this process has made up a name. Nothing else is ever deleted.
+_made: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
@@ -29,6 +32,7 @@ class Folder:
         """A name that no other writer, earlier or concurrent, has used in this folder."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"
         self._own.add(name)
+        _made.add(self / name)
         return name
 
     def is_own(self, name: str) -> bool:
@@ -62,7 +66,16 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
-    def remove_own(self, name: str) -> None:
-        """Delete a subfolder whose name this object gave out through ``new_name``."""
-        self._own.remove(name)
+    def discard(self, name: str, and_emptied_folder: bool = False) -> bool:
+        """Delete ``name`` if this run named it, or the folder that holds it, through ``new_name``.
+
+        Set ``and_emptied_folder`` if this folder came into being only to hold ``name``.
+        """
+        if _made.isdisjoint([self / name, self / name.rpartition("/")[0]]):
+            return False
         self._fs.delete(self._hadoop_path(self / name), True)
+        self._own.discard(name)
+        _made.discard(self / name)
+        if and_emptied_folder and not self.glob("*"):
+            self._fs.delete(self._hadoop_path(self.path), False)
+        return True

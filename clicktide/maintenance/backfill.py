@@ -23,7 +23,7 @@ from clicktide.sinks.results import (
     USER,
     Result,
 )
-from clicktide.sinks.store import ResultStore
+from clicktide.sinks.store import STREAM_TAG, ResultStore
 
 _FROM_HISTORY = {
     ITEM: kpis.item_throughput,
@@ -43,8 +43,14 @@ def backfill(
     """Replace each of ``results`` in ``store``. A history with a wrong schema changes nothing.
 
     The KPIs run side by side, and each scans only the one to three columns that it needs.
+
+    A result that a stream writes is refused, because the stream would go on from its own totals and
+    undo the backfill. To rebuild those, seed a new service with ``seed_service``.
     """
     events = conform(history, EVENT)
+    for result in results:
+        if any(tag.startswith(STREAM_TAG) for tag in store.table(result).tags()):
+            raise ValueError(f"a stream writes {result.name!r}; seed a new service instead")
 
     def rebuild(result: Result) -> None:
         store.table(result).replace(_FROM_HISTORY[result](events))

@@ -1,6 +1,6 @@
 """Refreshing the dashboard from stored results."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from clicktide.functions.time import DAY
 from clicktide.operators.dashboard import all_panels
@@ -25,5 +25,7 @@ def refresh_dashboard(
 ) -> None:
     """Replace ``panels``. The item panels cover every result whose name begins with ``item``."""
     throughput = store.scan(f"{ITEM.name}*", like=ITEM)
-    average, sales, active_users = map(store.read, (AVERAGE, CATEGORY, ACTIVE_USERS))
+    average, sales = store.read(AVERAGE), store.read(CATEGORY)
+    since, until = (at.astimezone(timezone.utc).date() for at in (now - lookback, now + DAY))
+    active_users = store.read(ACTIVE_USERS, since, until)
     panels.replace(all_panels(average, throughput, sales, active_users, now, lookback))

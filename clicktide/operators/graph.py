@@ -1,14 +1,14 @@
 """Iterative algorithms on a table of edges from ``source`` to ``target``.
 
 Both run until they have converged, not for a set number of passes. Each pass is written to the
-shared folder, so a lost executor costs at most that pass.
+shared folder, so a lost executor costs at most that pass, and is deleted once the next is there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.skew import Lookup, lookup, with_group_value
-from clicktide.workspace import counted, materialize
+from clicktide.workspace import counted, materialize, release
 
 _STEPS_PER_PASS = 6
 
@@ -51,9 +51,11 @@ def _converge(links: DataFrame, jump: float, tolerance: float) -> DataFrame:
     links = links.repartition("target") if by_source.broadcast else by_source.arrange(links)
     with counted(links):
         while True:
+            last_pass = ranks
             for _ in range(_STEPS_PER_PASS):
                 ranks = _step(by_source.join(links, ranks.select("source", "rank"), "inner"), jump)
             ranks = materialize(ranks)
+            release(last_pass)
             nodes, total, previous, change = ranks.selectExpr(
                 "count(*)", "sum(rank)", "sum(previous)", "max(abs(rank - previous))"
             ).first()
@@ -85,7 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        last_pass, links = links, materialize(_small_star(_large_star(links)))
+        release(last_pass)
     return links.selectExpr(
         "stack(2, node, neighbour, neighbour, neighbour) as (node, component)"
     ).distinct()

@@ -84,6 +84,11 @@ def item_funnel(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     return counts.withColumns(conversion_ratios(stages[0], stages[1], stages[-1]))
 
 
+def estimated_users(user: Column) -> Column:
+    """Aggregate: about how many distinct values the ``sketch_key`` of a user takes."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(user, _USER_SKETCH_BITS))
+
+
 def active_users(
     events: DataFrame,
     width: timedelta = ACTIVE_USERS_WINDOW,
@@ -91,10 +96,7 @@ def active_users(
     exact: bool = False,
 ) -> DataFrame:
     """Distinct non-null users per window: a HyperLogLog estimate, or on tables the exact count."""
-    if exact:
-        users = F.count_distinct("user_id")
-    else:
-        users = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), _USER_SKETCH_BITS))
+    users = F.count_distinct("user_id") if exact else estimated_users(sketch_key("user_id"))
     windows = by_window(events, width, lateness=lateness).agg(users.alias("active_users"))
     return windows.select("window_start", "active_users")
 

@@ -1,7 +1,8 @@
 """Streaming jobs that follow sessions and users through the history.
 
-The history is read as one backlog, so nothing is late, and its end decides whatever is still open.
-A run that stopped can be resumed in its ``work_dir``; one that finished takes no further events.
+The history is a backlog, so nothing is late however ``files_per_batch`` cuts it, and its end decides
+whatever is still open. A run that stopped can be resumed in its ``work_dir``; one that finished
+takes no further events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,16 @@ WITH {sql.HISTORY}, s AS (SELECT * FROM e WHERE session_id IS NOT NULL AND t IS
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """An alert for each session whose first cart no purchase follows within 30 minutes."""
-    work = WorkFolder(spark, work_dir)
+    work, events = WorkFolder(spark, work_dir), stream_history(spark, data_dir, files_per_batch)
     with work.runner() as runner:
         sink = work.store.table(ABANDONED_CARTS)
-        carts = start_cart_alerts(runner, stream_history(spark, data_dir), sink)
+        carts = start_cart_alerts(runner, events, sink)
         runner.wait()
     carts.finish()
     return work.report(ABANDONED_CARTS)
@@ -45,13 +49,16 @@ FROM carts c WHERE NOT EXISTS (
 
 
 def stream_click_to_purchase(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each purchase with the last click of its session in the three minutes before it."""
-    work = WorkFolder(spark, work_dir)
+    work, events = WorkFolder(spark, work_dir), stream_history(spark, data_dir, files_per_batch)
     with work.runner() as runner:
         sink = work.store.table(ATTRIBUTED_PURCHASES)
-        purchases = start_attribution(runner, stream_history(spark, data_dir), sink)
+        purchases = start_attribution(runner, events, sink)
         runner.wait()
     purchases.finish()
     return work.report(ATTRIBUTED_PURCHASES)
@@ -67,14 +74,17 @@ GROUP BY p.session_id, p.t"""
 
 
 def stream_user_visits(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each user's visits, which more than 30 minutes of silence end."""
-    work = WorkFolder(spark, work_dir)
+    work, events = WorkFolder(spark, work_dir), stream_history(spark, data_dir, files_per_batch)
     with work.runner() as runner:
+        start_visits(runner, events, work.store.table(VISITS)).awaitTermination()
         announce_end(runner)
-        start_visits(runner, stream_history(spark, data_dir), work.store.table(VISITS))
-        runner.wait()
+        start_visits(runner, events, work.store.table(VISITS)).awaitTermination()
     return work.report(VISITS)
 
 

@@ -1,8 +1,11 @@
 """Streaming jobs on the raw topic. Each works off what is waiting and returns its stored result.
 
-Run again with the same ``work_dir``, a job takes up only the messages that have come since.
+Run again with the same ``work_dir``, a job takes up only the messages that have come since. The
+backlog is one micro-batch unless ``files_per_batch`` cuts it, which changes no result.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,33 +14,36 @@ from clicktide.operators.codec import decode_events, decode_purchases
 from clicktide.plans import sql
 from clicktide.plans.work import WorkFolder
 from clicktide.sinks import results
-from clicktide.sources.tables import MESSAGE_TABLE, read_catalog
+from clicktide.sources.file_streams import batch_options, cut_into_files
+from clicktide.sources.tables import MESSAGE_TABLE, read_catalog, read_history, read_messages
 from clicktide.sources.topics import EARLIEST
 from clicktide.streaming import leaderboards, sales
 from clicktide.streaming.kpis import KpiSettings
-from clicktide.streaming.service import ServiceSettings, run_service
+from clicktide.streaming.service import ServiceSettings, run_service, seed_service
 
 _WITH_KPIS = f"WITH {sql.TOPIC}, {sql.KPIS}"
 
+_METRIC = ["kpi", "doc_key", "metric"]
+_SEEDED = results.Result("seeded", "kpi string, doc_key string, metric string, seeded double")
+
 
-def _serve(work: WorkFolder, data_dir: str, **settings) -> None:
-    backlog = ServiceSettings(
-        source=data_dir,
-        topic=MESSAGE_TABLE,
-        target=work.results,
-        checkpoint_root=work.checkpoints,
-        start=EARLIEST,
-        interval=None,
-        **settings,
-    )
-    run_service(work.spark, backlog)
+def _backlog(work: WorkFolder, data_dir: str, files: int | None, **settings) -> ServiceSettings:
+    defaults = {
+        "source": data_dir,
+        "topic": MESSAGE_TABLE,
+        "target": work.results,
+        "checkpoint_root": work.checkpoints,
+        "start": EARLIEST,
+        "interval": None,
+        "source_options": batch_options(files),
+    }
+    return ServiceSettings(**defaults | settings)
 
 
 def _serve_one(
-    spark: SparkSession, data_dir: str, work_dir: str | None, result: results.Result
+    work: WorkFolder, data_dir: str, files_per_batch: int | None, result: results.Result
 ) -> DataFrame:
-    work = WorkFolder(spark, work_dir)
-    _serve(work, data_dir, kpis=KpiSettings((result,)))
+    run_service(work.spark, _backlog(work, data_dir, files_per_batch, kpis=KpiSettings((result,))))
     return work.report(result)
 
 
@@ -48,95 +54,162 @@ def set_estimates_apart(metrics: DataFrame) -> DataFrame:
     return metrics.withColumns({"amount": F.when(~is_estimate, amount), "estimate": estimate})
 
 
-def kpi_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def kpi_service(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Run the whole service with all eight KPIs, and list every stored value."""
     work = WorkFolder(spark, work_dir)
-    _serve(work, data_dir, landing=work / "events")
+    run_service(spark, _backlog(work, data_dir, files_per_batch))
+    return set_estimates_apart(list_metrics(work.store))
+
+
+def stream_deduplicated_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    within_seconds: float = 600,
+) -> DataFrame:
+    """Run the whole service without the copies of an event that follow within ten minutes."""
+    work, within = WorkFolder(spark, work_dir), timedelta(seconds=float(within_seconds))
+    run_service(spark, _backlog(work, data_dir, files_per_batch, deduplicate_within=within))
     return set_estimates_apart(list_metrics(work.store))
 
 
+def backfill_handover(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Seed all eight KPIs from the history, then let the service carry on from the topic.
+
+    Lists every stored value beside the one it was ``seeded`` with. The recorded topic is copied
+    into files that make batches of about ``batch_size`` messages; by default a third of it.
+    """
+    work = WorkFolder(spark, work_dir)
+    topic, files = cut_into_files(read_messages(spark, data_dir), work, batch_size)
+    settings = _backlog(work, work.path, files, topic=topic)
+    if not work.store.table(_SEEDED).is_written():
+        seed_service(read_history(spark, data_dir), settings)
+        stored = set_estimates_apart(list_metrics(work.store))
+        work.store.table(_SEEDED).replace(stored.withColumnRenamed("amount", "seeded"))
+    run_service(spark, settings)
+    final = set_estimates_apart(list_metrics(work.store))
+    return work.store.read(_SEEDED).join(final, _METRIC, "right")
+
+
 def stream_item_throughput(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each item's busiest second, quietest second and total events current."""
-    return _serve_one(spark, data_dir, work_dir, results.ITEM)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.ITEM)
 
 
 STREAM_ITEM_THROUGHPUT_SQL = f"{_WITH_KPIS} SELECT * FROM item_kpi WHERE item_id IS NOT NULL"
 
 
 def stream_user_totals(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's number of events current."""
-    return _serve_one(spark, data_dir, work_dir, results.USER)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.USER)
 
 
 STREAM_USER_TOTALS_SQL = f"{_WITH_KPIS} SELECT * FROM user_kpi WHERE user_id IS NOT NULL"
 
 
 def stream_avg_interactions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the mean number of events per user current."""
-    return _serve_one(spark, data_dir, work_dir, results.AVERAGE)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.AVERAGE)
 
 
 STREAM_AVG_INTERACTIONS_SQL = f"{_WITH_KPIS} SELECT * FROM avg_kpi WHERE EXISTS (FROM e)"
 
 
 def stream_item_funnel(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each item's funnel counts and conversion ratios current."""
-    return _serve_one(spark, data_dir, work_dir, results.FUNNEL)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.FUNNEL)
 
 
 STREAM_ITEM_FUNNEL_SQL = f"{_WITH_KPIS} SELECT * FROM funnel_kpi WHERE item_id IS NOT NULL"
 
 
 def stream_active_users(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep an estimate of the distinct users per five minutes current."""
-    return _serve_one(spark, data_dir, work_dir, results.ACTIVE_USERS)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.ACTIVE_USERS)
 
 
 def stream_revenue_per_minute(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the revenue per minute current."""
-    return _serve_one(spark, data_dir, work_dir, results.REVENUE)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.REVENUE)
 
 
 STREAM_REVENUE_PER_MINUTE_SQL = f"{_WITH_KPIS} SELECT * FROM revenue_kpi"
 
 
 def stream_category_sales(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep units and revenue per category current."""
-    return _serve_one(spark, data_dir, work_dir, results.CATEGORY)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.CATEGORY)
 
 
 STREAM_CATEGORY_SALES_SQL = f"{_WITH_KPIS} SELECT * FROM category_kpi WHERE category IS NOT NULL"
 
 
-def stream_event_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_event_rate(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep the number of events per second current."""
-    return _serve_one(spark, data_dir, work_dir, results.EVENT_RATE)
+    return _serve_one(WorkFolder(spark, work_dir), data_dir, files_per_batch, results.EVENT_RATE)
 
 
 STREAM_EVENT_RATE_SQL = f"{_WITH_KPIS} SELECT * FROM rps_kpi"
 
 
 def stream_deduplicated_sales(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep category sales current, counting a redelivered purchase only once."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        purchases = decode_purchases(work.subscribe(data_dir))
+        purchases = decode_purchases(work.subscribe(data_dir, files_per_batch))
         sales.start_deduplicated_sales(runner, purchases, work.store.table(results.CATEGORY))
         runner.wait()
     return work.report(results.CATEGORY)
@@ -153,12 +226,16 @@ FROM counted WHERE category IS NOT NULL GROUP BY category"""
 
 
 def stream_enriched_sales(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep hourly sales per catalog category current, with the discount against list prices."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        events, catalog = decode_purchases(work.subscribe(data_dir)), read_catalog(spark, data_dir)
+        events = decode_purchases(work.subscribe(data_dir, files_per_batch))
+        catalog = read_catalog(spark, data_dir)
         sales.start_catalog_sales(runner, events, catalog, work.store.table(sales.CATALOG_SALES))
         runner.wait()
     return work.report(sales.CATALOG_SALES)
@@ -175,12 +252,15 @@ WHERE interaction_type = 'purchase' AND t IS NOT NULL GROUP BY 1, 2"""
 
 
 def stream_trending_items(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the three busiest items of each hour current, for hours that start every 15 minutes."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        events = decode_events(work.subscribe(data_dir), ["item_id", "event_time"])
+        events = decode_events(work.subscribe(data_dir, files_per_batch), ["item_id", "event_time"])
         leaderboards.start_trending_items(runner, events, work.store.table(leaderboards.TRENDING))
         runner.wait()
     return work.report(leaderboards.TRENDING)
@@ -198,12 +278,15 @@ FROM windows GROUP BY w, item_id QUALIFY rank <= 3"""
 
 
 def stream_heavy_hitters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the items with at least 0.5% of all events current, using 2,000 counters."""
     work = WorkFolder(spark, work_dir)
     with work.runner() as runner:
-        events = decode_events(work.subscribe(data_dir), ["item_id"])
+        events = decode_events(work.subscribe(data_dir, files_per_batch), ["item_id"])
         hitters = work.store.table(leaderboards.HEAVY_HITTERS)
         leaderboards.start_heavy_hitters(runner, events, hitters)
         runner.wait()

@@ -6,6 +6,7 @@ from clicktide.files import Folder
 from clicktide.operators.frames import money_as_double
 from clicktide.sinks.results import Result
 from clicktide.sinks.store import ResultStore
+from clicktide.sources.file_streams import batch_options
 from clicktide.sources.tables import MESSAGE_TABLE
 from clicktide.sources.topics import EARLIEST, FolderTopic
 from clicktide.streaming.runner import StreamRunner
@@ -26,9 +27,10 @@ class WorkFolder(Folder):
         """A runner whose queries work off what is waiting and then finish."""
         return StreamRunner(self.spark, self.checkpoints)
 
-    def subscribe(self, data_dir: str) -> DataFrame:
+    def subscribe(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The raw stream of the topic in ``data_dir``, from its first message on."""
-        return FolderTopic(data_dir, MESSAGE_TABLE).stream(self.spark, self.checkpoints, EARLIEST)
+        topic = FolderTopic(data_dir, MESSAGE_TABLE, batch_options(files_per_batch))
+        return topic.stream(self.spark, self.checkpoints, EARLIEST)
 
     def report(self, result: Result) -> DataFrame:
         """The stored rows of ``result``, read back."""

@@ -44,7 +44,9 @@ def build_session(
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            builder = builder.config(map=LOCAL_CHECKPOINT_SETTINGS)
+            # One machine lists a result's date folders sooner than it starts a job to do so.
+            listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+            builder = builder.config(map=LOCAL_CHECKPOINT_SETTINGS | listing)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

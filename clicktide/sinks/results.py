@@ -12,16 +12,20 @@ from pyspark.sql import types as T
 from clicktide.functions.measures import all_present
 
 # The type of a sum of prices.
-MONEY = "decimal(22,2)"
+MONEY = "decimal(38,2)"
 
 
 @dataclass(frozen=True)
 class Result:
-    """A result's name, DDL columns and key. With a key it is upserted, without one appended."""
+    """A result's name, DDL columns and key. With a key it is upserted, without one appended.
+
+    ``time`` names the column by whose date a Parquet store lays the result out.
+    """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
+    time: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -48,7 +52,7 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, tag: str, count: int | None = None) -> None:
         """Upsert or append ``rows``. Nothing is written for no rows, nor twice for one ``tag``.
 
-        A caller that has counted the rows already saves a job by passing their ``count``.
+        A caller that has counted the rows already passes their ``count``.
         """
 
     def is_written(self) -> bool:
@@ -85,6 +89,10 @@ class _StampingSink:
         return self.sink.is_written()
 
 
+def _time_series(name: str, value: str) -> Result:
+    return Result(name, f"window_start timestamp, {value}", ("window_start",), "window_start")
+
+
 ITEM = Result(
     "item",
     "item_id string, max_per_sec bigint, min_per_sec bigint, total_interactions bigint",
@@ -98,13 +106,11 @@ FUNNEL = Result(
     "cr_view_click double, cr_click_purchase double",
     ("item_id",),
 )
-ACTIVE_USERS = Result(
-    "active_users", "window_start timestamp, active_users bigint", ("window_start",)
-)
-REVENUE = Result("revenue", f"window_start timestamp, sum_price_usd {MONEY}", ("window_start",))
+ACTIVE_USERS = _time_series("active_users", "active_users bigint")
+REVENUE = _time_series("revenue", f"sum_price_usd {MONEY}")
 CATEGORY = Result(
     "category", f"category string, total_units bigint, total_revenue {MONEY}", ("category",)
 )
-EVENT_RATE = Result("rps", "window_start timestamp, rps bigint", ("window_start",))
+EVENT_RATE = _time_series("rps", "rps bigint")
 
 KPI_RESULTS = (ITEM, USER, AVERAGE, FUNNEL, ACTIVE_USERS, REVENUE, CATEGORY, EVENT_RATE)

@@ -5,6 +5,7 @@ Document ids follow from the data, so retried tasks and replayed batches do no h
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ INDEX_PREFIX = "interaction-agg_"
 
 _ID_COLUMN = "document_id"
 _MAX_ID_BYTES = 512
+_MISSING_AS_EMPTY = {"es.index.read.missing.as.empty": "true"}
 _JSON = {"timeZone": "UTC", "timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
 
@@ -61,14 +63,22 @@ class SearchIndices:
             # Otherwise an upsert keeps a field's old value when the new one is null.
             "es.spark.dataframe.write.null": "true",
         }
-        return _Index(result, options | self._connection(result.name))
-
-    def read(self, result: Result) -> DataFrame:
-        return self.scan(result.name, like=result)
+        return _Index(self.spark, result, options | self._connection(result.name))
+
+    def read(
+        self, result: Result, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The result's documents, or those whose UTC date is from ``since`` and before ``until``."""
+        found = self.scan(result.name, like=result)
+        if since:
+            found = found.where(f"{result.time} >= timestamp '{since}T00:00:00Z'")
+        if until:
+            found = found.where(f"{result.time} < timestamp '{until}T00:00:00Z'")
+        return found
 
     def scan(self, pattern: str, like: Result) -> DataFrame:
         """The documents of all indices whose result names match ``pattern``, typed as ``like``."""
-        options = {"es.index.read.missing.as.empty": "true"} | self._connection(pattern)
+        options = _MISSING_AS_EMPTY | self._connection(pattern)
         found = self.spark.read.load(format=CONNECTOR, **options)
         # The connector sends times as epoch milliseconds, which an index may keep as numbers.
         times = {
@@ -91,6 +101,7 @@ class SearchIndices:
 
 @dataclass(frozen=True)
 class _Index:
+    spark: SparkSession
     result: Result
     options: Mapping[str, str]
 
@@ -101,8 +112,11 @@ class _Index:
                 sent.write.save(format=CONNECTOR, mode="append", **self.options)
 
     def is_written(self) -> bool:
-        """Always false, so that a writer needs no right to read."""
-        return False
+        """Asks for one document. With a schema given, a missing index needs no mapping."""
+        value = self.result.schema[self.result.values[0]]
+        column = f"{value.name} {'long' if value.dataType == T.LongType() else 'double'}"
+        reader = self.spark.read.schema(column).options(**_MISSING_AS_EMPTY | self.options)
+        return reader.load(format=CONNECTOR).first() is not None
 
 
 @dataclass(frozen=True)
@@ -120,7 +134,7 @@ class BulkFiles:
     def table(self, result: Result) -> "_BulkLog":
         index = self.prefix + result.name
         lines = Result(index, "value string")
-        log = ResultTable(self.spark, f"{self.folder}/{index}", lines, file_format="text")
+        log = ResultTable(self.spark, f"{self.folder}/{index}", lines, None, file_format="text")
         return _BulkLog(result, index, log)
 
     def size(self, result: Result) -> DataFrame:

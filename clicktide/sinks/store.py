@@ -1,53 +1,60 @@
 """Results on plain Parquet, with upserts and safe retries.
 
 Every write is an ordinary ``DataFrame.write`` into a new subfolder, a *version*, which readers see
-once Spark has marked it complete. Nothing is overwritten, so a write that stops midway is harmless.
-A version holds either the whole result or changes to it; reading takes the last whole version and
-the changes after it, and of those the latest row per key. A result has one writer at a time.
+once it is marked complete. Nothing is overwritten, so a write that stops midway is harmless. A
+version holds the whole result, one write's changes, or the merged changes since an earlier version.
+Reading takes those that no later one stands for, and of them the latest row per key. A result has
+one writer at a time.
 """
 
 import math
 import re
+import time
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
 from functools import lru_cache
-from itertools import chain, takewhile
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.files import SUCCESS_MARKER, Folder
-from clicktide.operators.frames import no_rows
+from clicktide.functions.time import MINUTE, utc_date
+from clicktide.operators.frames import no_rows, union_all
 from clicktide.operators.skew import narrowed
 from clicktide.sinks.results import Result
-from clicktide.workspace import counted
 
-COMPACT_EVERY = 32
+COMPACT_EVERY = 16
+KEEP_SUPERSEDED = 15 * MINUTE
 
 # How the tags of micro-batches begin. Only the last is ever replayed, so they can be forgotten.
 STREAM_TAG = "stream."
+DATE_COLUMN = "event_date"
 
 _UNTAGGED = "untagged"
-_SUPERSEDED_KEPT = 32
-_CHANGES_WORTH_COMPACTING = 0.1
+_CHANGES_WORTH_MERGING = 0.1
 _ROWS_PER_FILE = 250_000
-# Below this size, shuffling a whole result is cheaper than finding out which rows are needed.
-_NARROW_FROM_BYTES = 32 * 1024**2
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
-_VERSION = re.compile(r"v(\d+)-(whole|changes)-(.*)-[0-9a-f]+")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION = re.compile(r"v(\d+)-(whole|changes|since\d+)(\.dated)?-(.*)-[0-9a-f]+")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Version(NamedTuple):
+    """It stands for all earlier versions from the number ``since`` on."""
+
     number: int
-    is_whole: bool
+    since: float
+    is_dated: bool
     tag: str
     folder: str
 
 
 def _parsed(folder: str) -> _Version:
-    number, kind, tag = _VERSION.fullmatch(folder).groups()
-    return _Version(int(number), kind == "whole", tag, folder)
+    number, kind, dated, tag = _VERSION.fullmatch(folder).groups()
+    since = {"whole": "0", "changes": "inf"}.get(kind, kind.removeprefix("since"))
+    return _Version(int(number), float(since), bool(dated), tag, folder)
 
 
 def _checked(name: str) -> str:
@@ -57,26 +64,52 @@ def _checked(name: str) -> str:
 
 
 def _live(versions: list[_Version]) -> list[_Version]:
-    wholes = [position for position, version in enumerate(versions) if version.is_whole]
-    return versions[wholes[-1] :] if wholes else versions
+    live, replaced_from = [], math.inf
+    for version in reversed(versions):
+        if version.number < replaced_from:
+            live.append(version)
+            replaced_from = min(replaced_from, version.since)
+    return live[::-1]
+
+
+def _load(
+    spark: SparkSession, paths: Sequence[str], result: Result, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows in the versions at ``paths``, with their ``_result``, ``_version`` and any date."""
+
+    def folder_above(levels: int) -> str:
+        return f"substring_index(substring_index(_metadata.file_path, '/', {-levels - 1}), '/', 1)"
 
+    def scan(folders: str | list[str], columns: str, depth: int) -> DataFrame:
+        return spark.read.load(folders, file_format, columns).selectExpr(
+            "*",
+            f"bigint(substring({folder_above(depth)}, 2, 10)) as _version",
+            f"{folder_above(depth + 1)} as _result",
+        )
 
-def _folder_above(levels: int) -> str:
-    """SQL for the name of the folder that many levels above the file that a row is read from."""
-    return f"substring_index(substring_index(_metadata.file_path, '/', {-levels - 1}), '/', 1)"
+    dated = [path for path in paths if _parsed(path.rpartition("/")[2]).is_dated]
+    scans = [scan(path, f"{result.columns}, {DATE_COLUMN} date", 2) for path in dated]
+    if flat := [path for path in paths if path not in dated]:
+        scans.append(_with_date(scan(flat, result.columns, 1), result))
+    return union_all(scans)
+
+
+def _with_date(rows: DataFrame, result: Result) -> DataFrame:
+    return rows.withColumn(DATE_COLUMN, utc_date(result.time)) if result.time else rows
 
 
 def _latest_per_key(rows: DataFrame, result: Result, *within: str) -> DataFrame:
-    versioned = rows.selectExpr("*", f"bigint(substring({_folder_above(1)}, 2, 10)) as _version")
     latest = [f"max_by({name}, _version) as {name}" for name in result.values]
-    return versioned.groupBy(*within, *result.keys).agg(*map(F.expr, latest))
+    return rows.groupBy(*within, *result.keys).agg(*map(F.expr, latest))
 
 
 class ResultTable:
     """One result in a folder of versions.
 
-    Every ``compact_every`` writes, a keyed result is compacted if that is due. Recent superseded
-    versions stay for readers that are under way; those of earlier runs are never deleted.
+    When ``compact_every`` versions are live, the newest are merged, so a read never needs more.
+    Superseded versions stay for ``keep_superseded``, for readers that are under way; those of
+    earlier runs are never deleted. A result with a ``time`` is laid out by its UTC date, except for
+    upserts that have not been merged yet.
     """
 
     def __init__(
@@ -85,30 +118,43 @@ class ResultTable:
         path: str,
         result: Result,
         compact_every: int | None = COMPACT_EVERY,
+        keep_superseded: timedelta = KEEP_SUPERSEDED,
         file_format: str = "parquet",
     ):
         self._spark = spark
         self._format = file_format
         self._folder = Folder(spark, path)
         self._result = result
-        self._compact_every = compact_every if result.keys else None
+        self._compact_every = compact_every or math.inf
+        self._keep_seconds = keep_superseded.total_seconds()
         self._known: list[_Version] = []
+        self._superseded: deque[tuple[float, _Version]] = deque()
         self._size_of = lru_cache(self._folder.size)
 
     def is_written(self) -> bool:
         return bool(self._versions())
 
-    def has(self, tag: str) -> bool:
+    def tags(self) -> list[str]:
+        """The tags of the completed writes, oldest first; of micro-batches only the recent ones."""
+        return [version.tag for version in self._versions()]
+
+    def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has completed."""
-        return any(version.tag == tag for version in self._versions())
+        return tag in self.tags()
 
     def live_paths(self) -> list[str]:
         """The versions that a read uses. All other subfolders are superseded or incomplete."""
         return [self._folder / version.folder for version in _live(self._versions())]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write tagged ``before``."""
-        return self._rows(self._versions_before(before))
+    def read(
+        self, before: str | None = None, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before the write tagged ``before``.
+
+        Of a result with a time, only the UTC dates from ``since`` and before ``until`` are read.
+        """
+        versions = list(takewhile(lambda version: version.tag != before, self._versions()))
+        return self._rows(_live(versions), since, until)
 
     def read_for(
         self, wanted: DataFrame, keys: Sequence[str], before: str | None = None
@@ -117,76 +163,102 @@ class ResultTable:
 
         A small update to a large result then shuffles only the rows that it concerns.
         """
-        versions = self._versions_before(before)
-        rows = self._rows(versions)
-        size = sum(self._size_of(version.folder) for version in _live(versions))
-        return narrowed(rows, wanted, keys) if size >= _NARROW_FROM_BYTES else rows
+        return narrowed(self.read(before), wanted, keys)
 
     def write(self, rows: DataFrame, tag: str | None = None, count: int | None = None) -> None:
         """Upsert ``rows``, which are unique in the key, or append them if there is no key.
 
-        Nothing is written for no rows, or if a write with the same ``tag`` has completed.
+        No version is added for no rows, or if a write with the same ``tag`` has completed.
         """
+        versions = self._versions()
+        if count == 0 or any(version.tag == tag for version in versions):
+            # A replayed micro-batch must still run, to save its state.
+            if count is None:
+                rows.count()
+            return
         rows = self._result.storable(rows)
-        # Counted even when the tag is known: a replayed micro-batch must run to save its state.
-        with counted(rows, count) as count:
-            versions = self._versions()
-            if count == 0 or any(version.tag == tag for version in versions):
-                return
-            files = math.ceil(count / _ROWS_PER_FILE)
-            self._save(rows.coalesce(files), versions, is_whole=False, tag=tag)
-        if self._compact_every and self.is_compaction_due(self._compact_every):
-            self.compact()
+        if count:
+            rows = rows.coalesce(math.ceil(count / _ROWS_PER_FILE))
+        self._save(rows, versions, "changes", tag, unless_empty=count is None)
+        if len(_live(self._known)) >= self._compact_every:
+            self._merge_newest()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole result, unless a write with the same ``tag`` has completed."""
-        versions = self._versions()
-        if not any(version.tag == tag for version in versions):
-            self._save(self._result.storable(rows), versions, is_whole=True, tag=tag)
-
-    def is_compaction_due(self, every: int) -> bool:
-        """Whether the versions number a multiple of ``every`` and the changes have grown large.
-
-        Compaction rewrites everything, so a huge result must not be compacted for a few changes.
-        """
-        live = _live(self._versions())
-        if not live or len(live) % every:
-            return False
-        base, *changes = [self._size_of(version.folder) for version in live]
-        return sum(changes) >= _CHANGES_WORTH_COMPACTING * base
+        if not self.has(tag):
+            self._save(self._result.storable(rows), self._known, "whole", tag)
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the current rows, passed through ``fold``, as one whole version."""
-        versions = self._versions()
-        if versions:
-            rows = self._rows(versions)
-            self._save(self._result.storable(fold(rows)) if fold else rows, versions, is_whole=True)
+        if self.is_written():
+            self.replace(fold(self.read()))
+
+    def remove_dates_before(self, cutoff: date) -> list[str]:
+        """Delete the earlier date folders that this run wrote, and return the paths of the rest."""
+        left = []
+        for name in self._folder.glob(f"v*/{DATE_COLUMN}=[0-9]*"):
+            if name.rpartition("=")[2] < cutoff.isoformat() and not self._folder.discard(name):
+                left.append(self._folder / name)
+        return left
 
     def next_whole_version(self) -> str:
         """A subfolder name under which ready-made files would replace the result."""
-        return self._name_after(self._versions(), is_whole=True)
+        return self._name_after(self._versions(), "whole")
 
-    def _name_after(self, earlier: list[_Version], is_whole: bool, tag: str | None = None) -> str:
+    def _merge_newest(self) -> None:
+        """Merge from the oldest version that is small beside those after it.
+
+        What stays live then shrinks tenfold from one version to the next, and a huge result is
+        never rewritten for a few changes.
+        """
+        live = _live(self._known)
+        sizes = [self._size_of(version.folder) for version in live]
+        for place, oldest in enumerate(live[:-1]):
+            if sum(sizes[place + 1 :]) >= _CHANGES_WORTH_MERGING * sizes[place]:
+                kind = f"since{min(oldest.number, oldest.since):.0f}" if place else "whole"
+                return self._save(self._rows(live[place:]), self._known, kind)
+
+    def _name_after(self, earlier: list[_Version], kind: str, tag: str | None = None) -> str:
         number = earlier[-1].number + 1 if earlier else 1
-        kind = "whole" if is_whole else "changes"
         return self._folder.new_name(f"v{number:010d}-{kind}-{_checked(tag or _UNTAGGED)}")
 
     def _save(
-        self, rows: DataFrame, earlier: list[_Version], is_whole: bool, tag: str | None = None
+        self,
+        rows: DataFrame,
+        earlier: list[_Version],
+        kind: str,
+        tag: str | None = None,
+        unless_empty: bool = False,
     ) -> None:
-        name = self._name_after(earlier, is_whole, tag)
-        rows.write.save(self._folder / name, self._format, **_MARK_SUCCESS)
+        result, layout = self._result, None
+        if result.time and not (result.keys and kind == "changes"):
+            rows, kind, layout = _with_date(rows, result), f"{kind}.dated", DATE_COLUMN
+            if result.keys == (result.time,):
+                # A date has only so many windows, so it makes one file.
+                rows = rows.repartition(self._spark.sparkContext.defaultParallelism, DATE_COLUMN)
+        name, seen = self._name_after(earlier, kind, tag), Observation()
+        if unless_empty:
+            rows = rows.observe(seen, F.expr("count(*) as rows"))
+        is_new = not earlier and not self._folder.holds("")
+        rows.write.option(_MARK_SUCCESS, False).save(self._folder / name, self._format, None, layout)
+        if unless_empty and not seen.get["rows"]:
+            self._folder.discard(name, and_emptied_folder=is_new)
+            return
+        self._folder.touch(f"{name}/{SUCCESS_MARKER}")
         self._known = [*earlier, _parsed(name)]
-        if is_whole:
-            self._tidy(earlier[:-_SUPERSEDED_KEPT])
-
-    def _tidy(self, superseded: list[_Version]) -> None:
-        """Delete those that this object wrote, unless their tag must still be recognised."""
-        for version in superseded:
+        self._tidy(sorted(set(_live(earlier)) - set(_live(self._known))))
+
+    def _tidy(self, just_superseded: list[_Version]) -> None:
+        """Delete own versions that were superseded long enough ago, unless their tag matters."""
+        now = time.monotonic()
+        while self._superseded and now - self._superseded[0][0] >= self._keep_seconds:
+            _, version = self._superseded.popleft()
+            self._folder.discard(version.folder)
+            self._known = [known for known in self._known if known != version]
+        for version in just_superseded:
             is_forgettable = version.tag == _UNTAGGED or version.tag.startswith(STREAM_TAG)
             if is_forgettable and self._folder.is_own(version.folder):
-                self._folder.remove_own(version.folder)
-                self._known.remove(version)
+                self._superseded.append((now, version))
 
     def _versions(self) -> list[_Version]:
         """The complete versions in order. The writer knows them without listing a long log."""
@@ -202,33 +274,44 @@ class ResultTable:
             return False
         return not self._folder.glob(f"v{self._known[-1].number + 1:010d}-*/{SUCCESS_MARKER}")
 
-    def _versions_before(self, tag: str | None) -> list[_Version]:
-        return list(takewhile(lambda version: version.tag != tag, self._versions()))
-
-    def _rows(self, versions: list[_Version]) -> DataFrame:
-        paths = [self._folder / version.folder for version in _live(versions)]
-        if not paths:
+    def _rows(
+        self, live: list[_Version], since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        if not live:
             return no_rows(self._spark, self._result.columns)
-        rows = self._spark.read.load(paths, self._format, self._result.columns)
-        if self._result.keys and len(paths) > 1:
-            return _latest_per_key(rows, self._result).selectExpr(*self._result.schema.names)
-        return rows
+        paths = [self._folder / version.folder for version in live]
+        rows = _load(self._spark, paths, self._result, self._format)
+        if since:
+            rows = rows.where(f"{DATE_COLUMN} >= date '{since}'")
+        if until:
+            rows = rows.where(f"{DATE_COLUMN} < date '{until}'")
+        if self._result.keys and len(live) > 1:
+            rows = _latest_per_key(rows, self._result)
+        return rows.selectExpr(*self._result.schema.names)
 
 
 class ResultStore:
-    """A folder that holds each result under its name."""
+    """A folder that holds each result under its name. See ``ResultTable`` for the settings."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = COMPACT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        compact_every: int | None = COMPACT_EVERY,
+        keep_superseded: timedelta = KEEP_SUPERSEDED,
+    ):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._compact_every = compact_every
+        self._upkeep = compact_every, keep_superseded
 
     def table(self, result: Result, name: str | None = None) -> ResultTable:
         path = self._root / _checked(name or result.name)
-        return ResultTable(self._spark, path, result, self._compact_every)
+        return ResultTable(self._spark, path, result, *self._upkeep)
 
-    def read(self, result: Result) -> DataFrame:
-        return self.table(result).read()
+    def read(
+        self, result: Result, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        return self.table(result).read(since=since, until=until)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The stored results whose names match a glob pattern."""
@@ -238,16 +321,15 @@ class ResultStore:
     def scan(self, pattern: str, like: Result) -> DataFrame:
         """The rows of all results whose names match ``pattern``, with that name as ``result``.
 
-        They must have the columns and key of ``like``. However many match, it is one scan.
+        They must have the columns and key of ``like``. All undated versions make one scan.
         """
         live = [self.table(like, name).live_paths() for name in self.names(pattern)]
         if not live:
             return no_rows(self._spark, f"result string, {like.columns}")
-        rows = self._spark.read.schema(like.columns).parquet(*chain.from_iterable(live))
-        rows = rows.withColumn("result", F.expr(_folder_above(2)))
+        rows = _load(self._spark, [path for paths in live for path in paths], like)
         if like.keys and any(len(paths) > 1 for paths in live):
-            rows = _latest_per_key(rows, like, "result")
-        return rows.select("result", *like.schema.names)
+            rows = _latest_per_key(rows, like, "_result")
+        return rows.selectExpr("_result as result", *like.schema.names)
 
     def replace_each(
         self, rows: DataFrame, like: Result, even_if_empty: Iterable[str] = ()
@@ -263,4 +345,4 @@ class ResultStore:
             self._root.make_folder(name)
             self._root.move(partition, version)
             self._root.touch(f"{version}/{SUCCESS_MARKER}")
-        self._root.remove_own(staging)
+        self._root.discard(staging)

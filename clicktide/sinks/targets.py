@@ -1,28 +1,35 @@
 """Choosing where results are kept, by address."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from clicktide.sinks.search_index import BulkFiles, SearchIndices
-from clicktide.sinks.store import ResultStore
+from clicktide.sinks.store import KEEP_SUPERSEDED, ResultStore
 
 BULK_SCHEME = "bulk:"
 
 
 def open_store(
-    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    keep_superseded: timedelta = KEEP_SUPERSEDED,
 ) -> SearchIndices | ResultStore:
     """The search cluster at an ``http(s)://`` address, or else a folder of Parquet results."""
     if address.startswith(("http://", "https://")):
         return SearchIndices(spark, address, options=options or {})
-    return ResultStore(spark, address)
+    return ResultStore(spark, address, keep_superseded=keep_superseded)
 
 
 def open_target(
-    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    keep_superseded: timedelta = KEEP_SUPERSEDED,
 ) -> SearchIndices | ResultStore | BulkFiles:
     """Like ``open_store``, but ``bulk:<folder>`` is a folder of unsent search index requests."""
     if address.startswith(BULK_SCHEME):
         return BulkFiles(spark, address.removeprefix(BULK_SCHEME))
-    return open_store(spark, address, options)
+    return open_store(spark, address, options, keep_superseded)

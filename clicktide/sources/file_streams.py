@@ -1,13 +1,36 @@
 """Files as streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clicktide.files import Folder
+from clicktide.files import SUCCESS_MARKER, Folder
 from clicktide.operators.codec import EVENT_COLUMNS, decode_events
 
+_DEFAULT_BATCHES = 3
+_MAX_ROWS_PER_FILE = 250_000
+
+
+def batch_options(files_per_batch: int | None) -> dict[str, str]:
+    """The options that give a file stream batches of so many files, or of all that are waiting."""
+    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+
+
+def cut_into_files(rows: DataFrame, folder: Folder, batch_size: int | None) -> tuple[str, int]:
+    """Copy ``rows`` into a table in ``folder``, once. A file stream can only be cut between files.
+
+    Returns the table's name, and how many of its files have at most ``batch_size`` rows together.
+    """
+    batch_size = int(batch_size or 0) or rows.count() // _DEFAULT_BATCHES + 1
+    files = math.ceil(batch_size / _MAX_ROWS_PER_FILE)
+    for marker in folder.glob(f"cut-*.parquet/{SUCCESS_MARKER}"):
+        return marker.partition(".")[0], files
+    name = folder.new_name("cut")
+    rows.write.option("maxRecordsPerFile", batch_size // files).parquet(folder / f"{name}.parquet")
+    return name, files
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, **options: str

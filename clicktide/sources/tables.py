@@ -6,7 +6,7 @@ A table is the file or folder ``<data_dir>/<name>.parquet``.
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.schema import CATALOG, HISTORY, MESSAGE, SHOPPER, conform
-from clicktide.sources.file_streams import stream_parquet
+from clicktide.sources.file_streams import batch_options, stream_parquet
 
 HISTORY_TABLE = "interactions"
 MESSAGE_TABLE = "topic_messages"
@@ -26,10 +26,12 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, HISTORY_TABLE), HISTORY)
 
 
-def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history as a stream whose first batch is everything that the table already holds."""
-    path = table_path(data_dir, HISTORY_TABLE)
-    return conform(stream_parquet(spark, path, spark.read.parquet(path).schema), HISTORY)
+def stream_history(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The history as a stream that begins with everything that the table already holds."""
+    path, options = table_path(data_dir, HISTORY_TABLE), batch_options(files_per_batch)
+    return conform(stream_parquet(spark, path, spark.read.parquet(path).schema, **options), HISTORY)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

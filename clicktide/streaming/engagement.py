@@ -1,76 +1,31 @@
-"""Events per user and their mean over a whole stream, at a cost that follows the batch's size."""
-
-from contextlib import nullcontext
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+"""The mean number of events per user over a whole stream, at a cost that follows the batch."""
 
+from clicktide.files import Folder
 from clicktide.operators.frames import one_row
 from clicktide.operators.kpis import GLOBAL_DOC_ID
-from clicktide.session import side_by_side
-from clicktide.sinks.results import Result, Sink
-from clicktide.streaming.novelty import is_new_group, with_batch_time
+from clicktide.sinks.results import Sink
 from clicktide.streaming.runner import MicroBatch, StreamRunner
-from clicktide.workspace import cached
-
-USER_TALLY = Result("user_tally", "users bigint")
-
-
-def user_changes(events: DataFrame) -> DataFrame:
-    """Running totals per user, and in the row marked ``is_overall`` for all of them together."""
-    return (
-        with_batch_time(events.select("user_id"))
-        .rollup("user_id")
-        .agg(
-            F.count("*").alias("total_interactions"),
-            is_new_group().alias("is_new"),
-            (F.grouping("user_id") == 1).alias("is_overall"),
-        )
-    )
 
 
 class Engagement:
-    """Handles batches of ``user_changes``; either sink may be ``None``.
+    """Upserts all events over all users into ``sink``.
 
-    The mean is all events over all users. The number of users is carried from batch to batch and
-    raised by the new ones, so the stored user totals are never read.
+    The number of users is raised by each batch's new ones, so the stored user totals are never
+    read. It is recorded beside the checkpoint, in the name of an empty file.
     """
 
-    def __init__(self, runner: StreamRunner, users: Sink | None, average: Sink | None):
+    def __init__(self, runner: StreamRunner, sink: Sink):
         self._spark = runner.spark
-        self._tally = runner.side_table(USER_TALLY)
-        self._users = users
-        self._average = average
-        self._user_count: int | None = None
-
-    def __call__(self, batch: MicroBatch) -> None:
-        # The overall row has no user, so the sink leaves it out like any other null key.
-        if not self._average:
-            self._users.write(batch.rows, batch.tag)
-            return
-        with cached(batch.rows) if self._users else nullcontext():
-            events, new_users, changed_users = batch.rows.selectExpr(
-                "max(total_interactions) filter (where is_overall)",
-                "count_if(is_new and not is_overall)",
-                "count(user_id)",
-            ).first()
-            if events is None:
-                return
-            users = self._users_before(batch.tag) + new_users
-            mean = {"doc_id": GLOBAL_DOC_ID, "avg_interactions_per_user": events / users}
-            tally = one_row(self._spark, users=users, **mean)
-            writes = [
-                partial(self._tally.replace, tally, batch.tag),
-                partial(self._average.write, tally, batch.tag, 1),
-            ]
-            if self._users:
-                writes.append(partial(self._users.write, batch.rows, batch.tag, changed_users))
-            side_by_side(self._spark, writes)
-            self._user_count = users
-
-    def _users_before(self, tag: str) -> int:
-        if self._user_count is not None:
-            return self._user_count
-        stored = self._tally.read(before=tag).first()
-        return stored.users if stored else 0
+        self._sink = sink
+        self._folder = Folder(runner.spark, runner.root / "users")
+        self._records = self._folder.glob("[0-9]*")
+
+    def update(self, batch: MicroBatch, events: int, new_users: int) -> None:
+        earlier = [record for record in self._records if int(record.split("-")[0]) < batch.id]
+        users = new_users + (int(earlier[-1].split("-")[1]) if earlier else 0)
+        self._records = [*earlier[-1:], self._folder.new_name(f"{batch.id:012d}-{users}")]
+        self._folder.touch(self._records[-1])
+        for record in earlier[:-1]:
+            self._folder.discard(record)
+        mean = one_row(self._spark, doc_id=GLOBAL_DOC_ID, avg_interactions_per_user=events / users)
+        self._sink.write(mean, batch.tag, 1)

@@ -5,7 +5,7 @@ the window fills. In *batch* scope keyed results show only the last batch that t
 every revision of a window is appended; all rows then carry their ``batch_id``.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -14,8 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import EPOCH, instant, interval_text
 from clicktide.operators import kpis
 from clicktide.operators.codec import decode_events, decode_purchases
+from clicktide.operators.frames import latest
 from clicktide.operators.windows import ALLOWED_LATENESS, distrust_fast_clocks
 from clicktide.session import side_by_side
 from clicktide.sinks.results import (
@@ -32,7 +34,9 @@ from clicktide.sinks.results import (
     Sink,
     Target,
 )
-from clicktide.streaming.engagement import Engagement, user_changes
+from clicktide.streaming import tallies
+from clicktide.streaming.engagement import Engagement
+from clicktide.streaming.handover import HANDOVER, Handover
 from clicktide.streaming.runner import MicroBatch, StreamRunner
 from clicktide.streaming.throughput import ThroughputLedger
 from clicktide.workspace import cached
@@ -64,6 +68,14 @@ _WINDOWED = {
     EVENT_RATE: (kpis.event_rate, "event_rate_window"),
 }
 
+# The queries of cumulative scope. Sketches would slow down the plain counts, and only purchases may
+# move the watermark of the revenue.
+_QUERIES = {
+    "counts": (ITEM, USER, AVERAGE, FUNNEL, CATEGORY, EVENT_RATE),
+    "sketches": (ACTIVE_USERS,),
+    "purchases": (REVENUE,),
+}
+
 # The KPIs without a window. In batch scope they need no state.
 _TOTALS: dict[Result, Kpi] = {
     USER: kpis.user_totals,
@@ -100,6 +112,20 @@ class KpiSettings:
             if getattr(self, setting) <= timedelta(0):
                 raise ValueError(f"{setting} must be longer than zero")
 
+    @property
+    def widths(self) -> dict[Result, timedelta]:
+        """The width of each chosen KPI that has windows."""
+        return {r: getattr(self, _WINDOWED[r][1]) for r in self.results if r in _WINDOWED}
+
+    @property
+    def queries(self) -> dict[str, list[Result]]:
+        """The name of each streaming query, with the KPIs that it serves."""
+        served = _QUERIES
+        if self.scope == BATCH:
+            served = {"batch_totals": _TOTALS} | {f"batch_{r.name}": (r,) for r in _WINDOWED}
+        chosen = {name: [r for r in own if r in self.results] for name, own in served.items()}
+        return {name: results for name, results in chosen.items() if results}
+
 
 def input_columns(results: Iterable[Result]) -> list[str]:
     """The event columns that these KPIs need between them."""
@@ -108,8 +134,8 @@ def input_columns(results: Iterable[Result]) -> list[str]:
 
 def per_batch(result: Result) -> Result:
     """How ``result`` is stored in batch scope."""
-    is_windowed = result.keys == ("window_start",)
-    return replace(result.with_columns("batch_id bigint"), keys=() if is_windowed else result.keys)
+    keys = () if result.time else result.keys
+    return replace(result.with_columns("batch_id bigint"), keys=keys, time=None)
 
 
 def decoding_feed(messages: DataFrame) -> Feed:
@@ -130,65 +156,144 @@ def start_kpis(
 ) -> None:
     """Start or resume the queries that keep each chosen KPI in its own sink of ``target``."""
     feed = (lambda results: events) if isinstance(events, DataFrame) else events
-    if settings.scope == CUMULATIVE:
-        sinks = {result: target.table(result) for result in settings.results}
-        _start_cumulative(runner, feed, sinks, settings)
-    else:
-        sinks = {result: target.table(per_batch(result)) for result in settings.results}
-        _start_per_batch(runner, feed, sinks, settings)
-
+    sinks = claim_sinks(runner, target, settings)
+    start = _start_cumulative if settings.scope == CUMULATIVE else _start_per_batch
+    for name, results in settings.queries.items():
+        own = {result: sinks[result] for result in results}
+        start(runner, name, _credible(feed(results), settings), own, settings)
+
+
+def claim_sinks(runner: StreamRunner, target: Target, settings: KpiSettings) -> dict[Result, Sink]:
+    """Each KPI's sink. Refuses settings or stored rows that don't belong to the checkpoint."""
+    runner.pin("scope", settings.scope)
+    for result, width in settings.widths.items():
+        runner.pin(_WINDOWED[result][1], width.total_seconds())
+    sinks = {}
+    for name, results in settings.queries.items():
+        runner.pin(name, "+".join(result.name for result in results))
+        for result in results:
+            sinks[result] = target.table(per_batch(result) if settings.scope == BATCH else result)
+            if not runner.root.holds(f"{HANDOVER}/{name}"):
+                runner.claim(name, sinks[result])
+    return sinks
+
+
+def seed_kpis(
+    runner: StreamRunner, history: DataFrame, target: Target, settings: KpiSettings = KpiSettings()
+) -> None:
+    """Store the KPIs of ``history``, and have ``start_kpis`` carry on from them.
 
-def _windowed(runner: StreamRunner, feed: Feed, result: Result, settings: KpiSettings) -> DataFrame:
-    kpi, setting = _WINDOWED[result]
-    width = getattr(settings, setting)
-    runner.pin(setting, width.total_seconds())
-    events = feed([result])
-    if settings.max_clock_lead is not None:
-        events = distrust_fast_clocks(events, settings.max_clock_lead)
-    return kpi(events, width, settings.lateness)
+    The stream will skip all that arrived up to the history's last arrival. Seeding again, at any
+    time, changes nothing.
+    """
+    if Handover.find(runner):
+        return
+    if settings.scope == BATCH or any(map(runner.root.holds, settings.queries)):
+        raise ValueError("only cumulative KPIs that have not been streamed yet can be seeded")
+    sinks, events = claim_sinks(runner, target, settings), _credible(history, settings)
+    for name in settings.queries:
+        runner.root.touch(f"{HANDOVER}/{name}")
+
+    def store(result: Result) -> None:
+        width = settings.widths.get(result)
+        rows = _WINDOWED[result][0](events, width) if width else _TOTALS[result](events)
+        sinks[result].write(kpis.throughput_of_counts(rows) if result == ITEM else rows, HANDOVER)
+
+    side_by_side(runner.spark, [partial(store, result) for result in sinks])
+    increments = {
+        name: tallies.summed(tallies.increments(events, results, settings.widths))
+        for name, results in settings.queries.items()
+    }
+    Handover.record(runner, increments, latest(history, "arrived_at"))
+
+
+def _credible(events: DataFrame, settings: KpiSettings) -> DataFrame:
+    lead = settings.max_clock_lead
+    if lead is None or "event_time" not in events.columns:
+        return events
+    return distrust_fast_clocks(events, lead)
 
 
 def _start_cumulative(
-    runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
+    runner: StreamRunner,
+    name: str,
+    events: DataFrame,
+    sinks: Mapping[Result, Sink],
+    settings: KpiSettings,
 ) -> None:
-    for result, sink in sinks.items():
-        runner.claim(USER.name if result == AVERAGE else result.name, sink)
-    if USER in sinks or AVERAGE in sinks:
-        # Users are counted as they first appear, so the mean cannot be taken up later.
-        runner.pin("keeps_average", AVERAGE in sinks)
-        engagement = Engagement(runner, sinks.get(USER), sinks.get(AVERAGE))
-        runner.start(USER.name, user_changes(feed([USER])), engagement)
-    for result, sink in sinks.items():
-        if result == ITEM:
-            ledger = ThroughputLedger(runner, sink, settings.item_window, settings.lateness)
-            runner.start(result.name, _windowed(runner, feed, result, settings), ledger)
-        elif result in _WINDOWED:
-            runner.start_into(result.name, _windowed(runner, feed, result, settings), sink)
-        elif result not in (USER, AVERAGE):
-            runner.start_into(result.name, _TOTALS[result](feed([result])), sink)
+    if handover := Handover.find(runner):
+        events = handover.after_cutover(events)
+    elif runner.root.holds(HANDOVER):
+        raise ValueError("seeding this checkpoint stopped midway; seed it again")
+    closing = {}
+    if any(result in _WINDOWED for result in sinks):
+        # No event moves the watermark past its own arrival, so a fast clock closes no windows early.
+        clock = F.greatest("event_time", instant(EPOCH))
+        clock = F.least(clock, "arrived_at") if "arrived_at" in events.columns else clock
+        lateness = interval_text(runner.lateness(settings.lateness))
+        events = events.withColumn("clock", clock).withWatermark("clock", lateness)
+        closing = events.schema["clock"].metadata
+    rows = tallies.increments(events, sinks, settings.widths)
+    if handover:
+        rows = handover.with_history(rows, name)
+    # Like the column that ``window`` makes, this one takes on the mark by which Spark closes state.
+    rows = rows.withMetadata("closes_at", closing)
+    runner.start(name, tallies.running_tallies(rows, sinks), _TallyWriter(runner, sinks))
+
+
+class _TallyWriter:
+    """Hands each batch of changed tallies to the sinks, side by side."""
+
+    def __init__(self, runner: StreamRunner, sinks: Mapping[Result, Sink]):
+        self._direct = {r: sink for r, sink in sinks.items() if r not in (ITEM, AVERAGE)}
+        self._ledger = ThroughputLedger(runner, sinks[ITEM]) if ITEM in sinks else None
+        self._engagement = Engagement(runner, sinks[AVERAGE]) if AVERAGE in sinks else None
+
+    def __call__(self, batch: MicroBatch) -> None:
+        writes = [partial(self._write, batch, result) for result in self._direct]
+        if len(writes) == 1 and not (self._ledger or self._engagement):
+            return writes[0](None)
+        with cached(batch.rows) as changed:
+            items, events, new_users, *counts = changed.selectExpr(
+                f"count_if({tallies.is_stored_in(ITEM)})",
+                f"max(events) filter (where kpi = '{AVERAGE.name}')",
+                f"count_if(kpi = '{USER.name}' and is_new)" if self._engagement else "0",
+                *(f"count_if({tallies.is_stored_in(result)})" for result in self._direct),
+            ).first()
+            jobs = [partial(self._ledger.update, changed, batch.tag)] if items else []
+            jobs += [partial(self._engagement.update, batch, events, new_users)] if events else []
+            jobs += [partial(write, count) for write, count in zip(writes, counts)]
+            side_by_side(changed.sparkSession, jobs)
+
+    def _write(self, batch: MicroBatch, result: Result, count: int | None) -> None:
+        self._direct[result].write(tallies.result_rows(batch.rows, result), batch.tag, count)
 
 
 def _start_per_batch(
-    runner: StreamRunner, feed: Feed, sinks: dict[Result, Sink], settings: KpiSettings
+    runner: StreamRunner,
+    name: str,
+    events: DataFrame,
+    sinks: Mapping[Result, Sink],
+    settings: KpiSettings,
 ) -> None:
-    totals = {result: sinks[result] for result in _TOTALS if result in sinks}
-    if totals:
-        # One query serves them all. Columns are not pruned across its callback, hence the select.
-        needed = feed(totals).select(*input_columns(totals))
-        runner.start("batch_totals", needed, partial(_store_totals, totals))
-    for result, sink in sinks.items():
-        if result in _WINDOWED:
-            handle = partial(_store_batch, sink)
-            if result == ITEM:
-                handle = partial(handle, kpi=kpis.throughput_of_counts)
-            runner.start(f"batch_{result.name}", _windowed(runner, feed, result, settings), handle)
+    result, sink = next(iter(sinks.items()))
+    if result in _TOTALS:
+        # Columns are not pruned across the callback, hence the select.
+        runner.start(name, events.select(*input_columns(sinks)), partial(_store_totals, sinks))
+        return
+    aggregate, _ = _WINDOWED[result]
+    windows = aggregate(events, settings.widths[result], runner.lateness(settings.lateness))
+    handle = partial(_store_batch, sink)
+    if result == ITEM:
+        handle = partial(handle, kpi=kpis.throughput_of_counts)
+    runner.start(name, windows, handle)
 
 
 def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) -> None:
     sink.write(kpi(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.tag)
 
 
-def _store_totals(sinks: dict[Result, Sink], batch: MicroBatch) -> None:
+def _store_totals(sinks: Mapping[Result, Sink], batch: MicroBatch) -> None:
     writes = [partial(_store_batch, sinks[result], batch, _TOTALS[result]) for result in sinks]
     shared = kpis.user_totals(batch.rows) if sinks.keys() == {USER, AVERAGE} else batch.rows
     with cached(shared) if len(writes) > 1 else nullcontext():

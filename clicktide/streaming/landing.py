@@ -4,33 +4,32 @@ Parsing JSON costs far more than any KPI. Jobs that read this table instead of t
 parsing, read only their columns and can prune by date.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.time import utc_date
-from clicktide.schema import LANDED_EVENT
+from clicktide.schema import LANDED_EVENT, ddl
+from clicktide.sinks.results import Result
+from clicktide.sinks.store import ResultTable
 from clicktide.streaming.runner import StreamRunner
 
-LANDED_TABLE = T.StructType(LANDED_EVENT.fields + [T.StructField("event_date", T.DateType())])
+LANDED = Result("landing", ddl(LANDED_EVENT), time="event_time")
 
 
 def start_landing(runner: StreamRunner, events: DataFrame, path: str) -> StreamingQuery:
     """Append every decoded message exactly once, however late or broken.
 
     There is no shuffle, so a date that holds most of the events is still written by all tasks.
-    Spark's file sink logs the files of each batch, and readers ignore all others.
+    Small batches are merged as they pile up, and no log of files grows with the running time.
     """
-    dated = events.select(*LANDED_EVENT.names, utc_date("event_time").alias("event_date"))
-    writer = dated.writeStream.format("parquet").partitionBy("event_date").option("path", path)
-    return runner.start_writer("landing", writer)
-
-
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The events of all completed batches."""
-    return spark.read.schema(LANDED_TABLE).parquet(path)
+    return runner.start_into(LANDED.name, events, ResultTable(runner.spark, path, LANDED), "append")
 
 
-def stream_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed events as a stream, batch by batch as they complete."""
-    return spark.readStream.schema(LANDED_TABLE).parquet(path)
+def read_landed(
+    spark: SparkSession, path: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The events of all completed batches, or those dated from ``since`` and before ``until``."""
+    events = ResultTable(spark, path, LANDED).read(since=since, until=until)
+    return events.withColumn("event_date", utc_date("event_time"))

@@ -53,7 +53,7 @@ def start_trending_items(
             if changed.count():
                 board.write(leaders, batch.tag)
 
-    items = events.where(all_present("item_id"))
+    items, lateness = events.where(all_present("item_id")), runner.lateness(lateness)
     counts = by_window(items, width, "item_id", slide=slide, lateness=lateness).count()
     counts = counts.select("window_start", "item_id", F.col("count").alias("events"))
     runner.claim(TRENDING.name, board)

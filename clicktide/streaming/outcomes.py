@@ -5,6 +5,7 @@ one busy session id makes quadratic. Here the recent events are carried from bat
 table instead, and the skew-proof operators of ``clicktide.operators.conversions`` run over them.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from clicktide.functions.measures import all_present, is_purchase
 from clicktide.functions.time import instant, shifted
 from clicktide.operators import conversions
-from clicktide.operators.frames import latest
+from clicktide.operators.frames import latest, union_all
 from clicktide.operators.windows import ALLOWED_LATENESS
-from clicktide.schema import CLICK, PURCHASE
+from clicktide.schema import CLICK, PRICE, PURCHASE
 from clicktide.sinks.results import Result, Sink
 from clicktide.sinks.store import ResultTable
 from clicktide.streaming.runner import MicroBatch, StreamRunner
 from clicktide.workspace import cached
 
-_CART_DETAILS = "user_id string, item_id string, price_usd decimal(12,2)"
+log = logging.getLogger(__name__)
+
+_CART_DETAILS = f"user_id string, item_id string, price_usd {PRICE.simpleString()}"
 _SESSION_EVENT = "session_id string, event_time timestamp, interaction_type string"
 _END = "end"
 
@@ -42,9 +45,9 @@ RECENT_CLICKS = Result("recent_clicks", _SESSION_EVENT)
 class Outcomes:
     """Appends each row of ``decide(events)`` to ``sink`` once, when the horizon passes its ``due``.
 
-    The horizon runs ``lateness`` behind the latest event. An outcome depends only on events up to
-    ``reach`` before it is due, so older ones are forgotten. An outcome that is already overdue when
-    its event arrives is dropped as late.
+    The horizon runs ``lateness`` behind the latest event, and stands still while the run is
+    catching up. An outcome depends only on events up to ``reach`` before it is due, so older ones
+    are forgotten. Events that arrive behind the horizon may come too late to count, and are logged.
     """
 
     decide: Callable[[DataFrame], DataFrame]
@@ -53,6 +56,7 @@ class Outcomes:
     lateness: timedelta
     recent: ResultTable
     sink: Sink
+    is_catching_up: bool
 
     def __call__(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as arrived:
@@ -62,24 +66,36 @@ class Outcomes:
             if self.recent.has(_END):
                 raise RuntimeError("events arrived after the end of the stream was declared")
             carried, reached = self._carried()
-            now = max(newest, reached or newest)
-            events = carried.unionByName(arrived.where(self._still_matters(reached)))
+            behind = ~self._is_after_horizon(F.col("event_time"), reached)
+            if reached and (late := arrived.where(behind).count()):
+                log.warning("batch %d: %d events arrived behind the horizon", batch.id, late)
+            arrived = arrived.where(self._still_matters(reached))
+            if self.is_catching_up:
+                return self.recent.write(arrived, batch.tag)
+
+            now, events = max(newest, reached or newest), carried.unionByName(arrived)
             outcomes = self.decide(events).where(self._is_open(reached) & ~self._is_open(now))
+            clock = events.sparkSession.sql("SELECT 1").select(instant(now).alias("event_time"))
             # In this order a crash between the two writes repeats the batch from the same state.
             self.sink.write(outcomes, batch.tag)
-            self.recent.replace(events.where(self._still_matters(now)).distinct(), batch.tag)
+            remaining = events.where(self._still_matters(now)).distinct()
+            self.recent.replace(union_all([remaining, clock]), batch.tag)
 
     def finish(self) -> None:
         """Decide everything still open. Call it after the query has handled its last batch."""
-        carried, reached = self._carried()
-        if reached is not None:
+        if self.recent.is_written():
+            carried, reached = self._carried()
             self.sink.write(self.decide(carried).where(self._is_open(reached)), _END)
             self.recent.replace(carried.limit(0), _END)
 
+    def carried(self) -> DataFrame:
+        """The events that may still bear on an outcome."""
+        return self.recent.read().where("session_id is not null")
+
     def _carried(self) -> tuple[DataFrame, datetime | None]:
-        """The carried events and the latest event time so far, whose event is always among them."""
-        carried = self.recent.read()
-        return carried, latest(carried, "event_time") if self.recent.is_written() else None
+        """Also the time that has moved the horizon, which is kept as a row without a session."""
+        clock = self.recent.read().where("session_id is null")
+        return self.carried(), latest(clock, "event_time") if self.recent.is_written() else None
 
     def _is_after_horizon(self, time: Column, newest: datetime | None) -> Column:
         return F.lit(True) if newest is None else shifted(time, self.lateness) > instant(newest)
@@ -106,6 +122,7 @@ def start_attribution(
         lateness=lateness,
         recent=runner.side_table(RECENT_CLICKS),
         sink=sink,
+        is_catching_up=runner.is_catching_up,
     )
     relevant = events.where(
         all_present("session_id", "event_time") & F.col("interaction_type").isin(CLICK, PURCHASE)
@@ -134,6 +151,7 @@ def start_cart_alerts(
         lateness=lateness,
         recent=runner.side_table(RECENT_CARTS),
         sink=sink,
+        is_catching_up=runner.is_catching_up,
     )
     purchases = events.where(all_present("session_id", "event_time") & is_purchase())
     stream = conversions.first_carts(events).unionByName(

@@ -1,15 +1,24 @@
 """Recognising redelivered events on a stream of decoded messages."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.files import Folder
 from clicktide.functions.measures import all_present
-from clicktide.functions.time import interval_text
-from clicktide.operators.skew import SALTS
+from clicktide.functions.time import MICROSECOND, instant, micros, micros_between, window_number
+from clicktide.operators.frames import latest
 from clicktide.schema import ARRIVAL_ORDER, EVENT_IDENTITY
+from clicktide.sinks.results import Result
 from clicktide.streaming.novelty import is_new_group, with_batch_time
+from clicktide.streaming.runner import MicroBatch, StreamRunner
+from clicktide.workspace import cached
+
+RECENT_COPIES = Result("recent_copies", "session_id string, event_id string, arrived_at timestamp")
+
+_KEPT = "kept_events"
 
 
 def _identity() -> Column:
@@ -19,21 +28,70 @@ def _identity() -> Column:
     return F.struct(*EVENT_IDENTITY, position.alias("position"))
 
 
-def drop_redelivered(events: DataFrame, within: timedelta) -> DataFrame:
-    """Keep one of the copies of an event that arrive ``within`` this time of each other.
+def without_redeliveries(events: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The ``events`` whose previous copy, dropped or not, arrived more than ``within`` before.
 
-    State is bounded by that time. It is measured by arrival, so wrong or missing event times lose
-    nothing; ``within`` must exceed the lag between the broker's partitions. Copies are first
-    thinned out under a salt, so that an event which is resent endlessly does not land on one task.
+    ``earlier`` has the last arrival of events from before this table. Time is cut into stretches of
+    ``within``: only an event's first copy in a stretch can stay, and only the stretch before can
+    decide that. This takes one aggregate, so an event that is resent endlessly is no hot key.
     """
-    salt = F.pmod(F.xxhash64("partition_no", "msg_offset"), SALTS)
-    return (
-        events.withColumns({"_identity": _identity(), "_salt": salt})
-        .withWatermark("arrived_at", interval_text(within))
-        .dropDuplicatesWithinWatermark(["_identity", "_salt"])
-        .dropDuplicatesWithinWatermark(["_identity"])
-        .drop("_identity", "_salt")
+    details = [name for name in events.columns if name not in (*EVENT_IDENTITY, *ARRIVAL_ORDER)]
+    identified = all_present(*EVENT_IDENTITY)
+    stretch = window_number("arrived_at", within + MICROSECOND)
+    copy, arrival, null = F.struct(*ARRIVAL_ORDER, *details), F.col("arrived_at"), F.lit(None)
+
+    def spread(rows: DataFrame, *in_own_stretch: Column) -> DataFrame:
+        both = F.stack(F.lit(2), stretch, *in_own_stretch, stretch + 1, null, arrival)
+        return rows.select(*EVENT_IDENTITY, both.alias("stretch", "copy", "before"))
+
+    gap = micros_between("before", "copy.arrived_at")
+    firsts = (
+        spread(events.where(identified), copy, null)
+        .union(spread(earlier, null, arrival))
+        .groupBy(*EVENT_IDENTITY, "stretch")
+        .agg(F.min("copy").alias("copy"), F.max("before").alias("before"))
+        .where(F.col("copy").isNotNull() & (gap.isNull() | (gap > micros(within))))
     )
+    return events.where(~identified).unionByName(firsts.select(*EVENT_IDENTITY, "copy.*"))
+
+
+def drop_redelivered(
+    runner: StreamRunner, events: DataFrame, within: timedelta, columns: Sequence[str]
+) -> DataFrame:
+    """Start a query that applies ``without_redeliveries``; returns the stream of what it keeps.
+
+    Spark's own deduplication keeps an arbitrary copy and may forget it early or late, so the result
+    would depend on the batches. Here each event's last arrival is carried in a table until it is
+    ``within`` behind the newest. Batches must come in arrival order. The kept events' ``columns``
+    pass through a folder beside the checkpoint, which a run that finishes has filled on return.
+    """
+    recent, kept = runner.side_table(RECENT_COPIES), Folder(runner.spark, runner.root / _KEPT)
+    events = events.select(*EVENT_IDENTITY, *ARRIVAL_ORDER, *columns)
+    passed_on = ["arrived_at", *columns]
+
+    def pass_on(batch: MicroBatch) -> None:
+        with cached(batch.rows) as arrived:
+            newest, earlier = latest(arrived, "arrived_at"), recent.read()
+            if newest is None:
+                return
+            # In this order a crash between the two writes repeats the batch from the same state.
+            if not kept.holds(batch.tag):
+                hidden = runner.root.new_name("unfinished")
+                fresh = without_redeliveries(arrived, earlier, within).select(passed_on)
+                fresh.write.parquet(runner.root / hidden)
+                runner.root.move(hidden, f"{_KEPT}/{batch.tag}")
+            seen = arrived.where(all_present(*EVENT_IDENTITY)).select(earlier.columns).union(earlier)
+            seen = seen.where(F.col("arrived_at") >= instant(newest - within))
+            last = seen.groupBy(*EVENT_IDENTITY).agg(F.max("arrived_at").alias("arrived_at"))
+            recent.replace(last, batch.tag)
+
+    runner.claim(RECENT_COPIES.name, recent)
+    runner.root.make_folder(_KEPT)
+    query = runner.start(RECENT_COPIES.name, events, pass_on, mode="append")
+    if runner.interval is None:
+        query.awaitTermination()
+    reader = runner.spark.readStream.schema(events.select(passed_on).schema)
+    return reader.option("recursiveFileLookup", True).parquet(kept.path)
 
 
 def first_copies(events: DataFrame, *columns: str) -> DataFrame:

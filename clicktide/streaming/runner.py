@@ -5,12 +5,14 @@ import zlib
 from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.files import Folder
 from clicktide.functions.time import interval_text
+from clicktide.operators.windows import CLOCK_LEAD
 from clicktide.session import LOCAL_CHECKPOINT_SETTINGS
 from clicktide.sinks.results import Result, Sink
 from clicktide.sinks.store import STREAM_TAG, ResultTable
@@ -31,7 +33,11 @@ STREAM_DEFAULTS = {
 # In update mode a batch without input emits nothing, and the next real one evicts the same state.
 UPDATE_MODE_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A lateness that spans all event times, and so holds the watermark where it is.
+UNLIMITED_LATENESS = 6 * CLOCK_LEAD
+
 _POLL_SECONDS = 0.1
+_LONGEST_PIN = 180
 _starting = threading.Lock()
 
 
@@ -49,6 +55,9 @@ class StreamRunner:
     Without an ``interval`` each query works off what is available and finishes. With one they run
     until stopped; a zero interval starts each batch as soon as the last is done. ``after_batch`` is
     called with the batch id once a batch is handled. Leaving a ``with`` block stops all queries.
+
+    A run without an ``interval`` is *catching up* unless ``catch_up`` is false: its queries hold
+    their watermarks, so nothing in the backlog is late, however it is cut into batches.
     """
 
     def __init__(
@@ -57,10 +66,12 @@ class StreamRunner:
         checkpoint_root: str,
         interval: timedelta | None = None,
         after_batch: Callable[[int], None] | None = None,
+        catch_up: bool = True,
     ):
         self.spark = spark
         self.root = Folder(spark, checkpoint_root)
         self.interval = interval
+        self.is_catching_up = catch_up and interval is None
         self.queries: dict[str, StreamingQuery] = {}
         self._after_batch = after_batch
 
@@ -70,6 +81,10 @@ class StreamRunner:
     def __exit__(self, *exception) -> None:
         self.stop()
 
+    def lateness(self, allowed: timedelta) -> timedelta:
+        """The lateness that a query of this run must use in place of ``allowed``."""
+        return UNLIMITED_LATENESS if self.is_catching_up else allowed
+
     def start(
         self,
         name: str,
@@ -144,17 +159,21 @@ class StreamRunner:
 
     def pin(self, setting: str, value: object) -> None:
         """Record a setting that the state depends on, and refuse to resume with another value."""
-        marker = f"settings/{setting}={value}"
+        text = quote(str(value), safe="")
+        if len(text) > _LONGEST_PIN:
+            text = f"{zlib.crc32(text.encode()):08x}...{text[-_LONGEST_PIN:]}"
+        marker = f"settings/{setting}={text}"
         recorded = self.root.glob(f"settings/{setting}=*")
         if not recorded:
             self.root.touch(marker)
         elif recorded != [marker]:
-            earlier = recorded[0].partition("=")[2]
+            earlier = unquote(recorded[0].partition("=")[2])
             raise ValueError(f"this checkpoint was made with {setting}={earlier}, not {value}")
 
     def side_table(self, result: Result) -> ResultTable:
         """A table for what a query carries from batch to batch, kept beside the checkpoints."""
-        return ResultTable(self.spark, self.root / f"tables/{result.name}", result, None)
+        path = self.root / f"tables/{result.name}"
+        return ResultTable(self.spark, path, result, keep_superseded=timedelta(0))
 
     def wait(self) -> None:
         """Block until all queries have finished, or with an interval until one is stopped.

@@ -62,5 +62,5 @@ def start_catalog_sales(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Keep sales and discount per window and catalog category in ``sink``."""
-    sales = sales_by_catalog_category(events, catalog, width, lateness)
+    sales = sales_by_catalog_category(events, catalog, width, runner.lateness(lateness))
     return runner.start_into(CATALOG_SALES.name, sales, sink)

@@ -8,8 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators.codec import decode_events
-from clicktide.sinks.results import Stamped
+from clicktide.schema import EVENT_IDENTITY
+from clicktide.sinks.results import Stamped, Target
 from clicktide.sinks.search_index import DEFAULT_NODES
+from clicktide.sinks.store import KEEP_SUPERSEDED
 from clicktide.sinks.targets import open_target
 from clicktide.sources.topics import (
     DEFAULT_BROKERS,
@@ -20,8 +22,15 @@ from clicktide.sources.topics import (
     open_topic,
     topic_name,
 )
-from clicktide.streaming.kpis import KpiSettings, decoding_feed, start_kpis
-from clicktide.streaming.landing import start_landing, stream_landed
+from clicktide.streaming.kpis import (
+    KpiSettings,
+    claim_sinks,
+    decoding_feed,
+    input_columns,
+    seed_kpis,
+    start_kpis,
+)
+from clicktide.streaming.landing import start_landing
 from clicktide.streaming.redelivery import drop_redelivered
 from clicktide.streaming.runner import StreamRunner
 
@@ -40,10 +49,13 @@ class ServiceSettings:
             requests, or a folder for Parquet results.
         start: ``latest`` or ``earliest``; where to begin when there is no checkpoint.
         interval: Time between batches. ``None`` works off the backlog and finishes.
-        landing: Folder in which to land the decoded events, so that the topic is read and parsed
-            once instead of once per KPI.
-        deduplicate_within: Drop copies of an event that arrive within this time. Needs ``landing``.
+        catch_up: Whether windows stay open until the backlog is done, so that none of it is late.
+            Turn it off for runs on a schedule, whose windows would otherwise never close.
+        landing: Folder in which to land every decoded message as well, for other jobs to read.
+        deduplicate_within: Don't count a message whose previous copy arrived within this time.
         stamp: Whether stored rows carry their write time.
+        keep_superseded: How long a reader of Parquet results may take.
+        source_options, target_options: Passed to the two connectors.
     """
 
     checkpoint_root: str
@@ -52,10 +64,12 @@ class ServiceSettings:
     target: str = DEFAULT_NODES
     start: str = LATEST
     interval: timedelta | None = timedelta(0)
+    catch_up: bool = True
     kpis: KpiSettings = KpiSettings()
     landing: str | None = None
     deduplicate_within: timedelta | None = None
     stamp: bool = False
+    keep_superseded: timedelta = KEEP_SUPERSEDED
     source_options: Mapping[str, str] = field(default_factory=dict)
     target_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -64,34 +78,56 @@ class ServiceSettings:
         check_start(self.start)
         if not self.checkpoint_root.strip():
             raise ValueError("the checkpoint root is blank")
-        if self.deduplicate_within and not self.landing:
-            raise ValueError("events are deduplicated as they are landed, so set landing too")
+        if self.deduplicate_within and self.deduplicate_within < timedelta(0):
+            raise ValueError("deduplicate_within cannot be negative")
+
 
+def _target(spark: SparkSession, settings: ServiceSettings) -> Target:
+    target = open_target(spark, settings.target, settings.target_options, settings.keep_superseded)
+    return Stamped(target) if settings.stamp else target
 
-def _landed(runner: StreamRunner, messages: DataFrame, settings: ServiceSettings) -> DataFrame:
-    events = decode_events(messages)
-    if settings.deduplicate_within:
-        events = drop_redelivered(events, settings.deduplicate_within)
-    landing = start_landing(runner, events, settings.landing)
-    if runner.interval is None:
-        # The KPI queries will only see what has landed by the time they start.
-        landing.awaitTermination()
-    return stream_landed(runner.spark, settings.landing)
+
+def seed_service(history: DataFrame, settings: ServiceSettings) -> None:
+    """Fill the target from ``history``, so that the service carries on from those totals."""
+    spark = history.sparkSession
+    runner = StreamRunner(spark, settings.checkpoint_root)
+    seed_kpis(runner, history, _target(spark, settings), settings.kpis)
 
 
 def start_service(runner: StreamRunner, settings: ServiceSettings) -> None:
-    """Start or resume the service's queries on ``runner``."""
-    spark = runner.spark
+    """Start or resume the service's queries on ``runner``.
+
+    A checkpoint's positions and totals hold for one input and one target only. Resuming with others
+    would count events twice or not at all, so it is refused before anything starts.
+    """
+    spark, within = runner.spark, settings.deduplicate_within
     topic = open_topic(settings.source, settings.topic, settings.source_options)
+    target = _target(spark, settings)
+    runner.pin("topic", topic.name)
+    for name in ("source", "target", "landing", "deduplicate_within"):
+        runner.pin(name, str(getattr(settings, name)).rstrip("/"))
+
     messages = topic.stream(spark, settings.checkpoint_root, settings.start)
-    events = _landed(runner, messages, settings) if settings.landing else decoding_feed(messages)
-    target = open_target(spark, settings.target, settings.target_options)
-    start_kpis(runner, events, Stamped(target) if settings.stamp else target, settings.kpis)
+    events = decoding_feed(messages)
+    if settings.landing or within is not None:
+        claim_sinks(runner, target, settings.kpis)
+    if settings.landing:
+        start_landing(runner, decode_events(messages), settings.landing)
+    if within is not None:
+        needed = input_columns(settings.kpis.results)
+        decoded = decode_events(messages, [*EVENT_IDENTITY, *needed])
+        events = drop_redelivered(runner, decoded, within, needed)
+    start_kpis(runner, events, target, settings.kpis)
     log.info("reading %s with the queries %s", topic.name, ", ".join(runner.queries))
 
 
 def run_service(spark: SparkSession, settings: ServiceSettings) -> None:
-    """Run until the backlog is done or a query stops. If one KPI fails, the whole service ends."""
-    with StreamRunner(spark, settings.checkpoint_root, settings.interval) as runner:
-        start_service(runner, settings)
-        runner.wait()
+    """Work off the backlog, then follow the topic until a query stops, if there is an interval.
+
+    If one KPI fails, the whole service ends.
+    """
+    root, catch_up = settings.checkpoint_root, settings.catch_up
+    for interval in dict.fromkeys([None, settings.interval] if catch_up else [settings.interval]):
+        with StreamRunner(spark, root, interval, catch_up=catch_up) as runner:
+            start_service(runner, settings)
+            runner.wait()

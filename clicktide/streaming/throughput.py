@@ -1,83 +1,66 @@
 """Each item's busiest and quietest window over a whole stream.
 
 Spark keeps the count of every open window, but cannot aggregate those counts again in update mode.
-Nor can a running minimum be kept, because the count of an open window still grows. So the counts go
-into a ledger, from which the items of each batch are rolled up. Closed windows are folded into one
-row per item, which keeps the ledger from growing with time.
+Nor can a running minimum be kept, because the count of an open window still grows. So a ledger has
+one row per item, which says how many of its windows have each count. A window that grows moves from
+its old count to its new one. The ledger knows no single window, so it does not grow with time or
+with a backlog.
 """
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import shifted
-from clicktide.operators.kpis import combined_throughput
 from clicktide.session import side_by_side
 from clicktide.sinks.results import ITEM, Result, Sink
-from clicktide.streaming.runner import MicroBatch, StreamRunner
+from clicktide.streaming.runner import StreamRunner
+from clicktide.streaming.tallies import ITEM_IN_BATCH
 from clicktide.workspace import counted
 
-FOLD_EVERY = 8
-
-# One row per change of a window's count. A null ``window_start`` stands for all closed windows.
-LEDGER = Result("item_windows", f"{ITEM.columns}, window_start timestamp")
+LEDGER = Result(
+    "item_window_sizes",
+    "item_id string, sizes array<struct<events: bigint, windows: bigint>>",
+    ("item_id",),
+)
 
 
 class ThroughputLedger:
-    """Handles batches of changed ``item_window_counts`` and upserts their items into ``sink``."""
+    """Upserts into ``sink`` the items whose windows a batch of tallies has changed."""
 
-    def __init__(
-        self,
-        runner: StreamRunner,
-        sink: Sink,
-        width: timedelta,
-        lateness: timedelta,
-        fold_every: int = FOLD_EVERY,
-    ):
-        self._spark = runner.spark
+    def __init__(self, runner: StreamRunner, sink: Sink):
         self._ledger = runner.side_table(LEDGER)
         self._sink = sink
-        self._open_for = width + lateness
-        self._fold_every = fold_every
-
-    def __call__(self, batch: MicroBatch) -> None:
-        counts = [f"events as {metric}" for metric in ITEM.values]
-        changes = batch.rows.selectExpr("item_id", *counts, "window_start", "true as changed")
-        with counted(changes) as count:
-            if not count:
-                return
-            windows = changes
-            if self._ledger.is_written():
-                earlier = self._ledger.read_for(changes, ["item_id"], before=batch.tag)
-                windows = _latest_counts(changes.union(earlier.selectExpr("*", "false")))
-            items = windows.groupBy("item_id").agg(*combined_throughput(), _any_changed())
-            record = partial(self._ledger.write, changes, batch.tag, count)
-            publish = partial(self._sink.write, items.where("changed"), batch.tag)
-            side_by_side(self._spark, [publish, record])
-        if self._ledger.is_compaction_due(self._fold_every):
-            self._ledger.compact(partial(self._fold_closed, self._ledger.read(before=batch.tag)))
-
-    def _fold_closed(self, earlier: DataFrame, ledger: DataFrame) -> DataFrame:
-        """The next batch drops events behind the watermark that the ``earlier`` batches set."""
-        reached = earlier.agg(F.max("window_start")).scalar()
-        is_closed = shifted("window_start", self._open_for) <= reached
-        start = F.when(is_closed, None).otherwise(F.col("window_start"))
-        windows = _latest_counts(ledger).withColumn("window_start", start)
-        return windows.groupBy("item_id", "window_start").agg(*combined_throughput())
-
-
-def _any_changed() -> Column:
-    return F.bool_or("changed").alias("changed")
-
-
-def _latest_counts(ledger: DataFrame) -> DataFrame:
-    """One row per item and window. Counts only grow, so the greatest is the latest.
 
-    The shuffle by item also serves the rollup that follows. It cannot be skewed: however busy an
-    item is, it has one row per window and batch.
-    """
-    keys = ["item_id", "window_start"]
-    greatest = [F.max(name).alias(name) for name in ledger.columns if name not in keys]
-    return ledger.repartition("item_id").groupBy(*keys).agg(*greatest)
+    def update(self, tallies: DataFrame, tag: str) -> None:
+        changed = tallies.where(f"kpi in ('{ITEM.name}', '{ITEM_IN_BATCH}')").selectExpr(
+            "key as item_id", "window_start", "events"
+        )
+        # Of a window's two tallies, the greater is its count and the lesser what this batch added.
+        sizes = (
+            changed.groupBy("item_id", "window_start")
+            .agg(F.expr("max(events) as now"), F.expr("min(events) as added"))
+            .selectExpr("item_id", "stack(2, now, 1L, now - added, -1L) as (events, windows)")
+            .selectExpr("*", "true as changed")
+        )
+        if self._ledger.is_written():
+            earlier = self._ledger.read_for(changed, ["item_id"], before=tag)
+            sizes = sizes.union(earlier.selectExpr("item_id", "inline(sizes)", "false"))
+        figures = [
+            "max(events) as max_per_sec",
+            "min(events) as min_per_sec",
+            "sum(events * windows) as total_interactions",
+            "collect_list(struct(events, windows)) as sizes",
+            "bool_or(changed) as changed",
+        ]
+        items = (
+            sizes.groupBy("item_id", "events")
+            .agg(F.expr("sum(windows) as windows"), F.expr("bool_or(changed) as changed"))
+            .where("windows > 0")
+            .groupBy("item_id")
+            .agg(*map(F.expr, figures))
+            .where("changed")
+        )
+        with counted(items) as count:
+            writes = (partial(to.write, items, tag, count) for to in (self._sink, self._ledger))
+            side_by_side(tallies.sparkSession, writes)

@@ -10,7 +10,7 @@ from clicktide.functions.measures import all_present, is_purchase, purchase_reve
 from clicktide.functions.time import MINUTE, instant, interval_text, shifted
 from clicktide.operators.windows import ALLOWED_LATENESS, CLOCK_LEAD, leading_clock
 from clicktide.sinks.results import MONEY, Result, Sink
-from clicktide.streaming.runner import StreamRunner
+from clicktide.streaming.runner import UNLIMITED_LATENESS, StreamRunner
 
 VISITS = Result(
     "visits",
@@ -22,7 +22,8 @@ _END_MARKERS = "visits_end"
 
 
 def _end_of_time() -> Column:
-    return shifted(instant(datetime.max.replace(tzinfo=timezone.utc)), 2 * CLOCK_LEAD)
+    last = instant(datetime.max.replace(tzinfo=timezone.utc))
+    return shifted(last, 2 * CLOCK_LEAD + UNLIMITED_LATENESS)
 
 
 def start_visits(
@@ -42,7 +43,7 @@ def start_visits(
     clocked = known.withColumn("clock", leading_clock())
     visits = (
         clocked.unionByName(markers, allowMissingColumns=True)
-        .withWatermark("clock", interval_text(lateness))
+        .withWatermark("clock", interval_text(runner.lateness(lateness)))
         .where(F.col("clock") < _end_of_time())
         .groupBy("user_id", F.session_window("clock", interval_text(gap)))
         .agg(
@@ -57,7 +58,7 @@ def start_visits(
 
 
 def announce_end(runner: StreamRunner) -> None:
-    """Say that no events will follow those now waiting, so that the query closes all visits.
+    """Say that no events will follow those handled so far, so that the query closes all visits.
 
     This moves the watermark past every possible time; the checkpoint takes no events afterwards.
     """

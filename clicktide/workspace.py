@@ -3,14 +3,18 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,8 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/clicktide-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{shared_folder(spark)}/clicktide-{spark.sparkContext.applicationId}")
+    return folder / folder.new_name(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _materialized[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of those ``tables`` that ``materialize`` returned; none may be read again."""
+    for table in tables:
+        if path := _materialized.pop(table, None):
+            folder, _, name = path.rpartition("/")
+            Folder(table.sparkSession, folder).discard(name)
 
 
 @contextmanager

@@ -44,17 +44,17 @@ class Rig:
         """Each batch is stored, crashes before its commit, and is replayed by a new run."""
         for rows in batches:
             add_file(self.inbox, rows, self.schema)
-            with StreamRunner(self.spark, self.checkpoints, after_batch=_crash) as runner:
+            with StreamRunner(self.spark, self.checkpoints, None, _crash, catch_up=False) as runner:
                 start(runner, self.stream)
                 for query in runner.queries.values():
                     with pytest.raises(StreamingQueryException, match="crash before the commit"):
                         query.awaitTermination()
-            started = self.catch_up(start)
+            started = self.resume(start)
         return started
 
-    def catch_up(self, start):
-        """A new run that works off whatever is waiting."""
-        with StreamRunner(self.spark, self.checkpoints) as runner:
+    def resume(self, start):
+        """A new run that works off whatever is waiting, under the rules of a live stream."""
+        with StreamRunner(self.spark, self.checkpoints, catch_up=False) as runner:
             started, self.queries = start(runner, self.stream), runner.queries
             runner.wait()
         return started

@@ -53,6 +53,14 @@ def test_a_blank_topic_ends_with_status_1_before_spark_starts(monkeypatch, capsy
     assert "topic name is blank" in capsys.readouterr().err
 
 
+def test_connector_packages_and_settings_reach_the_session(spark, tables, tmp_path, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(cli, "build_session", lambda settings: seen.update(settings) or spark)
+    flags = ["--packages=a:b:1,c:d:2", "--conf", "spark.master=yarn"]
+    assert cli.main([*flags, "publish", tables, "--to", str(tmp_path / "lines")]) == 0
+    assert seen == {"spark.jars.packages": "a:b:1,c:d:2", "spark.master": "yarn"}
+
+
 def test_serve(spark, run, tables, tmp_path):
     source = ["--source", tables, "--topic=topic_messages", "--start=earliest", "--once"]
     folders = ["--target", tmp_path / "results", "--checkpoint-root", tmp_path / "checkpoints"]

@@ -66,6 +66,13 @@ def test_an_empty_result_sends_nothing(spark, services):
     assert not services.exists()
 
 
+def test_an_index_says_whether_it_has_been_written(spark, services):
+    users = SearchIndices(spark, f"http://{services}").table(USER)
+    assert not users.is_written()
+    users.write(spark.sql("SELECT 'u' AS user_id, 1 AS total_interactions"), "tag")
+    assert users.is_written()
+
+
 def test_addresses_choose_the_kind_of_topic():
     assert open_topic("kafka://a:1,b:2", " clicks\n") == KafkaTopic("a:1,b:2", "clicks")
     assert open_topic("/data", "clicks") == FolderTopic("/data", "clicks")

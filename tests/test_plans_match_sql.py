@@ -44,6 +44,7 @@ def test_only_estimates_models_and_free_text_lack_sql():
         "active_users_approx",
         "arrival_delay_quantiles",
         "audience_overlap",
+        "backfill_handover",
         "item_browse_rank",
         "item_recommendations",
         "kpi_service",
@@ -51,6 +52,7 @@ def test_only_estimates_models_and_free_text_lack_sql():
         "purchase_propensity",
         "reach_rollup",
         "stream_active_users",
+        "stream_deduplicated_kpis",
         "stream_heavy_hitters",
         "traffic_forecast",
         "user_segments",

@@ -9,16 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktide.functions.time import HOUR, SECOND
+from clicktide.maintenance.backfill import backfill
 from clicktide.operators import kpis
 from clicktide.schema import MESSAGE
 from clicktide.sinks.results import AVERAGE, CATEGORY, EVENT_RATE, ITEM, REVENUE, USER
 from clicktide.sinks.store import ResultStore
 from clicktide.sources.topics import EARLIEST, LATEST
-from clicktide.streaming.kpis import KpiSettings, start_kpis
+from clicktide.streaming.kpis import BATCH, KpiSettings, start_kpis
 from clicktide.streaming.progress import late_groups, progress_log
-from clicktide.streaming.runner import STREAM_DEFAULTS
-from clicktide.streaming.service import ServiceSettings, run_service
-from clicktide.streaming.throughput import LEDGER, ThroughputLedger
+from clicktide.streaming.runner import STREAM_DEFAULTS, StreamRunner
+from clicktide.streaming.service import ServiceSettings, run_service, seed_service
+from clicktide.streaming.throughput import LEDGER
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import add_file, at, event, frame, message
 from tests.streams import RUNS, Rig
@@ -39,7 +40,7 @@ def test_late_events_are_dropped_from_windows_only(spark, tmp_path, caplog):
 
     assert_rows(rig.store.read(EVENT_RATE), [(at(second), 1) for second in (0, 1, 180, 210)])
     assert_rows(rig.store.read(USER), [("u", 5)])
-    reports = [report for report in rig.queries["rps"].recentProgress if report.numInputRows]
+    reports = [report for report in rig.queries["counts"].recentProgress if report.numInputRows]
     assert [late_groups(report) for report in reports] == [0, 0, 0, 1]
     assert sum(report.stateOperators[0].numRowsRemoved for report in reports) == 2
     (warning,) = [record for record in caplog.records if record.levelno == logging.WARNING]
@@ -53,8 +54,8 @@ def test_a_longer_lateness_keeps_the_event(spark, tmp_path):
     assert_rows(rig.store.read(EVENT_RATE), [(at(2), 1), (at(210), 1), (at(211), 1)])
 
 
-@pytest.mark.parametrize("max_clock_lead, seconds", [(None, [0, 1, 1e7]), (HOUR, [0, 1, 2])])
-def test_a_fast_clock_closes_windows_unless_distrusted(spark, tmp_path, max_clock_lead, seconds):
+@pytest.mark.parametrize("max_clock_lead, seconds", [(None, [0, 1, 2, 1e7]), (HOUR, [0, 1, 2])])
+def test_a_fast_clock_closes_no_window_early(spark, tmp_path, max_clock_lead, seconds):
     rig = Rig(spark, tmp_path)
     batches = [[event(0), event(1e7, arrived_at=at(0))], [event(1)], [event(2)]]
     rig.run_through(batches, starter(rig, EVENT_RATE, max_clock_lead=max_clock_lead))
@@ -72,9 +73,8 @@ def test_empty_results_and_null_keys_are_not_written(spark, tmp_path):
 
 
 @RUNS
-def test_folding_closed_windows_keeps_throughput_exact(spark, tmp_path, monkeypatch, run):
-    monkeypatch.setattr("clicktide.sinks.store._NARROW_FROM_BYTES", 1)
-    rng, lateness = random.Random(5), 4 * SECOND
+def test_throughput_stays_exact_with_one_ledger_row_per_item(spark, tmp_path, run):
+    rng = random.Random(5)
     batches = [
         [event(rng.uniform(-3, 10) + 10 * number, item=rng.choice("AAABC")) for _ in range(150)]
         for number in range(5)
@@ -84,14 +84,13 @@ def test_folding_closed_windows_keeps_throughput_exact(spark, tmp_path, monkeypa
     rig = Rig(spark, tmp_path)
 
     def start(runner, events):
-        ledger = ThroughputLedger(runner, rig.store.table(ITEM), SECOND, lateness, fold_every=1)
-        runner.start(ITEM.name, kpis.item_window_counts(events, SECOND, lateness), ledger)
+        starter(rig, ITEM, lateness=4 * SECOND)(runner, events)
         return runner.side_table(LEDGER)
 
     ledger = run(rig, batches, start)
     everything = frame(spark, sum(batches, []))
     assert_rows(rig.store.read(ITEM), rows_of(kpis.item_throughput(everything)))
-    assert ledger.read().count() < kpis.item_window_counts(everything).count() / 2
+    assert ledger.read().count() == 4
 
 
 class Shop:
@@ -149,11 +148,68 @@ def test_rows_can_carry_their_write_time(shop):
     assert stored.where("written_at between now() - interval 5 minutes and now()").count() == 1
 
 
-def test_totals_are_not_overwritten_from_a_lost_checkpoint(shop, tmp_path):
+@pytest.mark.parametrize("chosen", [KpiSettings((USER,)), KpiSettings((EVENT_RATE,), BATCH)])
+def test_nothing_is_written_again_from_a_lost_checkpoint(shop, tmp_path, chosen):
     shop.send(event())
-    shop.serve()
+    shop.serve(kpis=chosen)
     with pytest.raises(ValueError, match="not written from this checkpoint"):
-        shop.serve(checkpoint_root=str(tmp_path / "another"))
+        shop.serve(kpis=chosen, checkpoint_root=str(tmp_path / "another"))
+
+
+def test_a_checkpoint_serves_one_input_scope_and_target(shop, tmp_path):
+    shop.send(event())
+    shop.serve()
+    changes = {
+        "landing": {"landing": str(tmp_path / "landed")},
+        "source": {"source": str(tmp_path / ("elsewhere/" * 40))},
+        "topic": {"topic": "taps"},
+        "target": {"target": str(tmp_path / "other results")},
+        "deduplicate_within": {"deduplicate_within": HOUR},
+        "scope": {"kpis": KpiSettings((USER,), BATCH)},
+    }
+    before = set(tmp_path.rglob("*"))
+    for setting, change in changes.items():
+        with pytest.raises(ValueError, match=f"made with {setting}="):
+            shop.serve(**change)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_backfill_cannot_be_undone_by_the_stream(spark, shop):
+    shop.send(event())
+    shop.serve()
+    with pytest.raises(ValueError, match="a stream writes 'user'"):
+        backfill(frame(spark, [event()] * 3), shop.store)
+    with pytest.raises(ValueError, match="not been streamed yet"):
+        seed_service(frame(spark, [event()] * 3), shop.settings)
+    assert shop.store.names() == [USER.name]
+
+
+def test_a_seeded_service_carries_on_from_the_history(spark, shop):
+    history, chosen = [event(0), event(0), event(5)], KpiSettings((ITEM, AVERAGE))
+    shop.send(history[-1])
+    for arrival in (6, 7):
+        seed_service(frame(spark, history), replace(shop.settings, kpis=chosen))
+        shop.send(event(5, user="new", arrived_at=at(arrival)))
+        shop.serve(kpis=chosen)
+    assert_rows(shop.store.read(ITEM), [("A", 3, 2, 5)])
+    assert_rows(shop.store.read(AVERAGE), [("global", 2.5)])
+
+
+def test_windows_stay_open_through_the_backlog_and_close_afterwards(shop, monkeypatch):
+    def stay_up_for_three_batches(runner):
+        for batch in ([event(1000)], [event(1001)], [event(3, arrived_at=at(1002))]):
+            shop.send(*batch)
+            runner.queries["counts"].processAllAvailable()
+
+    wait = StreamRunner.wait
+    monkeypatch.setattr(
+        StreamRunner, "wait", lambda r: wait(r) if r.is_catching_up else stay_up_for_three_batches(r)
+    )
+    for second in (900, 901, 1, 2):
+        shop.send(event(second, arrived_at=at(950)))
+    options = {"maxFilesPerTrigger": "1"}
+    shop.serve(interval=timedelta(0), kpis=KpiSettings((EVENT_RATE,)), source_options=options)
+    assert_rows(shop.store.read(EVENT_RATE), [(at(s), 1) for s in (1, 2, 900, 901, 1000, 1001)])
 
 
 def test_settings_that_the_state_depends_on_cannot_change(shop):
@@ -161,7 +217,7 @@ def test_settings_that_the_state_depends_on_cannot_change(shop):
     shop.serve(kpis=KpiSettings((USER, EVENT_RATE)))
     with pytest.raises(ValueError, match="made with event_rate_window=1.0, not 3600.0"):
         shop.serve(kpis=KpiSettings((EVENT_RATE,), event_rate_window=HOUR))
-    with pytest.raises(ValueError, match="made with keeps_average=False"):
+    with pytest.raises(ValueError, match="made with counts=user.rps, not user.avg"):
         shop.serve(kpis=KpiSettings((USER, AVERAGE)))
 
 
@@ -186,7 +242,7 @@ def test_the_session_keeps_its_own_settings(spark, shop):
         {"topic": " \t"},
         {"checkpoint_root": ""},
         {"start": "yesterday"},
-        {"deduplicate_within": HOUR},
+        {"deduplicate_within": -HOUR},
     ],
 )
 def test_bad_service_settings_are_refused(changes):

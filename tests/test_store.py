@@ -1,16 +1,17 @@
 """Results on Parquet: upserts, appends, retries, compaction and name patterns."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clicktide.sinks import store as store_module
-from clicktide.sinks.results import Result
+from clicktide.sinks.results import EVENT_RATE, Result
 from clicktide.sinks.store import ResultStore
-from clicktide.workspace import materialize, shared_folder
+from clicktide.workspace import materialize, release, shared_folder
 from tests.comparing import assert_rows
+from tests.made_up import at
 
 KEYED = Result("keyed", "key string, value bigint", ("key",))
 LOG = Result("log", KEYED.columns)
@@ -68,18 +69,18 @@ def test_a_compaction_that_fails_leaves_the_result_readable(store, rows):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_compaction_deletes_only_what_this_run_wrote(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "_SUPERSEDED_KEPT", 1)
+def test_compaction_deletes_only_what_this_run_wrote(spark, rows, tmp_path):
     ResultStore(spark, str(tmp_path)).table(KEYED).write(rows("('earlier run', 0)"))
     (earlier,) = (tmp_path / KEYED.name).iterdir()
     reader = ResultStore(spark, str(tmp_path)).table(KEYED)
     assert reader.read().count() == 1
-    table = ResultStore(spark, str(tmp_path), compact_every=3).table(KEYED)
+    table = ResultStore(spark, str(tmp_path), 3, keep_superseded=timedelta(0)).table(KEYED)
     for number in range(6):
         table.write(rows(f"('{number % 2}', {number})"))
     assert_rows(table.read(), [("earlier run", 0), ("0", 4), ("1", 5)])
     assert len(table.live_paths()) == 1
-    assert len(list((tmp_path / KEYED.name).iterdir())) == 3
+    # The earlier run's version, the three that were merged last, and what they were merged into.
+    assert len(list((tmp_path / KEYED.name).iterdir())) == 5
     assert earlier.exists()
     assert reader.read().count() == 3
 
@@ -88,15 +89,41 @@ def test_a_large_result_is_not_rewritten_for_a_few_changes(spark, rows, tmp_path
     table = ResultStore(spark, str(tmp_path), compact_every=2).table(KEYED)
     many = spark.range(20_000).selectExpr("md5(string(id)) as key", "id as value")
     table.replace(many)
-    for _ in range(2):
-        table.write(rows("('a', 1)"))
-    assert len(table.live_paths()) == 3
+    (base,) = table.live_paths()
+    for number in range(4):
+        table.write(rows(f"('a', {number}), ('b{number}', 0)"))
+        assert table.live_paths()[:-1] == [base]
+    assert table.read().where("key = 'a'").first().value == 3 and table.read().count() == 20_005
     table.write(many.where("value < 5000"))
     assert len(table.live_paths()) == 1
 
 
-def test_a_large_result_is_narrowed_before_its_versions_meet(store, rows, monkeypatch, capsys):
-    monkeypatch.setattr(store_module, "_NARROW_FROM_BYTES", 1)
+def test_a_log_stays_short_and_its_reader_outlasts_a_hundred_writes(store, rows):
+    log = store.table(LOG)
+    log.write(rows("('a', 0)"))
+    reader = log.read()
+    for number in range(1, 101):
+        log.write(rows(f"('a', {number})"), count=1)
+        assert len(log.live_paths()) < 16
+    assert_rows(reader, [("a", 0)])
+    assert_rows(store.read(LOG), [("a", number) for number in range(101)])
+
+
+def test_a_time_series_is_read_by_date(store, rows, capsys):
+    def windows(values):
+        return rows(values).selectExpr("timestamp(key || 'Z') as window_start", "value as rps")
+
+    table = store.table(EVENT_RATE)
+    table.replace(windows("('2023-12-31 23:59:59', 1), ('2024-01-01 00:00:00', 1)"))
+    table.write(windows("('2024-01-01 00:00:00', 2), ('2024-01-02 00:00:00', 2)"))
+    first_day = store.read(EVENT_RATE, at(0).date(), at(86400).date())
+    first_day.explain("formatted")
+    assert ">= 2024-01-01" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
+    assert_rows(first_day, [(at(0), 2)])
+    assert store.scan("rp*", like=EVENT_RATE).where("result = 'rps'").count() == 3
+
+
+def test_a_result_is_narrowed_before_its_versions_meet(store, rows, capsys):
     table = store.table(KEYED)
     table.write(rows("('a', 1), ('b', 1)"))
     table.write(rows("('a', 2), ('c', 2)"))
@@ -128,6 +155,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_materialized_tables_are_released(spark, store, rows):
+    store.table(KEYED).write(rows("('a', 1)"))
+    stored, scratch = store.read(KEYED), materialize(rows("('a', 1)"))
+    release(stored, scratch, scratch)
+    assert_rows(stored, [("a", 1)])
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        scratch.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

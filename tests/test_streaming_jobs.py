@@ -25,22 +25,20 @@ def as_messages(batches):
     return [[message(row, next(offsets)) for row in rows] for rows in batches]
 
 
-def test_each_message_lands_once_under_its_date(spark, tmp_path):
+@RUNS
+def test_each_message_lands_once_under_its_date(spark, tmp_path, run):
     rig, landed = Rig(spark, tmp_path, MESSAGE), tmp_path / "landed"
 
     def start(runner, raw):
         start_landing(runner, decode_events(raw), str(landed))
 
-    rig.run_through(as_messages([[event(0), event(86400)], [event(None), event(-1)]]), start)
-    # The file sink has no callback to crash in; this is what a crash before the commit leaves.
-    (tmp_path / "checkpoints/landing/commits/1").unlink()
-    rig.catch_up(start)
-    assert rig.queries["landing"].lastProgress.batchId == 1
+    run(rig, as_messages([[event(0), event(86400)], [event(None), event(-1)]]), start)
     assert_rows(
         read_landed(spark, str(landed)).selectExpr("msg_offset", "string(event_date)"),
         [(0, "2024-01-01"), (1, "2024-01-02"), (2, None), (3, "2023-12-31")],
     )
-    assert (landed / "event_date=2023-12-31").is_dir()
+    assert len(list(landed.glob("*/event_date=2023-12-31"))) == 1
+    assert_rows(read_landed(spark, str(landed), at(86400).date()).select("msg_offset"), [(1,)])
 
 
 @RUNS
@@ -62,7 +60,7 @@ def test_a_purchase_counts_once_however_late_its_copy_comes(spark, tmp_path, run
     assert_rows(table.read(), [("books", 4, 1.20)])
     rig.checkpoints = str(tmp_path / "another")
     with pytest.raises(ValueError, match="not written from this checkpoint"):
-        rig.catch_up(start)
+        rig.resume(start)
 
 
 @RUNS
@@ -127,7 +125,7 @@ def test_carts_are_decided_across_batches(spark, tmp_path, run):
 
     decided = [("too slow", at(0)), ("reordered", at(5)), ("early", at(10))]
     assert_rows(alerts.read().select("session_id", "cart_time"), decided)
-    assert_rows(carts.recent.read().select("session_id"), [("open",)])
+    assert_rows(carts.carried().select("session_id"), [("open",)])
     carts.finish()
     carts.finish()
     assert_rows(alerts.read().select("session_id", "cart_time"), [*decided, ("open", at(5000))])
@@ -144,7 +142,7 @@ def test_clicks_match_whichever_side_arrives_first(spark, tmp_path, run):
     table = rig.store.table(outcomes.ATTRIBUTED_PURCHASES)
     job = run(rig, batches, lambda runner, rows: outcomes.start_attribution(runner, rows, table))
 
-    assert_rows(job.recent.read().select("event_time"), [(at(9000),)])
+    assert_rows(job.carried().select("event_time"), [(at(9000),)])
     job.finish()
     assert_rows(
         table.read(),
@@ -157,6 +155,14 @@ def test_clicks_match_whichever_side_arrives_first(spark, tmp_path, run):
     )
 
 
+def test_events_behind_the_horizon_are_logged(spark, tmp_path, caplog):
+    rig = Rig(spark, tmp_path)
+    table = rig.store.table(outcomes.ATTRIBUTED_PURCHASES)
+    batches = [[event(9000, "click")], [event(0, "purchase"), event(8990, "purchase")]]
+    rig.run_through(batches, lambda runner, rows: outcomes.start_attribution(runner, rows, table))
+    assert "batch 1: 1 events arrived behind the horizon" in caplog.messages
+
+
 @RUNS
 def test_an_event_between_two_open_visits_joins_them(spark, tmp_path, run):
     batches = [[event(0), event(1830)], [event(1800, "purchase"), event(9000)]]
@@ -171,7 +177,7 @@ def test_an_event_between_two_open_visits_joins_them(spark, tmp_path, run):
     closed = ("u", at(0), at(1830), 3, 1, 1.0)
     assert_rows(table.read(), [closed])
     visits.announce_end(runner)
-    rig.catch_up(start)
+    rig.resume(start)
     assert_rows(table.read(), [closed, ("u", at(9000), at(9000), 1, 0, 0.0)])
 
 
