@@ -1,15 +1,21 @@
-"""Scheduled upkeep of stored results: folding in deliveries, compacting and repairing."""
+"""Scheduled upkeep of stored results: folding in deliveries, compacting, repairing, thinning."""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import EPOCH, MICROSECOND
+from clicktide.functions.time import DAY, EPOCH, MICROSECOND
+from clicktide.maintenance.backfill import backfill
 from clicktide.maintenance.incremental import STAMPED_USERS, add_delivery
 from clicktide.maintenance.repair import LATE_PURCHASES, repair_revenue, separate_late_purchases
+from clicktide.maintenance.retention import TIME_SERIES, read_series, summarize_before
 from clicktide.maintenance.revisions import REVISION_LOG, active_user_revisions, compact_revisions
-from clicktide.operators.frames import money_as_double
+from clicktide.operators.frames import latest, money_as_double, union_all
 from clicktide.plans import sql
 from clicktide.plans.work import WorkFolder
+from clicktide.session import side_by_side
 from clicktide.sinks.results import REVENUE
 from clicktide.sources.tables import read_history
 
@@ -75,3 +81,40 @@ SELECT make_timestamp({sql.floor_to(sql.MINUTE)}) AS window_start,
        (sum(price_usd) FILTER (NOT {sql.is_late(sql.MINUTE)}))::DOUBLE AS revenue_before,
        sum(price_usd)::DOUBLE AS revenue_after
 FROM {sql.marked("p")} GROUP BY 1 HAVING late_purchases > 0"""
+
+
+def time_series_retention(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: date | str | None = None,
+) -> DataFrame:
+    """Replace the old windows of the three stored time series by hourly summaries.
+
+    A series that is not stored yet is built from the history first. By default the ``cutoff`` is
+    the day before the last arrival, which leaves the dashboard's 24 hours as they are.
+    """
+    history, store = read_history(spark, data_dir), WorkFolder(spark, work_dir).store
+    backfill(history, store, [kpi for kpi in TIME_SERIES if not store.table(kpi).is_written()])
+    day = date.fromisoformat(str(cutoff or ((latest(history, "arrived_at") or EPOCH) - DAY).date()))
+    side_by_side(spark, [partial(summarize_before, store, kpi, day) for kpi in TIME_SERIES])
+    series = (
+        read_series(store, kpi, width).select(F.lit(kpi.name).alias("kpi"), "*")
+        for kpi, width in TIME_SERIES.items()
+    )
+    return money_as_double(union_all(series))
+
+
+TIME_SERIES_RETENTION_SQL = f"""
+WITH {sql.HISTORY}, {sql.KPIS}, series(kpi, width, window_start, amount) AS (
+    SELECT 'rps', 1, * FROM rps_kpi UNION ALL SELECT 'revenue', 60, * FROM revenue_kpi
+    UNION ALL SELECT 'active_users', 300, * FROM active_users_kpi
+), aged AS (
+    SELECT kpi, width, amount::DECIMAL(38, 2) AS amount, epoch_us(window_start) AS t,
+           window_start < (SELECT {sql.date_of("max(arrived)")} - 1 FROM e) AS is_old
+    FROM series
+)
+SELECT kpi, make_timestamp(if(is_old, {sql.floor_to(sql.HOUR)}, t)) AS window_start,
+       if(is_old, 3600, width) AS width_seconds, count(*) AS windows,
+       sum(amount)::DOUBLE AS total, max(amount)::DOUBLE AS peak
+FROM aged GROUP BY ALL"""

@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.files import Folder
+from clicktide.functions.time import SECOND
+from clicktide.maintenance import retention
 from clicktide.maintenance.backfill import backfill
 from clicktide.maintenance.merge import MERGED_EVENTS, REJECTED, merge_messages, seed_events
 from clicktide.maintenance.quarantine import ACCEPTED, QUARANTINE, screen_messages
@@ -11,7 +14,7 @@ from clicktide.maintenance.repair import repair_revenue
 from clicktide.maintenance.revisions import REVISION_LOG, active_user_revisions, compact_revisions
 from clicktide.plans import upkeep
 from clicktide.schema import MESSAGE, SchemaMismatch
-from clicktide.sinks.results import CATEGORY, REVENUE
+from clicktide.sinks.results import CATEGORY, EVENT_RATE, REVENUE
 from clicktide.sinks.store import ResultStore
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import GOLDEN, at, event, frame, message
@@ -83,3 +86,30 @@ def test_deliveries_that_were_applied_are_recognised(spark, odd_dir, tmp_path):
     again = upkeep.stamped_incremental_upsert(spark, odd_dir, str(tmp_path))
     assert_matches_sql(again, odd_dir, upkeep.STAMPED_INCREMENTAL_UPSERT_SQL)
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_old_windows_give_way_to_summaries_step_by_step(spark, store, tmp_path, monkeypatch):
+    day = 86400
+    times = [-day, 0, 0, 3599, 3600, day - 1, day, 2 * day]
+    backfill(frame(spark, map(event, times)), store, [EVENT_RATE])
+    later = {file: file.stat().st_mtime_ns for file in tmp_path.glob("rps/*/*=2024-01-0[23]/*")}
+    hours = [(-day, 1, 1, 1), (0, 2, 3, 2), (3600, 1, 1, 1), (day - 3600, 1, 1, 1)]
+    expected = [(at(start), 3600, *figures) for start, *figures in hours]
+    expected += [(at(start), 1, 1, 1, 1) for start in (day, 2 * day)]
+
+    retention.summarize_before(store, EVENT_RATE, at(0).date())
+    with monkeypatch.context() as outage, pytest.raises(AttributeError):
+        outage.delattr(Folder, "discard")
+        retention.summarize_before(store, EVENT_RATE, at(day).date())
+    for cutoff in (day, day, 0):
+        assert_rows(retention.read_series(store, EVENT_RATE, SECOND), expected)
+        retention.summarize_before(store, EVENT_RATE, at(cutoff).date())
+    assert_rows(retention.read_series(store, EVENT_RATE, SECOND), expected)
+    assert {file: file.stat().st_mtime_ns for file in tmp_path.glob("rps/*/*=*/*")} == later
+
+
+def test_windows_of_an_earlier_run_are_reported_instead_of_deleted(spark, store, monkeypatch):
+    backfill(frame(spark, [event(0)]), store, [EVENT_RATE])
+    monkeypatch.setattr("clicktide.files._made", set())
+    (left,) = store.table(EVENT_RATE).remove_dates_before(at(86400).date())
+    assert spark.read.parquet(left).count() == 1
