@@ -28,6 +28,11 @@ class Folder:
         """Whether the folder is on this machine's file system."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def new_name(self, prefix: str) -> str:
         """A name that no other writer, earlier or concurrent, has used in this folder."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"

@@ -22,8 +22,9 @@ def item_moves(events: DataFrame, reach: timedelta = MOVE_REACH) -> DataFrame:
     """
     order = ["event_time", "item_id"]
     views = events.where(is_stage(VIEW) & all_present("user_id", *order)).select("user_id", *order)
+    view = F.struct(*order)
     return (
-        with_greatest_before(views.distinct(), "user_id", order, "previous", F.struct(*order), reach)
+        with_greatest_before(views.distinct(), "user_id", order, "previous", view, reach)
         .selectExpr(*order, "previous.item_id as source", "previous.event_time as left")
         .where(F.col("source") != F.col("item_id"))
         .where(shifted("left", reach) >= F.col("event_time"))

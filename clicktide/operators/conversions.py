@@ -55,7 +55,8 @@ def attribute_purchases(events: DataFrame, reach: timedelta = CLICK_REACH) -> Da
         .distinct()
     )
     # By name, a click comes before a purchase at the same instant.
-    order, clicked = ["event_time", "interaction_type"], F.when(is_stage(CLICK), F.col("event_time"))
+    order = ["event_time", "interaction_type"]
+    clicked = F.when(is_stage(CLICK), F.col("event_time"))
     matched = with_greatest_before(moments, "session_id", order, "last_click", clicked, reach)
     click_time = F.when(F.col("last_click") >= shifted("event_time", -reach), F.col("last_click"))
     return matched.where(is_purchase()).select(

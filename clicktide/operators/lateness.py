@@ -86,8 +86,9 @@ def watermark_poisoners(events: DataFrame, lateness: timedelta = ALLOWED_LATENES
     message = F.struct("event_time", *earliest_first, *described, lead.alias("lead_seconds"))
     candidate = F.when(all_present("event_time"), message)
     on_time_second = F.when(F.abs(lead) <= limit, window_start("event_time", SECOND))
+    batch = window_start("arrived_at", SECOND).alias("batch")
     seconds = materialize(
-        events.groupBy(window_start("arrived_at", SECOND).alias("batch"), on_time_second.alias("at"))
+        events.groupBy(batch, on_time_second.alias("at"))
         .agg(
             F.count("*").alias("events"),
             F.count("item_id").alias("items"),

@@ -235,8 +235,8 @@ def with_greatest_before(
 ) -> DataFrame:
     """Add the greatest ``value`` in the key's earlier rows, looking at least ``reach`` back.
 
-    ``order`` begins with the time and has no ties. Each second of a key is handled alone, so a burst
-    is spread over many tasks, and only the seconds' own maxima are compared with each other.
+    ``order`` begins with the time and has no ties. Each second of a key is handled alone, so a
+    burst is spread over many tasks, and only the seconds' own maxima are compared with each other.
     """
     earlier = Window.unboundedPreceding, -1
     timed = rows.withColumn("_second", window_start(order[0], SECOND))
@@ -244,7 +244,7 @@ def with_greatest_before(
         timed.groupBy(key, "_second").agg(F.max(value).alias("_own")),
         key,
         "_second",
-        lambda near: {"_carried": F.max("_own").over(near.orderBy("_second").rowsBetween(*earlier))},
+        lambda w: {"_carried": F.max("_own").over(w.orderBy("_second").rowsBetween(*earlier))},
         4 * (reach + SECOND),
         before=reach + SECOND,
     )

@@ -72,8 +72,8 @@ def throughput_by_width(
 def daily_peaks(events: DataFrame) -> DataFrame:
     """Each UTC day's busiest second for a single item, and for the whole site.
 
-    Ties go to the earliest second and then to the least item. A count and its second are packed into
-    one number, so the large aggregates hash instead of sorting; only the events of the winning
+    Ties go to the earliest second and then to the least item. A count and its second are packed
+    into one number, so the large aggregates hash instead of sorting; only the events of the winning
     seconds are then looked at again for the item's name.
     """
     day, seconds_per_day = utc_date("window_start").alias("event_date"), DAY // SECOND
@@ -177,12 +177,9 @@ def user_burst_rates(events: DataFrame, robot_rate: int = 20) -> DataFrame:
     )
     seconds = moments.groupBy("user_id", "second").agg(F.sum(count).alias("count"))
     minutes = with_nearby(seconds, "user_id", "second", whole_seconds, HOUR, after=MINUTE)
-    edges = moments.select(
-        "user_id",
-        "event_time",
-        micros_between(second, "event_time").alias("offset"),
-        F.stack(F.lit(2), second, count, shifted(second, -MINUTE), -count).alias("second", "events"),
-    )
+    both_ends = F.stack(F.lit(2), second, count, shifted(second, -MINUTE), -count)
+    offset = micros_between(second, "event_time").alias("offset")
+    edges = moments.select("user_id", "event_time", offset, both_ends.alias("second", "events"))
     same_second = Window.partitionBy("user_id", "second").orderBy("offset")
     part = F.sum("events").over(same_second.rangeBetween(Window.unboundedPreceding, -1))
     bursts = (

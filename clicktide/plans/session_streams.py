@@ -1,8 +1,8 @@
 """Streaming jobs that follow sessions and users through the history.
 
-The history is a backlog, so nothing is late however ``files_per_batch`` cuts it, and its end decides
-whatever is still open. A run that stopped can be resumed in its ``work_dir``; one that finished
-takes no further events.
+The history is a backlog, so nothing is late however ``files_per_batch`` cuts it, and its end
+decides whatever is still open. A run that stopped can be resumed in its ``work_dir``; one that
+finished takes no further events.
 """
 
 from pyspark.sql import DataFrame, SparkSession

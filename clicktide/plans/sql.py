@@ -29,7 +29,7 @@ HISTORY = """
 e AS (SELECT *, epoch_us(event_time) AS t, epoch_us(arrived_at) AS arrived FROM interactions)"""
 
 _TEXT_FIELDS = ", ".join(
-    f"if(json_type(j, '{name}') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), j ->> '{name}', NULL) AS {name}"
+    f"if(json_type(j, '{name}') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), j ->> '{name}', NULL) {name}"
     for name in ("event_id", "session_id", "user_id", "item_id", "category", "interaction_type")
 )
 _INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)"

@@ -68,7 +68,7 @@ class SearchIndices:
     def read(
         self, result: Result, since: date | None = None, until: date | None = None
     ) -> DataFrame:
-        """The result's documents, or those whose UTC date is from ``since`` and before ``until``."""
+        """The result's documents, or those dated from ``since`` and before ``until``."""
         found = self.scan(result.name, like=result)
         if since:
             found = found.where(f"{result.time} >= timestamp '{since}T00:00:00Z'")

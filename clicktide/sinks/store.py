@@ -240,7 +240,8 @@ class ResultTable:
         if unless_empty:
             rows = rows.observe(seen, F.expr("count(*) as rows"))
         is_new = not earlier and not self._folder.holds("")
-        rows.write.option(_MARK_SUCCESS, False).save(self._folder / name, self._format, None, layout)
+        writer = rows.write.option(_MARK_SUCCESS, False)
+        writer.save(self._folder / name, self._format, partitionBy=layout)
         if unless_empty and not seen.get["rows"]:
             self._folder.discard(name, and_emptied_folder=is_new)
             return

@@ -227,7 +227,7 @@ def _start_cumulative(
         raise ValueError("seeding this checkpoint stopped midway; seed it again")
     closing = {}
     if any(result in _WINDOWED for result in sinks):
-        # No event moves the watermark past its own arrival, so a fast clock closes no windows early.
+        # No event moves the watermark past its own arrival, so fast clocks close nothing early.
         clock = F.greatest("event_time", instant(EPOCH))
         clock = F.least(clock, "arrived_at") if "arrived_at" in events.columns else clock
         lateness = interval_text(runner.lateness(settings.lateness))

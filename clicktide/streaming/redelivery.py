@@ -80,8 +80,8 @@ def drop_redelivered(
                 fresh = without_redeliveries(arrived, earlier, within).select(passed_on)
                 fresh.write.parquet(runner.root / hidden)
                 runner.root.move(hidden, f"{_KEPT}/{batch.tag}")
-            seen = arrived.where(all_present(*EVENT_IDENTITY)).select(earlier.columns).union(earlier)
-            seen = seen.where(F.col("arrived_at") >= instant(newest - within))
+            seen = arrived.where(all_present(*EVENT_IDENTITY)).select(earlier.columns)
+            seen = seen.union(earlier).where(F.col("arrived_at") >= instant(newest - within))
             last = seen.groupBy(*EVENT_IDENTITY).agg(F.max("arrived_at").alias("arrived_at"))
             recent.replace(last, batch.tag)
 

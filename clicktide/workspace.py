@@ -5,6 +5,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from clicktide.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +38,27 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     folder = Folder(spark, f"{shared_folder(spark)}/clicktide-{spark.sparkContext.applicationId}")
-    return folder / folder.new_name(purpose)
+    path = folder / folder.new_name(purpose)
+    _temporary.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders and materialized tables of the block when it ends."""
+    paths: list[str] = []
+    outer = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in paths:
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, scratch: str) -> None:
+    folder, _, name = scratch.rpartition("/")
+    Folder(spark, folder).discard(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,11 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release(*tables: DataFrame) -> None:
-    """Delete the files of those ``tables`` that ``materialize`` returned; none may be read again."""
+    """Delete those ``tables`` that ``materialize`` returned. None may be read again."""
     for table in tables:
         if path := _materialized.pop(table, None):
-            folder, _, name = path.rpartition("/")
-            Folder(table.sparkSession, folder).discard(name)
+            _delete(table.sparkSession, path)
 
 
 @contextmanager

@@ -113,7 +113,8 @@ def test_copies_are_recognised_across_batches_and_a_crash(spark, tmp_path, monke
     assert_metrics(serve(), metrics_of(tmp_path, KEPT_MESSAGES))
 
     remembered = StreamRunner(spark, f"{tmp_path}/work/checkpoints").side_table(RECENT_COPIES)
-    ages = [ROWS[-1]["arrived_at"] - at for at in remembered.read().toArrow()["arrived_at"].to_pylist()]
+    arrivals = remembered.read().toArrow()["arrived_at"].to_pylist()
+    ages = [ROWS[-1]["arrived_at"] - arrival for arrival in arrivals]
     assert min(ages) == timedelta(0) and max(ages) <= 10 * MINUTE
 
 

@@ -196,15 +196,16 @@ def test_a_seeded_service_carries_on_from_the_history(spark, shop):
 
 
 def test_windows_stay_open_through_the_backlog_and_close_afterwards(shop, monkeypatch):
+    wait = StreamRunner.wait
+
     def stay_up_for_three_batches(runner):
+        if runner.is_catching_up:
+            return wait(runner)
         for batch in ([event(1000)], [event(1001)], [event(3, arrived_at=at(1002))]):
             shop.send(*batch)
             runner.queries["counts"].processAllAvailable()
 
-    wait = StreamRunner.wait
-    monkeypatch.setattr(
-        StreamRunner, "wait", lambda r: wait(r) if r.is_catching_up else stay_up_for_three_batches(r)
-    )
+    monkeypatch.setattr(StreamRunner, "wait", stay_up_for_three_batches)
     for second in (900, 901, 1, 2):
         shop.send(event(second, arrived_at=at(950)))
     options = {"maxFilesPerTrigger": "1"}

@@ -1,5 +1,6 @@
 """Results on Parquet: upserts, appends, retries, compaction and name patterns."""
 
+import re
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.sinks.results import EVENT_RATE, Result
 from clicktide.sinks.store import ResultStore
-from clicktide.workspace import materialize, release, shared_folder
+from clicktide.workspace import materialize, release, shared_folder, temporary_scratch
 from tests.comparing import assert_rows
 from tests.made_up import at
 
@@ -118,7 +119,7 @@ def test_a_time_series_is_read_by_date(store, rows, capsys):
     table.write(windows("('2024-01-01 00:00:00', 2), ('2024-01-02 00:00:00', 2)"))
     first_day = store.read(EVENT_RATE, at(0).date(), at(86400).date())
     first_day.explain("formatted")
-    assert ">= 2024-01-01" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
+    assert re.search("PartitionFilters: .*>= 2024-01-01", capsys.readouterr().out)
     assert_rows(first_day, [(at(0), 2)])
     assert store.scan("rp*", like=EVENT_RATE).where("result = 'rps'").count() == 3
 
@@ -160,8 +161,11 @@ def test_only_materialized_tables_are_released(spark, store, rows):
     stored, scratch = store.read(KEYED), materialize(rows("('a', 1)"))
     release(stored, scratch, scratch)
     assert_rows(stored, [("a", 1)])
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
-        scratch.collect()
+    with temporary_scratch(spark):
+        temporary = materialize(stored)
+    for gone in (scratch, temporary):
+        with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+            gone.collect()
 
 
 def test_a_cluster_must_name_its_shared_folder():
