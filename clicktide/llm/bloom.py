@@ -54,5 +54,6 @@ class BlockedBloomFilter:
 
 
 def _bits(key_hash: Column) -> list[Column]:
-    choices = (F.shiftright(F.xxhash64(key_hash), 6 * word).bitwiseAND(63) for word in range(_WORDS))
+    second_hash = F.xxhash64(key_hash)
+    choices = (F.shiftright(second_hash, 6 * word).bitwiseAND(63) for word in range(_WORDS))
     return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in choices]

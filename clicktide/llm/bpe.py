@@ -165,4 +165,5 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> Iterator[Rows]:
         listed_at[arrays.unpack(positions["word_numbers"], np.int32)]
     )
     bounds = by_position.offsets.take(arrays.offsets(documents["words"]))
-    yield {"id": documents["id"].copy(), "ids": pa.ListArray.from_arrays(bounds, by_position.values)}
+    by_document = pa.ListArray.from_arrays(bounds, by_position.values)
+    yield {"id": documents["id"].copy(), "ids": by_document}

@@ -3,7 +3,8 @@
 A table of documents has an integer ``doc_id``, a ``text`` and any other columns. Unless an operator
 says otherwise, these rules hold for all of them:
 
-* A null text is an empty text. Texts are processed whole, however long.
+* A null text is an empty text. Texts are processed whole, however long, and bytes that are no
+  UTF-8 count as the replacement character.
 * A null ``doc_id`` comes after every other id.
 * Each input row gives one output row. Repeated rows are one document and get the same result; rows
   that share an id but not a text are different documents, neither before the other.
@@ -46,7 +47,8 @@ def _digest(site: str | None) -> Column:
 
 def keyed(docs: DataFrame, site: str | None = None) -> DataFrame:
     """Each row's ``KEY`` and ``text``, none of them null, and the hash of its ``site`` if named."""
-    columns = [ordering_id().alias("id"), _digest(site).alias("digest"), whole_text().alias("text")]
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    columns = [ordering_id().alias("id"), _digest(site).alias("digest"), text]
     return docs.select(*columns, *([_site_hash(site).alias("site")] if site else []))
 
 

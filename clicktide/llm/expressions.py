@@ -19,7 +19,7 @@ def lines(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where a lambda uses it for each element."""
+    """``body(value)`` with ``value`` computed once, even if a lambda uses it for each element."""
     return F.transform(F.array(value), body)[0]
 
 

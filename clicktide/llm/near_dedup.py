@@ -81,7 +81,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's total shingle ``weight`` and ``buckets``, of which a text without words has none."""
+    """Each row's total shingle ``weight`` and ``buckets``. A text without words has none."""
     carried = [*KEY, "second_digest", "size"]
 
     def sign(_: int, block: pa.RecordBatch) -> Iterator[Rows]:

@@ -2,7 +2,7 @@
 
 The index is partitioned by document: each segment covers a few megabytes of text and lists, for
 every term in it, the positions at which it stands. No posting list outgrows a segment, however
-frequent its term, and building needs no shuffle. A search reads only the lists of its own terms.
+frequent its term, and building needs no shuffle. A search moves only the lists of its own terms.
 
 Terms are runs of digits, letters A to Z in either case, and characters beyond ASCII.
 """
@@ -180,7 +180,9 @@ class _Lists:
         return np.clip(self.entries[found] - base, -self.NOWHERE, self.NOWHERE)
 
 
-def _search_segment(postings: pa.Table, segment: pa.Table, query: dict, slop: int) -> Iterator[Rows]:
+def _search_segment(
+    postings: pa.Table, segment: pa.Table, query: dict, slop: int
+) -> Iterator[Rows]:
     if not len(postings):
         return
     lists = _Lists.read(postings, query["terms"])

@@ -54,7 +54,8 @@ def document_shards(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
-    return mark_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "class_id", "kept")
+    marked = mark_near_duplicates(read_documents(spark, data_dir))
+    return marked.select("doc_id", "class_id", "kept")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

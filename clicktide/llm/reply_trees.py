@@ -61,7 +61,8 @@ def _node(message_id: Column) -> Column:
 
 
 def _one_per_node(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy("node").agg(F.max(F.struct(*columns)).alias("best")).select("node", "best.*")
+    best = F.max(F.struct(*columns)).alias("best")
+    return rows.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:

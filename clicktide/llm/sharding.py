@@ -16,7 +16,7 @@ from clicktide.workspace import materialize
 SHARD_BYTES = 16 * 2**20
 
 _HASH_BITS = 63
-# The first directory page reaches this far below the depth at which evenly filled buckets would fit.
+# The first directory page reaches this far below the depth at which even buckets would fit.
 _SPARE_BITS = 3
 _PAGE_BITS = 8
 

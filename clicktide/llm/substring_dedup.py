@@ -102,7 +102,7 @@ def _super_k_mers(
     """The place, the string and the minimiser of each run of windows that share a minimiser."""
     words, n_words = arrays.split_words(block["text"])
     grams = arrays.hash_grams(arrays.hash_strings(words), gram)
-    # Common grams come last, or every window that touches a boilerplate line could go to one bucket.
+    # Common grams come last, or all windows that touch a boilerplate line could share a bucket.
     is_common = pc.is_in(grams, pa.array(common)).to_numpy(zero_copy_only=False)
     least = _sliding_minimum(grams >> 1 | is_common.astype(np.uint64) << 63, window - gram + 1)
 
@@ -207,7 +207,8 @@ def _spans(runs: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> Rows:
 
 def _after_cutting(spans: Column) -> dict[str, Column]:
     def remainder(pieces: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(pieces))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.size(pieces))
         between = F.zip_with(starts, ends, lambda a, b: F.slice(pieces, a + 1, b - a))
         return F.array_join(F.flatten(between), "")
 

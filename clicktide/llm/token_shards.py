@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from clicktide.llm.feistel import permute
 from clicktide.llm.tasks import Rows, map_blocks, map_groups
 from clicktide.llm.vocabulary import Vocabulary
 from clicktide.operators.skew import with_running_sums
-from clicktide.workspace import scratch_folder
+from clicktide.workspace import scratch_folder, temporary_scratch
 
 MANIFEST = "manifest.json"
 SEQUENCES = "sequences"
@@ -91,42 +92,27 @@ def write_token_shards(
     """Write the shards into the new folder ``path`` and return the table of their sequences.
 
     It has each sequence's ``slot``, its ``sequence`` number in the stream, its ``shard`` and
-    ``byte_offset``, its ``n_tokens``, the ``doc_ids`` in it and the ``sha256`` of its bytes. Only the
-    stream's last sequence can be short; it is filled up with the end token, the first free id.
+    ``byte_offset``, its ``n_tokens``, the ``doc_ids`` in it and the ``sha256`` of its bytes. Only
+    the stream's last sequence can be short; it is filled up with the end token, the first free id.
 
     Every row is written, repeated or not, and a null or empty text is just the end token. Rows with
     a null id come last, and rows with the same id go by the hash of their text. Other columns are
     ignored. No documents give a manifest and no shards.
     """
     spark = docs.sparkSession
-    if Folder(spark, path).glob("*"):
+    folder = Folder(spark, path)
+    if folder.glob("*"):
         raise FileExistsError(f"{path} is not empty")
-    end_id = vocabulary.first_free_id
+    path, end_id = folder.qualified_path, vocabulary.first_free_id
     dtype = "<u2" if end_id < 2**16 else "<u4"
-
-    # The permutation needs the total, so the tokens wait in files. Only their counts are sorted, and
-    # each file is then visited with its documents' offsets: the tokens are shuffled just once.
-    staged = _stage(docs, vocabulary, dtype)
-    total = staged.agg(F.sum("n_tokens")).first()[0] or 0
-    layout = Layout(total, sequence_length, sequences_per_shard, dtype, end_id, key)
-    in_stream_order = [F.col(name) for name in (*KEY, "file", "row")]
-    parcels = map_groups(
-        with_running_sums(staged, [], in_stream_order, {"end": F.col("n_tokens")}),
-        "file",
-        lambda batches: _deal(pa.concat_batches(list(batches)), layout),
-        "shard int, pieces binary, tokens binary",
-    )
-    # Slots are dense, so their ranges are known without sampling and each shard is a partition.
-    sequences = map_groups(
-        parcels.repartitionById(max(layout.n_shards, 1), "shard"),
-        "shard",
-        lambda batches: _write_shard(batches, layout, path),
-        """slot long, sequence long, shard int, byte_offset long, n_tokens int,
-        doc_ids array<long>, sha256 string""",
-    ).withColumn("doc_ids", F.transform("doc_ids", original_id))
-    sequences.write.parquet(f"{path}/{SEQUENCES}")
+    with temporary_scratch(spark):
+        # The permutation needs the total, so the tokens wait in files.
+        staged = _stage(docs, vocabulary, dtype)
+        total = staged.agg(F.sum("n_tokens")).first()[0] or 0
+        layout = Layout(total, sequence_length, sequences_per_shard, dtype, end_id, key)
+        _into_shards(staged, layout, path).write.parquet(f"{path}/{SEQUENCES}")
     _write_file(f"{path}/{MANIFEST}", json.dumps(asdict(layout), indent=2).encode())
-    return spark.read.schema(sequences.schema).parquet(f"{path}/{SEQUENCES}")
+    return spark.read.parquet(f"{path}/{SEQUENCES}")
 
 
 def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -153,22 +139,44 @@ def _stage(docs: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFrame:
         tokens = {"n_tokens": list(map(len, ids)), "tokens": [own.tobytes() for own in ids]}
         yield {part: block[part] for part in KEY} | tokens
 
-    folder, columns = scratch_folder(spark, "tokens"), f"{KEY_COLUMNS}, n_tokens long, tokens binary"
-    map_blocks(keyed(docs), tokenize, columns, _BLOCK_BYTES).write.parquet(folder, compression="zstd")
+    folder = scratch_folder(spark, "tokens")
+    columns = f"{KEY_COLUMNS}, n_tokens long, tokens binary"
+    tokenized = map_blocks(keyed(docs), tokenize, columns, _BLOCK_BYTES)
+    tokenized.write.parquet(folder, compression="zstd")
     place = "_metadata.file_path as file", "_metadata.row_index as row"
     return spark.read.schema(columns).parquet(folder).selectExpr(*KEY, "n_tokens", *place)
 
 
+def _into_shards(staged: DataFrame, layout: Layout, path: str) -> DataFrame:
+    """Only the token counts are sorted. Each file then gets its offsets, so tokens move once."""
+    in_stream_order = [F.col(name) for name in (*KEY, "file", "row")]
+    parcels = map_groups(
+        with_running_sums(staged, [], in_stream_order, {"end": F.col("n_tokens")}),
+        "file",
+        lambda batches: _deal(pa.concat_batches(list(batches)), layout),
+        "shard int, pieces binary, tokens binary",
+    )
+    # Slots are dense, so their ranges are known without sampling and each shard is a partition.
+    return map_groups(
+        parcels.repartitionById(max(layout.n_shards, 1), "shard"),
+        "shard",
+        lambda batches: _write_shard(batches, layout, path),
+        """slot long, sequence long, shard int, byte_offset long, n_tokens int,
+        doc_ids array<long>, sha256 string""",
+    ).withColumn("doc_ids", F.transform("doc_ids", original_id))
+
+
 def _deal(documents: pa.RecordBatch, layout: Layout) -> Iterator[Rows]:
     """Cut one staged file's tokens into pieces, and pack those of each shard together."""
     documents = documents.sort_by("row")
-    files, name = _locate(documents["file"][0].as_py())
+    files, name = _locate(unquote(documents["file"][0].as_py()))
     with pq.ParquetFile(name, filesystem=files, buffer_size=_BLOCK_BYTES) as file:
         for batch in file.iter_batches(1024, columns=["tokens"], use_threads=False):
             pieces = _pieces(documents.slice(0, len(batch)), layout)
             documents = documents.slice(len(batch))
             sizes = pieces["length"] * np.dtype(layout.dtype).itemsize
-            tokens = arrays.from_flat_bytes(arrays.flat_bytes(batch["tokens"])[0], sizes, pa.binary())
+            stream, _ = arrays.flat_bytes(batch["tokens"])
+            tokens = arrays.from_flat_bytes(stream, sizes, pa.binary())
             yield [
                 {
                     "shard": shard,
@@ -199,7 +207,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], layout: Layout, path: str) -
     rows, placed = np.full((len(slots), length), layout.end_id, layout.dtype), []
     for parcel in chain([first], parcels):
         pieces = arrays.unpack(parcel["pieces"], _PIECE)
-        places = arrays.ranges((pieces["slot"] - slots[0]) * length + pieces["at"], pieces["length"])
+        starts = (pieces["slot"] - slots[0]) * length + pieces["at"]
+        places = arrays.ranges(starts, pieces["length"])
         rows.ravel()[places] = arrays.unpack(parcel["tokens"], np.uint8).view(layout.dtype)
         placed.append(pieces)
     _write_file(f"{path}/{shard_name(first['shard'])}", rows.data)
@@ -232,5 +241,5 @@ def _write_file(path: str, data: bytes | memoryview) -> None:
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Open a path as Spark spells it."""
     if not re.match(r"\w+:/", path):
-        path = Path(path).absolute().as_uri()
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path).replace(" ", "%20"))
+        path = f"file:{Path(path).absolute()}"
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))

@@ -21,7 +21,7 @@ _ADDED = ("host", "path", "canonical_url", "rule", "listed", "verdict")
 
 
 class Rule(NamedTuple):
-    """Gives its ``verdict`` on the paths that start with ``path``, on ``host`` and its subdomains."""
+    """The ``verdict`` on paths that start with ``path``, on ``host`` and its subdomains."""
 
     verdict: str
     host: str
@@ -78,7 +78,8 @@ def filter_urls(
     bloom = BlockedBloomFilter.of(entries, F.col("canonical_url"), max_bytes=max_filter_bytes)
 
     # The input's columns travel under numbers, so that none can clash with a working column.
-    passed = {f"input{i}": name for i, name in enumerate(pages.columns) if name.lower() not in _ADDED}
+    names = [name for name in pages.columns if name.lower() not in _ADDED]
+    passed = {f"input{number}": name for number, name in enumerate(names)}
     parsed = pages.select(
         *(F.col(f"`{name.replace('`', '``')}`").alias(number) for number, name in passed.items()),
         url_host(url).alias("host"),
@@ -88,13 +89,13 @@ def filter_urls(
     probed = bloom.probe(parsed, F.col("canonical_url"), "listed")
     suspects = probed.where("listed").drop("listed")
     exact = Lookup.shuffled(suspects, ["canonical_url"], "shuffle_hash")
-    checked = exact.join(suspects, entries.withColumn("listed", F.lit(True))).fillna(False, "listed")
+    checked = exact.join(suspects, entries.withColumn("listed", F.lit(True)))
 
     rule = _fitting_rule(rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("listed"), BLOCK).otherwise(ALLOW))
     return (
         probed.where(~F.col("listed"))
-        .unionByName(checked)
+        .unionByName(checked.fillna(False, "listed"))
         .withColumns({"rule": rule["name"], "verdict": verdict})
         .select(*(F.col(number).alias(name) for number, name in passed.items()), *_ADDED)
     )

@@ -3,8 +3,8 @@ import random
 from clicktide.llm import bpe, queries
 from tests.llm.corpora import assert_same, frame, odd_rows, sha256
 
-AWKWARD = ["'s", "'S", "'", "'ll", "x", " ", "  ", "\n", "\r\n", "\u00a0", "\x85", "\x1c", "12", "²"]
-AWKWARD += ["é", "e\u0301", "日本", "😀", "\ufeff", "\x00", "?!", "<|endoftext|>", "\U000323b0"]
+AWKWARD = ["'s", "'S", "'", "'ll", "x", " ", "  ", "\n", "\r\n", "\u00a0", "\x85", "\x1c", "12"]
+AWKWARD += ["²", "é", "e\u0301", "日本", "😀", "\ufeff", "\x00", "?!", "<|endoftext|>", "\U000323b0"]
 
 
 def test_equals_tiktoken_and_decodes_back(spark, vocabulary):
@@ -19,6 +19,13 @@ def test_equals_tiktoken_and_decodes_back(spark, vocabulary):
     assert_same(bpe.decode(encoded, vocabulary), expected)
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark, vocabulary):
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    decoded = bpe.decode(bpe.encode(broken, vocabulary), vocabulary)
+    assert decoded.first().decoded == "a\ufffdb".encode()
+
+
 def test_texts_are_split_only_once(spark, vocabulary):
     encoded = bpe.encode(frame(spark, [(1, "a b", "")]), vocabulary)
     encoded.collect()
@@ -28,8 +35,8 @@ def test_texts_are_split_only_once(spark, vocabulary):
 def test_ids_that_cannot_be_decoded_give_null(spark, vocabulary):
     letter = vocabulary.ranks[b"a"]
     encoded = spark.sql(
-        f"""VALUES (1, array({letter}, {letter})), (2, null), (3, array()), (4, array({letter}, -1)),
-        (5, array(999999)), (6, array({letter}, null))"""
+        f"""VALUES (1, array({letter}, {letter})), (2, null), (3, array()),
+        (4, array({letter}, -1)), (5, array(999999)), (6, array({letter}, null))"""
     ).toDF("row", "ids")
     decoded = bpe.decode(encoded, vocabulary).drop("ids")
     assert_same(decoded, [(1, b"aa"), (2, None), (3, b""), (4, None), (5, None), (6, None)])

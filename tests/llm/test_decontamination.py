@@ -41,7 +41,8 @@ def brute_force(rows, items, window):
 def test_equals_brute_force_on_odd_rows(spark, as_if_large):
     items = [(i, prose(f"item{i}", 3 + i)) for i in range(20)]
     items += [(20, None), (21, "?!"), (22, "Again, AGAIN"), (None, "nobody owns this")]
-    items += [(9, "a second text"), items[12], (23, prose("long", 60_000)[-80:]), (24, "ÜNï\u00a0cöde")]
+    items += [(9, "a second text"), items[12], (23, prose("long", 60_000)[-80:])]
+    items += [(24, "ÜNï\u00a0cöde")]
     rows = odd_rows() + [
         *((i, f"{prose(i, 9)}: {text.upper().replace(' ', ' - ')}.", "") for i, text in items[:20]),
         (30, f"{items[19][1]} {items[2][1]} {items[10][1]} a_second_text", ""),
@@ -87,8 +88,9 @@ def test_proximity_equals_brute_force_over_many_segments_and_blocks(spark, tmp_p
 def test_inserted_words_make_a_near_match_only(spark):
     items = frame(spark, [(1, "a b c d e f g h i j")], ITEM)
     rows = [(1, "a b c X d e f g Y h i j", ""), (2, "a b c X d e Z f g Y h i j", "")]
-    result = mark_contamination(frame(spark, rows), items)
-    assert_same(result["doc_id", "near_item_ids", "contaminated"], [(1, [1], False), (2, [], False)])
+    columns = ["doc_id", "near_item_ids", "contaminated"]
+    result = mark_contamination(frame(spark, rows), items).select(columns)
+    assert_same(result, [(1, [1], False), (2, [], False)])
     assert mark_contamination(frame(spark, rows), items.limit(0)).where("contaminated").isEmpty()
 
 

@@ -47,4 +47,5 @@ def test_threshold_is_exact_where_the_sketch_is_not(spark):
 
 
 def test_query_equals_brute_force(spark, shop_dir, sample_rows):
-    assert_same(queries.texts_without_widespread_lines(spark, shop_dir), brute_force(sample_rows, 10))
+    cleaned = queries.texts_without_widespread_lines(spark, shop_dir)
+    assert_same(cleaned, brute_force(sample_rows, 10))

@@ -31,8 +31,8 @@ def test_equals_recursive_splitting(spark, limit):
 def test_writes_one_file_per_shard_and_loses_nothing(spark, as_if_large, tmp_path):
     written = write_shards(frame(spark, ROWS), str(tmp_path / "out"), 20_000)
     assert_same(written.select("doc_id", "text", "source"), ROWS)
-    files = [(file.parent.name.removeprefix("shard="),) for file in tmp_path.glob("out/*/*.parquet")]
-    assert_same(written.select("shard").distinct(), files)
+    folders = [(file.parent.name,) for file in tmp_path.glob("out/*/*.parquet")]
+    assert_same(written.selectExpr("'shard=' || shard").distinct(), folders)
 
 
 def test_query_places_every_document(spark, shop_dir, sample_rows):

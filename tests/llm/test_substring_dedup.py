@@ -57,7 +57,8 @@ def test_keeps_the_layout_and_spares_passages_one_word_short(spark):
 
 def test_a_line_in_every_document_makes_no_hot_bucket(spark):
     line = prose("line", 30)
-    texts = keyed(frame(spark, [(i, f"{prose(i, 40)} {line} {prose(~i, 40)}", "") for i in range(300)]))
+    rows = [(i, f"{prose(i, 40)} {line} {prose(~i, 40)}", "") for i in range(300)]
+    texts = keyed(frame(spark, rows))
     _, common = substring_dedup._count_grams(texts, 8, 10**6)
     block = pa.concat_batches(texts.toArrow().to_batches())
 

@@ -55,8 +55,8 @@ def test_shards_hold_the_permuted_stream_however_it_was_partitioned(spark, vocab
     with pytest.raises(FileExistsError):
         write_token_shards(docs, vocabulary, path)
 
-    again = tmp_path / "again"
-    write_token_shards(frame(spark, ROWS[::-1], partitions=1), vocabulary, str(again), "k", 512, 150)
+    again, reordered = tmp_path / "again", frame(spark, ROWS[::-1], partitions=1)
+    write_token_shards(reordered, vocabulary, str(again), "k", 512, 150)
     assert [file.read_bytes() for file in sorted(again.glob("shard-*.bin"))] == files
 
 

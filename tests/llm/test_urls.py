@@ -15,7 +15,7 @@ def urls(spark, values):
 
 def test_spellings_of_a_page_share_one_canonical_url(spark):
     expected = {
-        "HTTPS://user:pw@WWW.Shop.test.:443/A/b/?utm_source=x&b=2&&a=1#top": "shop.test/A/b?a=1&b=2",
+        "HTTPS://user@WWW.Shop.test.:443/A/b/?utm_source=x&b=2&&a=1#top": "shop.test/A/b?a=1&b=2",
         "http://shop.test:8080?gclid=1": "shop.test:8080",
         "http://wwwshop.test/#a?b=1": "wwwshop.test",
         "http:///path": None,
@@ -27,7 +27,11 @@ def test_spellings_of_a_page_share_one_canonical_url(spark):
 
 
 def test_the_longest_rule_wins_and_outranks_the_list(spark):
-    rules = [Rule(ALLOW, "test"), Rule(BLOCK, "shop.test", "/en/"), Rule(ALLOW, "a.shop.test", "/en/")]
+    rules = [
+        Rule(ALLOW, "test"),
+        Rule(BLOCK, "shop.test", "/en/"),
+        Rule(ALLOW, "a.shop.test", "/en/"),
+    ]
     expected = [
         ("http://Shop.TEST/en/1", "shop.test", "/en/1", "shop.test/en/", BLOCK),
         ("http://b.a.shop.test/en/?q", "b.a.shop.test", "/en/", "a.shop.test/en/", ALLOW),
