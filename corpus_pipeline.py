@@ -14,7 +14,7 @@ from clicktide.llm.near_dedup import drop_near_duplicates
 from clicktide.llm.quality import apply_quality_rules
 from clicktide.llm.vocabulary import Vocabulary
 from clicktide.sources.tables import read_table
-from clicktide.workspace import materialize
+from clicktide.workspace import scratch_folder, temporary_scratch
 
 # A text that consists mostly of widespread lines is a copy, of which the next stage keeps one.
 MAX_BOILERPLATE_SHARE = 0.5
@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids``, ``n_tokens``, and a digest of what they decode to."""
+    """Each document's token ``ids``, their number, and a digest of what they decode to."""
     vocabulary = Vocabulary.load()
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
@@ -65,8 +65,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
