@@ -30,6 +30,8 @@ from clicktide.operators.skew import shuffle_partitions
 BLOCK_BYTES = 8 * 2**20
 
 _BUCKETS_PER_PARTITION = 3
+# Distinct words grow far more slowly than the text, and more buckets would only shrink the parcels.
+_MAX_BUCKETS = 2**14
 _DOCUMENT = np.dtype([("id", "i8"), ("words", "i8")])
 # The key is a block's number for its positions, and -1 - bucket for words.
 _PARCEL = """
@@ -46,7 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     null or empty text has no ids, and the names of special tokens are ordinary text.
     """
     context, partitions = docs.sparkSession.sparkContext, shuffle_partitions(docs)
-    pattern, buckets = vocabulary.pattern, partitions * _BUCKETS_PER_PARTITION
+    pattern, buckets = vocabulary.pattern, min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     too_new = context.broadcast(_too_new_for_tiktoken())
     merger = context.broadcast(vocabulary.encoder(pattern="(?s).+"))
 

@@ -32,7 +32,7 @@ from clicktide.llm.documents import KEY, KEY_COLUMNS, keyed, original_id
 from clicktide.llm.feistel import permute
 from clicktide.llm.tasks import Rows, map_blocks, map_groups
 from clicktide.llm.vocabulary import Vocabulary
-from clicktide.operators.skew import with_running_sums
+from clicktide.operators.skew import shuffle_partitions, with_running_sums
 from clicktide.workspace import scratch_folder, temporary_scratch
 
 MANIFEST = "manifest.json"
@@ -156,9 +156,10 @@ def _into_shards(staged: DataFrame, layout: Layout, path: str) -> DataFrame:
         lambda batches: _deal(pa.concat_batches(list(batches)), layout),
         "shard int, pieces binary, tokens binary",
     )
-    # Slots are dense, so their ranges are known without sampling and each shard is a partition.
+    # Slots are dense, so their ranges are known without sampling and can be dealt out evenly.
+    tasks = min(max(layout.n_shards, 1), shuffle_partitions(staged))
     return map_groups(
-        parcels.repartitionById(max(layout.n_shards, 1), "shard"),
+        parcels.repartitionById(tasks, "shard"),
         "shard",
         lambda batches: _write_shard(batches, layout, path),
         """slot long, sequence long, shard int, byte_offset long, n_tokens int,
