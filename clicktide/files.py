@@ -70,6 +70,7 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
+        self._forget(name)
 
     def discard(self, name: str, and_emptied_folder: bool = False) -> bool:
         """Delete ``name`` if this run named it, or the folder that holds it, through ``new_name``.
@@ -79,8 +80,11 @@ class Folder:
         if _made.isdisjoint([self / name, self / name.rpartition("/")[0]]):
             return False
         self._fs.delete(self._hadoop_path(self / name), True)
-        self._own.discard(name)
-        _made.discard(self / name)
+        self._forget(name)
         if and_emptied_folder and not self.glob("*"):
             self._fs.delete(self._hadoop_path(self.path), False)
         return True
+
+    def _forget(self, name: str) -> None:
+        self._own.discard(name)
+        _made.discard(self / name)

@@ -1,25 +1,23 @@
 """Recognising redelivered events on a stream of decoded messages."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.files import Folder
 from clicktide.functions.measures import all_present
 from clicktide.functions.time import MICROSECOND, instant, micros, micros_between, window_number
 from clicktide.operators.frames import latest
 from clicktide.schema import ARRIVAL_ORDER, EVENT_IDENTITY
 from clicktide.sinks.results import Result
 from clicktide.streaming.novelty import is_new_group, with_batch_time
+from clicktide.streaming.relay import Relay
 from clicktide.streaming.runner import MicroBatch, StreamRunner
 from clicktide.workspace import cached
 
 RECENT_COPIES = Result("recent_copies", "session_id string, event_id string, arrived_at timestamp")
 
-_KEPT = "kept_events"
-
 
 def _identity() -> Column:
     """Equal for copies of one event. A message that lacks either id is a copy of nothing."""
@@ -56,16 +54,20 @@ def without_redeliveries(events: DataFrame, earlier: DataFrame, within: timedelt
 
 
 def drop_redelivered(
-    runner: StreamRunner, events: DataFrame, within: timedelta, columns: Sequence[str]
+    runner: StreamRunner,
+    events: DataFrame,
+    within: timedelta,
+    columns: Sequence[str],
+    readers: Collection[str],
 ) -> DataFrame:
     """Start a query that applies ``without_redeliveries``; returns the stream of what it keeps.
 
     Spark's own deduplication keeps an arbitrary copy and may forget it early or late, so the result
     would depend on the batches. Here each event's last arrival is carried in a table until it is
     ``within`` behind the newest. Batches must come in arrival order. The kept events' ``columns``
-    pass through a folder beside the checkpoint, which a run that finishes has filled on return.
+    are relayed to the queries named ``readers``; without an interval, all are there on return.
     """
-    recent, kept = runner.side_table(RECENT_COPIES), Folder(runner.spark, runner.root / _KEPT)
+    recent, kept = runner.side_table(RECENT_COPIES), Relay(runner, "kept_events", readers)
     events = events.select(*EVENT_IDENTITY, *ARRIVAL_ORDER, *columns)
     passed_on = ["arrived_at", *columns]
 
@@ -75,23 +77,18 @@ def drop_redelivered(
             if newest is None:
                 return
             # In this order a crash between the two writes repeats the batch from the same state.
-            if not kept.holds(batch.tag):
-                hidden = runner.root.new_name("unfinished")
-                fresh = without_redeliveries(arrived, earlier, within).select(passed_on)
-                fresh.write.parquet(runner.root / hidden)
-                runner.root.move(hidden, f"{_KEPT}/{batch.tag}")
+            fresh = without_redeliveries(arrived, earlier, within)
+            kept.publish(fresh.select(passed_on), batch.tag)
             seen = arrived.where(all_present(*EVENT_IDENTITY)).select(earlier.columns)
             seen = seen.union(earlier).where(F.col("arrived_at") >= instant(newest - within))
             last = seen.groupBy(*EVENT_IDENTITY).agg(F.max("arrived_at").alias("arrived_at"))
             recent.replace(last, batch.tag)
 
     runner.claim(RECENT_COPIES.name, recent)
-    runner.root.make_folder(_KEPT)
     query = runner.start(RECENT_COPIES.name, events, pass_on, mode="append")
     if runner.interval is None:
         query.awaitTermination()
-    reader = runner.spark.readStream.schema(events.select(passed_on).schema)
-    return reader.option("recursiveFileLookup", True).parquet(kept.path)
+    return kept.stream(events.select(passed_on).schema)
 
 
 def first_copies(events: DataFrame, *columns: str) -> DataFrame:

@@ -116,7 +116,7 @@ def start_service(runner: StreamRunner, settings: ServiceSettings) -> None:
     if within is not None:
         needed = input_columns(settings.kpis.results)
         decoded = decode_events(messages, [*EVENT_IDENTITY, *needed])
-        events = drop_redelivered(runner, decoded, within, needed)
+        events = drop_redelivered(runner, decoded, within, needed, settings.kpis.queries)
     start_kpis(runner, events, target, settings.kpis)
     log.info("reading %s with the queries %s", topic.name, ", ".join(runner.queries))
 

@@ -18,7 +18,7 @@ from clicktide.sources.topics import EARLIEST, LATEST
 from clicktide.streaming.kpis import BATCH, KpiSettings, start_kpis
 from clicktide.streaming.progress import late_groups, progress_log
 from clicktide.streaming.runner import STREAM_DEFAULTS, StreamRunner
-from clicktide.streaming.service import ServiceSettings, run_service, seed_service
+from clicktide.streaming.service import ServiceSettings, run_service, seed_service, start_service
 from clicktide.streaming.throughput import LEDGER
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import add_file, at, event, frame, message
@@ -141,6 +141,18 @@ def test_redeliveries_are_dropped_across_restarts(shop, tmp_path):
     assert_rows(shop.store.read(USER), [("u", 2), ("anonymous", 2)])
 
 
+def test_deduplicated_events_are_not_kept_once_they_are_counted(spark, shop, tmp_path):
+    shop.topic.mkdir()
+    with StreamRunner(spark, shop.settings.checkpoint_root, timedelta(0)) as runner:
+        start_service(runner, replace(shop.settings, deduplicate_within=HOUR))
+        for number in range(8):
+            shop.send(event(number, event_id=str(number)), event(number, event_id="0"))
+            for query in runner.queries.values():
+                query.processAllAvailable()
+    assert_rows(shop.store.read(USER), [("u", 8)])
+    assert len(list(tmp_path.glob("checkpoints/kept_events/*"))) <= 4
+
+
 def test_rows_can_carry_their_write_time(shop):
     shop.send(event())
     shop.serve(stamp=True)
