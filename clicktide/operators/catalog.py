@@ -44,7 +44,7 @@ def sales_by_catalog_category(
     events: DataFrame,
     catalog: DataFrame,
     width: timedelta = HOUR,
-    lateness: timedelta = ALLOWED_LATENESS,
+    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Units, revenue and discount against list prices, per window and catalog category."""
     purchases = events.where(is_purchase()).select("item_id", "price_usd", "event_time")

@@ -29,7 +29,9 @@ _USER_SKETCH_BITS = 12
 
 
 def item_window_counts(
-    events: DataFrame, width: timedelta = ITEM_WINDOW, lateness: timedelta = ALLOWED_LATENESS
+    events: DataFrame,
+    width: timedelta = ITEM_WINDOW,
+    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Events of all types per occupied window and item."""
     counts = by_window(events, width, "item_id", lateness=lateness).count()
@@ -92,7 +94,7 @@ def estimated_users(user: Column) -> Column:
 def active_users(
     events: DataFrame,
     width: timedelta = ACTIVE_USERS_WINDOW,
-    lateness: timedelta = ALLOWED_LATENESS,
+    lateness: timedelta | None = ALLOWED_LATENESS,
     exact: bool = False,
 ) -> DataFrame:
     """Distinct non-null users per window: a HyperLogLog estimate, or on tables the exact count."""
@@ -102,7 +104,9 @@ def active_users(
 
 
 def revenue_by_window(
-    events: DataFrame, width: timedelta = REVENUE_WINDOW, lateness: timedelta = ALLOWED_LATENESS
+    events: DataFrame,
+    width: timedelta = REVENUE_WINDOW,
+    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Revenue per window with a purchase. Only purchases move this KPI's watermark."""
     windows = by_window(events.where(is_purchase()), width, lateness=lateness)
@@ -120,7 +124,9 @@ def category_sales(events: DataFrame) -> DataFrame:
 
 
 def event_rate(
-    events: DataFrame, width: timedelta = EVENT_RATE_WINDOW, lateness: timedelta = ALLOWED_LATENESS
+    events: DataFrame,
+    width: timedelta = EVENT_RATE_WINDOW,
+    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Events of all types per occupied window, not divided by its width."""
     counts = by_window(events, width, lateness=lateness).count()

@@ -138,13 +138,16 @@ def lookup(
     return Lookup.measure(facts, dimension, keys).join(facts, dimension, how)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """At least those ``rows`` whose ``keys`` are in ``wanted``, without a shuffle.
 
-    If the hashes of the wanted keys fit a broadcast, nearly all other rows are left out.
+    If the hashes of the wanted keys fit a broadcast, nearly all other rows are left out. Pass the
+    ``count`` of ``wanted`` if it is known.
     """
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if not fits_broadcast(hashes):
+    if (count or hashes.count()) * 2 * _FIELD_OVERHEAD_BYTES > _broadcast_limit(rows):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 

@@ -38,14 +38,14 @@ def by_window(
     width: timedelta,
     *keys: str,
     slide: timedelta | None = None,
-    lateness: timedelta = ALLOWED_LATENESS,
+    lateness: timedelta | None = ALLOWED_LATENESS,
 ) -> GroupedData:
     """Group timed events by ``window_start`` and ``keys``.
 
     Windows are epoch-aligned, include their start and exclude their end. They tumble unless
     ``slide`` is given. On a table every event counts. On a stream the groups also have the key
     ``window``, by which Spark closes them ``lateness`` behind the latest event: their state is
-    dropped, and so are events that come for them afterwards.
+    dropped, and so are events that come for them afterwards. Without a lateness they stay open.
     """
     timed = events.where(F.col("event_time").isNotNull())
     if slide is None and not events.isStreaming:
@@ -54,9 +54,10 @@ def by_window(
     step = slide or width
     clocked = timed.withColumn("_clock", leading_clock(slide) if slide else _clamped_clock())
     moved_by = micros_between(window_start("event_time", step), window_start("_clock", step))
+    if lateness is not None:
+        clocked = clocked.withWatermark("_clock", interval_text(lateness))
     return (
-        clocked.withWatermark("_clock", interval_text(lateness))
-        .withColumn("window", F.window("_clock", interval_text(width), interval_text(step)))
+        clocked.withColumn("window", F.window("_clock", interval_text(width), interval_text(step)))
         .withColumn("window_start", F.timestamp_micros(F.unix_micros("window.start") - moved_by))
         .groupBy("window", "window_start", *keys)
     )

@@ -47,7 +47,17 @@ def build_session(
             # One machine lists a result's date folders sooner than it starts a job to do so.
             listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
             builder = builder.config(map=LOCAL_CHECKPOINT_SETTINGS | listing)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _drop_yarn_defaults(spark)
+    return spark
+
+
+def _drop_yarn_defaults(spark: SparkSession) -> None:
+    """They are half of Hadoop's settings, which every micro-batch serialises several times."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    for key in list(hadoop.getValByRegex(r"^yarn\.")):
+        hadoop.unset(key)
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktide.functions.measures import all_present
-
 # The type of a sum of prices.
 MONEY = "decimal(38,2)"
 
@@ -43,7 +41,8 @@ class Result:
     def storable(self, rows: DataFrame, *keep: str) -> DataFrame:
         """``rows`` in this result's columns and types, less those with a null key."""
         typed = [f"cast({f.name} as {f.dataType.simpleString()})" for f in self.schema]
-        return rows.where(all_present(*self.keys)).selectExpr(*typed, *keep)
+        has_key = " and ".join(f"{key} is not null" for key in self.keys)
+        return rows.where(has_key or "true").selectExpr(*typed, *keep)
 
 
 class Sink(Protocol):

@@ -156,14 +156,12 @@ class ResultTable:
         versions = list(takewhile(lambda version: version.tag != before, self._versions()))
         return self._rows(_live(versions), since, until)
 
-    def read_for(
-        self, wanted: DataFrame, keys: Sequence[str], before: str | None = None
-    ) -> DataFrame:
+    def read_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``read``, but rows whose ``keys`` are not in ``wanted`` may be left out.
 
         A small update to a large result then shuffles only the rows that it concerns.
         """
-        return narrowed(self.read(before), wanted, keys)
+        return narrowed(self.read(), wanted, keys)
 
     def write(self, rows: DataFrame, tag: str | None = None, count: int | None = None) -> None:
         """Upsert ``rows``, which are unique in the key, or append them if there is no key.

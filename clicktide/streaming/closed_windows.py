@@ -28,7 +28,8 @@ def start_closed_windows(
     State is one small row per open window and user, spread over all tasks, rather than one set of
     users per window. A second aggregate counts those rows as they are released.
     """
-    per_user = by_window(events, width, "user_id", lateness=runner.lateness(lateness)).count()
+    lateness = runner.lateness(lateness, "append")
+    per_user = by_window(events, width, "user_id", lateness=lateness).count()
     closed = per_user.groupBy("window", "window_start").agg(
         F.sum("count").alias("events"), F.count("user_id").alias("active_users")
     )

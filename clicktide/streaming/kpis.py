@@ -68,10 +68,11 @@ _WINDOWED = {
     EVENT_RATE: (kpis.event_rate, "event_rate_window"),
 }
 
-# The queries of cumulative scope. Sketches would slow down the plain counts, and only purchases may
-# move the watermark of the revenue.
+# The queries of cumulative scope. Totals are kept away from any watermark, which would have them
+# scanned in each batch; sketches would slow plain counts; only purchases close windows of revenue.
 _QUERIES = {
-    "counts": (ITEM, USER, AVERAGE, FUNNEL, CATEGORY, EVENT_RATE),
+    "totals": (USER, AVERAGE, FUNNEL, CATEGORY),
+    "counts": (ITEM, EVENT_RATE),
     "sketches": (ACTIVE_USERS,),
     "purchases": (REVENUE,),
 }
@@ -225,13 +226,12 @@ def _start_cumulative(
         events = handover.after_cutover(events)
     elif runner.root.holds(HANDOVER):
         raise ValueError("seeding this checkpoint stopped midway; seed it again")
-    closing = {}
-    if any(result in _WINDOWED for result in sinks):
+    closing, lateness = {}, runner.lateness(settings.lateness)
+    if lateness is not None and sinks.keys() <= _WINDOWED.keys():
         # No event moves the watermark past its own arrival, so fast clocks close nothing early.
         clock = F.greatest("event_time", instant(EPOCH))
         clock = F.least(clock, "arrived_at") if "arrived_at" in events.columns else clock
-        lateness = interval_text(runner.lateness(settings.lateness))
-        events = events.withColumn("clock", clock).withWatermark("clock", lateness)
+        events = events.withColumn("clock", clock).withWatermark("clock", interval_text(lateness))
         closing = events.schema["clock"].metadata
     rows = tallies.increments(events, sinks, settings.widths)
     if handover:
@@ -260,7 +260,7 @@ class _TallyWriter:
                 f"count_if(kpi = '{USER.name}' and is_new)" if self._engagement else "0",
                 *(f"count_if({tallies.is_stored_in(result)})" for result in self._direct),
             ).first()
-            jobs = [partial(self._ledger.update, changed, batch.tag)] if items else []
+            jobs = [partial(self._ledger.update, batch, items)] if items else []
             jobs += [partial(self._engagement.update, batch, events, new_users)] if events else []
             jobs += [partial(write, count) for write, count in zip(writes, counts)]
             side_by_side(changed.sparkSession, jobs)
@@ -290,7 +290,9 @@ def _start_per_batch(
 
 
 def _store_batch(sink: Sink, batch: MicroBatch, kpi: Kpi = lambda rows: rows) -> None:
-    sink.write(kpi(batch.rows).withColumn("batch_id", F.lit(batch.id)), batch.tag)
+    # As a plain constant the id would be compiled into new code for every batch.
+    batch_id = f"explode(array({batch.id})) as batch_id"
+    sink.write(kpi(batch.rows).selectExpr("*", batch_id), batch.tag)
 
 
 def _store_totals(sinks: Mapping[Result, Sink], batch: MicroBatch) -> None:

@@ -38,6 +38,7 @@ UNLIMITED_LATENESS = 6 * CLOCK_LEAD
 
 _POLL_SECONDS = 0.1
 _LONGEST_PIN = 180
+_HAS_WATERMARKS = "settings/has-watermarks"
 _starting = threading.Lock()
 
 
@@ -81,9 +82,16 @@ class StreamRunner:
     def __exit__(self, *exception) -> None:
         self.stop()
 
-    def lateness(self, allowed: timedelta) -> timedelta:
-        """The lateness that a query of this run must use in place of ``allowed``."""
-        return UNLIMITED_LATENESS if self.is_catching_up else allowed
+    def lateness(self, allowed: timedelta, mode: str = "update") -> timedelta | None:
+        """The lateness that a query of this run must use in place of ``allowed``.
+
+        With a watermark, every batch goes through all state in search of closed windows. A first
+        backlog, which may be huge, therefore gets none at all if the output ``mode`` allows that.
+        """
+        if not self.is_catching_up:
+            self.root.touch(_HAS_WATERMARKS)
+            return allowed
+        return UNLIMITED_LATENESS if mode == "append" or self.root.holds(_HAS_WATERMARKS) else None
 
     def start(
         self,

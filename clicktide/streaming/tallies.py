@@ -6,7 +6,7 @@ and commits one query. Increments can also be summed in advance, which is how a
 """
 
 from collections.abc import Collection, Mapping
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clicktide.functions.measures import all_present, conversion_ratios, is_purchase, sketch_key
 from clicktide.functions.time import EPOCH, MICROSECOND, instant, shifted, window_start
 from clicktide.operators.kpis import estimated_users
-from clicktide.operators.windows import CLOCK_LEAD
 from clicktide.schema import PRICE, STAGES
 from clicktide.sinks.results import (
     ACTIVE_USERS,
@@ -37,6 +36,7 @@ _KEY = ["kpi", "key", "window_start", "closes_at"]
 _FIELDS = {
     "key": "string",
     "window_start": "timestamp",
+    "closes_at": "timestamp",
     "stage": "string",
     "user": "long",
     "revenue": PRICE,
@@ -69,12 +69,11 @@ def increments(
         CATEGORY: (is_purchase(), {"key": F.col("category"), "revenue": price}),
         EVENT_RATE: (always, {}),
     }
-    never = shifted(instant(datetime.max.replace(tzinfo=timezone.utc)), CLOCK_LEAD)
     absent = {name: F.lit(None).cast(kind) for name, kind in _FIELDS.items()}
 
     def increment(result: Result) -> Column:
         counts, given = rules[result]
-        fields = absent | given | {"closes_at": never}
+        fields = absent | given
         if width := widths.get(result):
             counts &= all_present("event_time")
             start = window_start("event_time", width)

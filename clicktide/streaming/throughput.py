@@ -9,12 +9,12 @@ with a backlog.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.skew import narrowed
 from clicktide.session import side_by_side
 from clicktide.sinks.results import ITEM, Result, Sink
-from clicktide.streaming.runner import StreamRunner
+from clicktide.streaming.runner import MicroBatch, StreamRunner
 from clicktide.streaming.tallies import ITEM_IN_BATCH
 from clicktide.workspace import counted
 
@@ -32,7 +32,8 @@ class ThroughputLedger:
         self._ledger = runner.side_table(LEDGER)
         self._sink = sink
 
-    def update(self, tallies: DataFrame, tag: str) -> None:
+    def update(self, batch: MicroBatch, changed_windows: int) -> None:
+        tallies, tag = batch.rows, batch.tag
         changed = tallies.where(f"kpi in ('{ITEM.name}', '{ITEM_IN_BATCH}')").selectExpr(
             "key as item_id", "window_start", "events"
         )
@@ -44,7 +45,7 @@ class ThroughputLedger:
             .selectExpr("*", "true as changed")
         )
         if self._ledger.is_written():
-            earlier = self._ledger.read_for(changed, ["item_id"], before=tag)
+            earlier = narrowed(self._ledger.read(before=tag), changed, ["item_id"], changed_windows)
             sizes = sizes.union(earlier.selectExpr("item_id", "inline(sizes)", "false"))
         figures = [
             "max(events) as max_per_sec",

@@ -43,7 +43,7 @@ def start_visits(
     clocked = known.withColumn("clock", leading_clock())
     visits = (
         clocked.unionByName(markers, allowMissingColumns=True)
-        .withWatermark("clock", interval_text(runner.lateness(lateness)))
+        .withWatermark("clock", interval_text(runner.lateness(lateness, "append")))
         .where(F.col("clock") < _end_of_time())
         .groupBy("user_id", F.session_window("clock", interval_text(gap)))
         .agg(

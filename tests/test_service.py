@@ -230,7 +230,7 @@ def test_settings_that_the_state_depends_on_cannot_change(shop):
     shop.serve(kpis=KpiSettings((USER, EVENT_RATE)))
     with pytest.raises(ValueError, match="made with event_rate_window=1.0, not 3600.0"):
         shop.serve(kpis=KpiSettings((EVENT_RATE,), event_rate_window=HOUR))
-    with pytest.raises(ValueError, match="made with counts=user.rps, not user.avg"):
+    with pytest.raises(ValueError, match="made with totals=user, not user.avg"):
         shop.serve(kpis=KpiSettings((USER, AVERAGE)))
 
 
