@@ -1,13 +1,15 @@
 """Choosing the best root-to-leaf paths of discussions in which a message can have many replies.
 
 Both passes are self-joins that double their reach each time, so a thread of depth d takes about
-log2(d) joins, and no message ever carries its whole ancestry or any text through them.
+log2(d) joins. Shallow threads drop out of them early, and no message ever carries its whole
+ancestry or any text through them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import or_zero
+from clicktide.operators.frames import union_all
 from clicktide.operators.skew import Lookup
 from clicktide.workspace import materialize
 
@@ -44,10 +46,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         "role",
         "text",
     )
-    levels = _climb(_one_per_node(rows, "score", "above").withColumn("length", F.lit(1)))
-    leaves = _best_leaves(levels[0], levels[-1], branches)
+    levels = _climb(_one_per_node(rows, "score", "above"))
     return (
-        _descend(leaves, levels[:-1])
+        _descend(_best_leaves(levels, branches), levels[:-1])
         .join(_one_per_node(rows, "score", "above", "role", "text"), "node")
         .select(
             "node.conv_id", "branch", "path_score", "position", "node.message_id", "role", "text"
@@ -68,9 +69,11 @@ def _one_per_node(rows: DataFrame, *columns: str) -> DataFrame:
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Tables in which the k-th sums ``score`` and ``length`` over 2**k messages from a node up.
 
-    ``above`` is the next message after those, and null once the root has been passed.
+    ``above`` is the next message after those, and null once the root has been passed. From then on
+    a node is no longer ``fresh``, and stays only while another climbs towards it.
     """
-    levels, still_climbing = [materialize(links)], None
+    levels = [materialize(links.selectExpr("*", "1 as length", "true as fresh"))]
+    still_climbing = None
     while True:
         level = levels[-1]
         climbing = level.where(F.col("above").isNotNull())
@@ -78,24 +81,31 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         # If a pass brought no message to its root, only cycles are left.
         if still_climbing in (0, before):
             return levels
-        ancestors = level.select(F.col("node").alias("above"), F.struct("*").alias("next"))
+        needed = level.join(_pointed_at(climbing), "node", "left_semi")
+        ancestors = needed.select(F.col("node").alias("above"), F.struct("*").alias("next"))
         further = Lookup.shuffled(climbing, ["above"]).join(climbing, ancestors).select(
             "node",
             (F.col("score") + or_zero(F.col("next.score"))).alias("score"),
             "next.above",
             (F.col("length") + or_zero(F.col("next.length"))).alias("length"),
+            "fresh",
         )
-        levels.append(materialize(level.where(F.col("above").isNull()).unionByName(further)))
+        arrived = needed.where(F.col("above").isNull()).withColumn("fresh", F.lit(False))
+        levels.append(materialize(arrived.unionByName(further)))
 
 
-def _best_leaves(links: DataFrame, totals: DataFrame, branches: int) -> DataFrame:
-    answered = links.select(F.col("above").alias("node")).distinct()
+def _pointed_at(level: DataFrame) -> DataFrame:
+    return level.select(F.col("above").alias("node")).distinct()
+
+
+def _best_leaves(levels: list[DataFrame], branches: int) -> DataFrame:
     best_first = Window.partitionBy("node.conv_id").orderBy(
         F.desc("path_score"), F.desc("position"), "node"
     )
     return (
-        totals.where(F.col("above").isNull())
-        .join(answered, "node", "left_anti")
+        union_all(levels)
+        .where("fresh and above is null")
+        .join(_pointed_at(levels[0]), "node", "left_anti")
         .selectExpr("node", "score / length as path_score", "length - 1 as position")
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
@@ -107,6 +117,6 @@ def _descend(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     steps = leaves
     for power, level in reversed(list(enumerate(levels))):
         both = f"stack(2, node, position, above, position - {2**power}) as (node, position)"
-        joined = steps.join(level.select("node", "above"), "node")
+        joined = steps.join(level.select("node", "above").dropna(), "node", "left")
         steps = joined.selectExpr("branch", "path_score", both).where("position >= 0")
     return steps
