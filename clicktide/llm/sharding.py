@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.documents import ordering_id, unused_name, whole_text
-from clicktide.operators.skew import fits_broadcast
+from clicktide.operators.skew import fits_broadcast, shuffle_partitions
 from clicktide.workspace import materialize
 
 SHARD_BYTES = 16 * 2**20
@@ -59,8 +59,11 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard under the new folder ``path``, and read them back."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
+    assigned, tasks = assign_shards(docs, max_bytes), shuffle_partitions(docs)
+    # Each task writes an equal stretch of the hash space, which is more even than hashing names.
+    prefix = F.conv(F.translate("shard", "s", "0"), 2, 10).cast("double")
+    task = (prefix / F.pow(2, "shard_depth") * tasks).cast("int")
+    assigned.repartitionById(tasks, task).write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
