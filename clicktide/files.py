@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, when every task of a write has committed.
@@ -65,7 +66,12 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file, and the folders above it, unless it exists."""
-        self._fs.createNewFile(self._hadoop_path(self / name))
+        try:
+            self._fs.createNewFile(self._hadoop_path(self / name))
+        except Py4JJavaError:
+            # Another thread may create it between Hadoop's check and its own attempt.
+            if not self.holds_file(name):
+                raise
 
     def move(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):

@@ -2,12 +2,15 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clicktide.files import Folder
+from clicktide.session import side_by_side
 from clicktide.sinks.results import EVENT_RATE, Result
 from clicktide.sinks.store import ResultStore
 from clicktide.workspace import materialize, release, shared_folder, temporary_scratch
@@ -151,6 +154,13 @@ def test_a_name_cannot_leave_its_folder(store, name):
         store.table(KEYED, name)
 
 
+def test_threads_may_set_the_same_marker(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(20):
+        side_by_side(spark, [partial(folder.touch, f"{number}/marker")] * 8)
+    assert len(folder.glob("*/marker")) == 20
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     files = materialize(rows("('a', 1)")).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
