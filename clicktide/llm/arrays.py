@@ -70,10 +70,10 @@ def merge_spans(
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, level: int = 3) -> bytes:
     """Compress an array. Like bytes of all elements go together, which suits small numbers."""
     planes = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes())
+    return zstandard.compress(planes.tobytes(), level)
 
 
 def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:

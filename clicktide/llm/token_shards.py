@@ -39,6 +39,8 @@ MANIFEST = "manifest.json"
 SEQUENCES = "sequences"
 
 _BLOCK_BYTES = 2 * 2**20
+# Tokens repeat in short runs, which lower levels overlook.
+_ZSTD_LEVEL = 6
 # The part of one document that falls into one sequence.
 _PIECE = np.dtype([("slot", "i8"), ("id", "i8"), ("at", "i4"), ("length", "i4")])
 
@@ -141,8 +143,9 @@ def _stage(docs: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFrame:
 
     folder = scratch_folder(spark, "tokens")
     columns = f"{KEY_COLUMNS}, n_tokens long, tokens binary"
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": _ZSTD_LEVEL}
     tokenized = map_blocks(keyed(docs), tokenize, columns, _BLOCK_BYTES)
-    tokenized.write.parquet(folder, compression="zstd")
+    tokenized.write.options(**options).parquet(folder)
     place = "_metadata.file_path as file", "_metadata.row_index as row"
     return spark.read.schema(columns).parquet(folder).selectExpr(*KEY, "n_tokens", *place)
 
@@ -182,7 +185,7 @@ def _deal(documents: pa.RecordBatch, layout: Layout) -> Iterator[Rows]:
                 {
                     "shard": shard,
                     "pieces": arrays.pack(pieces[chosen]),
-                    "tokens": arrays.pack(arrays.flat_bytes(tokens.take(chosen))[0]),
+                    "tokens": arrays.pack(arrays.flat_bytes(tokens.take(chosen))[0], _ZSTD_LEVEL),
                 }
                 for shard, chosen in arrays.grouped(pieces["slot"] // layout.sequences_per_shard)
             ]
