@@ -35,7 +35,8 @@ def map_blocks(
     """Apply ``function`` to each block's unique number and its rows, giving the DDL ``columns``.
 
     A block has at most ``block_bytes`` of ``text`` and one more row; each row also counts for
-    ``row_bytes``. Blocks depend only on the partition's rows and their order.
+    ``row_bytes``. Blocks depend only on the partition's rows and their order. A block's number has
+    the partition in its upper 32 bits.
     """
     schema, to_batch = _output(rows, columns)
 
@@ -44,13 +45,14 @@ def map_blocks(
         for number, parts in groupby(_cut(batches, block_bytes, row_bytes), itemgetter(0)):
             block = pa.concat_batches([part for _, part in parts])
             yield from map(to_batch, function(first + number, block))
+        _return_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame,
-    key: str,
+    key: str | list[str],
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Rows]],
     columns: str,
 ) -> DataFrame:
@@ -66,7 +68,7 @@ def map_groups(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     function: Callable[[pa.Table, pa.Table], Iterable[Rows]],
     columns: str,
 ) -> DataFrame:
@@ -74,7 +76,9 @@ def map_cogroups(
     schema, to_batch = _output(left, columns)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(map(to_batch, [[], *function(left_rows, right_rows)]))
+        output = pa.Table.from_batches(map(to_batch, [[], *function(left_rows, right_rows)]))
+        _return_memory()
+        return output
 
     # New column identities keep the sides apart even if they come from one DataFrame.
     right = right.toDF(*right.columns)
@@ -88,6 +92,11 @@ def bound_batches(rows: DataFrame) -> None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _return_memory() -> None:
+    """Workers outlive their tasks, and would otherwise sit idle on what Arrow has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _output(rows: DataFrame, columns: str) -> tuple[StructType, Callable[[Rows], pa.RecordBatch]]:
     bound_batches(rows)
     schema = StructType.fromDDL(columns)
