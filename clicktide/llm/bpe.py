@@ -32,6 +32,7 @@ BLOCK_BYTES = 8 * 2**20
 _BUCKETS_PER_PARTITION = 3
 # Distinct words grow far more slowly than the text, and more buckets would only shrink the parcels.
 _MAX_BUCKETS = 2**14
+_GOLDEN_SECTION = 0.618
 _DOCUMENT = np.dtype([("id", "i8"), ("words", "i8")])
 # The key is a block's number for its positions, and -1 - bucket for words.
 _PARCEL = """
@@ -58,17 +59,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         lambda number, block: _explode(number, block, pattern, too_new.value, buckets),
         _PARCEL,
         block_bytes,
-    ).repartition(partitions, "key")
+    ).transform(_dealt_evenly, partitions)
     # Spark moves no filter on the partition id below a shuffle, so both uses share this one.
-    key = F.when(F.spark_partition_id() >= 0, F.col("key"))
+    key, group = F.when(F.spark_partition_id() >= 0, F.col("key")), ["task", "key"]
     encoded_words = map_groups(
         parcels.where(key < 0),
-        "key",
+        group,
         lambda batches: _encode_words(batches, merger.value),
         "key long, bucket long, lengths binary, ids binary",
-    )
+    ).transform(_dealt_evenly, partitions)
     encoded = map_cogroups(
-        parcels.where(key >= 0), encoded_words, "key", _reassemble, "id long, ids array<int>"
+        parcels.where(key >= 0), encoded_words, group, _reassemble, "id long, ids array<int>"
     )
     return encoded.select(original_id(F.col("id")).alias("doc_id"), "ids")
 
@@ -94,6 +95,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", joined_bytes(F.col("ids").cast("array<int>")))
 
 
+def _dealt_evenly(parcels: DataFrame, partitions: int) -> DataFrame:
+    """Shuffle by ``key`` in turns. With a few keys per task, hashing would overload some tasks."""
+    key = F.col("key")
+    source, place = F.shiftright(key, 32), key.bitwiseAND(2**32 - 1)
+    turn = F.when(key < 0, key).otherwise(source + place * int(partitions * _GOLDEN_SECTION))
+    task = F.pmod(turn, F.lit(partitions)).cast("int")
+    return parcels.withColumn("task", task).repartitionById(partitions, "task")
+
+
 @cache
 def _too_new_for_tiktoken() -> frozenset[str]:
     """The letters and digits that ``regex`` knows but tiktoken's older Unicode tables don't."""
