@@ -75,7 +75,7 @@ def links_in_buckets(members: DataFrame, texts: DataFrame, similarity: Similarit
         involved = materialize(texts.join(undecided, "node", "left_semi"))
         hopeless = _too_much_their_own(involved, size, similarity)
         remaining = materialize(undecided.join(hopeless, "node", "left_anti"))
-        tiles = _crossing_tiles(remaining, by_bucket, similarity)
+        tiles = _crossing_tiles(_pooled(remaining, by_bucket, similarity), similarity)
         links = links.union(_settle(tiles, involved, similarity).select("node", "label"))
     return links.toDF("source", "target")
 
@@ -92,9 +92,9 @@ def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(
         members.groupBy("node").agg(F.min("leader").alias("leader"), F.min("size").alias("size"))
     )
-    groups = nodes.groupBy("leader").agg(
-        _parts(F.sum("size"), similarity).alias("parts"), F.count("*").alias("nodes")
-    )
+    # Even where texts are huge, a tile has no fewer of its own than it has anchors.
+    n_parts = F.least(_parts(F.sum("size"), similarity), F.ceil(F.count("*") / _ANCHORS))
+    groups = nodes.groupBy("leader").agg(n_parts.alias("parts"), F.count("*").alias("nodes"))
     anchor = F.pmod(F.xxhash64("node", "leader"), "nodes") < _ANCHORS
     own_part = F.pmod(F.xxhash64("node"), "parts")
     parts = F.when(anchor, _all_below(F.col("parts"))).otherwise(F.array(own_part))
@@ -107,10 +107,10 @@ def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _crossing_tiles(members: DataFrame, by_bucket: Lookup, similarity: Similarity) -> DataFrame:
-    """Tiles of two parts each. Parts outside the bucket's largest class are numbered first."""
+def _layouts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each bucket of several classes, the ``largest`` of them, and the parts in and outside it."""
     largest = F.max(F.struct("size", "label"))
-    layouts = (
+    return (
         members.groupBy("bucket", "label")
         .agg(F.sum("size").alias("size"))
         .groupBy("bucket")
@@ -121,13 +121,25 @@ def _crossing_tiles(members: DataFrame, by_bucket: Lookup, similarity: Similarit
         )
         .where(F.col("outer") > 0)
     )
+
+
+def _pooled(members: DataFrame, by_bucket: Lookup, similarity: Similarity) -> DataFrame:
+    """Unite the buckets that one large class leads, or its texts would travel once per band."""
+    pool = F.when(F.col("inner") > 1, F.xxhash64("largest")).otherwise(F.col("bucket"))
+    laid_out = by_bucket.join(members, _layouts(members, similarity), "inner")
+    return materialize(laid_out.select(pool.alias("bucket"), "node", "label", "size").distinct())
+
+
+def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of two parts each. Parts outside the bucket's largest class are numbered first."""
     inner, outer, spread = F.col("inner"), F.col("outer"), F.xxhash64("node")
     inside = F.col("label") == F.col("largest")
     own = F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     others = F.array_remove(_all_below(F.when(inside, outer).otherwise(outer + inner)), own)
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        by_bucket.join(members, layouts, "inner")
+        Lookup.shuffled(members, ["bucket"])
+        .join(members, _layouts(members, similarity), "inner")
         .withColumn("other", F.explode(others))
         .select(tile.alias("tile"), "node", "label", inside.alias("anchor"))
     )
