@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm import arrays
-from clicktide.llm.documents import KEY, KEY_COLUMNS, keyed, with_findings
-from clicktide.llm.expressions import WORD, covered, let, or_empty, union_of_spans
+from clicktide.llm.bloom import BlockedBloomFilter
+from clicktide.llm.documents import KEY, KEY_COLUMNS, keyed, ordering_id, unused_name, with_findings
+from clicktide.llm.expressions import SPANS, WORD, covered, let, or_empty, union_of_spans
 from clicktide.llm.tasks import Rows, map_blocks, map_groups
+from clicktide.workspace import materialize
 
 BLOCK_BYTES = 4 * 2**20
 BUCKET_WINDOWS = 200_000
@@ -70,7 +72,7 @@ def remove_repeated_passages(
         f"{KEY_COLUMNS}, start int, end int",
     )
     cuts = spans.groupBy(*KEY).agg(union_of_spans(F.col("start"), F.col("end")).alias("spans"))
-    return with_findings(docs, cuts, lambda found: _after_cutting(found["spans"]))
+    return _apply_cuts(docs, materialize(cuts))
 
 
 def _count_grams(texts: DataFrame, gram: int, block_bytes: int) -> tuple[int, np.ndarray]:
@@ -205,6 +207,17 @@ def _spans(runs: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> Rows:
     return {part: runs[part].copy() for part in KEY} | bounds
 
 
+def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Most documents lose nothing, and a Bloom filter spares their texts the shuffle."""
+    suspect = unused_name(docs, "suspect")
+    probed = BlockedBloomFilter.of(cuts, F.col("id")).probe(docs, ordering_id(), suspect)
+    whole = probed.where(~F.col(suspect)).withColumns(_after_cutting(F.lit(None).cast(SPANS)))
+    cut = with_findings(
+        probed.where(suspect), cuts.hint("merge"), lambda found: _after_cutting(found["spans"])
+    )
+    return whole.union(cut).drop(suspect)
+
+
 def _after_cutting(spans: Column) -> dict[str, Column]:
     def remainder(pieces: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
