@@ -4,6 +4,7 @@ Run again with the same ``work_dir``, a job takes up only the messages that have
 backlog is one micro-batch unless ``files_per_batch`` cuts it, which changes no result.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from clicktide.operators.codec import decode_events, decode_purchases
 from clicktide.plans import sql
 from clicktide.plans.work import WorkFolder
 from clicktide.sinks import results
-from clicktide.sources.file_streams import batch_options, cut_into_files
+from clicktide.sources.file_streams import batch_options
 from clicktide.sources.tables import MESSAGE_TABLE, read_catalog, read_history, read_messages
 from clicktide.sources.topics import EARLIEST
 from clicktide.streaming import leaderboards, sales
@@ -23,6 +24,9 @@ from clicktide.streaming.service import ServiceSettings, run_service, seed_servi
 
 _WITH_KPIS = f"WITH {sql.TOPIC}, {sql.KPIS}"
 
+_DEFAULT_BATCHES = 3
+_MAX_MESSAGES_PER_FILE = 250_000
+
 _METRIC = ["kpi", "doc_key", "metric"]
 _SEEDED = results.Result("seeded", "kpi string, doc_key string, metric string, seeded double")
 
@@ -40,6 +44,19 @@ def _backlog(work: WorkFolder, data_dir: str, files: int | None, **settings) ->
     return ServiceSettings(**defaults | settings)
 
 
+def _copy_topic(work: WorkFolder, data_dir: str, batch_size: int) -> int:
+    """Bring a copy of the topic in ``work`` up to date; returns how many files make a batch.
+
+    A file stream can be cut only between files, so the copy's are no larger than a batch.
+    """
+    files = math.ceil(batch_size / _MAX_MESSAGES_PER_FILE)
+    options = {"path": work / f"{MESSAGE_TABLE}.parquet", "maxRecordsPerFile": batch_size // files}
+    writer = work.subscribe(data_dir).writeStream.format("parquet").options(**options)
+    with work.runner() as runner:
+        runner.start_writer("topic_copy", writer).awaitTermination()
+    return files
+
+
 def _serve_one(
     work: WorkFolder, data_dir: str, files_per_batch: int | None, result: results.Result
 ) -> DataFrame:
@@ -88,8 +105,8 @@ def backfill_handover(
     into files that make batches of about ``batch_size`` messages; by default a third of it.
     """
     work = WorkFolder(spark, work_dir)
-    topic, files = cut_into_files(read_messages(spark, data_dir), work, batch_size)
-    settings = _backlog(work, work.path, files, topic=topic)
+    size = int(batch_size or 0) or read_messages(spark, data_dir).count() // _DEFAULT_BATCHES + 1
+    settings = _backlog(work, work.path, _copy_topic(work, data_dir, size))
     if not work.store.table(_SEEDED).is_written():
         seed_service(read_history(spark, data_dir), settings)
         stored = set_estimates_apart(list_metrics(work.store))

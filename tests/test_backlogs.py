@@ -129,8 +129,7 @@ def test_a_handover_equals_a_backfill_of_both_sides(spark, data_dir):
 @pytest.mark.parametrize("known", [0, 500])
 def test_a_handover_resumes_without_the_history(spark, tmp_path, monkeypatch, known):
     add_file(tmp_path / "interactions.parquet", ROWS[:known])
-    add_file(tmp_path / "topic_messages.parquet", MESSAGES[400:], MESSAGE)
-    expected = metrics_of(tmp_path, HISTORY_THEN_TOPIC)
+    add_file(tmp_path / "topic_messages.parquet", MESSAGES[400:700], MESSAGE)
     write = ResultTable.write
 
     def fail_in_the_second_batch(table, rows, tag=None, count=None):
@@ -141,6 +140,8 @@ def test_a_handover_resumes_without_the_history(spark, tmp_path, monkeypatch, kn
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="outage"):
         outage.setattr(ResultTable, "write", fail_in_the_second_batch)
         topic_streams.backfill_handover(spark, str(tmp_path), f"{tmp_path}/work", 150)
+    add_file(tmp_path / "topic_messages.parquet", MESSAGES[700:], MESSAGE)
+    expected = metrics_of(tmp_path, HISTORY_THEN_TOPIC)
     add_file(tmp_path / "interactions.parquet", ROWS)
     resumed = topic_streams.backfill_handover(spark, str(tmp_path), f"{tmp_path}/work", 150)
     assert_metrics(resumed, expected)
