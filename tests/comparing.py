@@ -7,8 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("interactions", "topic_messages", "item_catalog", "shoppers", "events")
-
 
 def plain(value):
     """Times as UTC without a zone, and decimals as floats."""
@@ -49,11 +47,9 @@ def duck(data_dir):
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
