@@ -9,6 +9,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPANS = "array<struct<start:int,end:int>>"
 
 
+def column_named(name: str) -> Column:
+    """The column ``name``, even if that has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def words(text: Column) -> Column:
     """The matches of ``WORD``. Splitting at a single character avoids a regex match per word."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.bloom import MAX_BYTES, BlockedBloomFilter
-from clicktide.llm.expressions import computed_once
+from clicktide.llm.expressions import column_named, computed_once
 from clicktide.operators.skew import Lookup
 from clicktide.workspace import materialize
 
@@ -81,7 +81,7 @@ def filter_urls(
     names = [name for name in pages.columns if name.lower() not in _ADDED]
     passed = {f"input{number}": name for number, name in enumerate(names)}
     parsed = pages.select(
-        *(F.col(f"`{name.replace('`', '``')}`").alias(number) for number, name in passed.items()),
+        *(column_named(name).alias(number) for number, name in passed.items()),
         url_host(url).alias("host"),
         url_path(url).alias("path"),
         computed_once(canonical_url(url)).alias("canonical_url"),
