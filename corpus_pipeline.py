@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm import bpe
 from clicktide.llm.decontamination import mark_contamination
+from clicktide.llm.expressions import column_named
 from clicktide.llm.line_dedup import remove_widespread_lines
 from clicktide.llm.near_dedup import drop_near_duplicates
 from clicktide.llm.quality import apply_quality_rules
@@ -75,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What the operators read, and in ``others`` every column that they must not replace."""
-    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
+    others = F.struct(*(column_named(name) for name in docs.columns if name != "text"))
     return docs.select("doc_id", "text", "source", others.alias("others"))
 
 
