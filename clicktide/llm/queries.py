@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm import bpe
+from clicktide.llm import bpe, sql
 from clicktide.llm.decontamination import mark_contamination
 from clicktide.llm.documents import whole_text
 from clicktide.llm.expressions import computed_once, words
@@ -38,12 +38,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = f"""
+WITH {sql.TEXTS}, {sql.LINES},
+repeats AS (
+    SELECT doc_id, list_unique(flatten(list(places))) AS n
+    FROM (FROM {sql.windows(3)} WHERE whole
+          QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
+    GROUP BY doc_id),
+judged AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
+           count(DISTINCT content) OVER (PARTITION BY source) AS total,
+           holders > 50 OR (holders >= 5 AND 10 * holders > total) AS goes
+    FROM lines WHERE len(normal) > 0),
+by_line AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS repeated, count_if(goes) AS cut_lines,
+           sum(len(normal)) FILTER (goes) AS cut_words
+    FROM judged GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(concat(array_to_string(words, ''))) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       coalesce(repeated, 0) AS n_dup_lines, coalesce(n, 0)::BIGINT AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+       NOT base_failed AND 2 * coalesce(cut_words, 0) <= n_words AS kept,
+       coalesce(cut_lines, 0)::BIGINT AS n_removed_lines,
+       coalesce(cut_words, 0)::BIGINT AS n_removed_words
+FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)"""
+
+
 def texts_without_widespread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share."""
     cleaned = remove_widespread_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_removed_lines", "n_removed_words", "text")
 
 
+TEXTS_WITHOUT_WIDESPREAD_LINES_SQL = f"""
+WITH {sql.TEXTS}, {sql.LINES},
+judged AS (
+    SELECT *, len(normal) > 0 AND count(DISTINCT [source]) OVER (PARTITION BY normal) >= 10 AS goes
+    FROM lines),
+cut AS (
+    SELECT doc_id, count_if(goes)::BIGINT AS n_removed_lines,
+           sum(if(goes, len(normal), 0))::BIGINT AS n_removed_words,
+           string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes) AS rest
+    FROM judged GROUP BY doc_id)
+SELECT doc_id, n_removed_lines, n_removed_words, if(text IS NULL, NULL, coalesce(rest, '')) AS text
+FROM cut JOIN documents USING (doc_id)"""
+
+
 def document_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the documents as size-bounded shards, and say where each of them went."""
     target = target or scratch_folder(spark, "shards")
@@ -58,6 +98,25 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "class_id", "kept")
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE {sql.TEXTS},
+nodes AS (SELECT doc_id, min(doc_id) OVER (PARTITION BY body) AS node FROM texts),
+shingles AS MATERIALIZED (
+    SELECT node, lower(phrase) AS shingle, count(*) AS weight,
+           sum(weight) OVER (PARTITION BY node) AS total
+    FROM {sql.windows(5)} JOIN nodes USING (doc_id)
+    WHERE node = doc_id GROUP BY node, shingle),
+links AS MATERIALIZED (
+    SELECT a.node, b.node AS other FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.node, b.node, a.total, b.total
+    HAVING 9 * sum(least(a.weight, b.weight)) >= 4 * (a.total + b.total)),
+reached AS (
+    SELECT node, node AS other FROM nodes
+    UNION SELECT reached.node, links.other FROM reached JOIN links ON reached.other = links.node)
+SELECT doc_id, min(other) AS class_id, doc_id = class_id AS kept
+FROM nodes JOIN reached USING (node) GROUP BY doc_id"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the words left."""
     cut = remove_repeated_passages(read_documents(spark, data_dir))
@@ -69,6 +128,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH {sql.TEXTS},
+removed AS (
+    SELECT DISTINCT doc_id, unnest(places) AS place
+    FROM (FROM {sql.windows(50)} WHERE whole
+          QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase))),
+staying AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256
+FROM texts LEFT JOIN staying USING (doc_id)"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of ids and bytes."""
     vocabulary = Vocabulary.load(ranks)

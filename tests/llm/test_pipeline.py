@@ -24,6 +24,7 @@ def write_corpus(folder, rows):
         "doc_id": pa.array(ids, pa.int64()),
         "text": pa.array(texts, pa.string()),
         "kept": pa.array(["the corpus's own"] * len(rows), pa.string()),
+        "a.`b`": pa.nulls(len(rows), pa.int64()),
         "source": pa.array(sources, pa.string()),
         "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
     }
