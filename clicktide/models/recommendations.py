@@ -9,16 +9,27 @@ An item's score for a user is the greater of two figures:
 The best items are found exactly without scoring all of them. Within a category taste follows
 popularity, and in the categories that a user never touched it follows overall popularity. So only
 the first unseen items of those lists, and the user's kindred items, can win.
+
+Spark sizes a task by its input, but these candidates far outnumber the rows that they come from.
+So they are counted in advance, and made and scored in as many tasks as that count calls for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import all_present, or_zero
 from clicktide.operators.browsing import item_moves, item_neighbours
 from clicktide.operators.frames import union_all
 from clicktide.operators.ranking import top_n_per_group
-from clicktide.operators.skew import lookup, with_each_number, with_group_value, with_running_sums
+from clicktide.operators.skew import (
+    Lookup,
+    group_pairs,
+    lookup,
+    tasks_for,
+    with_each_number,
+    with_group_value,
+    with_running_sums,
+)
 from clicktide.session import side_by_side
 from clicktide.workspace import materialize
 
@@ -36,32 +47,47 @@ def recommend_items(events: DataFrame, n: int = 10) -> DataFrame:
     """For each user in ``events``, the ``n`` best items in them that the user has no event for."""
     known = events.where(all_present("user_id", "item_id"))
     seen = materialize(known.select("user_id", "item_id").distinct())
-    by_taste, by_kinship = side_by_side(
+    (by_taste, taste_count), (by_kinship, kinship_count) = side_by_side(
         events.sparkSession, [lambda: _by_taste(known, seen, n), lambda: _by_kinship(known, seen)]
     )
-    scored = (
-        union_all([by_taste, by_kinship, seen.withColumn("seen", F.lit(True))])
-        .groupBy("user_id", "item_id")
-        .agg(
-            F.greatest(F.max("taste"), F.sum("kinship")).alias("score"),
-            F.count("seen").alias("seen"),
-        )
+    candidates = union_all([by_taste, by_kinship, seen.withColumn("seen", F.lit(True))])
+    tasks = tasks_for(candidates, taste_count + kinship_count + seen.count())
+    scored = group_pairs(candidates, "user_id", "item_id", seen, tasks).agg(
+        F.greatest(F.max("taste"), F.sum("kinship")).alias("score"),
+        F.count("seen").alias("seen"),
     )
     best = top_n_per_group(scored.where("seen = 0"), ["user_id"], "item_id", "score", n)
     return best.select("user_id", "rank", "item_id", "score")
 
 
-def _by_kinship(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The kindred items of each seen item: under 50, since their shares add up to less than 1."""
+def _total(rows: DataFrame, count: Column) -> int:
+    return rows.agg(or_zero(F.sum(count))).first()[0]
+
+
+def _by_kinship(events: DataFrame, seen: DataFrame) -> tuple[DataFrame, int]:
+    """The kindred items of each seen item, and how many they are in all.
+
+    An item has under 50, since their shares add up to less than 1.
+    """
     share = F.col("moves") / (F.col("all_moves") + _MOVE_SMOOTHING)
     relative = F.struct(F.col("neighbour").alias("item_id"), share.alias("kinship"))
     close = item_neighbours(materialize(item_moves(events))).where(share >= _KINDRED_SHARE)
     kindred = materialize(close.groupBy("item_id").agg(F.collect_list(relative).alias("kindred")))
-    return lookup(seen, kindred, ["item_id"], "inner").selectExpr("user_id", "inline(kindred)")
+    audiences = kindred.join(seen.groupBy("item_id").count().hint("merge"), "item_id")
+    count = _total(audiences, F.col("count") * F.size("kindred"))
+    by_item, tasks = Lookup.measure(seen, kindred, ["item_id"]), tasks_for(seen, count)
+    if by_item.broadcast:
+        spread = seen.repartition(tasks, "user_id", "item_id")
+    else:
+        spread = by_item.arrange(seen, tasks)
+    return by_item.join(spread, kindred, "inner").selectExpr("user_id", "inline(kindred)"), count
+
 
+def _by_taste(events: DataFrame, seen: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The items at the head of each of a user's lists, and how many they are at most in all.
 
-def _by_taste(events: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """The head of each of a user's lists, long enough to hold ``n`` items that are not seen."""
+    A head is long enough to hold ``n`` items that are not seen.
+    """
     items = materialize(_listed_items(events, seen))
     places = materialize(_places(items))
     heads = materialize(
@@ -70,11 +96,14 @@ def _by_taste(events: DataFrame, seen: DataFrame, n: int) -> DataFrame:
         .groupBy("user_id", "list")
         .agg(F.count("*").alias("items_seen"))
     )
-    spots = with_each_number(heads, "place", F.col("items_seen") + n)
+    length = F.col("items_seen") + n
+    spots, count = with_each_number(heads, "place", length), _total(heads, length)
+    by_place = Lookup.measure(spots, places, ["list", "place"])
+    filled = by_place.join(by_place.arrange(spots, tasks_for(spots, count)), places, "inner")
     own = F.when(F.col("list") != _OVERALL, F.col("items_seen") / F.col("list_audience"))
     common = _TASTE_SMOOTHING / items.agg(F.sum("audience")).scalar()
     taste = (F.col("audience") * (or_zero(own) + common)).alias("taste")
-    return lookup(spots, places, ["list", "place"], "inner").select("user_id", "item_id", taste)
+    return filled.select("user_id", "item_id", taste), count
 
 
 def _listed_items(events: DataFrame, seen: DataFrame) -> DataFrame:

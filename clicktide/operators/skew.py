@@ -5,12 +5,13 @@ function, though, sends all rows of a key to one task. These helpers split such
 exactly the result of the plain form.
 """
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktide.functions.measures import or_zero
@@ -37,12 +38,20 @@ _COMPRESSION_RATIO = 8
 _FIELD_OVERHEAD_BYTES = 16
 
 _NUMBERS_PER_TASK = 100_000
+# This many narrow rows take a few hundred MB in a task that hashes and sorts them.
+_ROWS_PER_TASK = 1_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """Enough tasks to keep the cores busy and to bound each one's part of ``count`` narrow rows."""
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    return max(cores, math.ceil(count / _ROWS_PER_TASK))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
@@ -107,12 +116,16 @@ class Lookup:
         repeated = dimension.withColumn("_salt", salts).hint(self.strategy)
         return self._salted(facts).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
-    def arrange(self, facts: DataFrame) -> DataFrame:
-        """``facts`` laid out so that, once cached, ``join`` neither shuffles nor sorts them."""
+    def arrange(self, facts: DataFrame, tasks: int | None = None) -> DataFrame:
+        """``facts`` laid out so that, once cached, ``join`` neither shuffles nor sorts them.
+
+        A shuffled join then runs in at least ``tasks`` tasks, however small its inputs look.
+        """
         if self.broadcast:
             return facts
         keys = [*self.keys, "_salt"]
-        return self._salted(facts).repartition(*keys).sortWithinPartitions(*keys)
+        spread = self._salted(facts).repartition(tasks or shuffle_partitions(facts), *keys)
+        return spread.sortWithinPartitions(*keys)
 
     def _salts(self, facts: DataFrame) -> Column:
         if facts.isStreaming:
@@ -152,6 +165,20 @@ def narrowed(
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def group_pairs(rows: DataFrame, key: str, other: str, like: DataFrame, tasks: int) -> GroupedData:
+    """Group by ``key`` and ``other`` in ``tasks`` tasks, for pairs that seldom repeat.
+
+    Combining such rows before the shuffle would only hold them all in memory, so they are shuffled
+    first. A key's pairs stay in one task, unless the key is hot in the cheaper table ``like``.
+    Aggregates may then have a further column ``_salt``.
+    """
+    parts = [key]
+    if hot := list(_hot_buckets(like, [key])):
+        rows = rows.withColumn("_salt", F.when(_bucket([key]).isin(hot), F.xxhash64(other)))
+        parts.append("_salt")
+    return rows.repartition(tasks, *parts).groupBy(*parts, other)
+
+
 def with_group_value(
     rows: DataFrame,
     key: str,

@@ -12,11 +12,13 @@ from clicktide.functions.time import instant
 from clicktide.models.forecast import forecast_week
 from clicktide.models.holdout import before, last_week_start
 from clicktide.models.recommendations import recommend_items
+from clicktide.operators.ranking import top_n_per_group
 from clicktide.plans import learning, sql
 from clicktide.schema import STAGES
 from clicktide.sources.tables import read_history
 from tests.comparing import assert_rows, duck, in_order, rows_of
-from tests.made_up import at, event, write_tables
+from tests.made_up import at, event, frame, write_tables
+from tests.sessions import settings
 
 WITH_CUTOFF = f"""
 WITH {sql.HISTORY},
@@ -92,6 +94,29 @@ def test_the_short_list_of_candidates_misses_no_better_item(spark, shop_dir):
     assert_rows(recommend_items(events, n=3).drop("item_id"), rows_of(best))
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_task_scores_a_bounded_number_of_candidates(spark, monkeypatch, broadcast_threshold):
+    events = [event(n, user=f"u{n // 3}", item=f"i{n}") for n in range(1200)]
+    events += [event(3600 * n, user="robot", item=f"i{n}") for n in range(1, 1200, 3)]
+    loads = []
+
+    def measured_ranking(scored, *arguments):
+        loads.extend(row[1] for row in scored.groupBy(F.spark_partition_id()).count().collect())
+        return top_n_per_group(scored, *arguments)
+
+    monkeypatch.setattr("clicktide.operators.skew._ROWS_PER_TASK", 300, raising=False)
+    monkeypatch.setattr("clicktide.models.recommendations.top_n_per_group", measured_ranking)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        best = sorted(rows_of(recommend_items(frame(spark, events))))
+
+    assert max(loads) <= 450
+    assert len(best) == 401 * 10
+    # The robot has 400 of the category's 1,600 views, and all its unseen items tie.
+    taste = pytest.approx((400 + 10) / 1600)
+    unseen = sorted(f"i{n}" for n in range(1200) if n % 3 != 1)
+    assert best[:10] == [("robot", n + 1, unseen[n], taste) for n in range(10)]
+
+
 def test_user_segments(spark, data_dir, shop_dir):
     users = learning.user_segments(spark, data_dir).toPandas()
     counts = truth(data_dir, f"SELECT user_id, {sql.FUNNEL_COLUMNS} FROM e GROUP BY user_id")
