@@ -7,7 +7,7 @@ shared folder, so a lost executor costs at most that pass, and is deleted once t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.skew import Lookup, lookup, with_group_value
+from clicktide.operators.skew import Lookup, lookup, tasks_for, with_group_value
 from clicktide.workspace import counted, materialize, release
 
 _STEPS_PER_PASS = 6
@@ -46,9 +46,9 @@ def _converge(links: DataFrame, jump: float, tolerance: float) -> DataFrame:
     within a factor ``1 ± e`` of the solution.
     """
     ranks = links.where(F.col("share").isNull()).select("source", F.lit(1.0).alias("rank"))
-    by_source = Lookup.measure(links, ranks, ["source"])
-    # If the ranks fit a broadcast, so do any node's in-edges. Kept together, they need no shuffle.
-    links = links.repartition("target") if by_source.broadcast else by_source.arrange(links)
+    # Even ranks that fit a broadcast are shuffled, or every step would gather them in one place.
+    by_source = Lookup.shuffled(links, ["source"])
+    links = by_source.arrange(links, tasks_for(links, links.count()))
     with counted(links):
         while True:
             last_pass = ranks

@@ -116,7 +116,7 @@ class Lookup:
         repeated = dimension.withColumn("_salt", salts).hint(self.strategy)
         return self._salted(facts).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
-    def arrange(self, facts: DataFrame, tasks: int | None = None) -> DataFrame:
+    def arrange(self, facts: DataFrame, tasks: int) -> DataFrame:
         """``facts`` laid out so that, once cached, ``join`` neither shuffles nor sorts them.
 
         A shuffled join then runs in at least ``tasks`` tasks, however small its inputs look.
@@ -124,8 +124,7 @@ class Lookup:
         if self.broadcast:
             return facts
         keys = [*self.keys, "_salt"]
-        spread = self._salted(facts).repartition(tasks or shuffle_partitions(facts), *keys)
-        return spread.sortWithinPartitions(*keys)
+        return self._salted(facts).repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def _salts(self, facts: DataFrame) -> Column:
         if facts.isStreaming:

@@ -6,9 +6,11 @@ import pytest
 
 from clicktide.operators import kpis
 from clicktide.operators.codec import decode_events, inspect_messages
+from clicktide.operators.graph import page_rank
 from clicktide.operators.ranking import top_n_per_group
 from clicktide.plans import history_kpis, ingest, traffic
 from clicktide.sources.tables import read_history, read_messages
+from clicktide.workspace import materialize
 
 
 @pytest.fixture
@@ -72,3 +74,17 @@ def test_daily_peaks_are_found_without_sorting_the_counts(spark, shop_dir, expla
 def test_a_ranking_is_cut_before_the_shuffle(spark, shop_dir, explain):
     best = top_n_per_group(read_history(spark, shop_dir), ["category"], "item_id", "price_usd", 3)
     assert re.search(r"row_number\(\), 3, Partial", explain(best))
+
+
+def test_no_step_of_page_rank_broadcasts_the_ranks(spark, explain, monkeypatch):
+    passes = []
+
+    def explained_and_written(rows):
+        if "rank" in rows.columns:
+            passes.append(explain(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("clicktide.operators.graph.materialize", explained_and_written)
+    ring = spark.range(4).selectExpr("id as source", "(id + 1) % 4 as target", "1 as weight")
+    assert dict(page_rank(ring).collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))
+    assert passes and not any("Broadcast" in plan for plan in passes)
